@@ -1,0 +1,127 @@
+"""What the senders deliver. A new sender is added by describing one more ``Feed``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+
+FORMATS = ("csv", "parquet", "json")
+
+SOURCE_FORMAT = "_source_format"
+
+
+@dataclass(frozen=True)
+class ClaimFields:
+    """Where a feed's records hold the parts of a claim, as dotted paths.
+
+    A feed without a ``service_date`` is dated by the UTC day on which each record was ingested.
+    """
+
+    source_system: str
+    claim_id: str
+    patient_id: str
+    service_date: str | None
+    amount: str
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One kind of delivered file and the Bronze table that receives it.
+
+    Attributes:
+        name: Tags the feed's rows and names its load progress.
+        folder: Where its files land, below the landing zone. Subfolders are read too.
+        format: 'csv' (with a header), 'parquet' or 'json' (one object per line).
+        table: The Bronze table. Several feeds may share one.
+        claims: How its records map to Silver.
+        pattern: The file names that belong to the feed; case matters.
+        options: Reader options: ``sep`` and ``multiLine`` for CSV, ``multiLine`` for JSON, any of Spark's for Parquet.
+        typed: Whether to infer column types. If not, every column is text, and nested values are JSON text.
+        schema_hints: Columns, as DDL, whose types inference starts from and never narrows.
+        tags: Constant text columns added to every row.
+        max_files_per_batch: Bounds the files of one batch, and so the per-file facts that a batch broadcasts.
+    """
+
+    name: str
+    folder: str
+    format: str
+    table: str
+    claims: ClaimFields
+    pattern: str = "*"
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
+    typed: bool = True
+    schema_hints: str = ""
+    tags: Mapping[str, str] = field(default_factory=dict, hash=False)
+    max_files_per_batch: int = 10_000
+
+    def __post_init__(self) -> None:
+        if self.format not in FORMATS:
+            raise ValueError(f"Feed {self.name!r} has format {self.format!r}; use one of {FORMATS}.")
+        allowed = {"csv": {"sep", "multiLine"}, "json": {"multiLine"}}.get(self.format, self.options)
+        if unknown := sorted(set(self.options) - set(allowed)):
+            raise ValueError(f"Feed {self.name!r} has options that {self.format} feeds do not take: {unknown}.")
+        if len(self.separator) != 1:
+            raise ValueError(f"Feed {self.name!r} needs a separator of one character.")
+
+    @property
+    def separator(self) -> str:
+        return self.options.get("sep", ",")
+
+    @property
+    def multi_line(self) -> bool:
+        """Whether a CSV record may hold quoted line breaks, or a JSON file is a single object."""
+        return str(self.options.get("multiLine")).lower() == "true"
+
+
+CLINIC = ClaimFields("CLINIC", "claim_id", "patient_id", "encounter_date", "claim_amount")
+HOSPITAL = ClaimFields("HOSPITAL", "hospital_claim_id", "patient_id", "admission_date", "total_facility_charges")
+EDI = ClaimFields(
+    "EDI-837",
+    "claim_information.claim_id",
+    "subscriber.patient_id",
+    None,
+    "claim_information.total_claim_charge_amount",
+)
+
+CLINIC_CSV_FEED = Feed(
+    name="clinic_csv",
+    folder="clinic",
+    format="csv",
+    table="bronze_clinic_claims_csv",
+    claims=CLINIC,
+    pattern="*.csv",
+    # Ids and codes stay text even where they look like numbers, so that leading zeros survive.
+    schema_hints="claim_id string, patient_id string, doctor_id string, diagnosis_code string",
+)
+CLINIC_PARQUET_FEED = Feed("clinic_parquet", "clinic", "parquet", "bronze_clinic_claims_parquet", CLINIC, "*.parquet")
+HOSPITAL_FEED = Feed("hospital", "hospital", "parquet", "bronze_hospital_claims", HOSPITAL)
+EDI_FEED = Feed("edi_837", "edi_837", "json", "bronze_edi_837_claims", EDI)
+
+CLINIC_FEEDS = (CLINIC_CSV_FEED, CLINIC_PARQUET_FEED)
+FEEDS = (*CLINIC_FEEDS, HOSPITAL_FEED, EDI_FEED)
+
+# Both clinic formats in one untyped table, each row tagged with its format.
+MIXED_CLINIC_TABLE = "bronze_clinic_claims"
+MIXED_CLINIC_FEEDS = tuple(
+    replace(feed, table=MIXED_CLINIC_TABLE, typed=False, tags={SOURCE_FORMAT: feed.format.upper()})
+    for feed in CLINIC_FEEDS
+)
+
+
+def choose_feeds(feeds: Iterable[Feed], only: str | None = None) -> list[Feed]:
+    """All the feeds, or the one named ``only``."""
+    feeds = list(feeds)
+    names = [feed.name for feed in feeds]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Feed names must be unique: {names}.")
+    if only is not None and only not in names:
+        raise ValueError(f"Unknown feed {only!r}; the feeds are {names}.")
+    return [feed for feed in feeds if only in (None, feed.name)]
+
+
+def by_table(feeds: Iterable[Feed]) -> dict[str, list[Feed]]:
+    """The feeds of each Bronze table."""
+    tables: dict[str, list[Feed]] = {}
+    for feed in feeds:
+        tables.setdefault(feed.table, []).append(feed)
+    return tables

@@ -1,0 +1,16 @@
+"""The columns that say where and when a Bronze row came from."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SOURCE_FEED = "_source_feed"
+FILE_NAME = "_ingested_file_name"
+INGESTED_AT = "_ingested_at"
+LINEAGE = (SOURCE_FEED, FILE_NAME, INGESTED_AT)
+
+
+def with_lineage(rows: DataFrame, feed_name: str, file_name: Column, ingested_at: Column) -> DataFrame:
+    """Add the feed, the file and the time of ingestion to each row."""
+    return rows.withColumns({SOURCE_FEED: F.lit(feed_name), FILE_NAME: file_name, INGESTED_AT: ingested_at})

@@ -1,0 +1,170 @@
+"""Turning one batch of newly landed files into rows, under a schema wide enough for them and for the table.
+
+A Spark file stream needs its schema in advance and would miss new columns. The stream therefore carries only raw
+lines, or for Parquet only paths, and each batch is parsed by what its own files declare.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from claimloom.functions.csv_text import narrowest_type
+from claimloom.functions.json_text import is_json_object, read_json
+from claimloom.functions.nested import conforming_columns, sent_name
+from claimloom.functions.values import is_blank, source_file_path
+from claimloom.operators.csv_lines import csv_headers, csv_records, field_value
+from claimloom.operators.harmonize import stack
+from claimloom.operators.json_lines import json_schema, top_level_keys
+from claimloom.session import materialize
+from claimloom.sources.bronze import BronzeTable
+from claimloom.sources.feeds import Feed
+from claimloom.sources.landing import as_lines, first_block_serial, stream_options, with_line_numbers, with_serial
+from claimloom.sources.schemas import as_text_columns
+from claimloom.sources.storage import Location
+
+
+@dataclass(frozen=True)
+class ParsedBatch:
+    """A batch ready to be written.
+
+    Attributes:
+        schema: The table's schema once it has taken the batch.
+        records: One row per record: ``file_name``, the struct ``record`` of that schema, and a ``broken`` flag.
+        broken_lines: Given the files with broken lines, finds their ``file_name``, ``line_no`` and ``line_text``.
+    """
+
+    schema: StructType
+    records: DataFrame
+    broken_lines: Callable[[list[str]], DataFrame] | None = None
+
+
+def stream_new_files(folder: Location, feed: Feed) -> DataFrame:
+    """A stream whose batches ``parse_batch`` can read."""
+    reader = folder.spark.readStream.options(**stream_options(feed))
+    if feed.format == "parquet":
+        file_columns = "path string, modificationTime timestamp, length bigint, content binary"
+        return reader.load(folder.path, format="binaryFile", schema=file_columns).select("path")
+    return as_lines(reader.text(folder.path, wholetext=feed.format == "json" and feed.multi_line))
+
+
+def parse_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch | None:
+    """Parse one batch of the feed's stream; None if it has no files to read."""
+    return {"csv": _parse_csv, "json": _parse_json, "parquet": _parse_parquet}[feed.format](batch, feed, table)
+
+
+def schema_hints(feed: Feed) -> StructType:
+    """The types that a feed's inference starts from."""
+    return StructType.fromDDL(feed.schema_hints) if feed.schema_hints and feed.typed else StructType()
+
+
+def _parse_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch:
+    lines = with_serial(batch).withColumn("line_no", first_block_serial())
+    headers = materialize(csv_headers(lines.where(F.isnotnull("line_no")), feed.separator))
+    spellings = sorted(row.header for row in headers.select("header").dropna().distinct().collect())
+    names = list(dict.fromkeys(name for header in spellings for name in header))
+
+    # There is one header per file, and max_files_per_batch bounds the files.
+    places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("header", name))
+    headers = F.broadcast(headers.withColumn("places", places))
+    if feed.multi_line:
+        records = _multi_line_csv_records(headers, feed)
+    else:
+        records = csv_records(lines.join(headers, "file_name"), feed.separator)
+    values = {name: field_value(F.col("places")[number]) for number, name in enumerate(names)}
+
+    found = _csv_types(records, values, table.widened(schema_hints(feed))) if feed.typed else as_text_columns(names)
+    schema = table.widened(schema_hints(feed), found)
+    record = F.struct(
+        *(values.get(sent_name(field), F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema)
+    )
+
+    def broken_lines(files: list[str]) -> DataFrame:
+        broken = records.where(F.col("file_name").isin(files)).where("broken")
+        return broken if feed.multi_line else with_line_numbers(broken, lines)
+
+    return ParsedBatch(schema, records.select("file_name", record.alias("record"), "broken"), broken_lines)
+
+
+def _csv_types(records: DataFrame, values: dict[str, Column], known: StructType) -> StructType:
+    """The types of the columns that have values and can still widen, which text cannot."""
+    settled = {sent_name(field) for field in known if field.dataType == StringType()}
+    names = [name for name in values if name not in settled]
+    if not names:
+        return StructType()
+    cells = records.select(F.when(~F.col("broken"), F.array(*(values[name] for name in names))).alias("cells"))
+    types = cells.agg(*(narrowest_type(F.col("cells")[number]) for number in range(len(names)))).first()
+    return StructType([StructField(name, DataType.fromDDL(ddl)) for name, ddl in zip(names, types) if ddl])
+
+
+def _multi_line_csv_records(headers: DataFrame, feed: Feed) -> DataFrame:
+    """Records that may hold quoted line breaks. Spark's own reader finds their ends, with one task per file."""
+    reader = headers.sparkSession.read.options(
+        header=True, multiLine=True, sep=feed.separator, escape='"', columnNameOfCorruptRecord="line_text"
+    )
+    by_width = headers.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))
+    parts = []
+    for width, files in by_width.collect():
+        columns = [f"_{place}" for place in range(width)]
+        rows = reader.schema(as_text_columns([*columns, "line_text"])).csv([_literal_path(file) for file in files])
+        parts.append(rows.select(source_file_path().alias("file_name"), F.array(*columns).alias("fields"), "line_text"))
+    broken = F.isnotnull("line_text") | ~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
+    return stack(parts).join(headers, "file_name").withColumns({"broken": broken, "line_no": F.lit(None).cast("bigint")})
+
+
+def _parse_json(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch:
+    lines = with_serial(batch)
+    schema = table.widened(schema_hints(feed), json_schema(batch) if feed.typed else as_text_columns(top_level_keys(batch)))
+    records = lines.where(~is_blank("line_text")).withColumn("broken", ~is_json_object("line_text"))
+    record = read_json("line_text", _as_sent(schema)).cast(schema)
+
+    def broken_lines(files: list[str]) -> DataFrame:
+        return with_line_numbers(records.where(F.col("file_name").isin(files)).where("broken"), lines)
+
+    return ParsedBatch(schema, records.select("file_name", record.alias("record"), "broken"), broken_lines)
+
+
+def _as_sent(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(sent_name(field), _as_sent(field.dataType)) for field in data_type])
+    return ArrayType(_as_sent(data_type.elementType)) if isinstance(data_type, ArrayType) else data_type
+
+
+def _parse_parquet(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch | None:
+    paths = sorted(row.path for row in batch.collect())
+    if not paths:
+        return None
+    parts = _read_in_compatible_groups(batch.sparkSession, paths, feed)
+    found = [part.schema if feed.typed else as_text_columns(part.columns) for part in parts]
+    schema = table.widened(schema_hints(feed), *found, inferred=not feed.typed)
+    records = stack(
+        part.select(
+            source_file_path().alias("file_name"),
+            F.struct(*conforming_columns(part.schema, schema)).alias("record"),
+            F.lit(False).alias("broken"),
+        )
+        for part in parts
+    )
+    return ParsedBatch(schema, records)
+
+
+def _read_in_compatible_groups(spark: SparkSession, paths: list[str], feed: Feed) -> list[DataFrame]:
+    """One scan if the files agree on their types. Spark cannot merge even int with bigint, so otherwise halve."""
+    try:
+        return [spark.read.options(**feed.options).option("mergeSchema", True).parquet(*map(_literal_path, paths))]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+    return [part for half in halves for part in _read_in_compatible_groups(spark, half, feed)]
+
+
+def _literal_path(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,0 +1,101 @@
+"""How a Bronze table's schema grows when files bring new columns or wider values."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from itertools import chain, count
+
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from claimloom.functions.nested import SENT_AS, sent_name
+
+# In each chain, a type holds every value of the types before it.
+_LOSSLESS_CHAINS = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("tinyint", "smallint", "int", "double"),
+    ("tinyint", "smallint", "float", "double"),
+)
+_MAX_DECIMAL_DIGITS = 38
+
+
+class SchemaChangeError(ValueError):
+    """A column changed to a type that cannot be combined with its stored type without losing values."""
+
+
+def widen(known: StructType, found: StructType, inferred: bool, reserved: Iterable[str] = ()) -> StructType:
+    """A schema that holds rows of both schemas: the known fields in their order, then the new ones.
+
+    Types that were ``inferred`` from text always have a common type, if only text. Types that a file declares
+    must widen without loss.
+
+    Fields match by their exact names. Spark cannot keep two names that differ only in case, so a newcomer that
+    clashes in this way, or with a ``reserved`` name, gets a numbered suffix and remembers its own spelling.
+    """
+    fields = {sent_name(field): field for field in known}
+    taken = {"", *(name.lower() for name in chain(known.names, reserved))}
+    for field in found:
+        name = sent_name(field)
+        if name not in fields:
+            candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+            stored_name = next(candidate for candidate in candidates if candidate.lower() not in taken)
+            taken.add(stored_name.lower())
+            fields[name] = StructField(stored_name, NullType(), metadata={} if stored_name == name else {SENT_AS: name})
+        stored = fields[name]
+        data_type = _wider_type(stored.dataType, field.dataType, inferred, name)
+        fields[name] = StructField(stored.name, data_type, metadata=stored.metadata)
+    return StructType(list(fields.values()))
+
+
+def _wider_type(known: DataType, found: DataType, inferred: bool, name: str) -> DataType:
+    is_new = isinstance(known, NullType)
+    if isinstance(found, StructType) and (is_new or isinstance(known, StructType)):
+        return widen(StructType() if is_new else known, found, inferred)
+    if isinstance(found, ArrayType) and (is_new or isinstance(known, ArrayType)):
+        return ArrayType(_wider_type(known if is_new else known.elementType, found.elementType, inferred, name))
+    if is_new:
+        return found
+    if known == found or isinstance(found, NullType):
+        return known
+    if lossless := _lossless_type(known, found):
+        return lossless
+    if not inferred:
+        raise SchemaChangeError(
+            f"{name!r} is stored as {known.simpleString()} but now comes as {found.simpleString()}; "
+            "converting either way could lose values."
+        )
+    return DoubleType() if {known, found} == {LongType(), DoubleType()} else StringType()
+
+
+def _lossless_type(first: DataType, second: DataType) -> DataType | None:
+    if isinstance(first, DecimalType) and isinstance(second, DecimalType):
+        scale = max(first.scale, second.scale)
+        digits = max(first.precision - first.scale, second.precision - second.scale) + scale
+        return DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else None
+    for names in _LOSSLESS_CHAINS:
+        if first.simpleString() in names and second.simpleString() in names:
+            return first if names.index(first.simpleString()) > names.index(second.simpleString()) else second
+    return None
+
+
+def only_adds_fields(known: DataType, wider: DataType) -> bool:
+    """Whether files written with the known type can be read as they are with the wider one."""
+    if isinstance(known, StructType) and isinstance(wider, StructType):
+        return all(only_adds_fields(field.dataType, wider[field.name].dataType) for field in known)
+    if isinstance(known, ArrayType) and isinstance(wider, ArrayType):
+        return only_adds_fields(known.elementType, wider.elementType)
+    return known == wider
+
+
+def as_text_columns(names: Iterable[str]) -> StructType:
+    """A schema in which every named column is text."""
+    return StructType([StructField(name, StringType()) for name in names])

@@ -1,0 +1,75 @@
+"""A table with one row per key that a stream merges into without rewriting it for every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimloom.operators.merge import newest
+from claimloom.sources.storage import BATCH_ID, BatchTable, Location
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Per key, the row greatest by ``order`` among all rows ever merged. Null is a key like any other.
+
+    A batch is stored as a set of changes, which readers apply to the last full copy. Once the changes have grown to
+    ``fold_share`` of that copy, or to ``max_pending`` sets, they are folded into a new one. Merging thus costs in
+    proportion to the batch rather than the table. As the greatest row wins, neither the order of the batches nor
+    their repetition matters.
+
+    ``cluster_by`` sorts the stored rows, so that filters on those columns can skip most of the table.
+    """
+
+    folder: Location
+    keys: Sequence[str]
+    order: Sequence[str]
+    cluster_by: Sequence[str] = ()
+    fold_share: float = 0.25
+    max_pending: int = 32
+
+    @property
+    def changes(self) -> BatchTable:
+        return BatchTable(self.folder / "changes")
+
+    @property
+    def copies(self) -> BatchTable:
+        """Full copies, each under the number of the last batch in it."""
+        return BatchTable(self.folder / "copies")
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        self.changes.append(self._clustered(newest(rows, self.keys, self.order)), batch_id)
+        full_copy, pending = self._parts(batch_id)
+        pending_size = sum(self.changes.batch(number).size() for number in pending)
+        if pending and (len(pending) >= self.max_pending or pending_size >= self.fold_share * full_copy.size()):
+            self.copies.append(self._clustered(self.read(batch_id)), batch_id)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch ``as_of``."""
+        full_copy, pending = self._parts(as_of)
+        stored = self.folder.spark.read.parquet(full_copy.path)
+        if not pending:
+            return stored
+        changes = self.changes.read(pending).drop(BATCH_ID)
+        changed_keys = changes.select(F.struct(*self.keys).alias("_key"))
+        is_changed = F.struct(*self.keys) == F.col("_key")
+        contenders = stored.join(changed_keys, is_changed, "semi").unionByName(changes)
+        return stored.join(changed_keys, is_changed, "anti").unionByName(newest(contenders, self.keys, self.order))
+
+    def _parts(self, as_of: int | None) -> tuple[Location, list[int]]:
+        """The last full copy, which at first is the first set of changes, and the batches after it."""
+        copies, changes = (
+            [number for number in table.batch_ids() if as_of is None or number <= as_of]
+            for table in (self.copies, self.changes)
+        )
+        if copies:
+            return self.copies.batch(copies[-1]), [number for number in changes if number > copies[-1]]
+        if changes:
+            return self.changes.batch(changes[0]), changes[1:]
+        raise FileNotFoundError(f"Nothing has been merged into {self.folder.path}.")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
