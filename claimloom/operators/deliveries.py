@@ -69,38 +69,35 @@ def delivery_calendar(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def column_profile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """Nulls, empties, padding, distinct values and greatest length of every text field, by month of landing."""
-    cells = stack(_text_cells(rows).withColumn("feed", F.lit(feed.name)) for feed, rows in bronze.items())
-    keys = ["feed", "column_name", "landed_month"]
+    # Every cell becomes a row, so a field travels as a number and gets its names back at the end.
+    feeds, paths, cells = [], [], []
+    for feed, rows in bronze.items():
+        numbered = []
+        for field in _delivered_fields(rows):
+            for path, value in _text_fields(field.name, F.col(quoted(field.name)), field.dataType):
+                numbered += [F.lit(len(paths)), value]
+                feeds.append(feed.name)
+                paths.append(path)
+        if numbered:
+            by_month = rows.withColumn("landed_month", month_start(utc_day(INGESTED_AT)))
+            cells.append(by_month.select("landed_month", F.stack(F.lit(len(numbered) // 2), *numbered).alias("field", "value")))
+
     value, copies = F.col("value"), F.col("count")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    return (
-        cells.groupBy(*keys, "value")
-        .count()
-        .groupBy(keys)
-        .agg(
-            F.sum(copies).alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
-            rows_where(value == "").alias("empty_count"),
-            rows_where(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+    profile = stack(cells).groupBy("field", "landed_month", "value").count().groupBy("field", "landed_month").agg(
+        F.sum(copies).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        rows_where(value == "").alias("empty_count"),
+        rows_where(value.startswith(" ") | value.endswith(" ")).alias("padded_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+    )
+    return profile.select(
+        F.get(F.lit(feeds), "field").alias("feed"), F.get(F.lit(paths), "field").alias("column_name"), *profile.columns[1:]
     )
-
-
-def _text_cells(bronze: DataFrame) -> DataFrame:
-    cells = [
-        F.struct(F.lit(path).alias("column_name"), value.alias("value"))
-        for field in _delivered_fields(bronze)
-        for path, value in _text_fields(field.name, F.col(quoted(field.name)), field.dataType)
-    ]
-    return bronze.select(
-        month_start(utc_day(INGESTED_AT)).alias("landed_month"),
-        F.array(*cells).cast("array<struct<column_name:string,value:string>>").alias("cells"),
-    ).select("landed_month", F.inline("cells"))
 
 
 def _text_fields(path: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:

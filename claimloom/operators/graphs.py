@@ -45,7 +45,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
     """For distinct edges ``(source, target, weight)``: each ``node``, its weighted ``rank`` and its ``inflow``.
 
     Jumps, and the rank of nodes without a way out, spread evenly, so ranks add up to 1. Passes go on until no rank
@@ -56,10 +56,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005
     ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("outflow"), F.lit(0).alias("inflow")).union(
         edges.select("target", F.lit(0), "weight")
     )
-    nodes = Lookup(ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")), ["node"])
-    size = max(nodes.row_count, 1)
+    nodes, graph = materialize_and_measure(
+        ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
+        nodes=F.count("*"),
+        weight=F.sum("inflow"),
+    )
+    size = graph["nodes"] or 1
     jump = (1 - damping) / size
-    ranks = nodes.table.withColumns({"rank": F.lit(1 / size), "moved": F.lit(1.0)})
+    # Rank tends to follow inflow, so starting from there saves several passes.
+    first_guess = jump + damping * F.col("inflow") / (graph["weight"] or 1)
+    ranks = nodes.withColumns({"rank": first_guess, "moved": F.lit(1.0)})
     edges = edges.withColumnRenamed("source", "node")
 
     while True:

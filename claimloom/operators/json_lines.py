@@ -25,6 +25,11 @@ from claimloom.session import materialize_and_measure, session_settings
 # How deep the first pass of the field profile looks. Deeper documents cost another pass, twice as deep.
 FIRST_PASS_DEPTH = 4
 
+# Group 1 is what a shape keeps whole: keys, and digits too many to be sure of 64 bits. Group 2 is all that it keeps
+# of a string value, the opening quote. Other digits match without a group.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_KEYS_AND_VALUES = rf'("{_STRING_REST}\s*+:|[0-9]{{19,}}+)|("){_STRING_REST}|[0-9]++'
+
 
 def is_broken_json(text: Column | str) -> Column:
     """Whether a line is neither blank nor exactly one JSON object."""
@@ -62,23 +67,43 @@ def _storable(data_type: DataType) -> DataType:
     return StringType() if isinstance(data_type, VariantType) else data_type
 
 
-def json_field_profile(lines: DataFrame, seen_at: str = "landed_at") -> DataFrame:
+def json_shapes(lines: DataFrame) -> DataFrame:
+    """One ``line_text`` for each shape of the good lines, with its ``line_count`` and ``first_seen_at``.
+
+    Lines of one shape have the same keys and the same kinds of value in the same places, so any of them can stand
+    for all in questions of schema. A feed has far fewer shapes than lines.
+    """
+    shape = F.sha2(F.regexp_replace("line_text", _KEYS_AND_VALUES, "$1$2#"), 256)
+    return (
+        lines.where(is_json_object("line_text"))
+        .groupBy(shape.alias("shape"))
+        .agg(
+            F.min("line_text").alias("line_text"),
+            F.count("*").alias("line_count"),
+            F.min("landed_at").alias("first_seen_at"),
+        )
+        .drop("shape")
+    )
+
+
+def json_field_profile(shapes: DataFrame) -> DataFrame:
     """Per path to a string, number or boolean at any depth: its type, its values, and when it first appeared.
 
-    Paths read like ``claim_information.service_lines[].unit_price``. Broken lines are ignored.
+    Takes ``json_shapes``. Paths read like ``claim_information.service_lines[].unit_price``.
     """
-    documents = lines.where(is_json_object("line_text")).select(
-        F.lit(None).cast("string").alias("field_path"), F.parse_json("line_text").alias("node"), seen_at
+    tallies = ["line_count", "first_seen_at"]
+    documents = shapes.select(
+        F.lit(None).cast("string").alias("field_path"), F.parse_json("line_text").alias("node"), *tallies
     )
     depth = FIRST_PASS_DEPTH
     while True:
         nodes = documents
         for _ in range(depth):
-            nodes = nodes.select(F.inline(_children(F.col("field_path"), F.col("node"))), seen_at)
+            nodes = nodes.select(F.inline(_children(F.col("field_path"), F.col("node"))), *tallies)
         kinds = nodes.groupBy("field_path", F.substring_index(F.schema_of_variant("node"), "<", 1).alias("kind")).agg(
-            F.count("*").alias("value_count"), F.min(seen_at).alias("first_seen_at")
+            F.sum("line_count").alias("value_count"), F.min("first_seen_at").alias("first_seen_at")
         )
-        with session_settings(lines.sparkSession, EXACT_KEY_SETTINGS):
+        with session_settings(shapes.sparkSession, EXACT_KEY_SETTINGS):
             kinds, found = materialize_and_measure(kinds, unopened=F.count_if(F.col("kind").isin("OBJECT", "ARRAY")))
         if not found["unopened"]:
             break

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.money import HALF_CENT, money_difference, money_total
+from claimloom.functions.money import HALF_CENT, money_difference, money_sum, money_total
 from claimloom.operators.harmonize import CLAIM_KEY, stack
-from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, dedupe_claims, newest, with_id
-from claimloom.operators.summaries import DAILY_KEY, daily_financial_summary
+from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, newest, with_id
+from claimloom.operators.summaries import DAILY_KEY, daily_financial_summary, daily_measures
 
 
 def layer_reconciliation(claims: DataFrame) -> DataFrame:
@@ -23,33 +23,31 @@ def layer_reconciliation(claims: DataFrame) -> DataFrame:
         money_total("total_amount").alias("amount"),
     )
     keyed, rows, amount = F.isnotnull("unified_claim_id"), F.col("rows"), F.col("amount")
-    layers = per_key.groupBy("source_system").agg(
-        F.sum(rows).alias("bronze_rows"),
-        F.sum(F.when(keyed, 0).otherwise(rows)).alias("rejected_rows"),
-        F.sum(F.when(keyed, rows - 1).otherwise(0)).alias("superseded_rows"),
-        F.count_if(keyed).alias("silver_rows"),
-        money_total(amount).alias("bronze_amount"),
-        money_total(F.when(~keyed, amount)).alias("rejected_amount"),
-        money_total(F.when(keyed, money_difference(amount, F.zeroifnull("total_amount")))).alias("superseded_amount"),
-        money_total(F.when(keyed, F.col("total_amount"))).alias("silver_amount"),
-    )
-    gold = (
-        daily_financial_summary(dedupe_claims(claims))
-        .groupBy("source_system")
-        .agg(F.sum("total_claim_count").alias("gold_claim_count"), money_total("total_revenue").alias("gold_revenue"))
-    )
-    stages = ("bronze", "rejected", "superseded", "silver")
-    return (
-        layers.join(gold, "source_system", "left")
-        .fillna(0, ["gold_claim_count", "gold_revenue"])
-        .select(
-            "source_system",
-            *(f"{stage}_rows" for stage in stages),
-            "gold_claim_count",
-            *(f"{stage}_amount" for stage in stages),
-            "gold_revenue",
+    fates = {
+        "bronze": (rows, amount),
+        "rejected": (F.when(keyed, 0).otherwise(rows), F.when(~keyed, amount)),
+        "superseded": (
+            F.when(keyed, rows - 1).otherwise(0),
+            F.when(keyed, money_difference(amount, F.zeroifnull("total_amount"))),
+        ),
+        "silver": (keyed.cast("int"), F.col("total_amount")),
+    }
+    # Gold's own aggregates run beside the others, on the kept versions, so that Bronze is shuffled only once.
+    days = (
+        per_key.withColumn("total_amount", F.when(keyed, F.col("total_amount")))
+        .groupBy(DAILY_KEY)
+        .agg(
+            *(F.sum(count).alias(f"{fate}_rows") for fate, (count, _) in fates.items()),
+            *(money_sum(dollars).alias(f"{fate}_amount") for fate, (_, dollars) in fates.items()),
+            *daily_measures(),
         )
     )
+    return days.groupBy("source_system").agg(
+        *(F.sum(f"{fate}_rows").alias(f"{fate}_rows") for fate in fates),
+        F.sum("total_claim_count").alias("gold_claim_count"),
+        *(money_total(f"{fate}_amount").alias(f"{fate}_amount") for fate in fates),
+        money_total("total_revenue").alias("gold_revenue"),
+    )
 
 
 def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -91,11 +89,14 @@ def format_conflicts(claims: Mapping[str, DataFrame]) -> DataFrame:
 def double_billing(silver: DataFrame) -> DataFrame:
     """Groups of different claims that charge one patient the same amount on the same day, and the excess billed."""
     charges = silver.dropna(subset=["patient_id", "service_date"]).where(F.col("total_amount") > 0)
-    groups = charges.groupBy("source_system", "patient_id", "service_date", "total_amount").agg(
+    service = ["source_system", "patient_id", "service_date", "total_amount"]
+    # This aggregate sorts by its keys, which is quickest when the most varied one comes first.
+    groups = charges.groupBy(service[::-1]).agg(
         F.count("*").alias("claim_count"),
         F.min("unified_claim_id").alias("first_claim_id"),
         F.max("unified_claim_id").alias("last_claim_id"),
     )
-    return groups.where(F.col("claim_count") > 1).withColumn(
-        "excess_amount", F.col("total_amount") * (F.col("claim_count") - 1)
+    excess = F.col("total_amount") * (F.col("claim_count") - 1)
+    return groups.where(F.col("claim_count") > 1).select(
+        *service, "claim_count", "first_claim_id", "last_claim_id", excess.alias("excess_amount")
     )

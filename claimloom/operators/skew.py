@@ -37,13 +37,13 @@ def join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str],
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
-    hot_rows, hot_table = rows.where(is_hot), table.where(is_hot)
-    cold = rows.where(~is_hot).join(table.where(~is_hot), keys, how)
-    joined = cold.unionByName(hot_rows.join(F.broadcast(hot_table), keys, "left" if how in ("left", "full") else "inner"))
+    hot_rows = rows.where(is_hot)
+    hot = hot_rows.join(F.broadcast(table.where(is_hot)), keys, "left" if how in ("left", "full") else "inner")
+    cold = rows.where(~is_hot).join(table, keys, how)
     if how in ("right", "full"):
-        unmatched = hot_table.join(hot_rows.select(keys).distinct(), keys, "anti")
-        joined = joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+        # The table rows of hot keys found no partner among the cold rows, but they have theirs in ``hot``.
+        cold = cold.join(F.broadcast(hot_rows.select(keys).distinct()), keys, "anti")
+    return cold.unionByName(hot)
 
 
 class Lookup:

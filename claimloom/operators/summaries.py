@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import money_sum
@@ -11,13 +11,18 @@ from claimloom.functions.values import finite
 DAILY_KEY = ["service_date", "source_system"]
 
 
-def daily_financial_summary(silver: DataFrame) -> DataFrame:
-    """Claim count, revenue and largest claim per service day and source. A null day is a group of its own."""
-    return silver.groupBy(DAILY_KEY).agg(
+def daily_measures() -> list[Column]:
+    """The aggregates of the daily summary."""
+    return [
         F.count("unified_claim_id").alias("total_claim_count"),
         money_sum("total_amount").alias("total_revenue"),
         F.max(finite("total_amount")).alias("max_single_claim_amount"),
-    )
+    ]
+
+
+def daily_financial_summary(silver: DataFrame) -> DataFrame:
+    """Claim count, revenue and largest claim per service day and source. A null day is a group of its own."""
+    return silver.groupBy(DAILY_KEY).agg(*daily_measures())
 
 
 def patient_summary(silver: DataFrame) -> DataFrame:

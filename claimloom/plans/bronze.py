@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import utc_clock
-from claimloom.session import run_together
+from claimloom.session import preferred_settings, run_together
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.feeds import FEEDS, Feed, by_table, choose_feeds
 from claimloom.sources.lakehouse import Lakehouse
@@ -23,6 +23,8 @@ from claimloom.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class BrokenLineError(ValueError):
     """A landed file has a line that is no record. Repair the file in place and run the load again."""
@@ -60,8 +62,7 @@ def load_bronze(
     """
     load = partial(_load_table, lake, clock=utc_clock(clock), strict=strict, on_batch=on_batch)
     tables = by_table(choose_feeds(feeds, only))
-    loads = run_together(lake.spark, (partial(load, lake.bronze(name), its_feeds) for name, its_feeds in tables.items()))
-    return [batch for batches in loads for batch in batches]
+    return _side_by_side(lake, [partial(load, lake.bronze(name), its_feeds) for name, its_feeds in tables.items()])
 
 
 def reload_bronze(
@@ -83,8 +84,14 @@ def reload_bronze(
         with lake.bronze_generations(name).next() as draft:
             return _load_table(lake, BronzeTable(draft), by_table(feeds)[name], clock, strict, None)
 
-    loads = run_together(lake.spark, (partial(reload, name) for name in by_table(choose_feeds(feeds, only))))
-    return [batch for batches in loads for batch in batches]
+    return _side_by_side(lake, [partial(reload, name) for name in by_table(choose_feeds(feeds, only))])
+
+
+def _side_by_side(lake: Lakehouse, loads: list[Callable[[], list[LoadedBatch]]]) -> list[LoadedBatch]:
+    # Left alone, Spark starts a task for each file of a batch just to learn its size.
+    listing_tasks = {_LISTING_TASKS_SETTING: str(lake.spark.sparkContext.defaultParallelism)}
+    with preferred_settings(lake.spark, listing_tasks):
+        return [batch for batches in run_together(lake.spark, loads) for batch in batches]
 
 
 def _load_table(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from claimloom.operators.csv_lines import csv_column_profile
-from claimloom.operators.json_lines import json_field_profile, json_schema, top_level_keys
+from claimloom.operators.json_lines import json_field_profile, json_schema, json_shapes, top_level_keys
 from claimloom.session import materialize
 from claimloom.sources.feeds import Feed
 from claimloom.sources.lakehouse import Lakehouse
@@ -34,8 +34,9 @@ def learn_csv_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame
 
 def learn_json_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     """Remember the nested schema of JSON lines for the feed, and return each field's type, values and first landing."""
-    _remember(lake, feed, json_schema(lines) if feed.typed else as_text_columns(top_level_keys(lines)))
-    return json_field_profile(lines)
+    shapes = materialize(json_shapes(lines))
+    _remember(lake, feed, json_schema(shapes) if feed.typed else as_text_columns(top_level_keys(shapes)))
+    return json_field_profile(shapes)
 
 
 def _remember(lake: Lakehouse, feed: Feed, found: StructType) -> None:

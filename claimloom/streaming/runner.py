@@ -7,13 +7,18 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from claimloom.session import session_settings
+from claimloom.session import preferred_settings
 from claimloom.sources.storage import Location
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def drain(stream: DataFrame, handle_batch: BatchHandler, progress: Location, output_mode: str = "append") -> None:
@@ -49,6 +54,5 @@ def drain_with_large_state(stream: DataFrame, handle_batch: BatchHandler, progre
 
     Such state outgrows the heap, so it is kept in RocksDB unless the session has chosen a state store itself.
     """
-    spark = stream.sparkSession
-    with session_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK)}):
+    with preferred_settings(stream.sparkSession, _LARGE_STATE_SETTINGS):
         drain(stream, handle_batch, progress, "update")
