@@ -1,11 +1,11 @@
 """A lakehouse for medical claims on plain Apache Spark and Parquet."""
 
+from claimloom.feeds import FEEDS, ClaimFields, Feed
 from claimloom.plans.bronze import load_bronze, reload_bronze
 from claimloom.plans.daily import run_daily
 from claimloom.plans.gold import publish_report, refresh_gold
-from claimloom.plans.silver import load_silver
+from claimloom.plans.silver import load_silver, update_silver
 from claimloom.session import build_session
-from claimloom.sources.feeds import FEEDS, ClaimFields, Feed
 from claimloom.sources.lakehouse import Lakehouse, read_table
 
 __all__ = [
@@ -21,4 +21,5 @@ __all__ = [
     "refresh_gold",
     "reload_bronze",
     "run_daily",
+    "update_silver",
 ]

@@ -16,6 +16,8 @@ from claimloom.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, as_column,
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_DATE = 1, 2, 4
+# Indexed by the flags that all of a column's values share. Whatever fits a bigint fits a double too.
+_NARROWEST_TYPES = ["string", None, "double", "bigint", "date"]
 
 
 def csv_fields(line: Column | str, separator: str = ",") -> Column:
@@ -44,9 +46,4 @@ def narrowest_type(text: Column | str) -> Column:
         .when(parse_date(text).isNotNull(), _FITS_DATE)
         .when(text.isNotNull(), 0)
     )
-    return (
-        F.when(fits.bitwiseAND(_FITS_BIGINT) > 0, "bigint")
-        .when(fits == _FITS_DOUBLE, "double")
-        .when(fits == _FITS_DATE, "date")
-        .when(fits == 0, "string")
-    )
+    return F.get(F.lit(_NARROWEST_TYPES), fits)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from claimloom.functions.values import as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "claimloom_seal"
 
 # Session settings under which VARIANT values take keys as JSON means them: case matters, and a key may repeat.
 EXACT_KEY_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
@@ -19,18 +20,29 @@ def read_json(text: Column | str, schema: DataType | str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one valid JSON object.
+def read_json_object(text: Column | str, schema: StructType) -> Column:
+    """Like ``read_json``, but null unless the text is exactly one valid JSON object.
 
     Spark stops reading after the first value, so it would accept ``{"a":1} junk`` or two claims run together and
     lose the rest. The text is therefore read inside an array, followed by a seal made from its own hash: the seal
-    comes out as the second entry only if the text is one complete value.
+    comes out as the second entry only if the text is one complete value. One parse thus both checks and reads.
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    second_seal = F.get(read_json(sealed, "array<struct<seal:string>>"), 1)["seal"]
-    return opens_json_object(text) & second_seal.eqNullSafe(seal)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    parsed = read_json(sealed, ArrayType(StructType([*schema, StructField(_SEAL, StringType())])))
+
+    def first_if_sealed(entries: Column) -> Column:
+        fields = F.get(entries, 0).dropFields(_SEAL) if schema.fields else F.struct()
+        return F.when(F.get(entries, 1)[_SEAL] == seal, fields)
+
+    # Passing the parse to a function keeps Spark from repeating it for each of its two uses.
+    return F.when(opens_json_object(text), F.get(F.transform(F.array(parsed), first_if_sealed), 0))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return read_json_object(text, StructType()).isNotNull()
 
 
 def opens_json_object(text: Column | str) -> Column:

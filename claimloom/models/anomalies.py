@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import finite, tidy_code
+from claimloom.lineage import INGESTED_AT
 from claimloom.operators.merge import newest
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize, materialize_and_measure
-from claimloom.sources.lineage import INGESTED_AT
 
 # A provider's habits are blended with its peers' as if it had billed this many more typical codes or prices.
 PRIOR_CODES = 100.0

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.money import money_total
 from claimloom.functions.values import month_start, months_apart, utc_day
+from claimloom.lineage import INGESTED_AT
 from claimloom.operators.history import received_claims
-from claimloom.sources.lineage import INGESTED_AT
 
 FITTING_PASSES = 3
 

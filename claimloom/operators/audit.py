@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.feeds import SOURCE_FORMAT
 from claimloom.functions.money import money_mean, money_sum
 from claimloom.functions.nested import amount_at, text_at
 from claimloom.functions.values import base_name
+from claimloom.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
 from claimloom.operators.harmonize import stack
-from claimloom.sources.feeds import SOURCE_FORMAT
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,12 +84,16 @@ def file_receipts(claims: DataFrame) -> DataFrame:
     )
 
 
-def id_coverage(claims: DataFrame) -> DataFrame:
-    """One row: how many claim rows there are, how many distinct ids they have, and how many lack one."""
-    return claims.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("unified_claim_id").alias("claim_id_count"),
-        F.count_if(F.col("unified_claim_id").isNull()).alias("missing_id_count"),
+def id_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table of claims: how many rows it has, how many distinct ids they have, and how many lack one."""
+    return stack(
+        claims.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("unified_claim_id").alias("claim_id_count"),
+            F.count_if(F.isnull("unified_claim_id")).alias("missing_id_count"),
+        )
+        for name, claims in tables.items()
     )
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from claimloom.feeds import Feed
 from claimloom.functions.nested import hash_parts, quoted
 from claimloom.functions.values import base_name, month_start, utc_day
+from claimloom.lineage import AUDIT_FIELDS, FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import stack
-from claimloom.sources.bronze import AUDIT_FIELDS
-from claimloom.sources.feeds import Feed
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
 
 
 def _delivered_fields(bronze: DataFrame) -> list[StructField]:

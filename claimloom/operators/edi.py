@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from claimloom.functions.json_text import is_json_object, read_json
+from claimloom.functions.json_text import read_json_object
 from claimloom.functions.money import HALF_CENT
 from claimloom.functions.nested import amount_at, text_at, value_at
 from claimloom.functions.values import base_name, finite
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
+from claimloom.lineage import FILE_NAME, INGESTED_AT
 
 SERVICE_LINE = StructType(
     [
@@ -63,16 +63,26 @@ def edi_json_fields(bronze: DataFrame) -> DataFrame:
 
 def edi_json_fields_of_lines(lines: DataFrame) -> DataFrame:
     """``edi_json_fields`` straight from raw lines with a ``landed_at``. Broken lines give no row."""
-    claims = lines.where(is_json_object("line_text")).withColumn("claim", read_json("line_text", _HEADLINE_FIELDS))
-    return edi_json_fields(claims.select("claim.*", F.col("landed_at").alias(INGESTED_AT)))
+    claim = read_json_object("line_text", StructType.fromDDL(_HEADLINE_FIELDS))
+    # A filter on the parsed claim would be pushed below the parse and repeat it.
+    claims = lines.select(F.inline(F.array_compact(F.array(claim))), F.col("landed_at").alias(INGESTED_AT))
+    return edi_json_fields(claims)
+
+
+def edi_file_totals(edi: DataFrame) -> DataFrame:
+    """Per file of flattened claims: its rows, distinct claims and service lines, to check a load against."""
+    return edi.groupBy("file_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("claim_id").alias("claim_id_count"),
+        F.sum(F.zeroifnull(F.array_size("service_lines"))).alias("service_line_count"),
+    )
 
 
 def service_lines(edi: DataFrame) -> DataFrame:
     """One row per billed line of flattened claims. A null entry gives no row but keeps its place."""
-    lines = edi.select("claim_id", "patient_id", "npi", "file_name", F.posexplode("service_lines").alias("place", "line"))
-    return lines.where(F.isnotnull("line")).select(
-        "claim_id", "patient_id", "npi", (F.col("place") + 1).alias("line_position"), "line.*", "file_name"
-    )
+    lines = edi.select("*", F.posexplode("service_lines").alias("place", "line")).where(F.isnotnull("line"))
+    position = (F.col("place") + 1).alias("line_position")
+    return lines.select("claim_id", "patient_id", "npi", position, "line.*", "file_name")
 
 
 def with_line_totals(edi: DataFrame) -> DataFrame:
@@ -99,11 +109,12 @@ def total_mismatches(edi: DataFrame) -> DataFrame:
 
 def provider_top_procedures(edi: DataFrame, count: int = 5) -> DataFrame:
     """Each provider's procedures that are on most of its claims, with the share of its claims that has them."""
+    # Null stands for "any procedure", so that one aggregate also counts each provider's claims.
+    any_procedure = F.lit(None).cast("string")
     billed = (
         edi.select("npi", "claim_id", F.array_compact(F.array_distinct("service_lines.procedure_code")).alias("codes"))
         .where(F.isnotnull("npi") & F.isnotnull("claim_id") & (F.array_size("codes") > 0))
-        # The added null stands for "any procedure", so that one aggregate also counts each provider's claims.
-        .select("npi", "claim_id", F.explode(F.array_append("codes", F.lit(None).cast("string"))).alias("procedure_code"))
+        .select("npi", "claim_id", F.explode(F.array_append("codes", any_procedure)).alias("procedure_code"))
     )
     counts = billed.distinct().groupBy("npi", "procedure_code").agg(F.count("*").alias("claim_count"))
     # No procedure outnumbers "any", so it takes rank 0. Each task keeps only its own leaders before the shuffle.

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.feeds import ClaimFields, Feed
 from claimloom.functions.nested import amount_at, conforming_columns, date_at, text_at
+from claimloom.functions.schemas import widen
 from claimloom.functions.values import utc_clock, utc_day
-from claimloom.sources.feeds import ClaimFields, Feed
-from claimloom.sources.lineage import INGESTED_AT, LINEAGE
-from claimloom.sources.schemas import widen
+from claimloom.lineage import INGESTED_AT, LINEAGE
 
 CLAIM_KEY = ["unified_claim_id", "source_system"]
 CLAIM_VALUES = ["patient_id", "service_date", "total_amount"]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.money import money_total
 from claimloom.functions.values import month_start, months_apart, utc_day
+from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import CLAIM_KEY, CLAIM_VALUES
 from claimloom.operators.merge import claim_deliveries, dedupe_claims, newest, with_id
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
 
 
 def claim_versions(claims: DataFrame) -> DataFrame:

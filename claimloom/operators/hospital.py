@@ -14,11 +14,11 @@ from pyspark.sql.types import DoubleType, StringType
 from claimloom.functions.money import HALF_CENT, money_sum
 from claimloom.functions.nested import value_at
 from claimloom.functions.values import base_name, finite, parse_date
+from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.merge import newest
 from claimloom.operators.ordering import with_position
 from claimloom.operators.patients import dated_patient_claims
 from claimloom.operators.skew import Lookup
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
 
 # The hospital feed's columns. Their order breaks ties between versions of a claim in one file.
 HOSPITAL_COLUMNS = {

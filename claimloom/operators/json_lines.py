@@ -36,6 +36,11 @@ def is_broken_json(text: Column | str) -> Column:
     return ~is_blank(text) & ~is_json_object(text)
 
 
+def broken_json_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no claim and no blank."""
+    return lines.where(is_broken_json("line_text"))
+
+
 def top_level_keys(lines: DataFrame) -> list[str]:
     """The distinct top-level keys of the lines, sorted."""
     keys = lines.select(F.explode(F.json_object_keys("line_text")).alias("key")).distinct()

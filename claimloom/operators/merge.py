@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import base_name
+from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, CLAIM_VALUES
 from claimloom.operators.skew import join_around_hot_keys
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
 
 # The last delivery wins. The values break ties within one file, so the choice never depends on the order of rows.
 VERSION_ORDER = [INGESTED_AT, FILE_NAME, *CLAIM_VALUES]

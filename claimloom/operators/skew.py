@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,16 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
         self.keys = list(keys)
-        self.table, self.measures = materialize_and_measure(
-            table, rows=F.count("*"), bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))), **aggregates
-        )
-        self.row_count = self.measures["rows"]
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        self.table, self.measures = materialize_and_measure(table, bytes=size, **aggregates)
         self.is_small = (self.measures["bytes"] or 0) <= BROADCAST_BYTES
 
+    def with_column(self, name: str, value: Column) -> Lookup:
+        """The lookup with one more column of modest size, computed once per key instead of once per joined row."""
+        wider = copy(self)
+        wider.table = self.table.withColumn(name, value)
+        return wider
+
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table onto ``rows``; ``how`` is 'left' or 'inner'."""
         if self.is_small:

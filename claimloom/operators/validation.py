@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from claimloom.feeds import Feed
 from claimloom.functions.nested import amount_at, date_at, field_at, text_at
 from claimloom.functions.values import base_name, utc_day
+from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import stack
-from claimloom.sources.feeds import Feed
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
 
 UNREADABLE = ("bad_date", "bad_amount")
 

@@ -7,18 +7,20 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimloom.feeds import FEEDS, Feed, by_table, choose_feeds
+from claimloom.functions.schemas import as_text_columns, widen
 from claimloom.functions.values import utc_clock
+from claimloom.lineage import FILE_NAME, INGESTED_AT, with_tags
 from claimloom.session import preferred_settings, run_together
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.feeds import FEEDS, Feed, by_table, choose_feeds
 from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT
-from claimloom.sources.readers import parse_batch, stream_new_files
-from claimloom.sources.schemas import as_text_columns, widen
+from claimloom.sources.readers import read_batch, stream_new_files
+from claimloom.sources.storage import Location
 from claimloom.streaming.runner import drain
 
 log = logging.getLogger(__name__)
@@ -123,25 +125,17 @@ def append_batch(
     table: BronzeTable, feed: Feed, batch: DataFrame, batch_id: int, clock: datetime, strict: bool
 ) -> LoadedBatch | None:
     """Append one batch of a feed's stream to its table, whole or not at all. A repeated batch is skipped."""
-    parsed = None if table.holds(feed.name, batch_id) else parse_batch(batch, feed, table)
-    if parsed is None:
+    if table.holds(feed.name, batch_id):
         return None
-
-    tally = Observation()
-    records = parsed.records.observe(
-        tally,
-        F.count_if(~F.col("broken")).alias("rows"),
-        F.count_if("broken").alias("broken_lines"),
-        F.collect_set(F.when(F.col("broken"), F.col("file_name"))).alias("broken_files"),
-    )
     lineage = [F.col("file_name").alias(FILE_NAME), F.lit(clock).alias(INGESTED_AT)]
-    tags = {name: F.lit(value) for name, value in feed.tags.items()}
-
     with table.folder.draft() as draft:
-        records.where(~F.col("broken")).select("record.*", *lineage).withColumns(tags).write.parquet(draft.path)
-        counts = tally.get
+        reading = None
+        for reading in read_batch(batch, feed, table):
+            counts = _write_good_records(reading.records, lineage, feed, draft)
+        if reading is None:
+            return None
         if counts["broken_lines"]:
-            broken = parsed.broken_lines(list(counts["broken_files"]))
+            broken = reading.broken_lines(list(counts["broken_files"]))
             if strict:
                 file_name, line_no = broken.agg(F.min(F.struct("file_name", "line_no"))).first()[0]
                 raise BrokenLineError(
@@ -149,5 +143,18 @@ def append_batch(
                     f"files; the first is in {file_name}" + (f", line {line_no}." if line_no else ".")
                 )
             table.quarantine(feed.name).append(broken.select("line_no", "line_text", *lineage), batch_id)
-        table.publish(draft, widen(parsed.schema, as_text_columns(tags), inferred=True), feed.name, batch_id)
+        table.publish(draft, widen(reading.schema, as_text_columns(feed.tags), inferred=True), feed.name, batch_id)
     return LoadedBatch(feed.name, batch_id, counts["rows"], counts["broken_lines"])
+
+
+def _write_good_records(records: DataFrame, lineage: list[Column], feed: Feed, draft: Location) -> dict[str, Any]:
+    """Write the unbroken records; count them and the broken lines, and note the files of those, in the same pass."""
+    tally, broken = Observation(), F.col("broken")
+    records = records.observe(
+        tally,
+        F.count_if(~broken).alias("rows"),
+        F.count_if(broken).alias("broken_lines"),
+        F.collect_set(F.when(broken, F.col("file_name"))).alias("broken_files"),
+    )
+    with_tags(records.where(~broken).select("record.*", *lineage), feed.tags).write.parquet(draft.path, "overwrite")
+    return tally.get

@@ -20,9 +20,8 @@ def refresh_gold(lake: Lakehouse, silver: DataFrame | None = None, *, clock: dat
     daily = with_processed_at(daily_financial_summary(silver), "gold", clock)
     patients = with_processed_at(patient_summary(silver), "gold", clock)
     with lake.gold_daily.next() as daily_draft, lake.gold_patients.next() as patients_draft:
-        run_together(
-            lake.spark, [lambda: daily.write.parquet(daily_draft.path), lambda: patients.write.parquet(patients_draft.path)]
-        )
+        writes = [lambda: daily.write.parquet(daily_draft.path), lambda: patients.write.parquet(patients_draft.path)]
+        run_together(lake.spark, writes)
 
 
 def publish_report(lake: Lakehouse, daily: DataFrame | None = None) -> None:

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.feeds import Feed
 from claimloom.operators.csv_lines import broken_csv_lines
 from claimloom.operators.harmonize import stack
-from claimloom.operators.json_lines import is_broken_json
+from claimloom.operators.json_lines import broken_json_lines
 from claimloom.operators.validation import UNREADABLE, claim_findings
-from claimloom.sources.feeds import Feed
 from claimloom.sources.lakehouse import Lakehouse
 
 
@@ -35,7 +35,7 @@ def quarantine_malformed_lines(lake: Lakehouse, lines: Mapping[Feed, DataFrame])
     """Store and return the broken lines among text feeds' rows of ``(file_name, line_no, line_text)``."""
 
     def broken(feed: Feed, rows: DataFrame) -> DataFrame:
-        found = broken_csv_lines(rows, feed.separator) if feed.format == "csv" else rows.where(is_broken_json("line_text"))
+        found = broken_csv_lines(rows, feed.separator) if feed.format == "csv" else broken_json_lines(rows)
         return found.select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "line_text")
 
     lake.malformed_lines.replace(stack(broken(feed, rows) for feed, rows in lines.items()))

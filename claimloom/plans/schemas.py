@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from claimloom.feeds import Feed
+from claimloom.functions.schemas import as_text_columns
 from claimloom.operators.csv_lines import csv_column_profile
 from claimloom.operators.json_lines import json_field_profile, json_schema, json_shapes, top_level_keys
 from claimloom.session import materialize
-from claimloom.sources.feeds import Feed
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.readers import schema_hints
-from claimloom.sources.schemas import as_text_columns
 
 
 def learn_csv_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     """Remember the columns of CSV lines for the feed, and return each one's type, files and values.
 
-    An untyped feed has only text columns. In a typed one, a column without values is reported as text but left
-    for its first values to decide.
+    A column without values is text, and so is every column of an untyped feed.
     """
-    profile = csv_column_profile(lines, feed.separator)
-    profile = materialize(profile if feed.typed else profile.withColumn("data_type", F.lit("string")))
-    columns = sorted(profile.dropna(subset="data_type").collect(), key=lambda row: (row.first_place, row.column_name))
-    _remember(lake, feed, StructType([StructField(row.column_name, DataType.fromDDL(row.data_type)) for row in columns]))
-    return profile.fillna({"data_type": "string"}).select("column_name", "data_type", "file_count", "value_count")
+    data_type = F.coalesce("data_type", F.lit("string")) if feed.typed else F.lit("string")
+    profile = materialize(csv_column_profile(lines, feed.separator).withColumn("data_type", data_type))
+    # The profile has one row per column.
+    columns = sorted(profile.collect(), key=lambda row: (row.first_place, row.column_name))
+    fields = [StructField(row.column_name, DataType.fromDDL(row.data_type)) for row in columns]
+    _remember(lake, feed, StructType(fields))
+    return profile.select("column_name", "data_type", "file_count", "value_count")
 
 
 def learn_json_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:

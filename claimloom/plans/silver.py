@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimloom.feeds import FEEDS, Feed
+from claimloom.lineage import BATCH_ID, INGESTED_AT
 from claimloom.operators.audit import duplicate_keys
-from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, unify_claims, with_processed_at
+from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, stack, unify_claims, with_processed_at
 from claimloom.operators.merge import dedupe_claims, upsert, with_id, without_id
 from claimloom.plans.quality import validate_claims
 from claimloom.session import run_together
-from claimloom.sources.feeds import Feed
 from claimloom.sources.lakehouse import Lakehouse
 
+_COVERAGE_FILE = "_bronze_coverage.json"
+
 
 class RepeatedKeyError(ValueError):
     """Bronze holds a claim more than once, and the caller asked not to choose between its versions."""
 
 
+@dataclass(frozen=True)
+class Coverage:
+    """How much of Bronze a version of Silver has taken in. It is stored inside that version, so the two always agree.
+
+    Attributes:
+        generations: Per feed, the folder of its Bronze table's generation.
+        last_batches: Per feed, the last batch merged.
+        ingested_until: The latest time of ingestion among the merged rows, in microseconds.
+    """
+
+    generations: dict[str, str]
+    last_batches: dict[str, int]
+    ingested_until: int
+
+
 def load_silver(
     lake: Lakehouse,
     bronze: Mapping[Feed, DataFrame] | None = None,
@@ -46,14 +67,70 @@ def load_silver(
     if strict:
         validate_claims(lake, bronze, strict=True)
     if on_repeated_key == "fail" and (repeated := duplicate_keys(with_id(claims), CLAIM_KEY).first()):
-        raise RepeatedKeyError(
-            f"{repeated.source_system} claim {repeated.unified_claim_id!r} was delivered {repeated.duplicate_count} times."
-        )
+        claim_id, source_system, deliveries = repeated
+        raise RepeatedKeyError(f"{source_system} claim {claim_id!r} was delivered {deliveries} times.")
+    _merge(lake, claims, without_id(claims), clock)
+
+
+def update_silver(
+    lake: Lakehouse, feeds: Iterable[Feed] = FEEDS, *, clock: datetime | None = None, strict: bool = False
+) -> None:
+    """Give Silver the claims that ``load_silver`` would, but read only the Bronze batches that are new to it.
+
+    That is enough as long as the new rows were ingested later than all merged ones, because they then win against
+    every earlier version. After a full reload, or if a clock stood still or went back, all of Bronze is merged.
+    """
+    tables = {feed: lake.bronze(feed.table) for feed in feeds}
+    generations = {feed.name: table.folder.name for feed, table in tables.items()}
+    last_batches = {feed.name: table.last_batch(feed.name) for feed, table in tables.items()}
+    # A batch that is published from here on is left to the next run.
+    bronze = {
+        feed: rows.where(F.col(BATCH_ID) <= last_batches[feed.name]) for feed, rows in lake.read_bronze(tables).items()
+    }
 
+    merged = _stored_coverage(lake)
+    if merged is None or merged.generations != generations:
+        new, merged = bronze, None
+    elif merged.last_batches == last_batches:
+        return
+    else:
+        new = {feed: rows.where(F.col(BATCH_ID) > merged.last_batches[feed.name]) for feed, rows in bronze.items()}
+
+    ingested = F.unix_micros(INGESTED_AT)
+    times = stack(rows.select(INGESTED_AT) for rows in new.values())
+    earliest, latest = times.agg(F.min(ingested), F.max(ingested)).first()
+    until = max(latest or 0, merged.ingested_until if merged else 0)
+    only_new = merged is not None and (earliest is None or earliest > merged.ingested_until)
+
+    source = new if only_new else bronze
+    if strict:
+        validate_claims(lake, source, strict=True)
+    claims = unify_claims(source)
+    rejects = without_id(claims)
+    if only_new:
+        # A run that died between publishing the rejects and Silver has left later rows, which now come again.
+        rejects = lake.rejects.read().where(ingested <= merged.ingested_until).unionByName(rejects)
+    _merge(lake, claims, rejects, clock, Coverage(generations, last_batches, until))
+
+
+def _stored_coverage(lake: Lakehouse) -> Coverage | None:
+    version = lake.silver.current()
+    if version is None or not (version / _COVERAGE_FILE).exists():
+        return None
+    return Coverage(**json.loads((version / _COVERAGE_FILE).read_text()))
+
+
+def _merge(
+    lake: Lakehouse, claims: DataFrame, rejects: DataFrame, clock: datetime | None, coverage: Coverage | None = None
+) -> None:
+    """Write the merged table and its rejects side by side; publish the rejects, and Silver last."""
     source = with_processed_at(dedupe_claims(claims).select(CLAIM_COLUMNS), "silver", clock)
     with lake.silver.next() as silver_draft, lake.rejects.next() as rejects_draft:
-        merged = upsert(lake.silver.read(), source, CLAIM_KEY) if lake.silver.exists() else source
-        run_together(
-            lake.spark,
-            [lambda: merged.write.parquet(silver_draft.path), lambda: without_id(claims).write.parquet(rejects_draft.path)],
-        )
+
+        def write_silver() -> None:
+            merged = upsert(lake.silver.read(), source, CLAIM_KEY) if lake.silver.exists() else source
+            merged.write.parquet(silver_draft.path)
+
+        run_together(lake.spark, [write_silver, lambda: rejects.write.parquet(rejects_draft.path)])
+        if coverage:
+            (silver_draft / _COVERAGE_FILE).write_text(json.dumps(asdict(coverage)))

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.feeds import CLINIC_FEEDS, FEEDS, HOSPITAL_FEED, MIXED_CLINIC_FEEDS, MIXED_CLINIC_TABLE
+from claimloom.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
 from claimloom.operators import audit, harmonize
 from claimloom.queries import sql_parts as sql
 from claimloom.sources import catalog, extracts
-from claimloom.sources.feeds import CLINIC_FEEDS, FEEDS, HOSPITAL_FEED, MIXED_CLINIC_FEEDS, MIXED_CLINIC_TABLE
 from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
 from claimloom.sources.storage import SnapshotTable
 from claimloom.streaming.declared import declare_feed_tables, materialize_tables
 
@@ -24,7 +24,8 @@ def mixed_clinic_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each feed into its named table, and list every row's ids and origin through those names."""
-    materialize_tables(declare_feed_tables(partial(extracts.stream_feed, spark, data_dir)), Lakehouse.scratch(spark).root)
+    definitions = declare_feed_tables(partial(extracts.stream_feed, spark, data_dir))
+    materialize_tables(definitions, Lakehouse.scratch(spark).root)
     return harmonize.stack(
         harmonize.harmonize(spark.table(feed.table), feed.claims).select(
             F.lit(feed.table).alias("table_name"),
@@ -115,7 +116,7 @@ UNION SELECT 'HOSPITAL', hospital_claim_id FROM hospital_claims
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every feed and of Silver, to check loads against what was sent."""
     names = [*extracts.FEED_EXTRACTS.values(), extracts.STORED_CLAIMS]
-    return audit.row_counts({name: extracts.read_extract(spark, data_dir, name) for name in names})
+    return audit.row_counts(extracts.read_extracts(spark, data_dir, names))
 
 
 ROW_COUNTS_SQL = """

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.feeds import EDI_FEED
 from claimloom.models import anomalies
 from claimloom.operators import diagnoses, edi, networks
 from claimloom.queries import sql_parts as sql
 from claimloom.sources.extracts import read_feed
-from claimloom.sources.feeds import EDI_FEED
 
 
 def flat_edi_claims(spark: SparkSession, data_dir: str) -> DataFrame:

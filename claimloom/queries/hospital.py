@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 from claimloom.models import charges, readmission
 from claimloom.operators import hospital
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.silver import dedupe_claims
 from claimloom.sources.extracts import read_feed
-from claimloom.sources.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 
 
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 from claimloom.operators import deliveries, history, merge, reconcile
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY
 from claimloom.plans.quality import validate_claims
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.silver import MERGED_SILVER_SQL, dedupe_claims, delivered_claims
 from claimloom.sources.extracts import read_feeds, read_silver
-from claimloom.sources.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 from claimloom.sources.lakehouse import Lakehouse
 
 

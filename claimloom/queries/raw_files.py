@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.feeds import CLINIC_CSV_FEED, EDI_FEED
 from claimloom.operators import edi
 from claimloom.plans import quality, schemas
 from claimloom.queries import sql_parts as sql
 from claimloom.sources import extracts
-from claimloom.sources.feeds import CLINIC_CSV_FEED, EDI_FEED
 from claimloom.sources.lakehouse import Lakehouse
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extracts.read_extract(spark, data_dir, extracts.CLINIC_LINES).where(F.col("file_name").endswith(".csv"))
+    return extracts.read_lines(spark, data_dir, extracts.CLINIC_LINES).where(F.col("file_name").endswith(".csv"))
 
 
 def _json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extracts.read_extract(spark, data_dir, extracts.EDI_LINES)
+    return extracts.read_lines(spark, data_dir, extracts.EDI_LINES)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 from claimloom.models import forecast, unreported
 from claimloom.operators import sketches, trends
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.silver import delivered_claims
 from claimloom.sources.extracts import read_silver
-from claimloom.sources.feeds import CLINIC_FEEDS, HOSPITAL_FEED
 
 _DAILY_REVENUE = f"""daily AS (
     SELECT source_system, service_date, {sql.money_total("total_amount")} AS revenue

@@ -6,13 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.feeds import CLINIC_FEEDS, EDI_FEED, FEEDS, HOSPITAL_FEED, Feed
 from claimloom.operators import audit, harmonize, merge
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY
 from claimloom.plans.silver import load_silver
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.clocks import LATEST_RUN, LATEST_RUN_SQL
 from claimloom.sources import extracts
-from claimloom.sources.feeds import CLINIC_FEEDS, EDI_FEED, FEEDS, HOSPITAL_FEED, Feed
 from claimloom.sources.lakehouse import Lakehouse
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.feeds import CLINIC_CSV_FEED, CLINIC_FEEDS, FEEDS, HOSPITAL_FEED
+from claimloom.lineage import INGESTED_AT
 from claimloom.operators.harmonize import CLAIM_COLUMNS, union_drifted
 from claimloom.queries import sql_parts as sql
 from claimloom.session import scratch_folder
 from claimloom.sources.extracts import STORED_CLAIMS, stream_extract, stream_feed
-from claimloom.sources.feeds import CLINIC_CSV_FEED, CLINIC_FEEDS, FEEDS, HOSPITAL_FEED
-from claimloom.sources.lineage import INGESTED_AT
 from claimloom.sources.storage import Location
 from claimloom.streaming.claims import LiveDailySummary, LivePatientSummary, LiveSilver
 from claimloom.streaming.monitors import DischargeVisitAlerts, FeedHealthMonitor, ResendFilter

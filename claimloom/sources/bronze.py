@@ -17,21 +17,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimloom.functions.nested import conforming_columns
-from claimloom.sources.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
-from claimloom.sources.schemas import only_adds_fields, widen
-from claimloom.sources.storage import BATCH_ID, BatchTable, Location, Versions
-
-AUDIT_FIELDS = StructType(
-    [
-        StructField(FILE_NAME, StringType()),
-        StructField(INGESTED_AT, TimestampType()),
-        StructField(SOURCE_FEED, StringType()),
-        StructField(BATCH_ID, LongType()),
-    ]
-)
+from claimloom.functions.schemas import SchemaChangeError, only_adds_fields, widen
+from claimloom.lineage import AUDIT_FIELDS, SOURCE_FEED
+from claimloom.sources.storage import ANY_FILE_AGE, BatchTable, Location, Versions
+
 _BROKEN_LINE_FIELDS = StructType([StructField("line_no", LongType()), StructField("line_text", StringType())])
 
 
@@ -74,6 +66,11 @@ class BronzeTable:
     def holds(self, feed_name: str, batch_id: int) -> bool:
         return any(_batches(folder, feed_name).holds(batch_id) for folder in self.row_folders.all())
 
+    def last_batch(self, feed_name: str) -> int:
+        """The number of the feed's latest batch; -1 before its first."""
+        folders = self.row_folders.all()
+        return max((number for folder in folders for number in _batches(folder, feed_name).batch_ids()), default=-1)
+
     def publish(self, draft: Location, schema: StructType, feed_name: str, batch_id: int) -> None:
         """Make a fully written draft of rows part of the table."""
         draft.publish_as(_batches(self.remember(schema), feed_name).batch(batch_id))
@@ -85,6 +82,24 @@ class BronzeTable:
         parts = [part.select(conforming_columns(part.schema, wanted)) for part in parts]
         return reduce(DataFrame.union, parts) if parts else _scan(self.row_folders.folder, StructType())
 
+    def uniform_files(self) -> Location:
+        """The one folder that holds all rows, for readers that cannot convert types: streams and catalog entries."""
+        folders = self.row_folders.all()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path}.")
+        if len(folders) > 1:
+            raise SchemaChangeError(
+                f"A column of {self.folder.path} has changed its type, so only read() can combine its batches. "
+                "Give the feed a schema hint for that column and reload it in full."
+            )
+        return folders[0]
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows as a stream under the current schema. Batches appear in it whole, as they are published."""
+        reader = self.folder.spark.readStream.schema(StructType([*self.schema(), *AUDIT_FIELDS]))
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(self.uniform_files().path)
+
     def broken_lines(self) -> DataFrame:
         """The lines that were set aside, with their files and line numbers."""
         return _scan(self.folder / "quarantine", _BROKEN_LINE_FIELDS)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.nested import quoted
+from claimloom.lineage import BATCH_ID, SOURCE_FEED
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.lineage import SOURCE_FEED
-from claimloom.sources.storage import BATCH_ID, Location, SnapshotTable
+from claimloom.sources.lakehouse import Lakehouse
+from claimloom.sources.storage import Location, SnapshotTable
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -33,14 +34,15 @@ def register_table(namespace: str, name: str, table: BronzeTable | SnapshotTable
     """
     if isinstance(table, SnapshotTable):
         _register_files(namespace, name, table.current(), table.read().schema, [])
-        return
-    folders = table.row_folders.all()
-    if len(folders) != 1:
-        raise ValueError(
-            f"{table.folder.path} is empty or has batches of different column types, which one catalog entry "
-            "cannot describe. Register it as a view, or reload it in full with schema hints."
-        )
-    _register_files(namespace, name, folders[0], table.read().schema, [SOURCE_FEED, BATCH_ID])
+    else:
+        _register_files(namespace, name, table.uniform_files(), table.read().schema, [SOURCE_FEED, BATCH_ID])
+
+
+def register_lakehouse(lake: Lakehouse, namespace: str) -> None:
+    """Enter every table of a lakehouse in one namespace, which is created if it is missing and then selected."""
+    use_namespace(lake.spark, namespace, lake.root.path)
+    for name, table in lake.tables().items():
+        register_table(namespace, name, table)
 
 
 def _register_files(namespace: str, name: str, files: Location, schema: StructType, partitions: Sequence[str]) -> None:

@@ -7,13 +7,16 @@ Each row of a feed's extract carries its ``file_name`` and ``landed_at``, which
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.feeds import FEEDS, Feed
+from claimloom.feeds import FEEDS, Feed
+from claimloom.lineage import with_lineage, with_tags
+from claimloom.session import run_together
 from claimloom.sources.lakehouse import read_table
-from claimloom.sources.lineage import with_lineage
+from claimloom.sources.storage import ANY_FILE_AGE, Location
 
 FEED_EXTRACTS = {
     "clinic_csv": "clinic_csv_claims",
@@ -27,17 +30,36 @@ EDI_LINES = "edi_text_lines"
 
 FILES_PER_BATCH = 10_000
 
+# Raw lines compress so well that this many stored bytes already keep one core parsing for a noticeable time.
+_LINE_BYTES_PER_TASK = 256 * 1024
+# Spark gives a task at least this many bytes of a file.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract, as it is stored."""
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def read_extracts(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several extracts by name. Opening one takes a small job, so they are opened side by side."""
+    names = list(names)
+    return dict(zip(names, run_together(spark, (partial(read_extract, spark, data_dir, name) for name in names))))
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An extract of raw lines. One too small for Spark to split among the cores is dealt out to them for parsing."""
+    lines, size = read_extract(spark, data_dir, name), Location(spark, f"{data_dir}/{name}.parquet").size()
+    tasks = min(size // _LINE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return lines.repartition(tasks, "file_name", "line_no") if tasks > 1 + size // _LEAST_SPLIT_BYTES else lines
+
+
 def stream_extract(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One extract as a stream of its files."""
     reader = spark.readStream.schema(read_extract(spark, data_dir, name).schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     # Spark streams a folder or a pattern. As a pattern, the name matches a single file as well as a folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +74,8 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
     """Several feeds' extracts in the shape of their Bronze tables."""
-    return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
+    feeds = list(feeds)
+    return dict(zip(feeds, run_together(spark, (partial(read_feed, spark, data_dir, feed) for feed in feeds))))
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -62,5 +85,5 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch:
 
 def as_bronze(extract: DataFrame, feed: Feed) -> DataFrame:
     """Turn an extract's ``file_name`` and ``landed_at`` into lineage columns, and add the feed's tags."""
-    tagged = extract.withColumns({name: F.lit(value) for name, value in feed.tags.items()})
-    return with_lineage(tagged, feed.name, F.col("file_name"), F.col("landed_at")).drop("file_name", "landed_at")
+    rows = with_lineage(with_tags(extract, feed.tags), feed.name, F.col("file_name"), F.col("landed_at"))
+    return rows.drop("file_name", "landed_at")

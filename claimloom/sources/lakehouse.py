@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.feeds import FEEDS, Feed
+from claimloom.lineage import SOURCE_FEED
 from claimloom.session import scratch_folder
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.feeds import FEEDS, Feed
-from claimloom.sources.lineage import SOURCE_FEED
 from claimloom.sources.storage import Location, SnapshotTable, Versions
 
 
@@ -50,15 +50,31 @@ class Lakehouse:
         """Each feed's Bronze rows; empty for a feed that has delivered nothing."""
         return {feed: self.bronze(feed.table).read().where(F.col(SOURCE_FEED) == feed.name) for feed in feeds}
 
-    def snapshot_tables(self) -> dict[str, SnapshotTable]:
-        """The tables above Bronze that have been written, by name."""
-        tables = (value for value in vars(self).values() if isinstance(value, SnapshotTable))
-        return {table.folder.path.rpartition("/")[2]: table for table in tables if table.exists()}
+    def stream_bronze(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """Each feed's Bronze rows as a stream. A full reload makes them all new, so restart its readers afresh."""
+        streams = {feed: self.bronze(feed.table).stream(feed.max_files_per_batch) for feed in feeds}
+        return {feed: rows.where(F.col(SOURCE_FEED) == feed.name) for feed, rows in streams.items()}
+
+    def tables(self) -> dict[str, BronzeTable | SnapshotTable]:
+        """Every table that has been written, by name."""
+        bronze = {name: self.bronze(name) for name in (self.root / "bronze").names()}
+        loaded = {name: table for name, table in bronze.items() if table.row_folders.current()}
+        return loaded | {table.folder.name: table for table in self._snapshot_tables() if table.exists()}
 
     def read_all(self) -> dict[str, DataFrame]:
         """The current contents of every table, by name."""
-        bronze = {name: self.bronze(name) for name in (self.root / "bronze").names()}
-        return {name: table.read() for name, table in (bronze | self.snapshot_tables()).items()}
+        return {name: table.read() for name, table in self.tables().items()}
+
+    def superseded_folders(self, keep: int = 2) -> list[Location]:
+        """The table versions and Bronze generations older than the newest ``keep`` of each.
+
+        No job reads them again, and none removes them: that is left to the operator's retention rules.
+        """
+        generations = [self.bronze_generations(name) for name in (self.root / "bronze").names()]
+        return [folder for versions in (*generations, *self._snapshot_tables()) for folder in versions.superseded(keep)]
+
+    def _snapshot_tables(self) -> list[SnapshotTable]:
+        return [value for value in vars(self).values() if isinstance(value, SnapshotTable)]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

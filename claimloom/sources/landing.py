@@ -7,20 +7,17 @@ from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.feeds import Feed
 from claimloom.functions.values import base_name, is_blank, source_file_path
 from claimloom.operators.harmonize import stack
 from claimloom.operators.skew import Lookup
-from claimloom.sources.feeds import Feed
-from claimloom.sources.storage import Location
+from claimloom.sources.storage import ANY_FILE_AGE, Location
 
 log = logging.getLogger(__name__)
 
-# By default a file stream skips files dated over a week before the newest one, which would lose late deliveries.
-_ANY_FILE_AGE = "36500d"
-
 
 def file_options(feed: Feed) -> dict[str, str]:
     """Reader options that select a feed's files in its folder."""
@@ -29,7 +26,7 @@ def file_options(feed: Feed) -> dict[str, str]:
 
 def stream_options(feed: Feed) -> dict[str, str]:
     """Reader options that stream each of a feed's files once, in batches of bounded size."""
-    return {**file_options(feed), "maxFilesPerTrigger": str(feed.max_files_per_batch), "maxFileAge": _ANY_FILE_AGE}
+    return {**file_options(feed), "maxFilesPerTrigger": str(feed.max_files_per_batch), "maxFileAge": ANY_FILE_AGE}
 
 
 def landing_inventory(landing_zone: Location, folders: Iterable[str]) -> DataFrame:
@@ -86,7 +83,7 @@ def with_serial(lines: DataFrame) -> DataFrame:
     return lines.withColumn("serial", F.monotonically_increasing_id())
 
 
-def first_block_serial():
+def first_block_serial() -> Column:
     """An ordering in which a file's first line is least, for finding headers without numbering every line."""
     return F.when(F.col("block_start") == 0, F.col("serial"))
 

@@ -7,32 +7,32 @@ lines, or for Parquet only paths, and each batch is parsed by what its own files
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from claimloom.feeds import Feed
 from claimloom.functions.csv_text import narrowest_type
-from claimloom.functions.json_text import is_json_object, read_json
+from claimloom.functions.json_text import read_json_object
 from claimloom.functions.nested import conforming_columns, sent_name
+from claimloom.functions.schemas import as_text_columns
 from claimloom.functions.values import is_blank, source_file_path
 from claimloom.operators.csv_lines import csv_headers, csv_records, field_value
 from claimloom.operators.harmonize import stack
 from claimloom.operators.json_lines import json_schema, top_level_keys
-from claimloom.session import materialize
+from claimloom.operators.skew import Lookup
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.feeds import Feed
 from claimloom.sources.landing import as_lines, first_block_serial, stream_options, with_line_numbers, with_serial
-from claimloom.sources.schemas import as_text_columns
 from claimloom.sources.storage import Location
 
 
 @dataclass(frozen=True)
-class ParsedBatch:
+class Reading:
     """A batch ready to be written.
 
     Attributes:
@@ -47,7 +47,7 @@ class ParsedBatch:
 
 
 def stream_new_files(folder: Location, feed: Feed) -> DataFrame:
-    """A stream whose batches ``parse_batch`` can read."""
+    """A stream whose batches ``read_batch`` can read."""
     reader = folder.spark.readStream.options(**stream_options(feed))
     if feed.format == "parquet":
         file_columns = "path string, modificationTime timestamp, length bigint, content binary"
@@ -55,9 +55,13 @@ def stream_new_files(folder: Location, feed: Feed) -> DataFrame:
     return as_lines(reader.text(folder.path, wholetext=feed.format == "json" and feed.multi_line))
 
 
-def parse_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch | None:
-    """Parse one batch of the feed's stream; None if it has no files to read."""
-    return {"csv": _parse_csv, "json": _parse_json, "parquet": _parse_parquet}[feed.format](batch, feed, table)
+def read_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+    """Read one batch of the feed's stream. The caller writes each reading before it asks for the next.
+
+    There is usually one. A second replaces the first if writing that showed its types to be wrong, and a batch
+    without files has none.
+    """
+    return {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}[feed.format](batch, feed, table)
 
 
 def schema_hints(feed: Feed) -> StructType:
@@ -65,70 +69,78 @@ def schema_hints(feed: Feed) -> StructType:
     return StructType.fromDDL(feed.schema_hints) if feed.schema_hints and feed.typed else StructType()
 
 
-def _parse_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch:
+def _read_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+    """Guesses that known columns keep their types and new ones are text, and infers the truth while that is written."""
     lines = with_serial(batch).withColumn("line_no", first_block_serial())
-    headers = materialize(csv_headers(lines.where(F.isnotnull("line_no")), feed.separator))
-    spellings = sorted(row.header for row in headers.select("header").dropna().distinct().collect())
-    names = list(dict.fromkeys(name for header in spellings for name in header))
-
-    # There is one header per file, and max_files_per_batch bounds the files.
+    first_lines = csv_headers(lines.where(F.isnotnull("line_no")), feed.separator)
+    headers = Lookup(first_lines, ["file_name"], spellings=F.collect_set("header"))
+    names = list(dict.fromkeys(name for header in sorted(headers.measures["spellings"]) for name in header))
     places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("header", name))
-    headers = F.broadcast(headers.withColumn("places", places))
+    headers = headers.with_column("places", places)
     if feed.multi_line:
         records = _multi_line_csv_records(headers, feed)
     else:
-        records = csv_records(lines.join(headers, "file_name"), feed.separator)
+        records = csv_records(headers.onto(lines, "inner"), feed.separator)
     values = {name: field_value(F.col("places")[number]) for number, name in enumerate(names)}
 
-    found = _csv_types(records, values, table.widened(schema_hints(feed))) if feed.typed else as_text_columns(names)
-    schema = table.widened(schema_hints(feed), found)
-    record = F.struct(
-        *(values.get(sent_name(field), F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema)
-    )
-
     def broken_lines(files: list[str]) -> DataFrame:
-        broken = records.where(F.col("file_name").isin(files)).where("broken")
-        return broken if feed.multi_line else with_line_numbers(broken, lines)
-
-    return ParsedBatch(schema, records.select("file_name", record.alias("record"), "broken"), broken_lines)
-
-
-def _csv_types(records: DataFrame, values: dict[str, Column], known: StructType) -> StructType:
-    """The types of the columns that have values and can still widen, which text cannot."""
-    settled = {sent_name(field) for field in known if field.dataType == StringType()}
-    names = [name for name in values if name not in settled]
-    if not names:
-        return StructType()
-    cells = records.select(F.when(~F.col("broken"), F.array(*(values[name] for name in names))).alias("cells"))
-    types = cells.agg(*(narrowest_type(F.col("cells")[number]) for number in range(len(names)))).first()
-    return StructType([StructField(name, DataType.fromDDL(ddl)) for name, ddl in zip(names, types) if ddl])
-
-
-def _multi_line_csv_records(headers: DataFrame, feed: Feed) -> DataFrame:
+        return records.where("broken") if feed.multi_line else _numbered_broken_lines(records, lines, files)
+
+    def reading(rows: DataFrame, schema: StructType) -> Reading:
+        fields = (values.get(sent_name(field), F.lit(None)).try_cast(field.dataType) for field in schema)
+        record = F.struct(*(value.alias(name) for value, name in zip(fields, schema.names)))
+        return Reading(schema, rows.select("file_name", record.alias("record"), "broken"), broken_lines)
+
+    hints = schema_hints(feed)
+    known = {sent_name(field): field.dataType for field in table.widened(hints)} if feed.typed else {}
+    guess = table.widened(hints, as_text_columns(name for name in names if name not in known))
+    # Text holds every value, so a column known to be text needs no watching.
+    watched = [name for name in names if feed.typed and known.get(name) != StringType()]
+    if not watched:
+        yield reading(records, guess)
+        return
+
+    observation = Observation()
+    types = F.array(*(narrowest_type(F.when(~F.col("broken"), values[name])) for name in watched))
+    yield reading(records.observe(observation, types.alias("types")), guess)
+    found = [
+        StructField(name, DataType.fromDDL(ddl) if ddl else known.get(name, StringType()))
+        for name, ddl in zip(watched, observation.get["types"])
+    ]
+    if (schema := table.widened(hints, StructType(found))) != guess:
+        yield reading(records, schema)
+
+
+def _multi_line_csv_records(headers: Lookup, feed: Feed) -> DataFrame:
     """Records that may hold quoted line breaks. Spark's own reader finds their ends, with one task per file."""
-    reader = headers.sparkSession.read.options(
+    reader = headers.table.sparkSession.read.options(
         header=True, multiLine=True, sep=feed.separator, escape='"', columnNameOfCorruptRecord="line_text"
     )
-    by_width = headers.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))
+    # The feed's max_files_per_batch bounds these lists.
+    by_width = headers.table.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))
     parts = []
     for width, files in by_width.collect():
         columns = [f"_{place}" for place in range(width)]
         rows = reader.schema(as_text_columns([*columns, "line_text"])).csv([_literal_path(file) for file in files])
         parts.append(rows.select(source_file_path().alias("file_name"), F.array(*columns).alias("fields"), "line_text"))
     broken = F.isnotnull("line_text") | ~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
-    return stack(parts).join(headers, "file_name").withColumns({"broken": broken, "line_no": F.lit(None).cast("bigint")})
+    return headers.onto(stack(parts), "inner").withColumns({"broken": broken, "line_no": F.lit(None).cast("bigint")})
 
 
-def _parse_json(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch:
+def _read_json(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+    found = json_schema(batch) if feed.typed else as_text_columns(top_level_keys(batch))
+    schema = table.widened(schema_hints(feed), found)
     lines = with_serial(batch)
-    schema = table.widened(schema_hints(feed), json_schema(batch) if feed.typed else as_text_columns(top_level_keys(batch)))
-    records = lines.where(~is_blank("line_text")).withColumn("broken", ~is_json_object("line_text"))
-    record = read_json("line_text", _as_sent(schema)).cast(schema)
-
-    def broken_lines(files: list[str]) -> DataFrame:
-        return with_line_numbers(records.where(F.col("file_name").isin(files)).where("broken"), lines)
-
-    return ParsedBatch(schema, records.select("file_name", record.alias("record"), "broken"), broken_lines)
+    records = (
+        lines.where(~is_blank("line_text"))
+        .withColumn("record", read_json_object("line_text", _as_sent(schema)).cast(schema))
+        .withColumn("broken", F.isnull("record"))
+    )
+    yield Reading(
+        schema,
+        records.select("file_name", "record", "broken"),
+        lambda files: _numbered_broken_lines(records, lines, files),
+    )
 
 
 def _as_sent(data_type: DataType) -> DataType:
@@ -137,10 +149,16 @@ def _as_sent(data_type: DataType) -> DataType:
     return ArrayType(_as_sent(data_type.elementType)) if isinstance(data_type, ArrayType) else data_type
 
 
-def _parse_parquet(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBatch | None:
+def _numbered_broken_lines(records: DataFrame, lines: DataFrame, files: list[str]) -> DataFrame:
+    in_files = F.col("file_name").isin(files)
+    return with_line_numbers(records.where(in_files).where("broken"), lines.where(in_files))
+
+
+def _read_parquet(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+    # The batch holds only paths, at most the feed's max_files_per_batch.
     paths = sorted(row.path for row in batch.collect())
     if not paths:
-        return None
+        return
     parts = _read_in_compatible_groups(batch.sparkSession, paths, feed)
     found = [part.schema if feed.typed else as_text_columns(part.columns) for part in parts]
     schema = table.widened(schema_hints(feed), *found, inferred=not feed.typed)
@@ -152,7 +170,7 @@ def _parse_parquet(batch: DataFrame, feed: Feed, table: BronzeTable) -> ParsedBa
         )
         for part in parts
     )
-    return ParsedBatch(schema, records)
+    yield Reading(schema, records)
 
 
 def _read_in_compatible_groups(spark: SparkSession, paths: list[str], feed: Feed) -> list[DataFrame]:

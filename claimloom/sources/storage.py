@@ -14,8 +14,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-BATCH_ID = "_batch_id"
+from claimloom.lineage import BATCH_ID
+
+# By default a file stream skips files dated over a week before the newest one, which would lose late deliveries.
+ANY_FILE_AGE = "36500d"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -32,6 +36,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def on_hadoop(self):
         """The Hadoop file system and path objects of this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -111,6 +119,10 @@ class Versions:
     def current(self) -> Location | None:
         return next(reversed(self.all()), None)
 
+    def superseded(self, keep: int) -> list[Location]:
+        """The versions older than the newest ``keep``."""
+        return self.all()[: -max(keep, 1)]
+
     @contextmanager
     def next(self) -> Iterator[Location]:
         """A draft that becomes the next version if the block succeeds and no other job got there first."""
@@ -162,7 +174,7 @@ class BatchTable:
             if not self.holds(batch_id):
                 draft.publish_as(self.batch(batch_id))
 
-    def read(self, batch_ids: list[int] | None = None) -> DataFrame:
-        """All batches or the given ones, each row with its ``_batch_id``."""
+    def read(self, batch_ids: list[int] | None = None, schema: StructType | None = None) -> DataFrame:
+        """All batches or the given ones, each row with its ``_batch_id``. A ``schema`` spares Spark the inference."""
         paths = [self.folder.path] if batch_ids is None else [self.batch(number).path for number in batch_ids]
-        return self.folder.spark.read.option("basePath", self.folder.path).parquet(*paths)
+        return self.folder.spark.read.load(paths, "parquet", schema, basePath=self.folder.path)

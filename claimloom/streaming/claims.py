@@ -10,11 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.feeds import Feed
 from claimloom.operators.harmonize import CLAIM_KEY, unify_claims
 from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, with_id, without_id
 from claimloom.operators.summaries import daily_financial_summary, patient_summary
 from claimloom.session import run_together
-from claimloom.sources.feeds import Feed
 from claimloom.sources.storage import BatchTable, Location, SnapshotTable
 from claimloom.streaming.keyed_table import KeyedTable
 from claimloom.streaming.runner import drain, drain_with_large_state

@@ -6,21 +6,47 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimloom.feeds import FEEDS, Feed, by_table
+from claimloom.functions.values import source_file_path
+from claimloom.lineage import BATCH_ID, with_lineage, with_tags
 from claimloom.operators.harmonize import union_drifted
 from claimloom.session import run_together
 from claimloom.sources.catalog import register_views
-from claimloom.sources.feeds import FEEDS, Feed, by_table
-from claimloom.sources.storage import BATCH_ID, BatchTable, Location
+from claimloom.sources.landing import file_options, stream_options
+from claimloom.sources.storage import BatchTable, Location
 from claimloom.streaming.runner import drain
 
 TableDefinition = Callable[[], DataFrame]
 
+# Spark's own readers, set to halt on whatever does not fit the schema instead of guessing.
+_STRICT_OPTIONS = {
+    "csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+    "parquet": {"mergeSchema": "true"},
+}
+
+
+def stream_landed(landing_zone: Location, feed: Feed, schema: str | None = None) -> DataFrame:
+    """A feed's landed files as a stream of rows with lineage, read by Spark's own reader under one schema.
+
+    Without a ``schema`` in DDL, all files landed so far are read to infer one. This suits senders whose layout is
+    settled; the Bronze job also takes files whose columns move and change.
+    """
+    spark, path = landing_zone.spark, (landing_zone / feed.folder).path
+    options = {**_STRICT_OPTIONS[feed.format], **feed.options}
+    if schema is None:
+        typing = {"inferSchema": feed.typed, "primitivesAsString": not feed.typed}
+        schema = spark.read.load(path, feed.format, **file_options(feed), **options, **typing).schema
+    rows = spark.readStream.load(path, feed.format, schema, **stream_options(feed), **options)
+    return with_tags(with_lineage(rows, feed.name, source_file_path(), F.current_timestamp()), feed.tags)
+
 
 def declare_feed_tables(
     open_stream: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS
 ) -> dict[str, TableDefinition]:
-    """For each of the feeds' tables, a function that returns its stream. None holds a path or any progress."""
+    """For each of the feeds' tables, a function that returns its stream. None holds a target path or any progress."""
 
     def definition(its_feeds: list[Feed]) -> DataFrame:
         return union_drifted(open_stream(feed) for feed in its_feeds)
@@ -32,8 +58,9 @@ def materialize_tables(definitions: Mapping[str, TableDefinition], folder: Locat
     """Append what is new in each declared stream to its table in ``folder``, and name the tables for SQL."""
 
     def catch_up(name: str) -> DataFrame:
-        table = BatchTable(folder / name / "rows")
-        drain(definitions[name](), table.append, folder / name / "progress")
-        return table.read().drop(BATCH_ID)
+        stream, table = definitions[name](), BatchTable(folder / name / "rows")
+        drain(stream, table.append, folder / name / "progress")
+        return table.read(schema=stream.schema).drop(BATCH_ID)
 
-    register_views(dict(zip(definitions, run_together(folder.spark, (partial(catch_up, name) for name in definitions)))))
+    tables = run_together(folder.spark, (partial(catch_up, name) for name in definitions))
+    register_views(dict(zip(definitions, tables)))

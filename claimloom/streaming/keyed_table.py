@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.lineage import BATCH_ID
 from claimloom.operators.merge import newest
-from claimloom.sources.storage import BATCH_ID, BatchTable, Location
+from claimloom.sources.storage import BatchTable, Location
 
 
 @dataclass(frozen=True)

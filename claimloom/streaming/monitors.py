@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.feeds import ClaimFields
 from claimloom.functions.nested import amount_at, date_at, field_at, text_at
 from claimloom.functions.values import utc_day
-from claimloom.sources.feeds import ClaimFields
-from claimloom.sources.lineage import INGESTED_AT
-from claimloom.sources.storage import BATCH_ID, BatchTable, Location, SnapshotTable
+from claimloom.lineage import BATCH_ID, INGESTED_AT
+from claimloom.sources.storage import BatchTable, Location, SnapshotTable
 from claimloom.streaming.runner import drain, drain_with_large_state
 from claimloom.streaming.touched_days import near_days_of
 
