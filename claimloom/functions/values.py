@@ -14,6 +14,7 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 ISO_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 SECONDS_PER_DAY = 86_400
+NPI_DIGITS = 10
 
 
 def as_column(value: Column | str) -> Column:
@@ -36,6 +37,12 @@ def tidy_code(code: Column | str) -> Column:
     return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def tidy_npi(npi: Column | str) -> Column:
+    """A provider number without surrounding spaces and with lost leading zeros put back; null if it is blank."""
+    npi = F.nullif(F.trim(npi), F.lit(""))
+    return F.lpad(npi, F.greatest(F.length(npi), F.lit(NPI_DIGITS)), "0")
+
+
 def finite(number: Column | str) -> Column:
     """The number, or null in place of NaN and the infinities."""
     number = as_column(number)

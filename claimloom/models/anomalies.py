@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.values import finite, tidy_code
-from claimloom.lineage import INGESTED_AT
-from claimloom.operators.merge import newest
+from claimloom.functions.values import finite, tidy_code, tidy_npi
+from claimloom.operators.edi import edi_in_force
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize, materialize_and_measure
 
@@ -16,9 +15,11 @@ PRIOR_CODES = 100.0
 PRIOR_PRICES = 5.0
 # Prices are taken to vary by at least this much (as a logarithm), even where everyone charges the same.
 MIN_PRICE_SPREAD = 0.05
-NPI_DIGITS = 10
+# The quartiles of a normal distribution lie this many standard deviations apart.
+_QUARTILE_DISTANCE = 1.349
 
 SIGNS = ("diagnosis_surprise", "procedure_surprise", "peer_price_gap", "provider_price_gap")
+_KINDS = ("diagnosis", "procedure")
 
 
 def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
@@ -32,37 +33,34 @@ def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
     ``anomaly_score`` is the length of the vector of the standardized signs, counting only those above average, and
     ``main_reason`` names the largest. A sign is null where the claim has nothing to judge it by.
     """
-    claims = newest(
-        edi.where(F.isnotnull("claim_id")).select(
-            "claim_id", INGESTED_AT, "file_name", "patient_id", "total_claim_charge_amount", "npi", "diagnosis_codes", "service_lines"
-        ),
-        ["claim_id"],
-        [INGESTED_AT, "file_name", "patient_id", "total_claim_charge_amount"],
-    )
+    claims = edi_in_force(edi, ["npi", "diagnosis_codes", "service_lines"])
     items = _with_signs(materialize(_items(claims)))
-    is_diagnosis = F.col("kind") == "diagnosis"
     signs, measures = materialize_and_measure(
         items.groupBy("claim_id", "npi").agg(
-            F.max(F.when(is_diagnosis, F.col("surprise"))).alias("diagnosis_surprise"),
-            F.max(F.when(~is_diagnosis, F.col("surprise"))).alias("procedure_surprise"),
+            *(F.max(_of_kind(kind, "surprise")).alias(f"{kind}_surprise") for kind in _KINDS),
             F.max("peer_price_gap").alias("peer_price_gap"),
             F.max("provider_price_gap").alias("provider_price_gap"),
         ),
         **{f"{sign}_mean": F.zeroifnull(F.avg(sign)) for sign in SIGNS},
         **{f"{sign}_spread": F.greatest(F.stddev_pop(sign), F.lit(1e-6)) for sign in SIGNS},
     )
-    excess = {
-        sign: F.greatest((F.col(sign) - measures[f"{sign}_mean"]) / measures[f"{sign}_spread"], F.lit(0.0)) for sign in SIGNS
-    }
-    largest = F.greatest(*(F.struct(value.alias("excess"), F.lit(sign).alias("sign")) for sign, value in excess.items()))
+
+    def excess(sign: str) -> Column:
+        return F.greatest((F.col(sign) - measures[f"{sign}_mean"]) / measures[f"{sign}_spread"], F.lit(0.0))
+
+    largest = F.greatest(*(F.struct(excess(sign).alias("excess"), F.lit(sign).alias("sign")) for sign in SIGNS))
     return signs.withColumns(
         {
-            "anomaly_score": F.sqrt(sum(value * value for value in excess.values())),
+            "anomaly_score": F.sqrt(sum(excess(sign) ** 2 for sign in SIGNS)),
             "main_reason": F.when(largest["excess"] > 0, largest["sign"]),
         }
     )
 
 
+def _of_kind(kind: str, name: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col(name))
+
+
 def _items(claims: DataFrame) -> DataFrame:
     """One row per diagnosis and service line; a claim with neither keeps one empty row."""
 
@@ -70,10 +68,10 @@ def _items(claims: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), code.alias("code"), price.cast("double").alias("price"))
 
     diagnoses = F.transform("diagnosis_codes", lambda code: item("diagnosis", code, F.lit(None)))
-    procedures = F.transform("service_lines", lambda line: item("procedure", line["procedure_code"], line["unit_price"]))
+    procedures = F.transform("service_lines", lambda line: item("procedure", line.procedure_code, line.unit_price))
     both = F.flatten(F.array_compact(F.array(diagnoses, procedures)))
     # Slips of typing are tidied away, and a refund is judged by its size, so that neither counts as unusual.
-    provider = F.lpad(F.coalesce(F.trim("npi"), F.lit("")), F.greatest(F.length("npi"), F.lit(NPI_DIGITS)), "0")
+    provider = F.coalesce(tidy_npi("npi"), F.lit(""))
     return claims.select("claim_id", "npi", provider.alias("provider"), F.inline_outer(both)).select(
         "claim_id",
         "npi",
@@ -84,35 +82,35 @@ def _items(claims: DataFrame) -> DataFrame:
     )
 
 
-def _with_signs(items: DataFrame) -> DataFrame:
-    coded = items.where(F.isnotnull("code"))
+def _peer_norms(items: DataFrame) -> Lookup:
+    """Per code over all providers: its uses and usual price. Its measures are the uses of each kind of code."""
     quartiles = F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000)
-    peers = Lookup(
-        coded.groupBy("kind", "code").agg(
-            F.count("*").alias("peer_uses"),
-            quartiles[1].alias("median_price"),
-            F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(MIN_PRICE_SPREAD)).alias("price_spread"),
-        ),
-        ["kind", "code"],
-        **{kind: F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("peer_uses")))) for kind in ("diagnosis", "procedure")},
-    )
-    markup = F.col("log_price") - F.col("median_price")
-    habits = Lookup(
-        peers.onto(coded)
-        .groupBy("provider", "kind", "code")
-        .agg(F.count("*").alias("uses"), F.count(markup).alias("prices"), F.sum(markup).alias("markups")),
-        ["provider", "kind", "code"],
-    )
-    providers = Lookup(
-        habits.table.groupBy("provider", "kind").agg(*(F.sum(name).alias(f"all_{name}") for name in ("uses", "prices", "markups"))),
-        ["provider", "kind"],
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE
+    norms = items.groupBy("kind", "code").agg(
+        F.count("*").alias("peer_uses"),
+        quartiles[1].alias("median_price"),
+        F.greatest(spread, F.lit(MIN_PRICE_SPREAD)).alias("price_spread"),
     )
+    uses = {kind: F.zeroifnull(F.sum(_of_kind(kind, "peer_uses"))) for kind in _KINDS}
+    return Lookup(norms, ["kind", "code"], **uses)
 
-    all_peer_uses = F.when(F.col("kind") == "diagnosis", peers.measures["diagnosis"]).otherwise(peers.measures["procedure"])
-    peer_share = F.try_divide("peer_uses", all_peer_uses)
+
+def _with_signs(items: DataFrame) -> DataFrame:
+    """An item is compared with its provider's other items, so that it cannot make itself look usual."""
+    coded = items.where(F.isnotnull("code"))
+    peers = _peer_norms(coded)
+    markup = F.col("log_price") - F.col("median_price")
+    tallies = {"uses": F.count("*"), "prices": F.count(markup), "markups": F.sum(markup)}
+    habit = ["provider", "kind", "code"]
+    habits = Lookup(peers.onto(coded).groupBy(habit).agg(*(sums.alias(name) for name, sums in tallies.items())), habit)
+    totals = habits.table.groupBy("provider", "kind").agg(*(F.sum(name).alias(f"all_{name}") for name in tallies))
+    providers = Lookup(totals, ["provider", "kind"])
+
+    uses_of_kind = F.coalesce(*(F.when(F.col("kind") == kind, peers.measures[kind]) for kind in _KINDS))
+    peer_share = F.try_divide("peer_uses", uses_of_kind)
     chance = (F.col("uses") - 1 + PRIOR_CODES * peer_share) / (F.col("all_uses") - 1 + PRIOR_CODES)
     usual_markup = (F.col("all_markups") - markup) / (F.col("all_prices") - 1 + PRIOR_PRICES)
-    return providers.onto(habits.onto(peers.onto(items))).withColumns(
+    return providers.onto(peers.onto(habits.onto(items))).withColumns(
         {
             "surprise": -F.log(chance),
             "peer_price_gap": F.abs(markup) / F.col("price_spread"),

@@ -78,9 +78,8 @@ class ChargeModel:
     def predict(self, stays: DataFrame) -> DataFrame:
         """Add ``expected_charges``."""
         leveled = self.facilities.onto(self.case_groups.onto(_features(stays)))
-        log_charges = (
-            self.intercept + self.slope * F.col("log_nights") + F.zeroifnull("case_group_level") + F.zeroifnull("facility_level")
-        )
+        levels = F.zeroifnull("case_group_level") + F.zeroifnull("facility_level")
+        log_charges = self.intercept + self.slope * F.col("log_nights") + levels
         bounded = F.least(F.greatest(log_charges, F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT))
         return leveled.select(*stays.columns, F.exp(bounded).alias("expected_charges"))
 

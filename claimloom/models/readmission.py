@@ -28,7 +28,7 @@ def with_earlier_stays(stays: DataFrame) -> DataFrame:
     """Add ``earlier_stays``: how often the patient was discharged before this stay's day of discharge."""
     before = Window.partitionBy("patient_id").orderBy("discharge_date").rowsBetween(Window.unboundedPreceding, -1)
     days = stays.groupBy("patient_id", "discharge_date").count()
-    counts = days.select("patient_id", "discharge_date", F.zeroifnull(F.sum("count").over(before)).alias("earlier_stays"))
+    counts = days.withColumn("earlier_stays", F.zeroifnull(F.sum("count").over(before))).drop("count")
     return stays.join(counts, ["patient_id", "discharge_date"])
 
 
@@ -57,7 +57,7 @@ def readmission_risk(stays: DataFrame, cutoff: date) -> DataFrame:
         for code in CODES:
             rows = _with_excess_rate(rows, code, rate)
             features.append(F.col(f"{code}_excess"))
-        examples = rows.where(F.isnotnull("label")).select("label", array_to_vector(F.array(*features)).alias("features"))
+        examples = rows.where(F.isnotnull("label")).withColumn("features", array_to_vector(F.array(*features)))
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
         score = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features)) + model.intercept
         risk = 1 / (1 + F.exp(-score))
@@ -66,7 +66,8 @@ def readmission_risk(stays: DataFrame, cutoff: date) -> DataFrame:
 
 def _with_excess_rate(rows: DataFrame, code: str, rate: float) -> DataFrame:
     """A training stay's own label is left out of its code's rate; the regression would overrate the code otherwise."""
-    sums = rows.groupBy(code).agg(F.count("label").alias("_stays"), F.zeroifnull(F.sum(F.col("label") - rate)).alias("_excess"))
+    above_rate = F.zeroifnull(F.col("label") - rate)
+    sums = rows.groupBy(code).agg(F.count("label").alias("_stays"), F.sum(above_rate).alias("_excess"))
     others = F.col("_stays") - F.isnotnull("label").cast("int")
-    excess = (F.col("_excess") - F.zeroifnull(F.col("label") - rate)) / (others + PRIOR_STAYS)
+    excess = (F.col("_excess") - above_rate) / (others + PRIOR_STAYS)
     return Lookup(sums, [code]).onto(rows).withColumn(f"{code}_excess", excess).drop("_stays", "_excess")

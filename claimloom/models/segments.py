@@ -42,7 +42,8 @@ def patient_segments(silver: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     ]
     if scaled:
         points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
-        patients = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment").fit(points).transform(points)
+        clustering = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment")
+        patients = clustering.fit(points).transform(points)
     else:
         patients = patients.withColumn("segment", F.lit(0))
     recency = measures["latest_day"] - F.col("last_day")

@@ -1,8 +1,15 @@
-"""The revenue of care already given whose claims have not arrived yet ("incurred but not reported")."""
+"""The revenue of care already given whose claims have not arrived yet ("incurred but not reported").
+
+Revenue is laid out by the ``age`` of its service month and by months of ``delay``, and modelled as the month's
+level times the usual amount at that delay. Only cells that the deliveries fully cover are learned from, so months
+from before the first delivery teach the long delays without distorting the short ones. A young month's level leans
+on the usual month until enough of it has arrived (the Benktander method).
+"""
 
 from __future__ import annotations
 
 import calendar
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,64 +23,92 @@ from claimloom.operators.history import received_claims
 FITTING_PASSES = 3
 
 
+@dataclass(frozen=True)
+class _DeliverySpan:
+    """The days of the first and the last delivery."""
+
+    first_day: date
+    last_day: date
+
+    def whole_months_ago(self, day: Column) -> Column:
+        tomorrow = self.last_day + timedelta(days=1)
+        return months_apart(F.lit(tomorrow), day) - (F.day(day) >= tomorrow.day).cast("int")
+
+    @property
+    def whole_months(self) -> Column:
+        return self.whole_months_ago(F.lit(self.first_day - timedelta(days=1)))
+
+    @property
+    def share_of_month_ahead(self) -> float:
+        return 1 - self.last_day.day / calendar.monthrange(self.last_day.year, self.last_day.month)[1]
+
+
 def unreported_revenue(claims: DataFrame, horizon_months: int = 12) -> DataFrame:
     """Per source and each of the last ``horizon_months`` service months, the revenue reported and still to come.
 
-    Revenue is laid out by service month and months of delay, and modelled as the month's level times the usual
-    amount at that delay. Only cells that the deliveries fully cover are learned from, so months from before the
-    first delivery teach the long delays without distorting the short ones. A young month's level leans on the
-    usual month until enough of it has arrived (the Benktander method).
-
     The estimate is as of the last delivery, and is null until deliveries span a whole month. ``fully_covered`` is
     false for months whose early claims came before the first delivery and so are missing from ``reported_revenue``.
     """
-    first_day, last_day = claims.agg(utc_day(F.min(INGESTED_AT)), utc_day(F.max(INGESTED_AT))).first()
-    first_day, last_day = first_day or date.today(), last_day or date.today()
-    tomorrow = last_day + timedelta(days=1)
+    first_and_last = claims.agg(utc_day(F.min(INGESTED_AT)), utc_day(F.max(INGESTED_AT))).first()
+    span = _DeliverySpan(*(day or date.today() for day in first_and_last))
+    grid = _fitted(_delay_grid(claims, span, horizon_months), span)
 
-    def whole_months_ago(day: Column) -> Column:
-        return months_apart(F.lit(tomorrow), day) - (F.day(day) >= tomorrow.day).cast("int")
+    age = F.col("age")
+    # Part of what the current month will still bring is for days that have not happened yet.
+    outstanding = (F.col("delay") > age).cast("int") - F.when(age == 0, span.share_of_month_ahead).otherwise(0)
+    months = (
+        grid.where(age < horizon_months)
+        .groupBy("source_system", "age")
+        .agg(
+            F.sum("claims").alias("reported_claims"),
+            money_total("amount").alias("reported_revenue"),
+            F.sum(F.col("level") * F.col("usual") * outstanding).alias("to_come"),
+        )
+    )
+    unreported = F.when(F.col("to_come") < 0, 0.0).otherwise(F.col("to_come"))
+    return months.select(
+        "source_system",
+        F.add_months(month_start(F.lit(span.last_day)), -age).alias("service_month"),
+        (age < span.whole_months).alias("fully_covered"),
+        "reported_claims",
+        "reported_revenue",
+        unreported.alias("unreported_revenue"),
+        (F.col("reported_revenue") + unreported).alias("estimated_revenue"),
+    )
 
-    covered_months = whole_months_ago(F.lit(first_day - timedelta(days=1)))
-    age, delay, amount = F.col("age"), F.col("delay"), F.col("amount")
+
+def _delay_grid(claims: DataFrame, span: _DeliverySpan, horizon_months: int) -> DataFrame:
+    """Claims and amount for every source, age and delay; the rows are bounded by the calendar."""
+    delay = F.greatest(F.col("age") - span.whole_months_ago(F.col("received_on")), F.lit(0))
     cells = (
         received_claims(claims)
-        .where(F.col("service_date") <= last_day)
-        .withColumn("age", months_apart(F.lit(last_day), "service_date"))
-        .groupBy("source_system", "age", F.greatest(age - whole_months_ago(F.col("received_on")), F.lit(0)).alias("delay"))
+        .where(F.col("service_date") <= span.last_day)
+        .withColumn("age", months_apart(F.lit(span.last_day), "service_date"))
+        .groupBy("source_system", "age", delay.alias("delay"))
         .agg(F.count("*").alias("claims"), money_total("total_amount").alias("amount"))
     )
-    grid = (
+    return (
         claims.select("source_system")
         .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), covered_months + horizon_months)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), span.whole_months + horizon_months)))
         .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))))
         .join(cells, ["source_system", "age", "delay"], "left")
         .fillna(0, ["claims", "amount"])
-        .repartition("source_system")
-        .withColumn("level", F.lit(1.0))
     )
 
-    seen = (delay <= age) & (delay > age - covered_months)
+
+def _fitted(grid: DataFrame, span: _DeliverySpan) -> DataFrame:
+    """Add each delay's ``usual`` amount and each month's ``level``, estimating them from each other in turn."""
+    age, delay, amount = F.col("age"), F.col("delay"), F.col("amount")
+    seen = (delay <= age) & (delay > age - span.whole_months)
     same_delay, same_month = Window.partitionBy("source_system", "delay"), Window.partitionBy("source_system", "age")
-    for _ in range(FITTING_PASSES):
-        usual = F.try_divide(F.sum(F.when(seen, amount)).over(same_delay), F.sum(F.when(seen, F.col("level"))).over(same_delay))
-        completed = F.sum(F.when(seen, amount).otherwise(F.col("usual"))).over(same_month)
-        grid = grid.withColumn("usual", usual).withColumn("level", F.try_divide(completed, F.sum("usual").over(same_month)))
+    seen_amount, seen_levels = (F.sum(F.when(seen, value)).over(same_delay) for value in (amount, F.col("level")))
+    completed_month = F.sum(F.when(seen, amount).otherwise(F.col("usual"))).over(same_month)
+    usual_month = F.sum("usual").over(same_month)
 
-    # Part of what the current month will still bring is for days that have not happened yet.
-    month_ahead = 1 - last_day.day / calendar.monthrange(last_day.year, last_day.month)[1]
-    to_come = F.col("level") * F.col("usual") * ((delay > age).cast("int") - F.when(age == 0, month_ahead).otherwise(0))
-    months = grid.where(age < horizon_months).groupBy("source_system", "age").agg(
-        F.sum("claims").alias("reported_claims"), money_total(amount).alias("reported_revenue"), F.sum(to_come).alias("to_come")
-    )
-    unreported = F.when(F.col("to_come") < 0, 0.0).otherwise(F.col("to_come"))
-    return months.select(
-        "source_system",
-        F.add_months(month_start(F.lit(last_day)), -age).alias("service_month"),
-        (age < covered_months).alias("fully_covered"),
-        "reported_claims",
-        "reported_revenue",
-        unreported.alias("unreported_revenue"),
-        (F.col("reported_revenue") + unreported).alias("estimated_revenue"),
-    )
+    # One shuffle by source serves all the windows.
+    grid = grid.repartition("source_system").withColumn("level", F.lit(1.0))
+    for _ in range(FITTING_PASSES):
+        grid = grid.withColumn("usual", F.try_divide(seen_amount, seen_levels))
+        grid = grid.withColumn("level", F.try_divide(completed_month, usual_month))
+    return grid

@@ -25,7 +25,8 @@ def file_fingerprints(bronze: DataFrame) -> DataFrame:
     The fingerprint is the sums of two differently seeded 64-bit row hashes, so a file of any size is summarized
     where it is read, and one row per file is shuffled.
     """
-    parts = [part for field in _delivered_fields(bronze) for part in hash_parts(F.col(quoted(field.name)), field.dataType)]
+    fields = _delivered_fields(bronze)
+    parts = [part for field in fields for part in hash_parts(F.col(quoted(field.name)), field.dataType)]
     rows = bronze.select(FILE_NAME, INGESTED_AT, F.struct(*parts).alias("content"))
     sums = (F.sum(F.xxhash64(F.lit(seed), "content").cast("decimal(28,0)")) for seed in (1, 2))
     return rows.groupBy(FILE_NAME).agg(
@@ -78,15 +79,16 @@ def column_profile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
                 feeds.append(feed.name)
                 paths.append(path)
         if numbered:
-            by_month = rows.withColumn("landed_month", month_start(utc_day(INGESTED_AT)))
-            cells.append(by_month.select("landed_month", F.stack(F.lit(len(numbered) // 2), *numbered).alias("field", "value")))
+            one_per_field = F.stack(F.lit(len(numbered) // 2), *numbered).alias("field", "value")
+            cells.append(rows.select(month_start(utc_day(INGESTED_AT)).alias("landed_month"), one_per_field))
 
     value, copies = F.col("value"), F.col("count")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    profile = stack(cells).groupBy("field", "landed_month", "value").count().groupBy("field", "landed_month").agg(
+    values = stack(cells).groupBy("field", "landed_month", "value").count()
+    profile = values.groupBy("field", "landed_month").agg(
         F.sum(copies).alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         rows_where(value == "").alias("empty_count"),
@@ -94,9 +96,8 @@ def column_profile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
     )
-    return profile.select(
-        F.get(F.lit(feeds), "field").alias("feed"), F.get(F.lit(paths), "field").alias("column_name"), *profile.columns[1:]
-    )
+    names = F.get(F.lit(feeds), "field").alias("feed"), F.get(F.lit(paths), "field").alias("column_name")
+    return profile.select(*names, "*").drop("field")
 
 
 def _text_fields(path: str, value: Column, data_type: DataType) -> Iterator[tuple[str, Column]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import tidy_code
@@ -17,13 +17,14 @@ def diagnosis_summary(clinic: DataFrame, edi: DataFrame) -> DataFrame:
     mentions = clinic.select(F.lit("clinic").alias("kind"), "claim_id", "patient_id", "diagnosis_code").union(
         edi.select(F.lit("edi"), "claim_id", "patient_id", F.explode("diagnosis_codes"))
     )
+    claim_and_patient = F.stack(F.lit(2), "kind", "claim_id", F.lit("patient"), "patient_id")
     ids = (
         mentions.where(F.trim("diagnosis_code") != "")
         .withColumn("diagnosis_code", tidy_code("diagnosis_code"))
-        .select("diagnosis_code", F.stack(F.lit(2), "kind", "claim_id", F.lit("patient"), "patient_id").alias("kind", "id"))
+        .select("diagnosis_code", claim_and_patient.alias("kind", "id"))
     )
 
-    def counted(kind: str):
+    def counted(kind: str) -> Column:
         return F.count(F.when(F.col("kind") == kind, F.col("id")))
 
     return ids.distinct().groupBy("diagnosis_code").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -11,6 +13,7 @@ from claimloom.functions.money import HALF_CENT
 from claimloom.functions.nested import amount_at, text_at, value_at
 from claimloom.functions.values import base_name, finite
 from claimloom.lineage import FILE_NAME, INGESTED_AT
+from claimloom.operators.merge import newest
 
 SERVICE_LINE = StructType(
     [
@@ -48,6 +51,12 @@ def flatten_edi(bronze: DataFrame) -> DataFrame:
     )
 
 
+def edi_in_force(edi: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The newest version of each flattened claim that has an id, chosen as Silver does, with the further columns."""
+    order = [INGESTED_AT, "file_name", "patient_id", "total_claim_charge_amount"]
+    return newest(edi.where(F.isnotnull("claim_id")).select("claim_id", *order, *columns), ["claim_id"], order)
+
+
 def edi_json_fields(bronze: DataFrame) -> DataFrame:
     """Each claim's id, member, provider and amount, with its diagnoses and service lines as JSON text."""
     return bronze.select(

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[Lookup] = []
     for step in count():
-        edges = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
         edges, left = materialize_and_measure(edges.distinct(), edges=F.count("*"))
         if not left["edges"]:
             break
@@ -53,9 +53,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     its exact value.
     """
     edges = materialize(edges)
-    ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("outflow"), F.lit(0).alias("inflow")).union(
-        edges.select("target", F.lit(0), "weight")
-    )
+    leaving, arriving = edges.select("source", "weight", F.lit(0)), edges.select("target", F.lit(0), "weight")
+    ends = leaving.union(arriving).toDF("node", "outflow", "inflow")
     nodes, graph = materialize_and_measure(
         ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
         nodes=F.count("*"),

@@ -7,7 +7,7 @@ than the days in the data, and is spread over those days in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -19,6 +19,7 @@ from claimloom.operators.merge import newest
 from claimloom.operators.ordering import with_position
 from claimloom.operators.patients import dated_patient_claims
 from claimloom.operators.skew import Lookup
+from claimloom.session import materialize
 
 # The hospital feed's columns. Their order breaks ties between versions of a claim in one file.
 HOSPITAL_COLUMNS = {
@@ -64,15 +65,17 @@ def facility_stay_summary(stays: DataFrame) -> DataFrame:
     )
 
 
-def facility_bed_census(stays: DataFrame) -> DataFrame:
-    """Admissions, discharges and the beds occupied overnight, per facility and day on which anything changes."""
-    moves = stays.where(F.isnotnull("facility_id")).unpivot(
-        "facility_id", ["admission_date", "discharge_date"], "move", "census_date"
-    )
-    days = moves.groupBy("facility_id", "census_date").agg(
+def _moves_per_day(stays: DataFrame, key: str, day: str) -> DataFrame:
+    moves = stays.unpivot(key, ["admission_date", "discharge_date"], "move", day)
+    return moves.groupBy(key, day).agg(
         F.count_if(F.col("move") == "admission_date").alias("admissions"),
         F.count_if(F.col("move") == "discharge_date").alias("discharges"),
     )
+
+
+def facility_bed_census(stays: DataFrame) -> DataFrame:
+    """Admissions, discharges and the beds occupied overnight, per facility and day on which anything changes."""
+    days = _moves_per_day(stays.where(F.isnotnull("facility_id")), "facility_id", "census_date")
     so_far = Window.partitionBy("facility_id").orderBy("census_date")
     return days.withColumn("occupied_beds", F.sum(F.col("admissions") - F.col("discharges")).over(so_far))
 
@@ -83,7 +86,7 @@ def charge_outliers(stays: DataFrame, spreads: float = 3.0) -> DataFrame:
     charged = stays.where(F.isnotnull("drg_code") & (charges > 0)).select("hospital_claim_id", "drg_code", charges)
     ranked = with_position(charged, ["drg_code"], [charges, "hospital_claim_id"])
 
-    def quartile(number: int):
+    def quartile(number: int) -> Column:
         return F.max(F.when(F.col("position") == F.ceil(F.col("group_size") * number / 4), charges))
 
     quartiles = ranked.groupBy("drg_code").agg(quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"))
@@ -145,7 +148,7 @@ def discharge_follow_up(stays: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def visits_during_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
-    """The visits dated strictly between an admission and a discharge of their patient, with the stays that cover them."""
+    """The visits dated strictly between an admission and a discharge of their patient, and how many stays that is."""
     visits = dated_patient_claims(visits)
     opening = F.struct(F.date_add("admission_date", 1).alias("service_date"), F.lit(1).alias("change"))
     closing = F.struct(F.col("discharge_date").alias("service_date"), F.lit(-1).alias("change"))
@@ -162,3 +165,31 @@ def visits_during_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
     return visits.join(covered, ["patient_id", "service_date"]).select(
         "unified_claim_id", "patient_id", "service_date", "total_amount", "stay_count"
     )
+
+
+def overlapping_stays(stays: DataFrame) -> DataFrame:
+    """The stays that share a night with other stays of their patient, and with how many: one bed billed twice.
+
+    Those others are the stays admitted before this discharge, less the ones already over at this admission.
+    """
+    stays = materialize(
+        stays.where(F.isnotnull("patient_id") & (F.col("nights") > 0)).select(
+            "hospital_claim_id", "patient_id", "facility_id", "admission_date", "discharge_date"
+        )
+    )
+    so_far = Window.partitionBy("patient_id").orderBy("day")
+    calendar = _moves_per_day(stays, "patient_id", "day").select(
+        "patient_id",
+        "day",
+        (F.sum("admissions").over(so_far) - F.col("admissions")).alias("admitted_before"),
+        F.sum("discharges").over(so_far).alias("over_by"),
+    )
+    at_discharge = calendar.select("patient_id", F.col("day").alias("discharge_date"), "admitted_before")
+    at_admission = calendar.select("patient_id", F.col("day").alias("admission_date"), "over_by")
+    others = F.col("admitted_before") - F.col("over_by") - 1
+    return (
+        stays.join(at_discharge, ["patient_id", "discharge_date"])
+        .join(at_admission, ["patient_id", "admission_date"])
+        .where(others > 0)
+        .select(*stays.columns, others.alias("overlap_count"))
+    )

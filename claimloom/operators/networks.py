@@ -33,7 +33,9 @@ def coverage_groups(edi: DataFrame) -> DataFrame:
     )
     patients = materialize(patients)
     groups = patients.groupBy("component").agg(
-        F.min("patient_id").alias("group_id"), F.count("*").alias("patient_count"), F.sum("members").alias("member_count")
+        F.min("patient_id").alias("group_id"),
+        F.count("*").alias("patient_count"),
+        F.sum("members").alias("member_count"),
     )
     return Lookup(groups, ["component"]).onto(patients, "inner").drop("component", "members")
 

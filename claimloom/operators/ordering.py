@@ -20,7 +20,8 @@ from claimloom.session import materialize
 
 def _sorted_slices(rows: DataFrame, sort: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -41,7 +41,8 @@ def retention_cohorts(silver: DataFrame) -> DataFrame:
 
 def spend_concentration(silver: DataFrame) -> DataFrame:
     """Patients in exact percentiles of spend, costliest first, with the share of all spend up to each."""
-    patients = silver.where(F.isnotnull("patient_id")).groupBy("patient_id").agg(money_total("total_amount").alias("spend"))
+    known = silver.where(F.isnotnull("patient_id"))
+    patients = known.groupBy("patient_id").agg(money_total("total_amount").alias("spend"))
     ranked = with_position(patients, [], [F.desc("spend"), "patient_id"])
     percentile = F.expr("(position - 1) * 100 div group_size + 1").cast("int")
     percentiles = ranked.groupBy(percentile.alias("spend_percentile")).agg(
@@ -61,8 +62,10 @@ def patient_source_mix(silver: DataFrame, prefixes: Mapping[str, str] = SOURCE_P
     def from_source(source: str, name: str) -> Column:
         return F.when(F.col("source_system") == source, F.col(name))
 
-    claims = [F.count(from_source(source, "unified_claim_id")).alias(f"{prefix}_claims") for source, prefix in prefixes.items()]
-    spend = [money_total(from_source(source, "total_amount")).alias(f"{prefix}_spend") for source, prefix in prefixes.items()]
+    claims, spend = [], []
+    for source, prefix in prefixes.items():
+        claims.append(F.count(from_source(source, "unified_claim_id")).alias(f"{prefix}_claims"))
+        spend.append(money_total(from_source(source, "total_amount")).alias(f"{prefix}_spend"))
     return silver.where(F.isnotnull("patient_id")).groupBy("patient_id").agg(*claims, *spend)
 
 
@@ -71,7 +74,8 @@ def care_episodes(silver: DataFrame, length_days: int = 30) -> DataFrame:
     days = dated_patient_claims(silver).groupBy("patient_id", "service_date").agg(
         F.count("unified_claim_id").alias("claims"), money_total("total_amount").alias("spend")
     )
-    calendars = days.groupBy("patient_id").agg(F.collect_list(F.struct("service_date", "claims", "spend")).alias("days"))
+    one_day = F.struct("service_date", "claims", "spend")
+    calendars = days.groupBy("patient_id").agg(F.collect_list(one_day).alias("days"))
 
     def open_if_uncovered(starts: Column, day: Column) -> Column:
         covered = F.datediff(day, F.try_element_at(starts, F.lit(-1))) < length_days

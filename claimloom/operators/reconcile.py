@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import HALF_CENT, money_difference, money_sum, money_total
@@ -57,7 +57,7 @@ def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         for state, silver in (("old", before), ("new", after))
     )
 
-    def in_state(state: str, name: str):
+    def in_state(state: str, name: str) -> Column:
         return F.when(F.col("state") == state, F.col(name))
 
     days = states.groupBy(DAILY_KEY).agg(

@@ -25,7 +25,7 @@ mentions AS (
     SELECT unnest(claim_information.diagnosis_codes), NULL, claim_information.claim_id, subscriber.patient_id
     FROM edi_claims
 )
-SELECT translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS diagnosis_code,
+SELECT {sql.tidy_code("code")} AS diagnosis_code,
        count(DISTINCT clinic_claim) AS clinic_claim_count, count(DISTINCT edi_claim) AS edi_claim_count,
        count(DISTINCT patient_id) AS patient_count
 FROM mentions WHERE diagnosis_code <> '' GROUP BY diagnosis_code

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.feeds import EDI_FEED
 from claimloom.models import anomalies
-from claimloom.operators import diagnoses, edi, networks
+from claimloom.operators import diagnoses, edi, identities, networks
 from claimloom.queries import sql_parts as sql
 from claimloom.sources.extracts import read_feed
 
@@ -72,6 +72,33 @@ FROM counts JOIN providers USING (npi) QUALIFY procedure_rank <= 5
 """
 
 
+def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each billing provider once, under its restored number and most used name, with its claims and billed total."""
+    return identities.provider_directory(flat_edi_claims(spark, data_dir))
+
+
+PROVIDER_DIRECTORY_SQL = f"""
+WITH versions AS (
+    SELECT claim_information.claim_id AS claim_id, subscriber.patient_id AS patient_id, landed_at, file_name,
+           billing_provider.npi AS sent_npi, billing_provider.organization_name AS name,
+           {sql.finite("claim_information.total_claim_charge_amount")} AS total
+    FROM edi_claims WHERE claim_information.claim_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY claim_id
+        ORDER BY {sql.greatest_first("landed_at", "file_name", "patient_id", "total", "sent_npi", "name")}) = 1
+),
+claims AS (
+    SELECT *, repeat('0', 10 - length(trim(sent_npi, ' '))) || trim(sent_npi, ' ') AS npi,
+           count(*) OVER (PARTITION BY npi, name) AS name_uses
+    FROM versions WHERE trim(sent_npi, ' ') <> ''
+)
+SELECT npi, first(name ORDER BY name IS NULL, name_uses DESC, name) AS organization_name,
+       count(DISTINCT name) AS name_count, count(*) AS claim_count,
+       count(*) FILTER (sent_npi <> npi) AS misnumbered_claims, {sql.money_total("total")} AS total_billed
+FROM claims GROUP BY npi
+"""
+
+
 def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of diagnoses that are often billed together."""
     return diagnoses.frequent_diagnosis_sets(flat_edi_claims(spark, data_dir))

@@ -41,7 +41,9 @@ def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = lake.gold_daily.read().withColumnsRenamed(
         {"total_claim_count": "claim_count", "total_revenue": "amount", "max_single_claim_amount": "max_amount"}
     )
-    patients = lake.gold_patients.read().withColumnsRenamed({"lifetime_visits": "claim_count", "lifetime_spend": "amount"})
+    patients = lake.gold_patients.read().withColumnsRenamed(
+        {"lifetime_visits": "claim_count", "lifetime_spend": "amount"}
+    )
     stacked = daily.withColumn("gold_table", F.lit("daily")).unionByName(
         patients.withColumn("gold_table", F.lit("patient")), allowMissingColumns=True
     )
@@ -108,7 +110,9 @@ def latest_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_financial_summary(reports.on_latest_day(read_silver(spark, data_dir)))
 
 
-LATEST_DAY_METRICS_SQL = f"SELECT * FROM ({DAILY_FINANCIAL_SUMMARY_SQL}) WHERE service_date = ({LATEST_SERVICE_DATE_SQL})"
+LATEST_DAY_METRICS_SQL = f"""
+SELECT * FROM ({DAILY_FINANCIAL_SUMMARY_SQL}) WHERE service_date = ({LATEST_SERVICE_DATE_SQL})
+"""
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

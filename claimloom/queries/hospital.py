@@ -72,7 +72,8 @@ def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 READMISSIONS_SQL = f"""
 WITH {sql.STAYS}
 SELECT s.hospital_claim_id, s.patient_id, s.facility_id, s.discharged AS discharge_date,
-       min(later.admitted) AS next_admission_date, coalesce(next_admission_date - discharge_date <= 30, false) AS readmitted
+       min(later.admitted) AS next_admission_date,
+       coalesce(next_admission_date - discharge_date <= 30, false) AS readmitted
 FROM stays AS s LEFT JOIN stays AS later ON later.patient_id = s.patient_id AND later.admitted > s.discharged
 WHERE s.patient_id IS NOT NULL GROUP BY 1, 2, 3, 4
 """
@@ -107,6 +108,22 @@ WHERE source_system = 'CLINIC' AND service_date > admitted AND service_date < di
 """
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays billed for a night on which their patient had another stay too."""
+    return hospital.overlapping_stays(_stays(spark, data_dir))
+
+
+OVERLAPPING_STAYS_SQL = f"""
+WITH {sql.STAYS}
+SELECT s.hospital_claim_id, s.patient_id, s.facility_id, s.admitted AS admission_date, s.discharged AS discharge_date,
+       count(*) AS overlap_count
+FROM stays AS s JOIN stays AS other ON other.patient_id = s.patient_id
+WHERE other.hospital_claim_id <> s.hospital_claim_id
+  AND greatest(s.admitted, other.admitted) < least(s.discharged, other.discharged)
+GROUP BY ALL
+"""
+
+
 def hospital_charge_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1)) -> DataFrame:
     """Learn what a stay should cost from those admitted before ``cutoff``, and price the later ones."""
     return charges.expected_charges(_stays(spark, data_dir), cutoff)

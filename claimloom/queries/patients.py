@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.models import segments
-from claimloom.operators import patients, sketches
+from claimloom.operators import identities, patients, sketches
 from claimloom.queries import sql_parts as sql
 from claimloom.sources.extracts import read_silver
 
@@ -20,7 +20,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 RETENTION_COHORTS_SQL = f"""
 WITH {_DATED},
 cohorts AS (
-    SELECT patient_id, CAST(date_trunc('month', min(service_date)) AS DATE) AS cohort_month FROM dated GROUP BY patient_id
+    SELECT patient_id, CAST(date_trunc('month', min(service_date)) AS DATE) AS cohort_month
+    FROM dated GROUP BY patient_id
 ),
 sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
 SELECT cohort_month, CAST(date_diff('month', cohort_month, service_date) AS INTEGER) AS months_since,
@@ -72,6 +73,27 @@ FROM stored_claims WHERE patient_id IS NOT NULL GROUP BY patient_id
 """
 
 
+def patient_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients whose lifetime figures are split over ids that differ only in case or padding."""
+    return identities.patient_id_variants(read_silver(spark, data_dir))
+
+
+PATIENT_ID_VARIANTS_SQL = f"""
+WITH spelled AS (
+    SELECT *, {sql.tidy_code("patient_id")} AS tidy_id, count(*) OVER (PARTITION BY patient_id) AS uses
+    FROM stored_claims WHERE tidy_id <> ''
+),
+marked AS (
+    SELECT *, first(patient_id) OVER (PARTITION BY tidy_id ORDER BY uses DESC, patient_id) AS usual_spelling
+    FROM spelled
+)
+SELECT tidy_id, usual_spelling, count(DISTINCT patient_id) AS spelling_count, count(*) AS claim_count,
+       count(*) FILTER (patient_id <> usual_spelling) AS stray_claims,
+       {sql.money_total("total_amount", "FILTER (patient_id <> usual_spelling)")} AS stray_spend
+FROM marked GROUP BY tidy_id, usual_spelling HAVING spelling_count > 1
+"""
+
+
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's claims in 30-day episodes."""
     return patients.care_episodes(read_silver(spark, data_dir))

@@ -150,7 +150,10 @@ def clinic_format_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLINIC_FORMAT_CONFLICTS_SQL = f"""
 WITH {sql.UNIFIED},
-kept AS (SELECT * FROM unified QUALIFY row_number() OVER (PARTITION BY feed, unified_claim_id ORDER BY {sql.NEWEST_FIRST}) = 1)
+kept AS (
+    SELECT * FROM unified
+    QUALIFY row_number() OVER (PARTITION BY feed, unified_claim_id ORDER BY {sql.NEWEST_FIRST}) = 1
+)
 SELECT unified_claim_id AS claim_id, c.patient_id AS csv_patient_id, p.patient_id AS parquet_patient_id,
        c.service_date AS csv_date, p.service_date AS parquet_date,
        c.total_amount AS csv_amount, p.total_amount AS parquet_amount
@@ -202,25 +205,22 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivered_files(read_feeds(spark, data_dir))
 
 
-REDELIVERED_FILES_SQL = """
+_RECORD = "file_name, landed_at, to_json(row(*COLUMNS(* EXCLUDE (file_name, landed_at)))) AS record"
+
+REDELIVERED_FILES_SQL = f"""
 WITH records AS (
-    SELECT 'clinic_csv' AS feed, file_name, landed_at, to_json(row(*COLUMNS(* EXCLUDE (file_name, landed_at)))) AS record
-    FROM clinic_csv_claims
-    UNION ALL
-    SELECT 'clinic_parquet', file_name, landed_at, to_json(row(*COLUMNS(* EXCLUDE (file_name, landed_at))))
-    FROM clinic_parquet_claims
-    UNION ALL
-    SELECT 'hospital', file_name, landed_at, to_json(row(*COLUMNS(* EXCLUDE (file_name, landed_at)))) FROM hospital_claims
-    UNION ALL
-    SELECT 'edi_837', file_name, landed_at, to_json(row(*COLUMNS(* EXCLUDE (file_name, landed_at)))) FROM edi_claims
+    SELECT 'clinic_csv' AS feed, {_RECORD} FROM clinic_csv_claims
+    UNION ALL SELECT 'clinic_parquet', {_RECORD} FROM clinic_parquet_claims
+    UNION ALL SELECT 'hospital', {_RECORD} FROM hospital_claims
+    UNION ALL SELECT 'edi_837', {_RECORD} FROM edi_claims
 ),
 files AS (
     SELECT feed, file_name, min(landed_at) AS landed, count(*) AS row_count,
            string_agg(record, chr(10) ORDER BY CAST(record AS VARCHAR)) AS contents
     FROM records GROUP BY feed, file_name
 )
-SELECT feed, file_name, first(file_name) OVER (PARTITION BY feed, contents ORDER BY landed, file_name) AS original_file_name,
-       row_count
+SELECT feed, file_name,
+       first(file_name) OVER (PARTITION BY feed, contents ORDER BY landed, file_name) AS original_file_name, row_count
 FROM files QUALIFY original_file_name <> file_name
 """
 
@@ -265,7 +265,8 @@ WITH edi_fields AS (
 ),
 cells AS (
     SELECT 'clinic_csv' AS feed, landed_at, column_name, value FROM clinic_csv_claims UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, claim_amount, visit_note))
+        value FOR column_name IN (claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, claim_amount,
+                                  visit_note))
     UNION ALL
     SELECT 'clinic_parquet', landed_at, column_name, value FROM clinic_parquet_claims UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (claim_id, patient_id, doctor_id, encounter_date, diagnosis_code, payer_code))

@@ -40,10 +40,12 @@ ROLLING_REVENUE_SQL = f"""
 WITH {_DAILY_REVENUE}
 SELECT d.source_system, d.service_date, d.revenue,
        {sql.money_total("e.revenue", "FILTER (d.service_date - e.service_date < 7)")} AS revenue_7d,
-       {sql.money_total("e.revenue", "FILTER (e.service_date >= date_trunc('month', d.service_date))")} AS month_to_date,
+       {sql.money_total("e.revenue", "FILTER (e.service_date >= date_trunc('month', d.service_date))")}
+           AS month_to_date,
        {sql.money_total("CASE d.service_date - e.service_date WHEN 0 THEN e.revenue WHEN 7 THEN -e.revenue END")}
            AS week_change
-FROM daily AS d JOIN daily AS e ON e.source_system = d.source_system AND d.service_date - e.service_date BETWEEN 0 AND 31
+FROM daily AS d
+JOIN daily AS e ON e.source_system = d.source_system AND d.service_date - e.service_date BETWEEN 0 AND 31
 GROUP BY d.source_system, d.service_date, d.revenue
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 
 def finite(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
@@ -17,6 +19,10 @@ def readable_date(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
 
 
+def tidy_code(text: str) -> str:
+    return f"translate(trim({text}, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
 def money_sum(amount: str, clause: str = "") -> str:
     """An exact sum of the finite amounts; ``clause`` is a FILTER or an OVER."""
     return f"CAST(sum(CAST({finite(amount)} AS DECIMAL(28, 6))) {clause} AS DOUBLE)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.feeds import ClaimFields
@@ -19,10 +19,11 @@ from claimloom.streaming.touched_days import near_days_of
 def feed_health(bronze: DataFrame, fields: ClaimFields) -> DataFrame:
     """Rows, missing ids, unreadable dates and amounts, and refunds per UTC day of landing."""
 
-    def sent(path: str):
+    def sent(path: str) -> Column:
         return field_at(bronze, path)[0].isNotNull()
 
-    bad_date = sent(fields.service_date) & date_at(bronze, fields.service_date).isNull() if fields.service_date else F.lit(False)
+    date_path = fields.service_date
+    bad_date = sent(date_path) & date_at(bronze, date_path).isNull() if date_path else F.lit(False)
     rows = bronze.select(
         utc_day(INGESTED_AT).alias("landed_date"),
         sent(fields.claim_id).alias("has_id"),
@@ -109,10 +110,10 @@ class DischargeVisitAlerts:
     def match(self, events: DataFrame, batch_id: int) -> None:
         """Append the alerts that this batch completes, by bringing either the discharge or its first visit."""
         self.events.append(events.distinct().sortWithinPartitions("day"), batch_id)
-        arrived = self.events.read([batch_id])
+        arrived = self.events.read([batch_id], events.schema)
         # A new visit concerns the discharges of the week before it, and those the visits of the week after them.
         nearby = near_days_of(arrived, "day", margin_days=self.within_days)
-        known = self.events.read().where(nearby & (F.col(BATCH_ID) <= batch_id))
+        known = self.events.read(schema=events.schema).where(nearby & (F.col(BATCH_ID) <= batch_id))
 
         is_visit = F.isnull("hospital_claim_id")
         days = known.groupBy("patient_id", "day").agg(

@@ -60,7 +60,8 @@ SCHEMAS = {
 ODD_TEXT = [None, None, "", " ", "é", "Ａ", "\U0001fa7a"]
 BAD_DATES = [None, "", "2024-1-5", "2024-02-30", "0000-00-00", "03/14/2024", "2024-03-14 10:00", " 2024-03-14"]
 ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, -25.0, 0.125]
-ODD_AMOUNT_TEXT = [None, "", "tbd", "$5", "1,200", "12d", "NaN", "Infinity", "1e999", "0x10", " 12.5 ", "1e2", "+.5", "-7."]
+BAD_AMOUNT_TEXT = [None, "", "tbd", "$5", "1,200", "12d", "NaN", "Infinity", "1e999", "0x10"]
+ODD_AMOUNT_TEXT = [*BAD_AMOUNT_TEXT, " 12.5 ", "1e2", "+.5", "-7."]
 LANDINGS = [
     utc(2024, 1, 1),
     utc(2024, 1, 31, 23, 59, 59, 999_999),
@@ -129,7 +130,8 @@ class _Chooser(random.Random):
         return self.mostly((day or self.day()).isoformat(), [*BAD_DATES, "1900-01-01"])
 
     def amount(self) -> float | None:
-        return self.mostly(self.choice([100.0, self.randrange(1, 90_000) / 100, self.randrange(1, 200) ** 3 / 100]), ODD_AMOUNTS)
+        usual = self.choice([100.0, self.randrange(1, 90_000) / 100, self.randrange(1, 200) ** 3 / 100])
+        return self.mostly(usual, ODD_AMOUNTS)
 
     def several(self, make) -> list | None:
         return self.mostly([self.mostly(make(), [None]) for _ in range(self.randrange(5))], [None, []])
@@ -150,10 +152,11 @@ class _Chooser(random.Random):
         ids = self.code("C", 300), self.code("P", 12), self.code("F", 3)
         return *ids, *dates, self.code("G", 3), self.amount(), self.code("T", 2)
 
+    def service_line(self) -> dict:
+        return dict(zip(_SERVICE_LINE.names, (self.mostly(1, [None]), self.code("0", 9), self.amount())))
+
     def edi(self) -> tuple:
-        lines = self.several(
-            lambda: {"line_number": self.mostly(1, [None]), "procedure_code": self.code("0", 9), "unit_price": self.amount()}
-        )
+        lines = self.several(self.service_line)
         claim = self.code("C", 200), self.amount(), self.several(lambda: self.code("DX", 4)), lines, self.code("S", 2)
         parts = (
             {"npi": self.code("00", 4), "organization_name": self.code('"Org\\', 3)},
@@ -164,12 +167,14 @@ class _Chooser(random.Random):
 
     def stored(self) -> tuple:
         source = self.mostly(self.choice(["CLINIC", "HOSPITAL", "EDI-837"]), ["A<B&C>", "clinic"])
-        return self.code("C", 200), self.code("P", 130), self.mostly(self.day(), [None]), self.amount(), source, LANDINGS[0]
+        ids = self.code("C", 200), self.code("P", 130)
+        return *ids, self.mostly(self.day(), [None]), self.amount(), source, LANDINGS[0]
 
     def json_line(self, late: bool) -> str:
         claim = dict(zip(dict(SCHEMAS["edi_claims"]), self.edi()))
         if late:
-            claim["envelope"] = {"sequence": self.randrange(9), "replacement": True, "hops": [[{"via": {"id": 1.0}}], []]}
+            hops = [[{"via": {"id": 1.0}}], []]
+            claim["envelope"] = {"sequence": self.randrange(9), "replacement": True, "hops": hops}
             claim["Transaction_Type"] = "another key"
         keys = self.sample(sorted(claim), len(claim) - self.randrange(2))
         text = json.dumps({key: claim[key] for key in keys}, ensure_ascii=self.random() < 0.5)
@@ -190,7 +195,9 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
                 choose.choice([None, "", 'say "a, b" \\', " é ", "two\nlines" if seed % 2 else "one line"]),
             ),
         ),
-        "clinic_parquet_claims": choose.delivered("parquet", lambda: (*choose.clinic(), choose.amount(), choose.code("Y", 2))),
+        "clinic_parquet_claims": choose.delivered(
+            "parquet", lambda: (*choose.clinic(), choose.amount(), choose.code("Y", 2))
+        ),
         "hospital_claims": choose.delivered("parquet", choose.stay),
         "edi_claims": choose.delivered("json", choose.edi),
         "stored_claims": [choose.stored() for _ in range(700)],
@@ -207,16 +214,17 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     }
 
 
-def write_extracts(folder: Path, rows: dict[str, list[tuple]], files: int = 1) -> str:
-    """Write every extract, empty unless ``rows`` has it: as one file, or as a folder of several."""
+def write_extracts(folder: Path, rows: dict[str, list[tuple]], files: int | None = None) -> str:
+    """Write every extract, empty unless ``rows`` has it: as one file, or as so many more ``files`` of a folder."""
     for name, fields in SCHEMAS.items():
         table = pa.Table.from_pylist([dict(zip(dict(fields), row)) for row in rows.get(name, [])], pa.schema(fields))
         path = folder / f"{name}.parquet"
-        if files == 1:
+        if files is None:
             pq.write_table(table, path)
             continue
         path.mkdir(parents=True, exist_ok=True)
         first = len(list(path.iterdir()))
         for part in range(files):
-            pq.write_table(table[part::files] if len(table) > part else table[:0], path / f"part-{first + part}.parquet")
+            share = table[part::files] if len(table) > part else table[:0]
+            pq.write_table(share, path / f"part-{first + part}.parquet")
     return str(folder)

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 EXTRACTS = (
     "clinic_csv_claims",
@@ -19,6 +20,7 @@ EXTRACTS = (
     "clinic_text_lines",
     "edi_text_lines",
 )
+SILVER = "unified_claim_id string, patient_id string, service_date date, total_amount double, source_system string"
 
 
 def data_folder(name: str) -> str:
@@ -32,6 +34,7 @@ def utc(*parts: int) -> datetime:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each extract in the folder."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for name in EXTRACTS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
@@ -44,6 +47,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _plain_rows(df.toArrow())
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """What DuckDB returns for the statement over a folder of extracts."""
+    return _plain_rows(duck(data_dir).sql(statement).to_arrow_table())
+
+
 def _plain_rows(table) -> list[tuple]:
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
@@ -88,3 +96,20 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str, ordered: bo
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; after an action, as adaptive execution finally ran it."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def values_of(df: DataFrame, *columns: Column | str) -> list[tuple]:
+    """Some columns of the rows, sorted."""
+    return sorted(rows_of(df.select(*columns)), key=_sort_key)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: list, data_type: str = "string") -> list:
+    """An expression over the column ``value``, for each of the values in turn."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows_of(rows.select(expression))]
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest task returns."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
