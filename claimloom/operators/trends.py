@@ -2,32 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.money import money_difference, money_sum, money_total
 from claimloom.functions.values import month_start
 
-# Indexed by the grouping id of a cube over (service_month, source_system).
-ROLLUP_LEVELS = ["month_source", "month", "source", "all"]
+_CELL = ["service_month", "source_system"]
+# What each level groups by, in the order of the grouping ids of a cube over the cell's columns.
+ROLLUP_LEVELS = {"month_source": _CELL, "month": ["service_month"], "source": ["source_system"], "all": []}
 
 
 def revenue_rollup(silver: DataFrame) -> DataFrame:
-    """Claims, distinct patients and revenue by month and source, with both subtotals and a grand total."""
-    keys = ["service_month", "source_system"]
-    # The cube copies every row it is given once per level, so it gets one row per patient, month and source.
-    per_patient = silver.groupBy(month_start("service_date").alias("service_month"), "source_system", "patient_id").agg(
-        F.count("unified_claim_id").alias("claims"), money_sum("total_amount").alias("revenue")
+    """Claims, distinct patients and revenue by month and source, with both subtotals and a grand total.
+
+    Distinct counts do not add up, so at each level a patient is counted only in the first of their cells. The cube
+    then sums a few cells, instead of copying every patient once per level.
+    """
+    per_patient = (
+        silver.withColumn("service_month", month_start("service_date"))
+        .groupBy("patient_id", *_CELL)
+        .agg(F.count("unified_claim_id").alias("claims"), money_sum("total_amount").alias("revenue"))
+    )
+    # A patient has at most a row per month and source, and one shuffle by patient serves all the windows.
+    marked = per_patient.repartition("patient_id").withColumns(
+        {level: _is_first_cell(keys) for level, keys in ROLLUP_LEVELS.items()}
+    )
+    cells = marked.groupBy(_CELL).agg(
+        F.sum("claims").alias("claims"),
+        money_sum("revenue").alias("revenue"),
+        *(F.count_if(level).alias(level) for level in ROLLUP_LEVELS),
     )
-    levels = per_patient.cube(*keys).agg(
-        F.get(F.lit(ROLLUP_LEVELS), F.grouping_id().cast("int")).alias("rollup_level"),
+    # A cube of nothing has no rows, so a blank cell makes sure of the grand total.
+    cells = cells.unionByName(silver.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+    level = F.grouping_id().cast("int")
+    levels = cells.cube(*_CELL).agg(
+        F.get(F.lit(list(ROLLUP_LEVELS)), level).alias("rollup_level"),
         F.sum("claims").alias("claim_count"),
-        F.count_distinct("patient_id").alias("patient_count"),
+        F.get(F.array(*map(F.sum, ROLLUP_LEVELS)), level).alias("patient_count"),
         money_sum("revenue").alias("total_revenue"),
     )
-    # A cube of nothing has no rows, but a dashboard still needs its grand total.
-    grand_total = silver.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("rollup_level"))
-    return levels.join(grand_total, "rollup_level", "full").fillna(0, ["claim_count", "patient_count"])
+    return (
+        levels.where(F.isnotnull("claim_count") | (F.col("rollup_level") == "all"))
+        .fillna(0, ["claim_count", "patient_count"])
+        .select("rollup_level", *_CELL, "claim_count", "patient_count", "total_revenue")
+    )
+
+
+def _is_first_cell(keys: list[str]) -> Column:
+    """Whether a row is the first of its patient's rows that share the ``keys``."""
+    if keys == _CELL:
+        return F.isnotnull("patient_id")
+    in_order = Window.partitionBy("patient_id", *keys).orderBy(*(name for name in _CELL if name not in keys))
+    return F.isnotnull("patient_id") & (F.row_number().over(in_order) == 1)
 
 
 def daily_revenue(silver: DataFrame) -> DataFrame:
