@@ -15,9 +15,8 @@ from claimloom.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, as_column,
 
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
-_FITS_BIGINT, _FITS_DOUBLE, _FITS_DATE = 1, 2, 4
-# Indexed by the flags that all of a column's values share. Whatever fits a bigint fits a double too.
-_NARROWEST_TYPES = ["string", None, "double", "bigint", "date"]
+_TYPES = ["bigint", "double", "date", "string"]
+_BIGINT, _DOUBLE, _DATE, _STRING = range(len(_TYPES))
 
 
 def csv_fields(line: Column | str, separator: str = ",") -> Column:
@@ -40,10 +39,12 @@ def _unquote(field: Column) -> Column:
 def narrowest_type(text: Column | str) -> Column:
     """Aggregate: the first of 'bigint', 'double', 'date' and 'string' that fits every value; null without values."""
     text = as_column(text)
-    fits = F.bit_and(
-        F.when(matches_whole(text, WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), _FITS_BIGINT | _FITS_DOUBLE)
-        .when(matches_whole(text, DECIMAL_NUMBER) & finite(text.try_cast("double")).isNotNull(), _FITS_DOUBLE)
-        .when(parse_date(text).isNotNull(), _FITS_DATE)
-        .when(text.isNotNull(), 0)
+    own_type = (
+        F.when((F.substring(text, 5, 1) == "-") & parse_date(text).isNotNull(), _DATE)
+        .when(~text.contains(".") & matches_whole(text, WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), _BIGINT)
+        .when(matches_whole(text, DECIMAL_NUMBER) & finite(text.try_cast("double")).isNotNull(), _DOUBLE)
+        .when(text.isNotNull(), _STRING)
     )
-    return F.get(F.lit(_NARROWEST_TYPES), fits)
+    first, last = F.min(own_type), F.max(own_type)
+    # Whole numbers fit a double too. Any other mixture fits only text.
+    return F.get(F.lit(_TYPES), F.when((first != last) & (last != _DOUBLE), _STRING).otherwise(last))

@@ -24,8 +24,12 @@ def csv_records(headed_lines: DataFrame, separator: str = ",") -> DataFrame:
     Blank lines are skipped. A line is broken if its quoting is invalid or it has another width than its header.
     """
     records = headed_lines.where(~F.col("line_no").eqNullSafe(F.col("header_line_no")) & ~is_blank("line_text"))
-    fits = F.array_size("fields") == F.array_size("header")
-    return records.withColumn("fields", csv_fields("line_text", separator)).withColumn("broken", ~fits.eqNullSafe(True))
+    return records.withColumn("fields", csv_fields("line_text", separator)).withColumn("broken", ~fits_header())
+
+
+def fits_header() -> Column:
+    """Whether a record has as many ``fields`` as its ``header``; never null."""
+    return (F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
 
 
 def field_value(place: Column) -> Column:

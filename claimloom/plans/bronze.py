@@ -16,7 +16,7 @@ from claimloom.feeds import FEEDS, Feed, by_table, choose_feeds
 from claimloom.functions.schemas import as_text_columns, widen
 from claimloom.functions.values import utc_clock
 from claimloom.lineage import FILE_NAME, INGESTED_AT, with_tags
-from claimloom.session import preferred_settings, run_together
+from claimloom.session import COMPILABLE_CODE, preferred_settings, run_together
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.readers import read_batch, stream_new_files
@@ -25,8 +25,6 @@ from claimloom.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class BrokenLineError(ValueError):
     """A landed file has a line that is no record. Repair the file in place and run the load again."""
@@ -90,9 +88,14 @@ def reload_bronze(
 
 
 def _side_by_side(lake: Lakehouse, loads: list[Callable[[], list[LoadedBatch]]]) -> list[LoadedBatch]:
-    # Left alone, Spark starts a task for each file of a batch just to learn its size.
-    listing_tasks = {_LISTING_TASKS_SETTING: str(lake.spark.sparkContext.defaultParallelism)}
-    with preferred_settings(lake.spark, listing_tasks):
+    settings = {
+        **COMPILABLE_CODE,
+        # Left alone, Spark starts a task for each file of a batch just to learn its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lake.spark.sparkContext.defaultParallelism),
+        # It also counts every file as 4 MB more than it is, so that one large file among small ones is not split.
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with preferred_settings(lake.spark, settings):
         return [batch for batches in run_together(lake.spark, loads) for batch in batches]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The JVM never compiles a longer method, so a stage over many columns is quicker without generating one.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -57,6 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Materialize ``df`` partitioned and sorted by the keys, so that no later join on them shuffles or sorts it."""
+    # An adaptive plan does not tell the checkpoint how its rows are partitioned.
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(df.repartition(*keys).sortWithinPartitions(*keys))
+
+
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate the named aggregates over it in the same pass."""
     observation = Observation()

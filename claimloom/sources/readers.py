@@ -22,7 +22,7 @@ from claimloom.functions.json_text import read_json_object
 from claimloom.functions.nested import conforming_columns, sent_name
 from claimloom.functions.schemas import as_text_columns
 from claimloom.functions.values import is_blank, source_file_path
-from claimloom.operators.csv_lines import csv_headers, csv_records, field_value
+from claimloom.operators.csv_lines import csv_headers, csv_records, field_value, fits_header
 from claimloom.operators.harmonize import stack
 from claimloom.operators.json_lines import json_schema, top_level_keys
 from claimloom.operators.skew import Lookup
@@ -70,7 +70,6 @@ def schema_hints(feed: Feed) -> StructType:
 
 
 def _read_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
-    """Guesses that known columns keep their types and new ones are text, and infers the truth while that is written."""
     lines = with_serial(batch).withColumn("line_no", first_block_serial())
     first_lines = csv_headers(lines.where(F.isnotnull("line_no")), feed.separator)
     headers = Lookup(first_lines, ["file_name"], spellings=F.collect_set("header"))
@@ -81,34 +80,44 @@ def _read_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Read
         records = _multi_line_csv_records(headers, feed)
     else:
         records = csv_records(headers.onto(lines, "inner"), feed.separator)
-    values = {name: field_value(F.col("places")[number]) for number, name in enumerate(names)}
 
     def broken_lines(files: list[str]) -> DataFrame:
         return records.where("broken") if feed.multi_line else _numbered_broken_lines(records, lines, files)
 
-    def reading(rows: DataFrame, schema: StructType) -> Reading:
-        fields = (values.get(sent_name(field), F.lit(None)).try_cast(field.dataType) for field in schema)
-        record = F.struct(*(value.alias(name) for value, name in zip(fields, schema.names)))
-        return Reading(schema, rows.select("file_name", record.alias("record"), "broken"), broken_lines)
+    columns = {name: f"_{number}" for number, name in enumerate(names)}
+    values = (field_value(F.col("places")[number]).alias(column) for number, column in enumerate(columns.values()))
+    for schema, texts in _typings(records.select("file_name", "broken", *values), columns, feed, table):
+        sent = [F.col(columns[name]) if name in columns else F.lit(None) for name in map(sent_name, schema)]
+        record = F.struct(*(text.try_cast(field.dataType).alias(field.name) for text, field in zip(sent, schema)))
+        yield Reading(schema, texts.select("file_name", record.alias("record"), "broken"), broken_lines)
 
+
+def _typings(
+    texts: DataFrame, columns: dict[str, str], feed: Feed, table: BronzeTable
+) -> Iterator[tuple[StructType, DataFrame]]:
+    """The schemas to write ``texts`` under; ``columns`` maps each header name to its column there.
+
+    The first guesses that known columns keep their types and new ones are text, and the truth is inferred while the
+    guess is being written. Only if they differ does a second follow, so a feed with settled types is parsed once.
+    """
     hints = schema_hints(feed)
     known = {sent_name(field): field.dataType for field in table.widened(hints)} if feed.typed else {}
-    guess = table.widened(hints, as_text_columns(name for name in names if name not in known))
+    guess = table.widened(hints, as_text_columns(name for name in columns if name not in known))
     # Text holds every value, so a column known to be text needs no watching.
-    watched = [name for name in names if feed.typed and known.get(name) != StringType()]
+    watched = [name for name in columns if feed.typed and known.get(name) != StringType()]
     if not watched:
-        yield reading(records, guess)
+        yield guess, texts
         return
 
     observation = Observation()
-    types = F.array(*(narrowest_type(F.when(~F.col("broken"), values[name])) for name in watched))
-    yield reading(records.observe(observation, types.alias("types")), guess)
+    types = F.array(*(narrowest_type(F.when(~F.col("broken"), F.col(columns[name]))) for name in watched))
+    yield guess, texts.observe(observation, types.alias("types"))
     found = [
         StructField(name, DataType.fromDDL(ddl) if ddl else known.get(name, StringType()))
         for name, ddl in zip(watched, observation.get["types"])
     ]
     if (schema := table.widened(hints, StructType(found))) != guess:
-        yield reading(records, schema)
+        yield schema, texts
 
 
 def _multi_line_csv_records(headers: Lookup, feed: Feed) -> DataFrame:
@@ -123,7 +132,7 @@ def _multi_line_csv_records(headers: Lookup, feed: Feed) -> DataFrame:
         columns = [f"_{place}" for place in range(width)]
         rows = reader.schema(as_text_columns([*columns, "line_text"])).csv([_literal_path(file) for file in files])
         parts.append(rows.select(source_file_path().alias("file_name"), F.array(*columns).alias("fields"), "line_text"))
-    broken = F.isnotnull("line_text") | ~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
+    broken = F.isnotnull("line_text") | ~fits_header()
     return headers.onto(stack(parts), "inner").withColumns({"broken": broken, "line_no": F.lit(None).cast("bigint")})
 
 
