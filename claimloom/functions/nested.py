@@ -30,6 +30,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sent_name(field: StructField) -> str:
     """The name under which the sender delivers a field."""
     return field.metadata.get(SENT_AS, field.name)

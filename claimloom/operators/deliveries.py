@@ -13,6 +13,8 @@ from claimloom.functions.nested import hash_parts, quoted
 from claimloom.functions.values import base_name, month_start, utc_day
 from claimloom.lineage import AUDIT_FIELDS, FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import stack
+from claimloom.operators.skew import Lookup
+from claimloom.session import materialize
 
 
 def _delivered_fields(bronze: DataFrame) -> list[StructField]:
@@ -37,10 +39,13 @@ def file_fingerprints(bronze: DataFrame) -> DataFrame:
 def redelivered_files(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """The files that repeat an earlier file of their feed row for row, each with the name of the first."""
     files = stack(file_fingerprints(rows).withColumn("feed", F.lit(feed.name)) for feed, rows in bronze.items())
-    files = files.withColumn("file_name", base_name(FILE_NAME))
-    equal_files = Window.partitionBy("feed", "row_count", "fingerprint").orderBy(INGESTED_AT, "file_name", FILE_NAME)
+    files = materialize(files.withColumn("file_name", base_name(FILE_NAME)))
+    contents = ["feed", "row_count", "fingerprint"]
+    first_landed = F.min(F.struct(INGESTED_AT, "file_name", FILE_NAME))[FILE_NAME]
+    originals = files.groupBy(contents).agg(first_landed.alias("original"), F.count("*").alias("copies"))
     return (
-        files.withColumn("original", F.first(FILE_NAME).over(equal_files))
+        Lookup(originals.where(F.col("copies") > 1), contents)
+        .onto(files, "inner")
         .where(F.col("original") != F.col(FILE_NAME))
         .select("feed", "file_name", base_name("original").alias("original_file_name"), "row_count")
     )

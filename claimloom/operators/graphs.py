@@ -7,8 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.skew import Lookup
-from claimloom.session import materialize, materialize_and_measure
+from claimloom.operators.skew import Lookup, StandingRows
+from claimloom.session import materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     moves by more than ``tolerance`` times the jump share, which proves every rank to be within that fraction of
     its exact value.
     """
-    edges = materialize(edges)
-    leaving, arriving = edges.select("source", "weight", F.lit(0)), edges.select("target", F.lit(0), "weight")
+    links = StandingRows(edges.withColumnRenamed("source", "node"), ["node"])
+    leaving, arriving = links.rows.select("node", "weight", F.lit(0)), links.rows.select("target", F.lit(0), "weight")
     ends = leaving.union(arriving).toDF("node", "outflow", "inflow")
     nodes, graph = materialize_and_measure(
         ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
@@ -65,13 +65,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     # Rank tends to follow inflow, so starting from there saves several passes.
     first_guess = jump + damping * F.col("inflow") / (graph["weight"] or 1)
     ranks = nodes.withColumns({"rank": first_guess, "moved": F.lit(1.0)})
-    edges = edges.withColumnRenamed("source", "node")
 
     while True:
         state = Lookup(ranks, ["node"], moved=F.max("moved"), stuck=F.sum(F.when(F.col("outflow") == 0, F.col("rank"))))
         if (state.measures["moved"] or 0) <= tolerance * jump:
             return state.table.select("node", "rank", "inflow")
-        passed_on = state.onto(edges, "inner").select(
+        passed_on = links.matched_with(state).select(
             F.col("target").alias("node"), (F.col("rank") * F.col("weight") / F.col("outflow")).alias("received")
         )
         rank = jump + damping * (F.zeroifnull(F.sum("received")) + (state.measures["stuck"] or 0) / size)

@@ -50,20 +50,21 @@ def dedupe_claims(claims: DataFrame, *also: Column) -> DataFrame:
     return newest(claim_deliveries(with_id(claims)), CLAIM_KEY, VERSION_ORDER, *also)
 
 
-def _pair(target: DataFrame, source: DataFrame, keys: Sequence[str], values: Sequence[str], how: str) -> DataFrame:
-    old = target.select(*keys, F.struct(*values).alias("old"))
-    new = source.select(*keys, F.struct(*values).alias("new"))
-    return join_around_hot_keys(old, new, keys, how)
+def _packed(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
+    return rows.select(*keys, F.struct(*values).alias(name))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *, balanced: bool = False) -> DataFrame:
     """The target after a SQL ``MERGE`` that updates all matches and inserts the rest.
 
     The source must hold each key once. Every matched target row takes all of the source row's values, so a key
     stored twice stays twice. Null keys never match, and nothing is deleted.
+
+    The target is searched for hot keys first, unless it is known to be ``balanced``.
     """
     values = [name for name in target.columns if name not in keys]
-    pairs = _pair(target, source, keys, values, "full")
+    old, new = _packed(target, keys, values, "old"), _packed(source, keys, values, "new")
+    pairs = old.join(new, list(keys), "full") if balanced else join_around_hot_keys(old, new, keys, "full")
     return pairs.select(*keys, F.coalesce("new", "old").alias("row")).select(*keys, "row.*").select(target.columns)
 
 
@@ -71,7 +72,8 @@ def merge_changes(silver: DataFrame, source: DataFrame) -> DataFrame:
     """What merging ``source`` would do to each Silver row that it meets: 'insert', 'update' or 'unchanged'."""
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
-    return _pair(silver, source, CLAIM_KEY, CLAIM_VALUES, "right").select(
+    stored, sent = _packed(silver, CLAIM_KEY, CLAIM_VALUES, "old"), _packed(source, CLAIM_KEY, CLAIM_VALUES, "new")
+    return join_around_hot_keys(stored, sent, CLAIM_KEY, "right").select(
         *CLAIM_KEY,
         change_type.alias("change_type"),
         *(F.col(side)[name].alias(f"{side}_{name}") for name in CLAIM_VALUES for side in ("old", "new")),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.sketches import frequent_values
-from claimloom.session import materialize_and_measure
+from claimloom.session import materialize, materialize_and_measure, materialize_by
 
 # A key is hot if it has this many rows and at least one in HOT_KEY_ONE_IN of all, which bounds the hot keys' number.
 HOT_KEY_ROWS = 100_000
@@ -71,3 +72,32 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return join_around_hot_keys(rows, self.table, self.keys, how)
+
+
+class StandingRows:
+    """Rows that meet one lookup after another, as in the passes of an iteration.
+
+    However large the lookups are, the rows are searched for hot keys once and shuffled once.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self.rows = materialize(rows)
+
+    def matched_with(self, lookup: Lookup) -> DataFrame:
+        """The inner join of the rows with a lookup on the same keys."""
+        if lookup.is_small:
+            return lookup.onto(self.rows, "inner")
+        cold = self._cold_rows.join(lookup.table, self.keys)
+        if self._is_hot is None:
+            return cold
+        hot_rows, hot_table = self.rows.where(self._is_hot), lookup.table.where(self._is_hot)
+        return cold.unionByName(hot_rows.join(F.broadcast(hot_table), self.keys))
+
+    @cached_property
+    def _is_hot(self) -> Column | None:
+        return hot_key_test(self.rows, self.keys)
+
+    @cached_property
+    def _cold_rows(self) -> DataFrame:
+        return materialize_by(self.rows if self._is_hot is None else self.rows.where(~self._is_hot), self.keys)

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,12 @@ from claimloom.lineage import BATCH_ID, INGESTED_AT
 from claimloom.operators.audit import duplicate_keys
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, stack, unify_claims, with_processed_at
 from claimloom.operators.merge import dedupe_claims, upsert, with_id, without_id
+from claimloom.operators.skew import hot_key_test
 from claimloom.plans.quality import validate_claims
-from claimloom.session import run_together
+from claimloom.session import preferred_settings, run_together
+from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets
 from claimloom.sources.lakehouse import Lakehouse
+from claimloom.sources.storage import Location
 
 _COVERAGE_FILE = "_bronze_coverage.json"
 
@@ -126,11 +130,24 @@ def _merge(
     """Write the merged table and its rejects side by side; publish the rejects, and Silver last."""
     source = with_processed_at(dedupe_claims(claims).select(CLAIM_COLUMNS), "silver", clock)
     with lake.silver.next() as silver_draft, lake.rejects.next() as rejects_draft:
-
-        def write_silver() -> None:
-            merged = upsert(lake.silver.read(), source, CLAIM_KEY) if lake.silver.exists() else source
-            merged.write.parquet(silver_draft.path)
-
+        write_silver = partial(_write_merged, lake.silver.current(), source, silver_draft)
         run_together(lake.spark, [write_silver, lambda: rejects.write.parquet(rejects_draft.path)])
         if coverage:
             (silver_draft / _COVERAGE_FILE).write_text(json.dumps(asdict(coverage)))
+
+
+def _write_merged(stored: Location | None, source: DataFrame, draft: Location) -> None:
+    """A large Silver is kept in buckets by its key, so that a merge shuffles only the new claims.
+
+    Merges never repeat a key, so buckets stay even. A table adopted with a hot key would overfill one, and stays plain.
+    """
+    if stored is None:
+        source.write.parquet(draft.path)
+        return
+    layout, wanted = Buckets.of(stored), Buckets.suited_to(stored.size(), CLAIM_KEY)
+    target = layout.read(stored) if layout else stored.spark.read.parquet(stored.path)
+    if wanted and (layout or hot_key_test(target, CLAIM_KEY) is None):
+        with preferred_settings(stored.spark, SORTED_BUCKET_SETTINGS):
+            wanted.write(upsert(wanted.arrange(target), wanted.arrange(source), CLAIM_KEY, balanced=True), draft)
+    else:
+        upsert(target, source, CLAIM_KEY).write.parquet(draft.path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.functions.nested import quoted
+from claimloom.functions.nested import quoted, sql_text
 from claimloom.lineage import BATCH_ID, SOURCE_FEED
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.lakehouse import Lakehouse
@@ -23,7 +23,7 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 def use_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a namespace at a location unless it exists, and make it the session's current one."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {sql_text(location)}")
     spark.sql(f"USE NAMESPACE {quoted(namespace)}")
 
 
@@ -40,7 +40,7 @@ def register_table(namespace: str, name: str, table: BronzeTable | SnapshotTable
 
 def register_lakehouse(lake: Lakehouse, namespace: str) -> None:
     """Enter every table of a lakehouse in one namespace, which is created if it is missing and then selected."""
-    use_namespace(lake.spark, namespace, lake.root.path)
+    use_namespace(lake.spark, namespace, lake.root.uri())
     for name, table in lake.tables().items():
         register_table(namespace, name, table)
 
@@ -55,7 +55,7 @@ def _register_files(namespace: str, name: str, files: Location, schema: StructTy
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {_literal(files.path)} TBLPROPERTIES ('claimloom.path' = {_literal(files.path)})"
+        f"LOCATION {sql_text(files.uri())} TBLPROPERTIES ('claimloom.path' = {sql_text(files.uri())})"
     )
     if partitions:
         spark.catalog.recoverPartitions(full_name)
@@ -64,9 +64,5 @@ def _register_files(namespace: str, name: str, files: Location, schema: StructTy
 
 def _describes(full_name: str, files: Location, schema: StructType) -> bool:
     properties = files.spark.sql(f"SHOW TBLPROPERTIES {full_name}")
-    same_path = not properties.where((F.col("key") == "claimloom.path") & (F.col("value") == files.path)).isEmpty()
+    same_path = not properties.where((F.col("key") == "claimloom.path") & (F.col("value") == files.uri())).isEmpty()
     return same_path and files.spark.table(full_name).schema.simpleString() == schema.simpleString()
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

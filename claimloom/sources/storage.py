@@ -45,18 +45,26 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def uri(self) -> str:
+        """The path in full, with its scheme. The catalog would look for a relative one in its own warehouse."""
+        files, path = self.on_hadoop()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.on_hadoop()
         return files.exists(path)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside this folder that match the pattern; none if the folder is missing."""
         files, path = self.on_hadoop()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        if not files.isDirectory(path):
+            return []
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path, matching))
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers, ascending, of the entries named ``<prefix><number>``."""
-        found = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in self.names())
+        found = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in self.names(f"{prefix}[0-9]*"))
         return sorted(int(match[1]) for match in found if match)
 
     def size(self) -> int:

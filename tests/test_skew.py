@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import skew
 from claimloom.operators.merge import upsert
 from claimloom.operators.ordering import with_position, with_previous
-from claimloom.operators.skew import Lookup, hot_key_test, join_around_hot_keys
+from claimloom.operators.skew import Lookup, StandingRows, hot_key_test, join_around_hot_keys
 from claimloom.session import session_settings
 from tests.support import assert_rows, largest_partition_share, plan_of
 
@@ -73,6 +73,13 @@ def test_a_lookup_is_broadcast_only_after_proving_small(skewed, table, monkeypat
         assert_rows(small, large)
 
 
+def test_standing_rows_are_not_shuffled_again_for_a_large_lookup(like_a_cluster, skewed, table):
+    joined = StandingRows(skewed, ["key"]).matched_with(Lookup(table, ["key"]))
+    assert plan_of(joined).count("Exchange hashpartitioning") == 1
+    assert_rows(joined, skewed.join(table, "key"))
+    assert largest_partition_share(joined) < 0.12
+
+
 def test_positions_and_neighbours_cross_the_slices_of_a_large_group(spark, like_a_cluster):
     choose = random.Random(3)
     rows = [(choose.choice(["hot", "hot", f"g{choose.randrange(200)}"]), order) for order in range(3000)]
