@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,8 +37,11 @@ def union_drifted(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frame.select(conforming_columns(frame.schema, schema)) for frame in frames)
 
 
-def harmonize(bronze: DataFrame, fields: ClaimFields) -> DataFrame:
-    """One claim per Bronze row, with its lineage. Unreadable dates and amounts become null; ids are never tidied."""
+def harmonize(bronze: DataFrame, fields: ClaimFields, *also: Column) -> DataFrame:
+    """One claim per Bronze row, with its lineage and any columns that are ``also`` wanted.
+
+    Unreadable dates and amounts become null; ids are never tidied.
+    """
     service_date = date_at(bronze, fields.service_date) if fields.service_date else utc_day(INGESTED_AT)
     return bronze.select(
         text_at(bronze, fields.claim_id).alias("unified_claim_id"),
@@ -47,6 +50,7 @@ def harmonize(bronze: DataFrame, fields: ClaimFields) -> DataFrame:
         amount_at(bronze, fields.amount).alias("total_amount"),
         F.lit(fields.source_system).alias("source_system"),
         *LINEAGE,
+        *also,
     )
 
 

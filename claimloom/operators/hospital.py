@@ -19,7 +19,7 @@ from claimloom.operators.merge import newest
 from claimloom.operators.ordering import with_position
 from claimloom.operators.patients import dated_patient_claims
 from claimloom.operators.skew import Lookup
-from claimloom.session import materialize
+from claimloom.session import materialize, materialize_and_measure
 
 # The hospital feed's columns. Their order breaks ties between versions of a claim in one file.
 HOSPITAL_COLUMNS = {
@@ -65,6 +65,39 @@ def facility_stay_summary(stays: DataFrame) -> DataFrame:
     )
 
 
+def facility_case_mix(stays: DataFrame) -> DataFrame:
+    """Facilities compared fairly, by holding each stay against the average of its own case group.
+
+    ``case_mix_index`` is above 1 where the cases are of costlier kinds than average. ``charge_ratio`` and
+    ``nights_ratio`` are above 1 where a facility charges more, or keeps patients longer, than such cases usually need.
+    """
+    charged = stays.dropna(subset=["facility_id", "drg_code"]).where(F.col("total_facility_charges") > 0)
+    mean_charges = F.try_divide(F.sum("charges"), F.sum("stays"))
+    cells, overall = materialize_and_measure(
+        charged.groupBy("facility_id", "drg_code").agg(
+            F.count("*").alias("stays"),
+            money_sum("total_facility_charges").alias("charges"),
+            F.sum("nights").alias("nights"),
+        ),
+        mean_charges=mean_charges,
+    )
+    norms = cells.groupBy("drg_code").agg(
+        mean_charges.alias("usual_charges"), (F.sum("nights") / F.sum("stays")).alias("usual_nights")
+    )
+    expected_charges, expected_nights = (F.sum(F.col("stays") * F.col(name)) for name in norms.columns[1:])
+    return (
+        Lookup(norms, ["drg_code"])
+        .onto(cells)
+        .groupBy("facility_id")
+        .agg(
+            F.sum("stays").alias("stay_count"),
+            (expected_charges / F.sum("stays") / F.lit(overall["mean_charges"])).alias("case_mix_index"),
+            (F.sum("charges") / expected_charges).alias("charge_ratio"),
+            F.try_divide(F.sum("nights"), expected_nights).alias("nights_ratio"),
+        )
+    )
+
+
 def _moves_per_day(stays: DataFrame, key: str, day: str) -> DataFrame:
     moves = stays.unpivot(key, ["admission_date", "discharge_date"], "move", day)
     return moves.groupBy(key, day).agg(

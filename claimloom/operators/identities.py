@@ -1,4 +1,7 @@
-"""Ids that senders spell in several ways. Silver compares ids exactly, so each spelling counts as somebody else."""
+"""Ids that do not name exactly one thing.
+
+Silver compares ids exactly, so each spelling of an id counts as somebody else, and all uses of one as the same claim.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,22 @@ from pyspark.sql import functions as F
 from claimloom.functions.money import money_difference, money_total
 from claimloom.functions.values import tidy_code, tidy_npi
 from claimloom.operators.edi import edi_in_force
+from claimloom.operators.harmonize import CLAIM_KEY
+from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, newest, with_id
+
+
+def shared_claim_ids(claims: DataFrame, min_patients: int = 3) -> DataFrame:
+    """The claim ids sent for so many patients that they must be placeholders rather than corrected claims.
+
+    Silver keeps one claim per id. ``billed_amount`` adds up each patient's newest version, and ``lost_amount`` is
+    what remains of that without the newest of all.
+    """
+    named = claim_deliveries(with_id(claims)).where(F.isnotnull("patient_id"))
+    per_patient = newest(named, [*CLAIM_KEY, "patient_id"], VERSION_ORDER)
+    totals = F.count("*").alias("patient_count"), money_total("total_amount").alias("billed_amount")
+    shared = newest(per_patient, CLAIM_KEY, VERSION_ORDER, *totals).where(F.col("patient_count") >= min_patients)
+    lost = money_difference("billed_amount", F.zeroifnull("total_amount"))
+    return shared.select(*CLAIM_KEY, "patient_count", "billed_amount", lost.alias("lost_amount"))
 
 
 def patient_id_variants(silver: DataFrame) -> DataFrame:

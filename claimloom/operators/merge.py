@@ -30,9 +30,9 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Co
     )
 
 
-def claim_deliveries(claims: DataFrame) -> DataFrame:
+def claim_deliveries(claims: DataFrame, *also: str) -> DataFrame:
     """Unified claims cut down to what ranks their versions: the values, the time and the file's bare name."""
-    return claims.select(*CLAIM_COLUMNS, INGESTED_AT, base_name(FILE_NAME).alias(FILE_NAME))
+    return claims.select(*CLAIM_COLUMNS, INGESTED_AT, base_name(FILE_NAME).alias(FILE_NAME), *also)
 
 
 def with_id(claims: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the Bronze rows that would break or distort Silver."""
+"""Finding the Bronze rows that would break or distort Silver, and what their senders most likely meant."""
 
 from __future__ import annotations
 
@@ -10,12 +10,21 @@ from pyspark.sql.types import StringType
 
 from claimloom.feeds import Feed
 from claimloom.functions.nested import amount_at, date_at, field_at, text_at
-from claimloom.functions.values import base_name, utc_day
+from claimloom.functions.values import base_name, matches_whole, parse_amount, parse_date, utc_day
 from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.harmonize import stack
 
 UNREADABLE = ("bad_date", "bad_amount")
 
+# Other ways to write a day, each with its rewriting as yyyy-MM-dd: the American order, no dashes, a time appended.
+DATE_SPELLINGS = {
+    "([0-9]{2})/([0-9]{2})/([0-9]{4})": "$3-$1-$2",
+    "([0-9]{4})([0-9]{2})([0-9]{2})": "$1-$2-$3",
+    "([0-9-]{10})[ T][0-9:]+": "$1",
+}
+# An amount as it is printed for people, with a dollar sign or with commas between the thousands.
+PRINTED_AMOUNT = r"-?\$?(?:[0-9]{1,3}(?:,[0-9]{3}){1,5}|[0-9]+)(?:\.[0-9]+)?"
+
 
 def claim_findings(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per Bronze row and problem, with the offending text where an unreadable value came as text.
@@ -42,6 +51,23 @@ def claim_findings(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     return claims.select("feed", "file_name", "claim_id", F.inline(candidates)).where(F.isnotnull("problem"))
 
 
+def repairable_values(findings: DataFrame) -> DataFrame:
+    """The findings whose unreadable text is a date or an amount in another spelling, with the ``repaired_text``.
+
+    Silver never guesses, so these are proposals: a sender who confirms one sends it as a correction.
+    """
+    text = day = F.trim("bad_text")
+    for spelling, rewritten in DATE_SPELLINGS.items():
+        day = F.regexp_replace(day, rf"\A{spelling}\z", rewritten)
+    amount = F.when(matches_whole(text, PRINTED_AMOUNT), F.translate(text, "$,", ""))
+    is_date = F.col("problem") == "bad_date"
+    proposals = findings.where(F.isnotnull("bad_text")).withColumn(
+        "repaired_text", F.when(is_date, day).otherwise(amount)
+    )
+    readable = F.when(is_date, parse_date("repaired_text").isNotNull())
+    return proposals.where(readable.otherwise(parse_amount("repaired_text").isNotNull()))
+
+
 def _sent_and_read(rows: DataFrame, feed: Feed) -> DataFrame:
     fields = feed.claims
     no_text = F.lit(None).cast("string")

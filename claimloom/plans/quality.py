@@ -1,4 +1,4 @@
-"""Quality jobs, which store what they find so that senders can be told."""
+"""Quality jobs: checks of a lakehouse after a run, and findings that are stored so that senders can be told."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
+from claimloom.operators import audit
 from claimloom.operators.csv_lines import broken_csv_lines
-from claimloom.operators.harmonize import stack
+from claimloom.operators.harmonize import CLAIM_KEY, stack
 from claimloom.operators.json_lines import broken_json_lines
 from claimloom.operators.validation import UNREADABLE, claim_findings
+from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.lakehouse import Lakehouse
 
 
@@ -19,6 +21,20 @@ class UnreadableValueError(ValueError):
     """Bronze holds a date or an amount that is present but cannot be read."""
 
 
+def audit_lakehouse(lake: Lakehouse) -> dict[str, DataFrame]:
+    """What to look at after a run, by title: the tables' sizes, the loads behind Bronze, and the state of Silver."""
+    rows = lake.read_all()
+    checks = {"Rows per table": audit.row_counts(rows)} if rows else {}
+    for name, table in lake.tables().items():
+        if isinstance(table, BronzeTable):
+            checks[f"Loads of {name}"] = audit.load_history(rows[name])
+    if (silver := rows.get(lake.silver.folder.name)) is not None:
+        checks["Silver by source"] = audit.source_totals(silver)
+        checks["Keys stored more than once"] = audit.duplicate_keys(silver, CLAIM_KEY)
+        checks["Some Silver rows"] = audit.preview(silver)
+    return checks
+
+
 def validate_claims(lake: Lakehouse, bronze: Mapping[Feed, DataFrame], *, strict: bool = False) -> DataFrame:
     """Store and return the problems of all Bronze rows. If ``strict``, then fail on any unreadable date or amount."""
     lake.claim_findings.replace(claim_findings(bronze))

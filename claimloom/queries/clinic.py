@@ -1,13 +1,15 @@
-"""Doctors, diagnoses and dominant ids in the clinic feeds."""
+"""Doctors, diagnoses, payers and dominant ids in the clinic feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators import diagnoses, networks, sketches
+from claimloom.feeds import CLINIC_PARQUET_FEED
+from claimloom.operators import diagnoses, networks, payers, sketches
 from claimloom.queries import sql_parts as sql
 from claimloom.queries.bronze import mixed_clinic_claims
 from claimloom.queries.edi import flat_edi_claims
+from claimloom.sources.extracts import read_feed
 
 ID_COLUMNS = ("claim_id", "patient_id", "doctor_id", "diagnosis_code")
 
@@ -32,6 +34,28 @@ FROM mentions WHERE diagnosis_code <> '' GROUP BY diagnosis_code
 """
 
 
+def payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insurer's claims and share of revenue by service month, in the one feed that names insurers."""
+    return payers.payer_mix(read_feed(spark, data_dir, CLINIC_PARQUET_FEED), CLINIC_PARQUET_FEED.claims)
+
+
+PAYER_MIX_SQL = f"""
+WITH claims AS (
+    SELECT {sql.readable_date("encounter_date")} AS service_date, {sql.finite("claim_amount")} AS total_amount,
+           nullif({sql.tidy_code("payer_code")}, '') AS payer, {sql.LANDED} AS landed
+    FROM clinic_parquet_claims WHERE claim_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY {sql.NEWEST_FIRST}, {sql.greatest_first("payer")}) = 1
+),
+cells AS (
+    SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, payer AS payer_code,
+           count(*) AS claim_count, {sql.money_total("total_amount")} AS revenue
+    FROM claims WHERE service_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, revenue / nullif({sql.money_total("revenue", "OVER (PARTITION BY service_month)")}, 0) AS revenue_share
+FROM cells
+"""
+
+
 def doctor_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors ranked by how patients flow to them from other doctors."""
     return networks.doctor_flow_rank(mixed_clinic_claims(spark, data_dir))

@@ -31,6 +31,25 @@ FROM stays GROUP BY facility_id, drg_code
 """
 
 
+def facility_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How costly each facility's kinds of case are, and whether it charges more or keeps them longer than others."""
+    return hospital.facility_case_mix(_stays(spark, data_dir))
+
+
+FACILITY_CASE_MIX_SQL = f"""
+WITH {sql.STAYS},
+compared AS (
+    SELECT *, avg(charges) OVER case_group AS usual_charges, avg(nights) OVER case_group AS usual_nights,
+           avg(charges) OVER () AS mean_charges
+    FROM stays WHERE facility_id IS NOT NULL AND drg_code IS NOT NULL AND charges > 0
+    WINDOW case_group AS (PARTITION BY drg_code)
+)
+SELECT facility_id, count(*) AS stay_count, avg(usual_charges / mean_charges) AS case_mix_index,
+       sum(charges) / sum(usual_charges) AS charge_ratio, sum(nights) / nullif(sum(usual_nights), 0) AS nights_ratio
+FROM compared GROUP BY facility_id
+"""
+
+
 def facility_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and occupied beds per facility and day."""
     return hospital.facility_bed_census(_stays(spark, data_dir))

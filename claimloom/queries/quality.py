@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.feeds import CLINIC_FEEDS, HOSPITAL_FEED
-from claimloom.operators import deliveries, history, merge, reconcile
+from claimloom.operators import deliveries, history, identities, merge, reconcile, validation
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY
 from claimloom.plans.quality import validate_claims
 from claimloom.queries import sql_parts as sql
@@ -55,6 +55,45 @@ FROM findings WHERE problem IS NOT NULL
 """
 
 
+def repairable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable dates and amounts that are only spelled another way, each with its proposed repair."""
+    return validation.repairable_values(validation.claim_findings(read_feeds(spark, data_dir)))
+
+
+REPAIRABLE_VALUES_SQL = f"""
+SELECT * EXCLUDE (text), CASE
+    WHEN problem = 'bad_amount'
+        THEN CASE WHEN regexp_full_match(text, '{validation.PRINTED_AMOUNT}') THEN translate(text, '$,', '') END
+    WHEN text LIKE '__/__/____' THEN text[7:10] || '-' || text[1:2] || '-' || text[4:5]
+    WHEN length(text) = 8 THEN text[1:4] || '-' || text[5:6] || '-' || text[7:8]
+    WHEN regexp_full_match(text[11:], '([ T][0-9:]+)?') THEN text[1:10] END AS repaired_text
+FROM (SELECT *, trim(bad_text, ' ') AS text FROM ({CLAIM_FINDINGS_SQL}))
+WHERE CASE problem WHEN 'bad_date' THEN {sql.readable_date("repaired_text")} IS NOT NULL
+                   ELSE {sql.readable_amount("repaired_text")} IS NOT NULL END
+"""
+
+
+def shared_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholder ids that unrelated claims share, and the dollars that Silver loses by keeping one of each."""
+    return identities.shared_claim_ids(delivered_claims(spark, data_dir))
+
+
+SHARED_CLAIM_IDS_SQL = f"""
+WITH {sql.UNIFIED},
+per_patient AS (
+    SELECT * FROM unified WHERE unified_claim_id IS NOT NULL AND patient_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY unified_claim_id, source_system, patient_id ORDER BY {sql.NEWEST_FIRST}) = 1
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY unified_claim_id, source_system ORDER BY {sql.NEWEST_FIRST}) AS age
+    FROM per_patient
+)
+SELECT unified_claim_id, source_system, count(*) AS patient_count, {sql.money_total("total_amount")} AS billed_amount,
+       {sql.money_total("total_amount", "FILTER (age > 1)")} AS lost_amount
+FROM ranked GROUP BY unified_claim_id, source_system HAVING patient_count >= 3
+"""
+
+
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the Silver merge: which claims it would insert, change or leave, with old and new values."""
     return merge.merge_changes(read_silver(spark, data_dir), dedupe_claims(spark, data_dir))

@@ -245,3 +245,6 @@ def test_the_command_line_runs_each_stage(spark, lake, capsys, monkeypatch):
     main(["superseded", root, "--keep=1"])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("5495.5", "b.json", "silver_unified_claims/v000001"))
+    for command, expected in {"audit": "Loads of bronze_edi", "validate": "missing_claim_id", "live": "420.5"}.items():
+        main([command, root])
+        assert expected in capsys.readouterr().out

@@ -31,6 +31,7 @@ QUERIES = {
     bronze.distinct_claim_ids: bronze.DISTINCT_CLAIM_IDS_SQL,
     bronze.row_counts: bronze.ROW_COUNTS_SQL,
     clinic.diagnosis_summary: clinic.DIAGNOSIS_SUMMARY_SQL,
+    clinic.payer_mix: clinic.PAYER_MIX_SQL,
     edi.edi_service_lines: edi.EDI_SERVICE_LINES_SQL,
     edi.edi_total_mismatches: edi.EDI_TOTAL_MISMATCHES_SQL,
     edi.provider_top_procedures: edi.PROVIDER_TOP_PROCEDURES_SQL,
@@ -44,6 +45,7 @@ QUERIES = {
     gold.latest_day_metrics: gold.LATEST_DAY_METRICS_SQL,
     gold.daily_report: gold.DAILY_REPORT_SQL,
     hospital.facility_stay_summary: hospital.FACILITY_STAY_SUMMARY_SQL,
+    hospital.facility_case_mix: hospital.FACILITY_CASE_MIX_SQL,
     hospital.facility_bed_census: hospital.FACILITY_BED_CENSUS_SQL,
     hospital.charge_outliers: hospital.CHARGE_OUTLIERS_SQL,
     hospital.readmissions: hospital.READMISSIONS_SQL,
@@ -56,6 +58,8 @@ QUERIES = {
     patients.patient_id_variants: patients.PATIENT_ID_VARIANTS_SQL,
     patients.care_episodes: patients.CARE_EPISODES_SQL,
     quality.claim_validation: quality.CLAIM_FINDINGS_SQL,
+    quality.repairable_values: quality.REPAIRABLE_VALUES_SQL,
+    quality.shared_claim_ids: quality.SHARED_CLAIM_IDS_SQL,
     quality.merge_changes: quality.MERGE_CHANGES_SQL,
     quality.layer_reconciliation: quality.LAYER_RECONCILIATION_SQL,
     quality.revenue_restatement: quality.REVENUE_RESTATEMENT_SQL,
