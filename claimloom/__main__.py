@@ -10,17 +10,16 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from claimloom.feeds import FEEDS
-from claimloom.operators.reports import financial_report
 from claimloom.plans.bronze import load_bronze, reload_bronze
 from claimloom.plans.daily import run_daily
 from claimloom.plans.gold import publish_report, refresh_gold
+from claimloom.plans.live import run_live
 from claimloom.plans.quality import audit_lakehouse, validate_claims
 from claimloom.plans.silver import load_silver, update_silver
 from claimloom.session import build_session
 from claimloom.sources.catalog import register_lakehouse, register_views
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.landing import landing_inventory
-from claimloom.streaming.claims import LiveDailySummary
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     silver = command("silver", "merge what is new in Bronze into Silver")
     gold = command("gold", "replace both Gold tables from Silver")
     command("report", "put the latest day's report in the outbox")
-    live = command("live", "stream what is new in Bronze into the claims and daily summary in ROOT/live")
+    command("live", "stream what is new in Bronze into the claims and daily summary in ROOT/live")
     audit = command("audit", "print the row counts, the load history and the checks of Silver")
     validate = command("validate", "store the problems of all Bronze rows, and print how often each occurs")
     inventory = command("inventory", "list the landed files with their sizes")
@@ -55,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         its.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="only this feed")
     for its in (daily, silver):
         its.add_argument("--strict-values", action="store_true", help="fail on an unreadable date or amount")
-    for its in (live, audit, validate, inventory, sql):
+    for its in (audit, validate, inventory, sql):
         its.add_argument("--rows", type=int, default=100, help="how many rows to print")
     silver.add_argument("--all", action="store_true", help="merge all of Bronze again")
     register.add_argument("namespace", help="created if it is missing")
@@ -80,9 +79,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         case "report":
             publish_report(lake)
         case "live":
-            summary = LiveDailySummary(lake.root / "live")
-            summary.catch_up(lake.stream_bronze())
-            financial_report(summary.read()).show(args.rows, truncate=False)
+            run_live(lake)
         case "audit":
             for title, rows in audit_lakehouse(lake).items():
                 print(title)

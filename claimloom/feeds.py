@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 FORMATS = ("csv", "parquet", "json")
+TEXT_OPTIONS = {"csv": ("sep", "nullValue", "encoding", "multiLine"), "json": ("encoding", "multiLine")}
+ENCODINGS = ("UTF-8", "ISO-8859-1")
 
 SOURCE_FORMAT = "_source_format"
 
@@ -35,7 +37,7 @@ class Feed:
         table: The Bronze table. Several feeds may share one.
         claims: How its records map to Silver.
         pattern: The file names that belong to the feed; case matters.
-        options: Reader options: ``sep`` and ``multiLine`` for CSV, ``multiLine`` for JSON, any of Spark's for Parquet.
+        options: Spark's reader options: any for Parquet, those in ``TEXT_OPTIONS`` for CSV and JSON.
         typed: Whether to infer column types. If not, every column is text, and nested values are JSON text.
         schema_hints: Columns, as DDL, whose types inference starts from and never narrows.
         tags: Constant text columns added to every row.
@@ -57,16 +59,26 @@ class Feed:
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"Feed {self.name!r} has format {self.format!r}; use one of {FORMATS}.")
-        allowed = {"csv": {"sep", "multiLine"}, "json": {"multiLine"}}.get(self.format, self.options)
-        if unknown := sorted(set(self.options) - set(allowed)):
+        if unknown := sorted(set(self.options) - set(TEXT_OPTIONS.get(self.format, self.options))):
             raise ValueError(f"Feed {self.name!r} has options that {self.format} feeds do not take: {unknown}.")
         if len(self.separator) != 1:
             raise ValueError(f"Feed {self.name!r} needs a separator of one character.")
+        if self.encoding not in ENCODINGS:
+            raise ValueError(f"Feed {self.name!r} has encoding {self.encoding!r}; use one of {ENCODINGS}.")
 
     @property
     def separator(self) -> str:
         return self.options.get("sep", ",")
 
+    @property
+    def null_text(self) -> str:
+        """What the sender writes in a CSV field that has no value, besides nothing."""
+        return self.options.get("nullValue", "")
+
+    @property
+    def encoding(self) -> str:
+        return self.options.get("encoding", "UTF-8").upper()
+
     @property
     def multi_line(self) -> bool:
         """Whether a CSV record may hold quoted line breaks, or a JSON file is a single object."""

@@ -34,7 +34,10 @@ def is_blank(text: Column | str) -> Column:
 
 def tidy_code(code: Column | str) -> Column:
     """A code without surrounding spaces and with a-z in upper case. Other letters are left as they are."""
-    return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
+    code = F.trim(code)
+    in_upper_case = F.translate(code, string.ascii_lowercase, string.ascii_uppercase)
+    # Looking is several times quicker than translating, and most codes need no change.
+    return F.when(code.rlike("[a-z]"), in_upper_case).otherwise(code)
 
 
 def tidy_npi(npi: Column | str) -> Column:

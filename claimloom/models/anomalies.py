@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import finite, tidy_code, tidy_npi
-from claimloom.operators.edi import edi_in_force
+from claimloom.operators.edi import edi_in_force, with_line_totals
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize, materialize_and_measure
 
@@ -18,17 +18,18 @@ MIN_PRICE_SPREAD = 0.05
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 
-SIGNS = ("diagnosis_surprise", "procedure_surprise", "peer_price_gap", "provider_price_gap")
+SIGNS = ("diagnosis_surprise", "procedure_surprise", "peer_price_gap", "provider_price_gap", "total_gap")
 _KINDS = ("diagnosis", "procedure")
 
 
 def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
-    """Score the newest version of each flattened EDI claim on four signs, each taken from its most unusual item.
+    """Score the newest version of each flattened EDI claim on five signs, the first four from its most unusual item.
 
     - ``diagnosis_surprise``, ``procedure_surprise``: minus the logarithm of the chance that this provider bills
       the code, judged by its other items and, the fewer those are, by all providers'.
     - ``peer_price_gap``: how many robust standard deviations a price lies from the procedure's median.
     - ``provider_price_gap``: the same, after allowing for how dear this provider usually is.
+    - ``total_gap``: the logarithm of the factor between the claim's stated total and the sum of its prices.
 
     ``anomaly_score`` is the length of the vector of the standardized signs, counting only those above average, and
     ``main_reason`` names the largest. A sign is null where the claim has nothing to judge it by.
@@ -38,8 +39,7 @@ def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
     signs, measures = materialize_and_measure(
         items.groupBy("claim_id", "npi").agg(
             *(F.max(_of_kind(kind, "surprise")).alias(f"{kind}_surprise") for kind in _KINDS),
-            F.max("peer_price_gap").alias("peer_price_gap"),
-            F.max("provider_price_gap").alias("provider_price_gap"),
+            *(F.max(sign).alias(sign) for sign in SIGNS if sign.endswith("_gap")),
         ),
         **{f"{sign}_mean": F.zeroifnull(F.avg(sign)) for sign in SIGNS},
         **{f"{sign}_spread": F.greatest(F.stddev_pop(sign), F.lit(1e-6)) for sign in SIGNS},
@@ -72,10 +72,13 @@ def _items(claims: DataFrame) -> DataFrame:
     both = F.flatten(F.array_compact(F.array(diagnoses, procedures)))
     # Slips of typing are tidied away, and a refund is judged by its size, so that neither counts as unusual.
     provider = F.coalesce(tidy_npi("npi"), F.lit(""))
-    return claims.select("claim_id", "npi", provider.alias("provider"), F.inline_outer(both)).select(
+    total_gap = F.abs(F.log(F.abs("total_claim_charge_amount")) - F.log(F.abs(finite("line_total"))))
+    claims = with_line_totals(claims).withColumns({"provider": provider, "total_gap": total_gap})
+    return claims.select("claim_id", "npi", "provider", "total_gap", F.inline_outer(both)).select(
         "claim_id",
         "npi",
         "provider",
+        "total_gap",
         "kind",
         F.nullif(tidy_code("code"), F.lit("")).alias("code"),
         F.log(F.abs(finite("price"))).alias("log_price"),

@@ -32,9 +32,10 @@ def fits_header() -> Column:
     return (F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
 
 
-def field_value(place: Column) -> Column:
-    """A record's field at a place counted from 1; null if it is empty or the place is 0."""
-    return F.nullif(F.get("fields", place.cast("int") - 1), F.lit(""))
+def field_value(place: Column, null_text: str = "") -> Column:
+    """A record's field at a place counted from 1; null if it is empty or ``null_text``, or if the place is 0."""
+    value = F.nullif(F.get("fields", place.cast("int") - 1), F.lit(""))
+    return F.nullif(value, F.lit(null_text)) if null_text else value
 
 
 def broken_csv_lines(lines: DataFrame, separator: str = ",") -> DataFrame:

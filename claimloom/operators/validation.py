@@ -48,7 +48,11 @@ def claim_findings(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
             for name, (applies, text) in problems.items()
         )
     )
-    return claims.select("feed", "file_name", "claim_id", F.inline(candidates)).where(F.isnotnull("problem"))
+    # Most rows are clean, and are spared being split into their candidates.
+    suspects = claims.where(
+        F.isnull("claim_id") | F.isnull("patient_id") | no_date | ~(F.col("amount") >= 0).eqNullSafe(True)
+    )
+    return suspects.select("feed", "file_name", "claim_id", F.inline(candidates)).where(F.isnotnull("problem"))
 
 
 def repairable_values(findings: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ FROM findings WHERE problem IS NOT NULL
 
 def repairable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable dates and amounts that are only spelled another way, each with its proposed repair."""
-    return validation.repairable_values(validation.claim_findings(read_feeds(spark, data_dir)))
+    return validation.repairable_values(claim_validation(spark, data_dir))
 
 
 REPAIRABLE_VALUES_SQL = f"""

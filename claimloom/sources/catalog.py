@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.nested import quoted, sql_text
+from claimloom.functions.schemas import SchemaChangeError
 from claimloom.lineage import BATCH_ID, SOURCE_FEED
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.storage import Location, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Name DataFrames for SQL in their session."""
@@ -39,10 +43,16 @@ def register_table(namespace: str, name: str, table: BronzeTable | SnapshotTable
 
 
 def register_lakehouse(lake: Lakehouse, namespace: str) -> None:
-    """Enter every table of a lakehouse in one namespace, which is created if it is missing and then selected."""
+    """Enter every table of a lakehouse in one namespace, which is created if it is missing and then selected.
+
+    A Bronze table whose files disagree on a column's type cannot be entered; it is logged and skipped.
+    """
     use_namespace(lake.spark, namespace, lake.root.uri())
     for name, table in lake.tables().items():
-        register_table(namespace, name, table)
+        try:
+            register_table(namespace, name, table)
+        except SchemaChangeError as error:
+            log.warning("Cannot register %s: %s", name, error)
 
 
 def _register_files(namespace: str, name: str, files: Location, schema: StructType, partitions: Sequence[str]) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,6 +29,12 @@ def stream_options(feed: Feed) -> dict[str, str]:
     return {**file_options(feed), "maxFilesPerTrigger": str(feed.max_files_per_batch), "maxFileAge": ANY_FILE_AGE}
 
 
+def stream_paths(folder: Location, options: Mapping[str, str]) -> DataFrame:
+    """The ``path`` of each new file in a folder, as a stream that opens none of them."""
+    file_columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return folder.spark.readStream.load(folder.path, "binaryFile", file_columns, **options).select("path")
+
+
 def landing_inventory(landing_zone: Location, folders: Iterable[str]) -> DataFrame:
     """The name and size of every landed file, without opening any. Spark leaves out empty and hidden files.
 
@@ -51,7 +57,7 @@ def glob_scan(folder: Location, feed: Feed) -> DataFrame:
     reader = folder.spark.read.options(**file_options(feed))
     if feed.format == "parquet":
         return reader.option("mergeSchema", True).parquet(folder.path).withColumn("file_name", source_file_path())
-    return with_serial(as_lines(reader.text(folder.path)))
+    return with_serial(as_lines(reader.text(folder.path), feed))
 
 
 def landed_record_counts(folder: Location, feed: Feed) -> DataFrame:
@@ -69,12 +75,13 @@ def landed_record_counts(folder: Location, feed: Feed) -> DataFrame:
     )
 
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """A text scan as lines that know their file and the block of it in which Spark found them."""
+def as_lines(text: DataFrame, feed: Feed) -> DataFrame:
+    """A text scan of a feed as lines that know their file and the block of it in which Spark found them."""
+    line = F.col("value") if feed.encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), feed.encoding)
     return text.select(
         source_file_path().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        line.alias("line_text"),
     )
 
 

@@ -27,7 +27,14 @@ from claimloom.operators.harmonize import stack
 from claimloom.operators.json_lines import json_schema, top_level_keys
 from claimloom.operators.skew import Lookup
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.landing import as_lines, first_block_serial, stream_options, with_line_numbers, with_serial
+from claimloom.sources.landing import (
+    as_lines,
+    first_block_serial,
+    stream_options,
+    stream_paths,
+    with_line_numbers,
+    with_serial,
+)
 from claimloom.sources.storage import Location
 
 
@@ -48,11 +55,10 @@ class Reading:
 
 def stream_new_files(folder: Location, feed: Feed) -> DataFrame:
     """A stream whose batches ``read_batch`` can read."""
-    reader = folder.spark.readStream.options(**stream_options(feed))
     if feed.format == "parquet":
-        file_columns = "path string, modificationTime timestamp, length bigint, content binary"
-        return reader.load(folder.path, format="binaryFile", schema=file_columns).select("path")
-    return as_lines(reader.text(folder.path, wholetext=feed.format == "json" and feed.multi_line))
+        return stream_paths(folder, stream_options(feed))
+    reader = folder.spark.readStream.options(**stream_options(feed))
+    return as_lines(reader.text(folder.path, wholetext=feed.format == "json" and feed.multi_line), feed)
 
 
 def read_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
@@ -85,8 +91,9 @@ def _read_csv(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Read
         return records.where("broken") if feed.multi_line else _numbered_broken_lines(records, lines, files)
 
     columns = {name: f"_{number}" for number, name in enumerate(names)}
-    values = (field_value(F.col("places")[number]).alias(column) for number, column in enumerate(columns.values()))
-    for schema, texts in _typings(records.select("file_name", "broken", *values), columns, feed, table):
+    values = {columns[name]: field_value(F.col("places")[number], feed.null_text) for number, name in enumerate(names)}
+    fields = records.withColumns(values).select("file_name", "broken", *values)
+    for schema, texts in _typings(fields, columns, feed, table):
         sent = [F.col(columns[name]) if name in columns else F.lit(None) for name in map(sent_name, schema)]
         record = F.struct(*(text.try_cast(field.dataType).alias(field.name) for text, field in zip(sent, schema)))
         yield Reading(schema, texts.select("file_name", record.alias("record"), "broken"), broken_lines)
@@ -123,7 +130,7 @@ def _typings(
 def _multi_line_csv_records(headers: Lookup, feed: Feed) -> DataFrame:
     """Records that may hold quoted line breaks. Spark's own reader finds their ends, with one task per file."""
     reader = headers.table.sparkSession.read.options(
-        header=True, multiLine=True, sep=feed.separator, escape='"', columnNameOfCorruptRecord="line_text"
+        header=True, escape='"', columnNameOfCorruptRecord="line_text", **feed.options
     )
     # The feed's max_files_per_batch bounds these lists.
     by_width = headers.table.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))

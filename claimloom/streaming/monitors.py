@@ -12,7 +12,7 @@ from claimloom.functions.nested import amount_at, date_at, field_at, text_at
 from claimloom.functions.values import utc_day
 from claimloom.lineage import BATCH_ID, INGESTED_AT
 from claimloom.sources.storage import BatchTable, Location, SnapshotTable
-from claimloom.streaming.runner import drain, drain_with_large_state
+from claimloom.streaming.runner import drain, drain_with_large_state, drain_with_small_state
 from claimloom.streaming.touched_days import near_days_of
 
 
@@ -48,7 +48,7 @@ class FeedHealthMonitor:
         self.counts = SnapshotTable(folder / "counts")
 
     def catch_up(self, bronze: DataFrame, fields: ClaimFields) -> None:
-        drain(feed_health(bronze, fields), self.publish, self.folder / "progress", "complete")
+        drain_with_small_state(feed_health(bronze, fields), self.publish, self.folder / "progress")
 
     def publish(self, counts: DataFrame, _batch_id: int) -> None:
         self.counts.replace(counts)

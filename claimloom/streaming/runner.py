@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from claimloom.session import preferred_settings
+from claimloom.session import preferred_settings, session_settings
 from claimloom.sources.storage import Location
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+SMALL_STATE_PARTITIONS = 2
+
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +51,15 @@ def drain(stream: DataFrame, handle_batch: BatchHandler, progress: Location, out
         raise failures[0]
 
 
+def drain_with_small_state(stream: DataFrame, handle_batch: BatchHandler, progress: Location) -> None:
+    """``drain`` the complete results of an aggregate with few groups, such as one per day.
+
+    Every state partition writes files in every batch, so a session sized for whole tables has far too many.
+    """
+    with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}):
+        drain(stream, handle_batch, progress, "complete")
+
+
 def drain_with_large_state(stream: DataFrame, handle_batch: BatchHandler, progress: Location) -> None:
     """``drain`` the updates of an aggregate that has a group per patient or record.
 

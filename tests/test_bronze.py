@@ -136,6 +136,14 @@ def test_a_csv_feed_may_have_its_own_separator_and_records_that_span_lines(lake)
     assert stored(lake, feed, "claim_id", "note", "units") == [("D1", 'two\nlines; "quoted"', None), ("D3", "plain", 2)]
 
 
+@pytest.mark.parametrize("multi_line", ["false", "true"])
+def test_a_csv_feed_may_have_its_own_encoding_and_word_for_null(lake, multi_line):
+    feed = replace(CLINIC_CSV_FEED, options={"encoding": "iso-8859-1", "nullValue": "N/A", "multiLine": multi_line})
+    send_lines(lake, "clinic/a.csv").write_bytes("claim_id,unités\nCé,2\nN/A,N/A\n".encode("latin-1"))
+    load_bronze(lake, [feed])
+    assert stored(lake, feed, "claim_id", "`unités`") == [("Cé", 2), (None, None)]
+
+
 def test_compressed_files_are_read(lake):
     path = send_lines(lake, "edi_837/a.json.gz")
     path.write_bytes(gzip.compress(edi_line("E1", "P1", 5).encode()))

@@ -22,6 +22,7 @@ from claimloom.plans.bronze import BrokenLineError
 from claimloom.plans.quality import UnreadableValueError
 from claimloom.plans.silver import RepeatedKeyError
 from claimloom.sources.storage import Location
+from claimloom.streaming.claims import LiveDailySummary
 from tests.senders import CLINIC_HEADER, DAY_1, DAY_2, DAY_3, edi_line, send_lines, send_one_of_each, send_stays
 from tests.support import SILVER, assert_rows, rows_of, values_of
 
@@ -245,6 +246,8 @@ def test_the_command_line_runs_each_stage(spark, lake, capsys, monkeypatch):
     main(["superseded", root, "--keep=1"])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("5495.5", "b.json", "silver_unified_claims/v000001"))
-    for command, expected in {"audit": "Loads of bronze_edi", "validate": "missing_claim_id", "live": "420.5"}.items():
+    for command, expected in {"audit": "Loads of bronze_edi", "validate": "missing_claim_id"}.items():
         main([command, root])
         assert expected in capsys.readouterr().out
+    main(["live", root])
+    assert_rows(LiveDailySummary(lake.root / "live").read(), lake.gold_daily.read().drop("_gold_processed_at"))

@@ -131,8 +131,8 @@ def test_the_forecast_is_the_least_squares_fit(spark):
 def test_planted_oddities_top_the_review_queue(spark):
     choose = random.Random(11)
 
-    def claim(name, npi, diagnosis, procedure, price):
-        return name, utc(2024, 3, 1), "a.json", "P1", price, npi, [diagnosis], [(1, procedure, price)]
+    def claim(name, npi, diagnosis, procedure, price, total=None):
+        return name, utc(2024, 3, 1), "a.json", "P1", total or price, npi, [diagnosis], [(1, procedure, price)]
 
     habits = {"0000000001": ("skin", "biopsy", 100.0), "0000000002": ("heart", "bypass", 9000.0)}
     claims = [
@@ -144,6 +144,7 @@ def test_planted_oddities_top_the_review_queue(spark):
         claim("overpriced", "0000000001", "skin", "biopsy", 1000.0),
         claim("foreign diagnosis", "0000000001", "heart", "biopsy", 100.0),
         claim("foreign procedure", "0000000001", "skin", "bypass", 9000.0),
+        claim("inflated total", "0000000001", "skin", "biopsy", 100.0, total=1000.0),
         claim("merely mistyped", "1", " SKIN", "Biopsy", -100.0),
     ]
     schema = f"""claim_id string, {INGESTED_AT} timestamp, file_name string, patient_id string,
@@ -151,7 +152,8 @@ def test_planted_oddities_top_the_review_queue(spark):
         service_lines array<struct<line_number: bigint, procedure_code: string, unit_price: double>>"""
     scores = claim_anomaly_scores(spark.createDataFrame(claims, schema))
     queue = rows_of(scores.orderBy(F.desc("anomaly_score")).select("claim_id", "main_reason"))
-    reasons = dict(queue[:3])
+    reasons = dict(queue[:4])
+    assert reasons.pop("inflated total") == "total_gap"
     assert reasons.pop("overpriced").endswith("price_gap")
     assert reasons == {"foreign diagnosis": "diagnosis_surprise", "foreign procedure": "procedure_surprise"}
     assert "merely mistyped" not in dict(queue[:100])

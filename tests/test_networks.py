@@ -17,6 +17,7 @@ from claimloom.queries import clinic, edi, sql_parts
 from tests.support import assert_rows, rows_of, sql_rows
 
 every_kind = pytest.mark.parametrize("kind", ["realistic", "awkward", "empty"])
+small_and_large = pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 
 
 def flooded_groups(edges) -> list[set]:
@@ -49,7 +50,7 @@ def assert_ranks(found: list[tuple], weights: dict[tuple, int]) -> None:
     assert all(inflow == sum(weights[edge] for edge in weights if edge[1] == node) for node, _, inflow in found)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+@small_and_large
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     choose = random.Random(5)
@@ -76,8 +77,11 @@ def test_coverage_groups(spark, extracts, kind):
     assert_rows(edi.coverage_groups(spark, extracts[kind]), expected)
 
 
-def test_page_rank_with_a_dead_end_a_trap_and_a_node_that_nothing_reaches(spark):
-    weights = {("a", "b"): 3, ("a", "end"): 1, ("b", "a"): 1, ("b", "c"): 1, ("c", "d"): 5, ("d", "c"): 2, ("x", "a"): 9}
+@small_and_large
+def test_page_rank_with_a_dead_end_a_trap_and_a_node_that_nothing_reaches(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    weights = {("x", "a"): 9, ("a", "b"): 3, ("a", "end"): 1, ("b", "a"): 1, ("b", "c"): 1}
+    weights |= {("c", "d"): 5, ("d", "c"): 2}
     edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], ["source", "target", "weight"])
     assert_ranks(rows_of(page_rank(edges)), weights)
 

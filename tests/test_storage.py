@@ -14,7 +14,7 @@ from claimloom.feeds import HOSPITAL_FEED
 from claimloom.session import materialize, run_together, scratch_folder, session_settings, shared_folder
 from claimloom.sources.catalog import register_lakehouse, register_table, use_namespace
 from claimloom.sources.storage import BatchTable, ConcurrentWriteError
-from tests.senders import DAY_1, send_one_of_each, send_parquet, send_stays
+from tests.senders import DAY_1, send_lines, send_one_of_each, send_parquet, send_stays
 from tests.support import assert_rows, values_of
 
 
@@ -77,6 +77,16 @@ def test_a_catalog_entry_catches_up_with_new_batches_and_columns(spark, lake):
     assert all(file.startswith(Path(table.folder.path).as_uri()) for file in spark.table("stays").inputFiles())
 
 
+def test_a_table_that_changed_a_type_does_not_keep_the_others_out_of_the_catalog(spark, lake, caplog):
+    send_stays(lake, "a.parquet", ("H1", "P1", "2024-02-20", 5000.0))
+    for copay in ("20", "19.95"):
+        send_lines(lake, f"clinic/{copay}.csv", "claim_id,copay", f"C1,{copay}")
+        load_bronze(lake)
+    register_lakehouse(lake, "partly")
+    assert spark.table(f"partly.{HOSPITAL_FEED.table}").count() == 1
+    assert "Cannot register bronze_clinic_claims_csv" in caplog.text
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     use_namespace(spark, "managed", (lake.root / "managed").path)
     spark.range(3).write.saveAsTable("managed.claims")

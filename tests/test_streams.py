@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom import FEEDS, load_bronze, update_silver
+from claimloom import FEEDS, load_bronze, run_live, update_silver
 from claimloom.feeds import CLINIC_CSV_FEED, CLINIC_FEEDS, HOSPITAL_FEED
 from claimloom.lineage import BATCH_ID, INGESTED_AT
 from claimloom.operators.harmonize import CLAIM_COLUMNS, union_drifted
@@ -111,6 +111,21 @@ def test_a_stream_over_bronze_takes_back_a_corrected_day(lake):
     assert (date(1900, 1, 1),) not in values_of(job.read(), "service_date")
 
 
+def test_the_live_job_goes_on_through_a_type_change_and_a_new_feed(lake):
+    run_live(lake)
+    send_lines(lake, "clinic/0.csv", CLINIC_HEADER, "C8,P1,2024-01-05,8", "C9,P1,2024-01-06,9", ",P1,2024-01-06,1")
+    load_bronze(lake, clock=DAY_1)
+    run_live(lake)
+    send_one_of_each(lake)
+    send_lines(lake, "clinic/1.csv", CLINIC_HEADER, "C9,P1,2024-02-27,tbd")
+    load_bronze(lake, clock=DAY_2)
+    for _ in range(2):
+        live = run_live(lake)
+    update_silver(lake)
+    assert_rows(live.read(), daily_financial_summary(lake.silver.read()))
+    assert values_of(live.silver.rejects.read(), "total_amount", BATCH_ID) == [(1.0, 0), (7.0, 1)]
+
+
 def test_a_keyed_table_folds_its_changes_without_altering_its_rows(spark, lake):
     table = KeyedTable(lake.root / "keyed", ["key"], ["version"], fold_share=100, max_pending=2)
     batches = [[("a", 2), (None, 1), ("b", 1)], [("a", 1), (None, 2)], [("c", 1), ("b", 3)], [("c", 2)]]
