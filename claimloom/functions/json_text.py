@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from claimloom.functions.values import as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "claimloom_seal"
 
 # Session settings under which VARIANT values take keys as JSON means them: case matters, and a key may repeat.
 EXACT_KEY_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
@@ -27,14 +26,16 @@ def read_json_object(text: Column | str, schema: StructType) -> Column:
     lose the rest. The text is therefore read inside an array, followed by a seal made from its own hash: the seal
     comes out as the second entry only if the text is one complete value. One parse thus both checks and reads.
     """
-    text = as_column(text)
+    text, seal_key = as_column(text), "claimloom_seal"
+    while seal_key in map(str.lower, schema.names):
+        seal_key += "_"
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = read_json(sealed, ArrayType(StructType([*schema, StructField(_SEAL, StringType())])))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal_key}":"'), seal, F.lit('"}]'))
+    parsed = read_json(sealed, ArrayType(StructType([*schema, StructField(seal_key, StringType())])))
 
     def first_if_sealed(entries: Column) -> Column:
-        fields = F.get(entries, 0).dropFields(_SEAL) if schema.fields else F.struct()
-        return F.when(F.get(entries, 1)[_SEAL] == seal, fields)
+        fields = F.get(entries, 0).dropFields(seal_key) if schema.fields else F.struct()
+        return F.when(F.get(entries, 1)[seal_key] == seal, fields)
 
     # Passing the parse to a function keeps Spark from repeating it for each of its two uses.
     return F.when(opens_json_object(text), F.get(F.transform(F.array(parsed), first_if_sealed), 0))

@@ -71,7 +71,7 @@ def _wider_type(known: DataType, found: DataType, inferred: bool, name: str) ->
     if not inferred:
         raise SchemaChangeError(
             f"{name!r} is stored as {known.simpleString()} but now comes as {found.simpleString()}; "
-            "converting either way could lose values."
+            "converting either way could lose values. Have the file corrected, or reload the feed with a schema hint."
         )
     return DoubleType() if {known, found} == {LongType(), DoubleType()} else StringType()
 

@@ -91,7 +91,7 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def source_file_path() -> Column:
+def source_file_path(metadata: Column | str = "_metadata") -> Column:
     """The full path of the file being scanned, with the URL escapes of Spark's file metadata undone."""
-    path = F.col("_metadata.file_path")
+    path = as_column(metadata)["file_path"]
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)

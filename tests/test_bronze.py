@@ -223,6 +223,27 @@ def test_parquet_types_widen_but_a_lossy_change_is_refused(lake):
     assert stored(lake, HOSPITAL_FEED, "id", "nights") == [("H1", 1), ("H2", 2**40)]
 
 
+def test_parquet_types_that_only_reflect_a_files_values_change_nothing(lake):
+    send_parquet(lake, "hospital/a.parquet", charges=[1.5], ward=pa.nulls(1))
+    load_bronze(lake, [HOSPITAL_FEED])
+    send_parquet(lake, "hospital/b.parquet", charges=[100], ward=["east"])
+    send_parquet(lake, "hospital/c.parquet", charges=pa.nulls(1), ward=pa.nulls(1))
+    load_bronze(lake, [HOSPITAL_FEED])
+    send_parquet(lake, "hospital/d.parquet", charges=[2**53 + 1])
+    with pytest.raises(SchemaChangeError, match="charges"):
+        load_bronze(lake, [HOSPITAL_FEED])
+    bronze = lake.bronze(HOSPITAL_FEED.table).read()
+    assert_rows(bronze.select("charges", "ward"), [(1.5, None), (100.0, "east"), (None, None)])
+
+
+def test_senders_may_use_names_that_the_loader_uses_too(lake):
+    send_parquet(lake, "hospital/a.parquet", _metadata=[1], file_name=["x"], _source_feed=["y"])
+    send_lines(lake, "edi_837/a.json", '{"claimloom_seal": 1, "_ingested_at": 2}')
+    load_bronze(lake)
+    assert stored(lake, HOSPITAL_FEED, "_metadata", "file_name", "_source_feed_2") == [(1, "x", "y")]
+    assert stored(lake, EDI_FEED, "claimloom_seal", "_ingested_at_2", SOURCE_FEED) == [(1, 2, "edi_837")]
+
+
 def test_two_formats_share_one_folder_and_one_table(lake):
     send_one_of_each(lake)
     for stray in ("b.CSV", "b.csv.tmp", "b.txt"):
