@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from claimloom.operators.sketches import frequent_values
 from claimloom.session import materialize, materialize_and_measure, materialize_by
 
-# A key is hot if it has this many rows and at least one in HOT_KEY_ONE_IN of all, which bounds the hot keys' number.
-HOT_KEY_ROWS = 100_000
+# A hot key has at least this many rows and one in HOT_KEY_ONE_IN of all, which bounds the hot keys' number.
+HOT_KEY_ROWS = 25_000
 HOT_KEY_ONE_IN = 1000
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if it has none. Null is a key like any other."""
+def hot_key_test(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
+    """A condition that holds for the hot keys of ``rows``, or None if it has none. Null is a key like any other.
+
+    A key is hot if it would fill half a partition by itself; ``partitions`` is by default those of a shuffle.
+    """
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = min(2 * partitions, HOT_KEY_ONE_IN)
     key_hash = F.xxhash64(*keys)
     hashes = rows.select(F.lit(True).alias("everything"), key_hash.alias("key_hash"))
-    counts = frequent_values(hashes, "everything", "key_hash", tracked=10 * HOT_KEY_ONE_IN)
-    hot = counts.where(F.col("approx_count") >= F.greatest(F.lit(HOT_KEY_ROWS), F.col("row_count") / HOT_KEY_ONE_IN))
+    counts = frequent_values(hashes, "everything", "key_hash", tracked=10 * one_in)
+    hot = counts.where(F.col("approx_count") >= F.greatest(F.lit(HOT_KEY_ROWS), F.col("row_count") / one_in))
     hot_hashes = [row.key_hash for row in hot.collect()]
     return key_hash.isin(hot_hashes) if hot_hashes else None
 

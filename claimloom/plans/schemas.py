@@ -16,7 +16,7 @@ from claimloom.operators.csv_lines import csv_column_profile
 from claimloom.operators.json_lines import json_field_profile, json_schema, json_shapes, top_level_keys
 from claimloom.session import materialize
 from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.readers import schema_hints
+from claimloom.sources.readers.reading import schema_hints
 
 
 def learn_csv_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:

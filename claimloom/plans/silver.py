@@ -20,7 +20,7 @@ from claimloom.operators.merge import dedupe_claims, upsert, with_id, without_id
 from claimloom.operators.skew import hot_key_test
 from claimloom.plans.quality import validate_claims
 from claimloom.session import preferred_settings, run_together
-from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets
+from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets, read_in_layout
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.storage import Location
 
@@ -144,10 +144,9 @@ def _write_merged(stored: Location | None, source: DataFrame, draft: Location) -
     if stored is None:
         source.write.parquet(draft.path)
         return
-    layout, wanted = Buckets.of(stored), Buckets.suited_to(stored.size(), CLAIM_KEY)
-    target = layout.read(stored) if layout else stored.spark.read.parquet(stored.path)
-    if wanted and (layout or hot_key_test(target, CLAIM_KEY) is None):
+    target, layout = read_in_layout(stored), Buckets.suited_to(stored.size(), CLAIM_KEY)
+    if layout and (layout == Buckets.of(stored) or hot_key_test(target, CLAIM_KEY, layout.count) is None):
         with preferred_settings(stored.spark, SORTED_BUCKET_SETTINGS):
-            wanted.write(upsert(wanted.arrange(target), wanted.arrange(source), CLAIM_KEY, balanced=True), draft)
+            layout.write(upsert(layout.arrange(target), layout.arrange(source), CLAIM_KEY, balanced=True), draft)
     else:
         upsert(target, source, CLAIM_KEY).write.parquet(draft.path)

@@ -29,10 +29,11 @@ _LAYOUT_FILE = "_buckets.json"
 
 @dataclass(frozen=True)
 class Buckets:
-    """A layout of rows in ``count`` files by the hash of their ``keys``, each file sorted by them."""
+    """Rows in ``count`` files by the hash of their ``keys``, each file sorted by ``order`` or else by the keys."""
 
     keys: list[str]
     count: int
+    order: list[str] | None = None
 
     @classmethod
     def of(cls, folder: Location) -> Buckets | None:
@@ -41,10 +42,10 @@ class Buckets:
         return cls(**json.loads(layout.read_text())) if layout.exists() else None
 
     @classmethod
-    def suited_to(cls, size: int, keys: list[str]) -> Buckets | None:
+    def suited_to(cls, size: int, keys: list[str], order: list[str] | None = None) -> Buckets | None:
         """The layout for a table of ``size`` bytes, if any. It changes only when the table has doubled."""
         needed = size // BUCKET_BYTES
-        return cls(keys, min(2 ** (needed - 1).bit_length(), MAX_BUCKETS)) if needed >= MIN_BUCKETS else None
+        return cls(keys, min(2 ** (needed - 1).bit_length(), MAX_BUCKETS), order) if needed >= MIN_BUCKETS else None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with one partition per bucket. Spark skips the shuffle for rows that were read in this layout."""
@@ -53,19 +54,24 @@ class Buckets:
     def write(self, rows: DataFrame, folder: Location) -> None:
         """Store rows that lie in one partition per bucket; others would give each bucket a file per task."""
         with _passing_table(folder.spark) as name:
-            writer = rows.write.bucketBy(self.count, self.keys).sortBy(self.keys)
+            writer = rows.write.bucketBy(self.count, self.keys).sortBy(self.order or self.keys)
             writer.saveAsTable(name, format="parquet", path=folder.uri())
         (folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self)))
 
-    def read(self, folder: Location) -> DataFrame:
-        """The rows of a folder that has this layout, with one partition per bucket."""
-        spark, keys = folder.spark, ", ".join(map(quoted, self.keys))
-        with _passing_table(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({spark.read.parquet(folder.path).schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS LOCATION {sql_text(folder.uri())}"
-            )
-            return spark.table(name)
+
+def read_in_layout(folder: Location) -> DataFrame:
+    """The rows of a Parquet folder, with one partition per bucket if it has buckets."""
+    spark, layout = folder.spark, Buckets.of(folder)
+    rows = spark.read.parquet(folder.path)
+    if layout is None:
+        return rows
+    keys, order = (", ".join(map(quoted, names)) for names in (layout.keys, layout.order or layout.keys))
+    with _passing_table(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({order}) "
+            f"INTO {layout.count} BUCKETS LOCATION {sql_text(folder.uri())}"
+        )
+        return spark.table(name)
 
 
 @contextmanager

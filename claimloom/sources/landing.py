@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -29,6 +30,11 @@ def stream_options(feed: Feed) -> dict[str, str]:
     return {**file_options(feed), "maxFilesPerTrigger": str(feed.max_files_per_batch), "maxFileAge": ANY_FILE_AGE}
 
 
+def literal_path(path: str) -> str:
+    """A file's path escaped so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def stream_paths(folder: Location, options: Mapping[str, str]) -> DataFrame:
     """The ``path`` of each new file in a folder, as a stream that opens none of them."""
     file_columns = "path string, modificationTime timestamp, length bigint, content binary"

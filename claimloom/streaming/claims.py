@@ -50,7 +50,7 @@ class LiveDailySummary:
     """The daily financial summary of the claims in force, together with the Silver that it stands on.
 
     A maximum cannot be taken back by arithmetic, so the days that a batch's claims enter or leave are summarized
-    afresh from Silver. All other days keep their stored rows and are not read.
+    afresh from Silver. All other days keep their stored rows.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -67,11 +67,10 @@ class LiveDailySummary:
         if batch_id == table.changes.batch_ids()[0]:
             self.summary.replace(daily_financial_summary(table.read()))
             return
-        arrived = table.changes.read([batch_id])
-        displaced = table.read(as_of=batch_id - 1).join(arrived, CLAIM_KEY, "semi")
-        touched = near_days_of(arrived.select("service_date").union(displaced.select("service_date")), "service_date")
+        in_force, rivals = table.read_with_rivals(batch_id)
+        touched = near_days_of(rivals, "service_date")
         self.summary.replace(
-            self.summary.read().where(~touched).unionByName(daily_financial_summary(table.read().where(touched)))
+            self.summary.read().where(~touched).unionByName(daily_financial_summary(in_force.where(touched)))
         )
 
     def read(self) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.lineage import BATCH_ID
 from claimloom.operators.merge import newest
+from claimloom.session import materialize
+from claimloom.sources.buckets import Buckets, read_in_layout
 from claimloom.sources.storage import BatchTable, Location
 
 
@@ -22,7 +26,8 @@ class KeyedTable:
     proportion to the batch rather than the table. As the greatest row wins, neither the order of the batches nor
     their repetition matters.
 
-    ``cluster_by`` sorts the stored rows, so that filters on those columns can skip most of the table.
+    A large copy is bucketed by the keys, so that applying changes does not shuffle it. ``cluster_by`` sorts the stored
+    rows, so that filters on those columns can skip most of the table.
     """
 
     folder: Location
@@ -46,19 +51,26 @@ class KeyedTable:
         full_copy, pending = self._parts(batch_id)
         pending_size = sum(self.changes.batch(number).size() for number in pending)
         if pending and (len(pending) >= self.max_pending or pending_size >= self.fold_share * full_copy.size()):
-            self.copies.append(self._clustered(self.read(batch_id)), batch_id)
+            self._fold(batch_id, full_copy.size() + pending_size)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``as_of``."""
         full_copy, pending = self._parts(as_of)
-        stored = self.folder.spark.read.parquet(full_copy.path)
         if not pending:
-            return stored
-        changes = self.changes.read(pending).drop(BATCH_ID)
-        changed_keys = changes.select(F.struct(*self.keys).alias("_key"))
-        is_changed = F.struct(*self.keys) == F.col("_key")
-        contenders = stored.join(changed_keys, is_changed, "semi").unionByName(changes)
-        return stored.join(changed_keys, is_changed, "anti").unionByName(newest(contenders, self.keys, self.order))
+            return read_in_layout(full_copy)
+        settled, contested = self._split(full_copy, pending)
+        return settled.unionByName(newest(contested, self.keys, self.order))
+
+    def read_with_rivals(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The table after any batch but the first, and the rows that competed for that batch's keys, losers too.
+
+        One pass over the full copy finds the rivals. A filter on the table then reads only what it asks for.
+        """
+        full_copy, pending = self._parts(batch_id - 1)
+        settled, contested = self._split(full_copy, [*pending, batch_id])
+        contested = materialize(contested)
+        rivals = contested.join(self.changes.read([batch_id]), list(self.keys), "semi")
+        return settled.unionByName(newest(contested, self.keys, self.order)), rivals
 
     def _parts(self, as_of: int | None) -> tuple[Location, list[int]]:
         """The last full copy, which at first is the first set of changes, and the batches after it."""
@@ -72,5 +84,23 @@ class KeyedTable:
             return self.changes.batch(changes[0]), changes[1:]
         raise FileNotFoundError(f"Nothing has been merged into {self.folder.path}.")
 
+    def _split(self, full_copy: Location, pending: list[int]) -> tuple[DataFrame, DataFrame]:
+        """The copy's rows that no change can concern, and all the other rows of the copy and the changes."""
+        stored, changes = read_in_layout(full_copy), self.changes.read(pending).drop(BATCH_ID)
+        changed, unchanged = (stored.join(changes, list(self.keys), how) for how in ("semi", "anti"))
+        # A join that matched nulls could not use the buckets, so keys with a null always count as changed.
+        has_null = reduce(or_, map(F.isnull, self.keys))
+        contested = stored.where(has_null).unionByName(changed).unionByName(changes)
+        return unchanged.where(~has_null).select(stored.columns), contested
+
+    def _fold(self, batch_id: int, size: int) -> None:
+        rows, layout = self.read(batch_id), Buckets.suited_to(size, list(self.keys), list(self.cluster_by))
+        with self.copies.folder.draft() as draft:
+            if layout:
+                layout.write(layout.arrange(rows), draft)
+            else:
+                self._clustered(rows).write.parquet(draft.path)
+            draft.publish_as(self.copies.batch(batch_id))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows

@@ -1,4 +1,4 @@
-"""A large Silver is kept in buckets, which spares each merge the shuffle of the stored claims."""
+"""Large tables are kept in buckets, which spares each merge the shuffle of the stored rows."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from claimloom.queries.clocks import LATEST_RUN
 from claimloom.queries.silver import MERGED_SILVER_SQL
 from claimloom.session import session_settings
 from claimloom.sources import buckets
-from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets
+from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets, read_in_layout
 from claimloom.sources.extracts import read_feeds, read_silver
-from tests.support import assert_matches_sql, plan_of
+from claimloom.streaming.keyed_table import KeyedTable
+from tests.awkward import awkward_rows, write_extracts
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 GB = 1024**3
 
@@ -50,9 +52,14 @@ def test_merges_into_buckets_give_the_same_claims_as_the_table_grows(spark, lake
     assert not spark.catalog.listTables(pattern="claimloom_buckets_*")
 
 
-def test_a_table_adopted_with_a_hot_key_stays_plain(lake, extracts, large_silver, monkeypatch):
+def test_a_table_adopted_with_a_hot_key_stays_plain(spark, lake, large_silver, monkeypatch, tmp_path):
+    rows = awkward_rows(seed=1)
+    rows["stored_claims"] += rows["stored_claims"][:1] * 350
+    data_dir = write_extracts(tmp_path, rows)
+    large_silver.replace(read_silver(spark, data_dir))
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", large_silver.current().size() // 2)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    merge_feeds(lake, extracts["awkward"])
+    merge_feeds(lake, data_dir)
     assert Buckets.of(large_silver.current()) is None
 
 
@@ -61,6 +68,20 @@ def test_stored_buckets_are_neither_shuffled_nor_sorted(spark, lake):
     layout.write(layout.arrange(spark.range(100).withColumn("value", F.lit("old"))), folder)
     source = spark.range(90, 110).withColumn("value", F.lit("new"))
     with session_settings(spark, SORTED_BUCKET_SETTINGS):
-        merged = upsert(layout.arrange(layout.read(folder)), layout.arrange(source), ["id"], balanced=True)
+        merged = upsert(layout.arrange(read_in_layout(folder)), layout.arrange(source), ["id"], balanced=True)
         assert (plan_of(merged).count("Exchange"), plan_of(merged).count("Sort [")) == (1, 1)
         assert sorted(merged.collect()) == [(number, "old" if number < 90 else "new") for number in range(110)]
+
+
+def test_changes_are_applied_to_a_large_keyed_table_without_shuffling_it(spark, lake, monkeypatch):
+    monkeypatch.setattr(buckets, "MIN_BUCKETS", 2)
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400)
+    table = KeyedTable(lake.root / "keyed", ["key"], ["version"], ["version"], fold_share=100, max_pending=2)
+    batches = [[(5, "a"), (1, None)], [(1, "b")], [(1, "c")], [(2, "a"), (2, None), (2, "b"), (1, "d")]]
+    for batch_id, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, "version int, key string"), batch_id)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # The changes are shuffled for each of two joins, and the contested rows once more.
+        assert plan_of(table.read()).count("Exchange") == 3
+        for rows in (table.read(), table.read_with_rivals(3)[0]):
+            assert_rows(rows, [(5, "a"), (2, None), (2, "b"), (1, "c"), (1, "d")])

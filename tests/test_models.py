@@ -122,7 +122,7 @@ def test_the_forecast_is_the_least_squares_fit(spark):
     days = [MARCH + timedelta(days=number) for number in range(-1, len(revenues) + 28)]
     claims = [("C", "P", day, float(amount), "CLINIC") for day, amount in zip(days, [9, *revenues]) if amount]
     claims += [("C", "P", day, 1.0, "too short") for day in days[:13]]
-    design = np.array([[number, *(day.weekday() == weekday for weekday in range(7))] for number, day in enumerate(days)])
+    design = np.array([[number, *(day.weekday() == np.arange(7))] for number, day in enumerate(days)])
     fit = np.linalg.lstsq(design[:-28], [9, *revenues])[0]
     expected = [("CLINIC", day, float(value)) for day, value in zip(days[-28:], design[-28:] @ fit)]
     assert_rows(revenue_forecast(spark.createDataFrame(claims, SILVER)), expected)

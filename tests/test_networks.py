@@ -89,7 +89,8 @@ def test_page_rank_with_a_dead_end_a_trap_and_a_node_that_nothing_reaches(spark,
 @every_kind
 def test_doctor_flow_rank(spark, extracts, kind):
     day = sql_parts.readable_date("encounter_date")
-    visits = sql_rows(f"WITH {sql_parts.CLINIC_ROWS} SELECT patient_id, {day}, doctor_id FROM clinic_rows", extracts[kind])
+    statement = f"WITH {sql_parts.CLINIC_ROWS} SELECT patient_id, {day}, doctor_id FROM clinic_rows"
+    visits = sql_rows(statement, extracts[kind])
     in_order = sorted({visit for visit in visits if None not in visit})
     weights = Counter(
         (earlier[2], later[2])
