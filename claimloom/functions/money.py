@@ -1,8 +1,8 @@
 """Sums of dollar amounts that do not depend on the order of the rows.
 
 Adding doubles gives a slightly different total for each partitioning, which reorders ties and flips half cents.
-Each amount is therefore split into whole cents, which doubles add exactly up to 90 trillion dollars, and a
-remainder, which is zero for any ordinary amount. Unlike a decimal sum, this neither overflows nor truncates.
+Each amount is therefore split into whole hundredths of a cent, which doubles add exactly up to 900 billion dollars,
+and a remainder, which is zero for any ordinary amount. Unlike a decimal sum, this neither overflows nor truncates.
 NaN and infinite amounts count as null throughout.
 """
 
@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from claimloom.functions.values import finite
 
 HALF_CENT = 0.005
-_LARGEST_AMOUNT_IN_CENTS = 1e13
+_UNITS_PER_DOLLAR = 10_000
+_LARGEST_SPLIT_AMOUNT = 1e11
 
 
-def _cents_and_remainder(amount: Column | str) -> tuple[Column, Column]:
+def _units_and_remainder(amount: Column | str) -> tuple[Column, Column]:
     amount = finite(amount)
-    cents = F.when(F.abs(amount) < _LARGEST_AMOUNT_IN_CENTS, F.rint(amount * 100)).otherwise(0.0)
-    return cents, amount - cents / 100
+    units = F.when(F.abs(amount) < _LARGEST_SPLIT_AMOUNT, F.rint(amount * _UNITS_PER_DOLLAR)).otherwise(0.0)
+    return units, amount - units / _UNITS_PER_DOLLAR
 
 
 def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum of a group's amounts, or of a window's; null if there are none."""
-    cents, remainder = (F.sum(part) for part in _cents_and_remainder(amount))
+    units, remainder = (F.sum(part) for part in _units_and_remainder(amount))
     if over is not None:
-        cents, remainder = cents.over(over), remainder.over(over)
-    return cents / 100 + remainder
+        units, remainder = units.over(over), remainder.over(over)
+    return units / _UNITS_PER_DOLLAR + remainder
 
 
 def money_total(amount: Column | str, over: WindowSpec | None = None) -> Column:
@@ -38,15 +39,15 @@ def money_total(amount: Column | str, over: WindowSpec | None = None) -> Column:
 
 def money_mean(amount: Column | str) -> Column:
     """The mean of a group's amounts; null if there are none."""
-    cents, remainder = _cents_and_remainder(amount)
-    return F.try_divide(F.sum(cents), F.count(remainder)) / 100 + F.avg(remainder)
+    units, remainder = _units_and_remainder(amount)
+    return F.try_divide(F.sum(units), F.count(remainder)) / _UNITS_PER_DOLLAR + F.avg(remainder)
 
 
 def money_difference(amount: Column | str, less: Column | str) -> Column:
-    """``amount - less``, exact for whole cents."""
-    cents, remainder = _cents_and_remainder(amount)
-    less_cents, less_remainder = _cents_and_remainder(less)
-    return (cents - less_cents) / 100 + (remainder - less_remainder)
+    """``amount - less``, exact for ordinary amounts."""
+    units, remainder = _units_and_remainder(amount)
+    less_units, less_remainder = _units_and_remainder(less)
+    return (units - less_units) / _UNITS_PER_DOLLAR + (remainder - less_remainder)
 
 
 def money_text(amount: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import tidy_code
-from claimloom.operators.hospital import with_readmission
+from claimloom.operators.hospital import on_patient_day, with_readmission
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize, materialize_and_measure
 
@@ -26,24 +26,17 @@ CODES = ("drg_code", "facility_id")
 
 def with_earlier_stays(stays: DataFrame) -> DataFrame:
     """Add ``earlier_stays``: how often the patient was discharged before this stay's day of discharge."""
-    before = Window.partitionBy("patient_id").orderBy("discharge_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = stays.groupBy("patient_id", "discharge_date").count()
+    stays = materialize(stays)
+    before = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = stays.groupBy("patient_id", F.col("discharge_date").alias("day")).count()
     counts = days.withColumn("earlier_stays", F.zeroifnull(F.sum("count").over(before))).drop("count")
-    return stays.join(counts, ["patient_id", "discharge_date"])
+    return on_patient_day(stays, "discharge_date", counts)
 
 
 def readmission_risk(stays: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the stays discharged before ``cutoff``, and give each later one a ``risk`` beside its true outcome."""
-    stays = materialize(
-        stays.select(
-            "hospital_claim_id",
-            "patient_id",
-            "admission_date",
-            "discharge_date",
-            "nights",
-            *(F.coalesce(tidy_code(code), F.lit("")).alias(code) for code in CODES),
-        )
-    )
+    codes = (F.coalesce(tidy_code(code), F.lit("")).alias(code) for code in CODES)
+    stays = stays.select("hospital_claim_id", "patient_id", "admission_date", "discharge_date", "nights", *codes)
     # Later stays get no label, so nothing below can learn from their outcomes.
     label = F.when(F.col("discharge_date") < cutoff, F.col("readmitted").cast("double"))
     rows, training = materialize_and_measure(

@@ -2,7 +2,7 @@
 
 Stays and visits are never paired. Each patient's events are reduced to one row per day, a window walks that
 calendar, and the answer is joined back by patient and day. A catch-all patient therefore costs a window no more
-than the days in the data, and is spread over those days in the join.
+than the days in the data, and even a single day of theirs is only a hot key in that join.
 """
 
 from __future__ import annotations
@@ -128,9 +128,16 @@ def charge_outliers(stays: DataFrame, spreads: float = 3.0) -> DataFrame:
     return compared.where(charges - fence > HALF_CENT).select(*charged.columns, "lower_quartile", "upper_quartile")
 
 
+def on_patient_day(rows: DataFrame, date_column: str, calendar: DataFrame) -> DataFrame:
+    """The rows whose patient and date are a ``patient_id`` and ``day`` of the calendar, with that day's columns.
+
+    The rows may be read more than once, so they should be materialized.
+    """
+    return Lookup(calendar.withColumnRenamed("day", date_column), ["patient_id", date_column]).onto(rows, "inner")
+
+
 def _with_next_event(stays: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``next``: the least ``event`` of the patient on any ``day`` after the discharge."""
-    stays = stays.where(F.isnotnull("patient_id"))
     happenings = events.unionByName(
         stays.select("patient_id", F.col("discharge_date").alias("day"), F.lit(True).alias("asked")),
         allowMissingColumns=True,
@@ -138,9 +145,7 @@ def _with_next_event(stays: DataFrame, events: DataFrame) -> DataFrame:
     days = happenings.groupBy("patient_id", "day").agg(F.min("event").alias("event"), F.max("asked").alias("asked"))
     later = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     answers = days.withColumn("next", F.min("event").over(later)).where("asked")
-    return stays.join(
-        answers.select("patient_id", F.col("day").alias("discharge_date"), "next"), ["patient_id", "discharge_date"]
-    )
+    return on_patient_day(stays, "discharge_date", answers.select("patient_id", "day", "next"))
 
 
 def with_readmission(stays: DataFrame, within_days: int = 30) -> DataFrame:
@@ -148,9 +153,8 @@ def with_readmission(stays: DataFrame, within_days: int = 30) -> DataFrame:
 
     Overlapping stays and transfers on the day of discharge do not count.
     """
-    admissions = stays.where(F.isnotnull("patient_id")).select(
-        "patient_id", F.col("admission_date").alias("day"), F.col("admission_date").alias("event")
-    )
+    stays, admitted = materialize(stays.where(F.isnotnull("patient_id"))), F.col("admission_date")
+    admissions = stays.select("patient_id", admitted.alias("day"), admitted.alias("event"))
     return (
         _with_next_event(stays, admissions)
         .withColumn("readmitted", (F.datediff("next", "discharge_date") <= within_days).eqNullSafe(True))
@@ -160,9 +164,9 @@ def with_readmission(stays: DataFrame, within_days: int = 30) -> DataFrame:
 
 def readmissions(stays: DataFrame, within_days: int = 30) -> DataFrame:
     """Each stay, flagged if its patient was admitted again within ``within_days`` of the discharge."""
-    return with_readmission(stays, within_days).select(
-        "hospital_claim_id", "patient_id", "facility_id", "discharge_date", "next_admission_date", "readmitted"
-    )
+    shown = ["hospital_claim_id", "patient_id", "facility_id", "discharge_date"]
+    flagged = with_readmission(stays.select(*shown, "admission_date"), within_days)
+    return flagged.select(*shown, "next_admission_date", "readmitted")
 
 
 def discharge_follow_up(stays: DataFrame, visits: DataFrame) -> DataFrame:
@@ -170,7 +174,8 @@ def discharge_follow_up(stays: DataFrame, visits: DataFrame) -> DataFrame:
     events = dated_patient_claims(visits).select(
         "patient_id", F.col("service_date").alias("day"), F.struct("service_date", "unified_claim_id").alias("event")
     )
-    return _with_next_event(stays, events).select(
+    discharges = stays.select("hospital_claim_id", "patient_id", "discharge_date").where(F.isnotnull("patient_id"))
+    return _with_next_event(materialize(discharges), events).select(
         "hospital_claim_id",
         "patient_id",
         "discharge_date",
@@ -182,7 +187,8 @@ def discharge_follow_up(stays: DataFrame, visits: DataFrame) -> DataFrame:
 
 def visits_during_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
     """The visits dated strictly between an admission and a discharge of their patient, and how many stays that is."""
-    visits = dated_patient_claims(visits)
+    shown = ["unified_claim_id", "patient_id", "service_date", "total_amount"]
+    visits = materialize(dated_patient_claims(visits).select(shown))
     opening = F.struct(F.date_add("admission_date", 1).alias("service_date"), F.lit(1).alias("change"))
     closing = F.struct(F.col("discharge_date").alias("service_date"), F.lit(-1).alias("change"))
     changes = stays.where(F.isnotnull("patient_id") & (F.col("nights") > 1)).select(
@@ -195,9 +201,8 @@ def visits_during_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
     )
     open_stays = F.sum("change").over(Window.partitionBy("patient_id").orderBy("service_date"))
     covered = days.withColumn("stay_count", open_stays).where(F.col("visited") & (F.col("stay_count") > 0))
-    return visits.join(covered, ["patient_id", "service_date"]).select(
-        "unified_claim_id", "patient_id", "service_date", "total_amount", "stay_count"
-    )
+    calendar = covered.select("patient_id", F.col("service_date").alias("day"), "stay_count")
+    return on_patient_day(visits, "service_date", calendar).select(*shown, "stay_count")
 
 
 def overlapping_stays(stays: DataFrame) -> DataFrame:
@@ -217,12 +222,7 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
         (F.sum("admissions").over(so_far) - F.col("admissions")).alias("admitted_before"),
         F.sum("discharges").over(so_far).alias("over_by"),
     )
-    at_discharge = calendar.select("patient_id", F.col("day").alias("discharge_date"), "admitted_before")
-    at_admission = calendar.select("patient_id", F.col("day").alias("admission_date"), "over_by")
-    others = F.col("admitted_before") - F.col("over_by") - 1
-    return (
-        stays.join(at_discharge, ["patient_id", "discharge_date"])
-        .join(at_admission, ["patient_id", "admission_date"])
-        .where(others > 0)
-        .select(*stays.columns, others.alias("overlap_count"))
-    )
+    ends = stays.withColumn("day", F.explode(F.array("admission_date", "discharge_date")))
+    counted = F.when(F.col("day") == F.col("discharge_date"), F.col("admitted_before")).otherwise(-F.col("over_by"))
+    others = (F.sum(counted) - 1).alias("overlap_count")
+    return on_patient_day(ends, "day", calendar).groupBy(stays.columns).agg(others).where(F.col("overlap_count") > 0)

@@ -11,6 +11,8 @@ from claimloom.feeds import ClaimFields
 from claimloom.functions.nested import amount_at, date_at, field_at, text_at
 from claimloom.functions.values import utc_day
 from claimloom.lineage import BATCH_ID, INGESTED_AT
+from claimloom.operators.hospital import on_patient_day
+from claimloom.session import materialize
 from claimloom.sources.storage import BatchTable, Location, SnapshotTable
 from claimloom.streaming.runner import drain, drain_with_large_state, drain_with_small_state
 from claimloom.streaming.touched_days import near_days_of
@@ -126,7 +128,7 @@ class DischargeVisitAlerts:
         discharges = known.where(~is_visit).groupBy("hospital_claim_id", "patient_id", "day").agg(
             F.min(BATCH_ID).alias("discharge_batch")
         )
-        alerts = discharges.join(followed, ["patient_id", "day"]).where(
+        alerts = on_patient_day(materialize(discharges), "day", followed.drop("discharged")).where(
             F.greatest("discharge_batch", "visit_batch") == batch_id
         )
         self.outbox.append(alerts.withColumnRenamed("day", "discharge_date").select(self.ALERT), batch_id)

@@ -70,6 +70,13 @@ def test_money_keeps_fractions_of_a_cent_and_huge_amounts(spark):
     )
 
 
+def test_a_sum_on_the_half_cent_rounds_away_from_zero(spark):
+    cents = random.Random(2).sample(range(10_000_000), 200)
+    amounts = spark.createDataFrame([(cent, part) for cent in cents for part in (cent / 100, 0.125)], ["cent", "part"])
+    totals = amounts.groupBy("cent").agg(F.round(money.money_sum("part"), 2))
+    assert_rows(totals, [(cent, (cent + 13) / 100) for cent in cents])
+
+
 def test_money_is_printed_with_two_decimals(spark):
     printed = {12345678.9: "12345678.90", 0.125: "0.13", -0.125: "-0.13", 1.005: "1.01", -0.001: "0.00", None: ""}
     assert evaluate(spark, money.money_text("value"), list(printed), "double") == list(printed.values())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import skew
+from claimloom.operators import hospital, skew
 from claimloom.operators.merge import upsert
 from claimloom.operators.ordering import with_position, with_previous
 from claimloom.operators.skew import Lookup, StandingRows, hot_key_test, join_around_hot_keys
@@ -80,6 +81,21 @@ def test_standing_rows_are_not_shuffled_again_for_a_large_lookup(like_a_cluster,
     assert largest_partition_share(joined) < 0.12
 
 
+def test_one_patient_on_one_day_is_spread_over_the_tasks(spark, like_a_cluster):
+    patient = F.when(F.col("id") % 3 == 0, "PAT-0000").otherwise(F.col("id").cast("string"))
+    claims = spark.range(0, 6000, numPartitions=12).withColumn("patient_id", patient)
+    stay = {"admission_date": date(2024, 2, 1), "discharge_date": date(2024, 2, 7), "nights": 6, "facility_id": "F1"}
+    visit = {"service_date": date(2024, 2, 5), "total_amount": 5.0}
+    stays, visits = (
+        claims.withColumnRenamed("id", key).withColumns({name: F.lit(value) for name, value in values.items()})
+        for key, values in (("hospital_claim_id", stay), ("unified_claim_id", visit))
+    )
+    covered = hospital.visits_during_stays(stays, visits)
+    assert_rows(covered.groupBy("stay_count").count(), [(1, 4000), (2000, 2000)])
+    for result in (covered, hospital.readmissions(stays), hospital.discharge_follow_up(stays, visits)):
+        assert largest_partition_share(result) < 0.12
+
+
 def test_positions_and_neighbours_cross_the_slices_of_a_large_group(spark, like_a_cluster):
     choose = random.Random(3)
     rows = [(choose.choice(["hot", "hot", f"g{choose.randrange(200)}"]), order) for order in range(3000)]
