@@ -12,7 +12,9 @@ from claimloom.functions.values import finite, month_start
 # 2**14 registers give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
+# Every task sends each group one sketch, so however large the table is, it is read by at most this many.
+SKETCHING_TASKS = 8_192
 # The tasks' sketches are merged in this many lanes first, so that no single task receives them all.
 MERGE_LANES = 256
 
@@ -49,6 +51,7 @@ def active_patients(silver: DataFrame, days: int = 30) -> DataFrame:
     # Ids are hashed first because the sketch would skip an empty string.
     daily = (
         silver.dropna(subset=["patient_id", "service_date"])
+        .coalesce(SKETCHING_TASKS)
         .groupBy("source_system", "service_date")
         .agg(F.hll_sketch_agg(F.xxhash64("patient_id"), HLL_REGISTER_BITS).alias("patients"))
     )
@@ -66,7 +69,7 @@ def amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99))
     amounts = silver.select(
         "source_system", month_start("service_date").alias("service_month"), finite("total_amount").alias("amount")
     ).where(F.col("amount").isNotNull())
-    summary = amounts.groupBy("source_system", "service_month").agg(
+    summary = amounts.coalesce(SKETCHING_TASKS).groupBy("source_system", "service_month").agg(
         F.count("*").alias("amount_count"),
         F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("quantiles"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from claimloom.operators import hospital, skew
 from claimloom.operators.merge import upsert
 from claimloom.operators.ordering import with_position, with_previous
 from claimloom.operators.skew import Lookup, StandingRows, hot_key_test, join_around_hot_keys
+from claimloom.queries import quality
 from claimloom.session import session_settings
-from tests.support import assert_rows, largest_partition_share, plan_of
+from tests.awkward import awkward_rows, write_extracts
+from tests.support import assert_matches_sql, assert_rows, largest_partition_share, plan_of, utc
 
 
 @pytest.fixture
@@ -96,6 +98,18 @@ def test_one_patient_on_one_day_is_spread_over_the_tasks(spark, like_a_cluster):
         assert largest_partition_share(result) < 0.12
 
 
+def test_the_versions_of_an_id_that_lands_all_the_time_are_spread_over_the_tasks(spark, like_a_cluster, tmp_path):
+    rows, choose = awkward_rows(seed=3), random.Random(3)
+    rows["clinic_csv_claims"] += [
+        ("PENDING", choose.choice(["P1", "P2", None]), *[None] * 5, "a.csv", utc(2024, 2, 1) + timedelta(seconds=tick))
+        for tick in range(3000)
+    ]
+    data_dir = write_extracts(tmp_path, rows)
+    versions = quality.claim_versions(spark, data_dir)
+    assert_matches_sql(versions, quality.CLAIM_VERSIONS_SQL, data_dir)
+    assert largest_partition_share(versions) < 0.12
+
+
 def test_positions_and_neighbours_cross_the_slices_of_a_large_group(spark, like_a_cluster):
     choose = random.Random(3)
     rows = [(choose.choice(["hot", "hot", f"g{choose.randrange(200)}"]), order) for order in range(3000)]
