@@ -6,10 +6,11 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from claimloom.feeds import FEEDS
+from claimloom.feeds import FEEDS, parse_feeds
 from claimloom.plans.bronze import load_bronze, reload_bronze
 from claimloom.plans.daily import run_daily
 from claimloom.plans.gold import publish_report, refresh_gold
@@ -30,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
         its = commands.add_parser(name, help=purpose, description=purpose)
         its.add_argument("root", help="the lakehouse's folder, as a path or URI")
         its.add_argument("--landing-zone", help="where the feeds' folders are; by default ROOT/landing")
+        its.add_argument("--feed-file", type=Path, help="a JSON list of the feeds; by default the four standard ones")
         return its
 
     daily = command("daily", "run Bronze, Silver, Gold and the report in turn")
@@ -51,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     for its in (daily, bronze, reload):
         its.add_argument("--quarantine", action="store_true", help="set broken lines aside instead of failing")
     for its in (bronze, reload):
-        its.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="only this feed")
+        its.add_argument("--feed", help="only the feed of this name")
     for its in (daily, silver):
         its.add_argument("--strict-values", action="store_true", help="fail on an unreadable date or amount")
     for its in (audit, validate, inventory, sql):
@@ -65,30 +67,33 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lakehouse(spark, args.root, args.landing_zone)
+    feeds = parse_feeds(args.feed_file.read_text()) if args.feed_file else FEEDS
     match args.command:
         case "daily":
             strictness = {"strict_lines": not args.quarantine, "strict_values": args.strict_values}
-            run_daily(spark, args.root, args.clock, landing_zone=args.landing_zone, **strictness)
+            run_daily(spark, args.root, args.clock, feeds=feeds, landing_zone=args.landing_zone, **strictness)
         case "bronze" | "reload":
             load = load_bronze if args.command == "bronze" else reload_bronze
-            load(lake, only=args.feed, clock=args.clock, strict=not args.quarantine)
+            load(lake, feeds, only=args.feed, clock=args.clock, strict=not args.quarantine)
+        case "silver" if args.all:
+            load_silver(lake, lake.read_bronze(feeds), clock=args.clock, strict=args.strict_values)
         case "silver":
-            (load_silver if args.all else update_silver)(lake, clock=args.clock, strict=args.strict_values)
+            update_silver(lake, feeds, clock=args.clock, strict=args.strict_values)
         case "gold":
             refresh_gold(lake, clock=args.clock)
         case "report":
             publish_report(lake)
         case "live":
-            run_live(lake)
+            run_live(lake, feeds)
         case "audit":
             for title, rows in audit_lakehouse(lake).items():
                 print(title)
                 rows.show(args.rows, truncate=False)
         case "validate":
-            problems = validate_claims(lake, lake.read_bronze()).groupBy("feed", "problem").count()
+            problems = validate_claims(lake, lake.read_bronze(feeds)).groupBy("feed", "problem").count()
             problems.orderBy("feed", "problem").show(args.rows, truncate=False)
         case "inventory":
-            landing_inventory(lake.landing_zone, (feed.folder for feed in FEEDS)).show(args.rows, truncate=False)
+            landing_inventory(lake.landing_zone, (feed.folder for feed in feeds)).show(args.rows, truncate=False)
         case "register":
             register_lakehouse(lake, args.namespace)
         case "sql":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -120,6 +121,17 @@ MIXED_CLINIC_FEEDS = tuple(
 )
 
 
+def parse_feeds(text: str) -> list[Feed]:
+    """Feeds from a JSON list. An entry is a standard feed's name, or an object with the attributes of a ``Feed``."""
+
+    def parse(entry: str | dict) -> Feed:
+        if isinstance(entry, str):
+            return choose_feeds(FEEDS, only=entry)[0]
+        return Feed(**{**entry, "claims": ClaimFields(**entry["claims"])})
+
+    return choose_feeds(map(parse, json.loads(text)))
+
+
 def choose_feeds(feeds: Iterable[Feed], only: str | None = None) -> list[Feed]:
     """All the feeds, or the one named ``only``."""
     feeds = list(feeds)

@@ -43,7 +43,7 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     """Add ``previous``: the value of ``column`` in the group's preceding row, or null in its first."""
     sliced = _sorted_slices(rows, [*groups, *order])
     ends = sliced.groupBy("_slice").agg(F.max_by(F.struct("*"), "_serial").alias("row")).select("row.*")
-    # Each slice's last row is lent to the next slice, where its lower serial puts it in front.
+    # Each slice's last row is lent to the next, where its lower serial puts it in front. The window sees only those.
     lent = ends.withColumn("_slice", F.lead("_slice").over(Window.orderBy("_slice")))
     overlapping = sliced.withColumn("_lent", F.lit(False)).unionByName(lent.withColumn("_lent", F.lit(True)))
     run = Window.partitionBy("_slice", *groups).orderBy("_serial")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from claimloom.operators.summaries import daily_financial_summary, patient_summa
 from claimloom.session import run_together
 from claimloom.sources.lakehouse import Lakehouse
 
+log = logging.getLogger(__name__)
+
 
 def refresh_gold(lake: Lakehouse, silver: DataFrame | None = None, *, clock: datetime | None = None) -> None:
     """Replace both Gold tables from one state of Silver. Neither is published until both are written."""
@@ -22,6 +25,7 @@ def refresh_gold(lake: Lakehouse, silver: DataFrame | None = None, *, clock: dat
     with lake.gold_daily.next() as daily_draft, lake.gold_patients.next() as patients_draft:
         writes = [lambda: daily.write.parquet(daily_draft.path), lambda: patients.write.parquet(patients_draft.path)]
         run_together(lake.spark, writes)
+    log.info("Published %s and %s", lake.gold_daily.folder.path, lake.gold_patients.folder.path)
 
 
 def publish_report(lake: Lakehouse, daily: DataFrame | None = None) -> None:
@@ -34,3 +38,4 @@ def publish_report(lake: Lakehouse, daily: DataFrame | None = None) -> None:
         if lake.outbox.exists():
             report = lake.outbox.read().join(report, "report_date", "anti").unionByName(report)
         report.write.parquet(draft.path)
+    log.info("Published %s", lake.outbox.folder.path)

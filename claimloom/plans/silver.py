@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -24,6 +25,8 @@ from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets, read_in_l
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 _COVERAGE_FILE = "_bronze_coverage.json"
 
 
@@ -96,6 +99,7 @@ def update_silver(
     if merged is None or merged.generations != generations:
         new, merged = bronze, None
     elif merged.last_batches == last_batches:
+        log.info("Silver already has every Bronze batch.")
         return
     else:
         new = {feed: rows.where(F.col(BATCH_ID) > merged.last_batches[feed.name]) for feed, rows in bronze.items()}
@@ -134,6 +138,7 @@ def _merge(
         run_together(lake.spark, [write_silver, lambda: rejects.write.parquet(rejects_draft.path)])
         if coverage:
             (silver_draft / _COVERAGE_FILE).write_text(json.dumps(asdict(coverage)))
+    log.info("Published %s", lake.silver.folder.path)
 
 
 def _write_merged(stored: Location | None, source: DataFrame, draft: Location) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
@@ -251,3 +252,18 @@ def test_the_command_line_runs_each_stage(spark, lake, capsys, monkeypatch):
         assert expected in capsys.readouterr().out
     main(["live", root])
     assert_rows(LiveDailySummary(lake.root / "live").read(), lake.gold_daily.read().drop("_gold_processed_at"))
+
+
+def test_the_command_line_takes_further_feeds_from_a_file(spark, lake, monkeypatch, tmp_path):
+    monkeypatch.setattr("claimloom.__main__.build_session", lambda: spark)
+    claims = {"source_system": "DENTAL", "claim_id": "no", "patient_id": "who", "service_date": None, "amount": "fee"}
+    dental = {"name": "dental", "folder": "dental", "format": "csv", "table": "bronze_dental", "claims": claims}
+    feed_file = tmp_path / "feeds.json"
+    feed_file.write_text(json.dumps(["hospital", {**dental, "options": {"sep": ";"}}]))
+    send_one_of_each(lake)
+    send_lines(lake, "dental/a.csv", "no;who;fee", "D1;P1;80")
+    for command in (["bronze"], ["silver", "--all"]):
+        main([*command, lake.root.path, f"--feed-file={feed_file}"])
+    assert amounts(lake) == [("D1", 80.0), ("H1", 5000.0)]
+    with pytest.raises(ValueError, match="Unknown feed 'dental'"):
+        main(["bronze", lake.root.path, "--feed=dental"])
