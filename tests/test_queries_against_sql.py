@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,7 +26,6 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
 QUERIES = {
     bronze.feed_tables: bronze.FEED_TABLES_SQL,
     bronze.counts_by_format: bronze.COUNTS_BY_FORMAT_SQL,
-    bronze.register_table: bronze.COUNTS_BY_FORMAT_SQL,
     bronze.clinic_claim_details: bronze.CLINIC_CLAIM_DETAILS_SQL,
     bronze.amount_profile: bronze.AMOUNT_PROFILE_SQL,
     bronze.distinct_claim_ids: bronze.DISTINCT_CLAIM_IDS_SQL,
@@ -98,10 +98,33 @@ SORTED = {gold.financial_report, gold.top_patients, silver.source_totals}
 every_kind = pytest.mark.parametrize("kind", ["realistic", "awkward", "empty"])
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, extracts):
+    """The selected comparisons as futures. Each is mostly planning, so several run at once, in separate sessions."""
+
+    def compare(query, kind):
+        result = query(spark.newSession(), extracts[kind])
+        assert_matches_sql(result, QUERIES[query], extracts[kind], ordered=query in SORTED)
+
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["kind"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @every_kind
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, extracts, query, kind):
-    assert_matches_sql(query(spark, extracts[kind]), QUERIES[query], extracts[kind], ordered=query in SORTED)
+def test_query_matches_its_sql(comparisons, query, kind):
+    comparisons[query, kind].result()
+
+
+def test_separate_sessions_keep_the_zone_that_is_far_from_utc(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+
+
+@every_kind
+def test_the_registered_table_matches_its_sql(spark, extracts, kind):
+    assert_matches_sql(bronze.register_table(spark, extracts[kind]), bronze.COUNTS_BY_FORMAT_SQL, extracts[kind])
 
 
 @every_kind
