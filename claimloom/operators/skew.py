@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from claimloom.operators.sketches import frequent_values
 from claimloom.session import materialize, materialize_and_measure, materialize_by
@@ -17,6 +18,9 @@ HOT_KEY_ROWS = 25_000
 HOT_KEY_ONE_IN = 1000
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+# What a field takes in a row, and what a row takes in a hash table besides its fields.
+_FIELD_BYTES = 8
+_ROW_BYTES = 48
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
@@ -53,6 +57,20 @@ def join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str],
     return cold.unionByName(hot)
 
 
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """About the memory that a value takes in a row."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return 2 * _FIELD_BYTES + F.zeroifnull(F.octet_length(value)).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(2 * _FIELD_BYTES))
+    if isinstance(data_type, ArrayType):
+        total = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes(item, data_type.elementType))
+        return 3 * _FIELD_BYTES + F.coalesce(total, F.lit(0))
+    if isinstance(data_type, (MapType, VariantType)):
+        return 4 * _bytes(value.cast("string"), StringType())
+    return F.lit(_FIELD_BYTES)
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, whose columns are joined onto other rows.
 
@@ -62,7 +80,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column) -> None:
         self.keys = list(keys)
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        size = F.sum(sum((_bytes(table[at], field.dataType) for at, field in enumerate(table.schema)), _ROW_BYTES))
         self.table, self.measures = materialize_and_measure(table, bytes=size, **aggregates)
         self.is_small = (self.measures["bytes"] or 0) <= BROADCAST_BYTES
 

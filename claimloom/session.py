@@ -61,6 +61,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and let Spark free the shuffle files behind it now, not at some later garbage collection."""
+    own = df.select("*")
+    stored = materialize(own)
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Materialize ``df`` partitioned and sorted by the keys, so that no later join on them shuffles or sorts it."""
     # An adaptive plan does not tell the checkpoint how its rows are partitioned.
@@ -75,6 +83,22 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it again.
+
+    Unlike a checkpoint, the result is read column by column and has a known size, and it stays after the session.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def store_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``df`` and evaluate the named aggregates over what was stored."""
+    stored = store(df)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""
