@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -99,6 +100,29 @@ def store_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these SQL settings, so that no other query of the caller is affected."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return spark
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, computed under these SQL settings, as is whatever is built on them."""
+    session, name = session_with(df.sparkSession, settings), f"claimloom_{uuid.uuid4().hex}"
+    if session is df.sparkSession:
+        return df
+    # Dropping a view uncaches its plan, so the view gets a plan of its own.
+    df.where(F.lit(True)).createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""
