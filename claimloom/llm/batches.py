@@ -12,7 +12,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from claimloom.session import with_settings
+
 SLICE_BYTES = 1 << 20
+# A batch is held several times over, in the JVM and in Python, and by default it may have 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 # The class of each byte. A token is a run of bytes of one class, and class 0 only separates tokens.
 WORD_BYTES = np.array([not bytes([code]).isspace() for code in range(256)], np.uint8)
@@ -51,8 +55,10 @@ def map_slices(
     def work_on_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (pa.record_batch(work(batch[part]), names) for part in small_slices(batch[measured], size))
+        # The worker waits for further tasks, and should not sit on this one's memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(work_on_all, schema)
+    return with_settings(rows, _SMALL_BATCHES).mapInArrow(work_on_all, schema)
 
 
 def whole_runs(

@@ -32,7 +32,7 @@ COMMON_WORD_BYTES = 32
 
 # The word number that stands for any rare word. Common words count from 1, the most frequent first.
 _RARE = 0
-_WORDS_PER_STEP = 500_000
+_WORDS_PER_STEP = 1_000_000
 _TOKENS_PER_STEP = 200_000
 
 
