@@ -32,8 +32,9 @@ class Resampling:
     plausible_weight: float = 0.01
     # The size of both models, and so of all that is collected or broadcast.
     buckets: int = 10_000
-    # The target model starts from the raw one, with this many n-grams per bucket.
-    smoothing: float = 5.0
+    # A target count is moved this many standard errors towards what the raw model expects. Otherwise chance gaps in
+    # a small target would add up against every long document that is not part of it.
+    shrinkage: float = 2.0
     seed: int = 0
 
 
@@ -69,8 +70,11 @@ def log_ratios(raw: DataFrame, target: DataFrame, settings: Resampling = Resampl
     """For each bucket, the log of its probability under the target model over that under the raw model."""
     raw_counts, target_counts = (_bucket_counts(texts, settings.buckets) for texts in (raw, target))
     raw_model = (raw_counts + 1) / (raw_counts + 1).sum()
-    prior = settings.smoothing * settings.buckets
-    return np.log((target_counts / raw_model + prior) / (target_counts.sum() + prior))
+    expected = raw_model * target_counts.sum()
+    noise = settings.shrinkage * np.sqrt(expected)
+    # One more n-gram per bucket, spread as in the raw model, keeps every probability above zero.
+    smoothed = np.clip(expected, target_counts - noise, target_counts + noise) + settings.buckets * raw_model
+    return np.log(smoothed / smoothed.sum() / raw_model).round(12)
 
 
 def _ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
