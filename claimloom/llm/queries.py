@@ -155,12 +155,12 @@ WITH split AS (
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
+placed AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest([array_to_string(words[start:start + 2], ' ') FOR start IN range(1, len(words) - 1)]) AS three
-    FROM split
+    SELECT doc_id, place, word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS three
+    FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 ),
-repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS spots FROM repeated, range(3) AS steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

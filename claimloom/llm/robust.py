@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import combinations_with_replacement, count, product
-from math import sqrt
+from itertools import combinations_with_replacement, product
+from math import inf, sqrt
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,8 +27,8 @@ _TOLERANCE = 0.05
 _SHELLS = 16
 # The final estimate rests on all points within this quantile of the raw one.
 _REWEIGHTING = 0.975
-# The interquartile range of a standard normal distribution.
-_NORMAL_QUARTILE_RANGE = 1.349
+# All starts take this many steps, and then only the best goes on.
+_TRIAL_STEPS = 2
 _ATTEMPT = ["cohort", "start"]
 
 
@@ -59,19 +59,23 @@ class MinCovDet:
     def fit(self, points: DataFrame) -> Lookup:
         """For rows ``(cohort, point)`` without nulls: each cohort's ``centre`` and its ``precision``, row by row."""
         points = materialize(points.select("cohort", "point").repartitionByRange("cohort", F.xxhash64("point")))
-        attempts = points.withColumn("start", F.explode(F.lit(["quartiles", "moments"])))
+        attempts = points.withColumn("start", F.explode(F.lit(list(range(2 * self.dimensions + 1)))))
         models = Lookup(self._starts(points), _ATTEMPT)
-        for step in count():
-            models = Lookup(self._concentrate(models.onto(attempts)), _ATTEMPT, most_gain=F.max("gain"))
-            # A start is not the covariance of a subset, so the first step's gain says nothing.
-            if step and (models.measures["most_gain"] or 0) <= _TOLERANCE:
-                break
-
-        best = F.min(F.struct("log_determinant", "start", "centre", "precision")).alias("best")
-        raw = Lookup(models.table.groupBy("cohort").agg(best).select("cohort", "best.*"), ["cohort"])
-        sound = raw.onto(points).where(self.squared_distance <= chi_square_quantile(_REWEIGHTING, self.dimensions))
-        final = self._models(sound.groupBy("cohort").agg(*self._sums), ["cohort"], _REWEIGHTING)
-        return Lookup(final.drop("log_determinant"), ["cohort"])
+        for _ in range(_TRIAL_STEPS):
+            models = Lookup(self._concentrate(models.onto(attempts, "inner"), _ATTEMPT), _ATTEMPT)
+
+        best = F.min(F.struct("log_determinant", "centre", "precision")).alias("best")
+        raw, gain = Lookup(models.table.groupBy("cohort").agg(best).select("cohort", "best.*"), ["cohort"]), inf
+        while gain > _TOLERANCE:
+            raw = Lookup(self._concentrate(raw.onto(points), ["cohort"]), ["cohort"], most_gain=F.max("gain"))
+            gain = raw.measures["most_gain"] or 0
+
+        is_sound, final = self.squared_distance <= chi_square_quantile(_REWEIGHTING, self.dimensions), raw
+        # Outliers leave the raw estimate too wide, and the first reweighting still somewhat so.
+        for _ in range(2):
+            sums = final.onto(points).where(is_sound).groupBy("cohort").agg(*self._sums)
+            final = Lookup(self._models(sums, ["cohort"], _REWEIGHTING).drop("log_determinant"), ["cohort"])
+        return final
 
     @cached_property
     def squared_distance(self) -> Column:
@@ -94,27 +98,26 @@ class MinCovDet:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        """Two first estimates per cohort: the plain moments, and the median with the quartiles' spread."""
-        quartiles = [F.percentile_approx(F.col("point")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in self._axes]
-        summary = materialize(points.groupBy("cohort").agg(*self._sums, *quartiles))
-        variances = (
-            f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}D, 2)" if i == j else "0D"
-            for i, j in product(self._axes, repeat=2)
-        )
-        robust = self._inverted(summary, ["cohort"], [f"q{i}[1]" for i in self._axes], list(variances))
-        plain = self._models(summary, ["cohort"], share=1)
-        return robust.withColumn("start", F.lit("quartiles")).union(plain.withColumn("start", F.lit("moments")))
-
-    def _concentrate(self, points: DataFrame) -> DataFrame:
-        """Estimate again from each attempt's nearest points; ``gain`` is by how much the log determinant fell."""
+        """First estimates from each whole cohort, and from its points on either side of the mean of each axis.
+
+        A cluster of outliers lies on one side of some axis, so one of the starts is free of it.
+        """
+        means = F.array(*(F.avg(F.col("point")[i]) for i in self._axes)).alias("centre")
+        sides = (F.when(F.col("point")[i] > F.col("centre")[i], 2 * i + 2).otherwise(2 * i + 1) for i in self._axes)
+        centred = Lookup(points.groupBy("cohort").agg(means), ["cohort"]).onto(points)
+        subsets = centred.withColumn("start", F.explode(F.array(F.lit(0), *sides)))
+        return self._models(subsets.groupBy(_ATTEMPT).agg(*self._sums), _ATTEMPT, share=1)
+
+    def _concentrate(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Estimate again from each model's nearest points; ``gain`` is by how much the log determinant fell."""
         shell = F.floor(_SHELLS * F.log(self.squared_distance + 0.01)).alias("shell")
-        shells = points.groupBy(*_ATTEMPT, F.col("log_determinant").alias("earlier"), shell).agg(*self._sums)
-        attempt = Window.partitionBy(*_ATTEMPT)
-        nearer = F.sum("points").over(attempt.orderBy("shell")) - F.col("points")
-        room = self.coverage * F.sum("points").over(attempt) - nearer
+        shells = points.groupBy(*keys, F.col("log_determinant").alias("earlier"), shell).agg(*self._sums)
+        model = Window.partitionBy(*keys)
+        nearer = F.sum("points").over(model.orderBy("shell")) - F.col("points")
+        room = self.coverage * F.sum("points").over(model) - nearer
         inside = shells.withColumn("part", F.least(room / F.col("points"), F.lit(1.0))).where("part > 0")
-        sums = inside.groupBy(*_ATTEMPT, "earlier").agg(*(F.expr(f"sum(part * {n}) AS {n}") for n in self._moments))
-        models = self._models(sums, [*_ATTEMPT, "earlier"], self.coverage)
+        sums = inside.groupBy(*keys, "earlier").agg(*(F.expr(f"sum(part * {n}) AS {n}") for n in self._moments))
+        models = self._models(sums, [*keys, "earlier"], self.coverage)
         return models.withColumn("gain", F.col("earlier") - F.col("log_determinant")).drop("earlier")
 
     def _models(self, sums: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
