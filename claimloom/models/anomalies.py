@@ -18,18 +18,23 @@ MIN_PRICE_SPREAD = 0.05
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 
-SIGNS = ("diagnosis_surprise", "procedure_surprise", "peer_price_gap", "provider_price_gap", "total_gap")
+_CLAIM_SIGNS = ("total_gap", "total_size", "repeated_lines")
+SIGNS = ("diagnosis_surprise", "procedure_surprise", "peer_price_gap", "provider_price_gap", *_CLAIM_SIGNS)
 _KINDS = ("diagnosis", "procedure")
 
 
 def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
-    """Score the newest version of each flattened EDI claim on five signs, the first four from its most unusual item.
+    """Score the newest version of each flattened EDI claim on seven signs, the first four from its oddest item.
 
     - ``diagnosis_surprise``, ``procedure_surprise``: minus the logarithm of the chance that this provider bills
       the code, judged by its other items and, the fewer those are, by all providers'.
     - ``peer_price_gap``: how many robust standard deviations a price lies from the procedure's median.
     - ``provider_price_gap``: the same, after allowing for how dear this provider usually is.
     - ``total_gap``: the logarithm of the factor between the claim's stated total and the sum of its prices.
+    - ``total_size``: the logarithm of the larger of those two.
+    - ``repeated_lines``: the logarithm of how often the claim bills each of its procedures, on average.
+
+    Amounts count from one dollar up, so that zero has a logarithm. Lines without a code share one code.
 
     ``anomaly_score`` is the length of the vector of the standardized signs, counting only those above average, and
     ``main_reason`` names the largest. A sign is null where the claim has nothing to judge it by.
@@ -39,7 +44,7 @@ def claim_anomaly_scores(edi: DataFrame) -> DataFrame:
     signs, measures = materialize_and_measure(
         items.groupBy("claim_id", "npi").agg(
             *(F.max(_of_kind(kind, "surprise")).alias(f"{kind}_surprise") for kind in _KINDS),
-            *(F.max(sign).alias(sign) for sign in SIGNS if sign.endswith("_gap")),
+            *(F.max(sign).alias(sign) for sign in SIGNS if not sign.endswith("_surprise")),
         ),
         **{f"{sign}_mean": F.zeroifnull(F.avg(sign)) for sign in SIGNS},
         **{f"{sign}_spread": F.greatest(F.stddev_pop(sign), F.lit(1e-6)) for sign in SIGNS},
@@ -68,20 +73,19 @@ def _items(claims: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), code.alias("code"), price.cast("double").alias("price"))
 
     diagnoses = F.transform("diagnosis_codes", lambda code: item("diagnosis", code, F.lit(None)))
-    procedures = F.transform("service_lines", lambda line: item("procedure", line.procedure_code, line.unit_price))
+    lines = F.array_compact("service_lines")
+    procedures = F.transform(lines, lambda line: item("procedure", line.procedure_code, line.unit_price))
     both = F.flatten(F.array_compact(F.array(diagnoses, procedures)))
     # Slips of typing are tidied away, and a refund is judged by its size, so that neither counts as unusual.
     provider = F.coalesce(tidy_npi("npi"), F.lit(""))
-    total_gap = F.abs(F.log(F.abs("total_claim_charge_amount")) - F.log(F.abs(finite("line_total"))))
-    claims = with_line_totals(claims).withColumns({"provider": provider, "total_gap": total_gap})
-    return claims.select("claim_id", "npi", "provider", "total_gap", F.inline_outer(both)).select(
-        "claim_id",
-        "npi",
-        "provider",
-        "total_gap",
-        "kind",
-        F.nullif(tidy_code("code"), F.lit("")).alias("code"),
-        F.log(F.abs(finite("price"))).alias("log_price"),
+    stated, summed = (F.log1p(F.abs(finite(name))) for name in ("total_claim_charge_amount", "line_total"))
+    codes = F.array_distinct(F.transform(lines, lambda line: tidy_code(line.procedure_code)))
+    signs = F.abs(stated - summed), F.greatest(stated, summed), F.log(F.try_divide("line_count", F.array_size(codes)))
+    claims = with_line_totals(claims).withColumns({"provider": provider, **dict(zip(_CLAIM_SIGNS, signs))})
+    of_claim = ["claim_id", "npi", "provider", *_CLAIM_SIGNS]
+    code = F.coalesce(F.nullif(tidy_code("code"), F.lit("")), F.when(F.col("kind") == "procedure", ""))
+    return claims.select(*of_claim, F.inline_outer(both)).select(
+        *of_claim, "kind", code.alias("code"), F.log1p(F.abs(finite("price"))).alias("log_price")
     )
 
 

@@ -19,8 +19,11 @@ from claimloom.functions.money import money_total
 from claimloom.functions.values import month_start, months_apart, utc_day
 from claimloom.lineage import INGESTED_AT
 from claimloom.operators.history import received_claims
+from claimloom.session import materialize
 
 FITTING_PASSES = 3
+# What senders write for an unknown day of service. Such a claim is not a century late.
+PLACEHOLDER_DAY = date(1900, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,8 @@ class _DeliverySpan:
 def unreported_revenue(claims: DataFrame, horizon_months: int = 12) -> DataFrame:
     """Per source and each of the last ``horizon_months`` service months, the revenue reported and still to come.
 
+    The horizon only chooses the months shown; delays of any length are learned and counted.
+
     The estimate is as of the last delivery, and is null until deliveries span a whole month. ``fully_covered`` is
     false for months whose early claims came before the first delivery and so are missing from ``reported_revenue``.
     """
@@ -78,20 +83,24 @@ def unreported_revenue(claims: DataFrame, horizon_months: int = 12) -> DataFrame
 
 
 def _delay_grid(claims: DataFrame, span: _DeliverySpan, horizon_months: int) -> DataFrame:
-    """Claims and amount for every source, age and delay; the rows are bounded by the calendar."""
+    """Claims and amount for every source, every delay that it has shown, and every age that is reported or can have
+    shown such a delay. The rows are bounded by the calendar.
+    """
     delay = F.greatest(F.col("age") - span.whole_months_ago(F.col("received_on")), F.lit(0))
-    cells = (
+    cells = materialize(
         received_claims(claims)
-        .where(F.col("service_date") <= span.last_day)
+        .where(F.col("service_date").between(PLACEHOLDER_DAY + timedelta(days=1), span.last_day))
         .withColumn("age", months_apart(F.lit(span.last_day), "service_date"))
         .groupBy("source_system", "age", delay.alias("delay"))
         .agg(F.count("*").alias("claims"), money_total("total_amount").alias("amount"))
     )
+    delays = cells.select("source_system", "delay").union(claims.select("source_system", F.lit(0)).distinct())
+    showing = F.flatten(F.transform("delays", lambda months: F.sequence(months, months + span.whole_months)))
     return (
-        claims.select("source_system")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), span.whole_months + horizon_months)))
-        .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))))
+        delays.groupBy("source_system")
+        .agg(F.collect_set("delay").alias("delays"))
+        .withColumn("age", F.explode(F.array_union(F.sequence(F.lit(0), F.lit(horizon_months)), showing)))
+        .select("source_system", "age", F.explode("delays").alias("delay"))
         .join(cells, ["source_system", "age", "delay"], "left")
         .fillna(0, ["claims", "amount"])
     )

@@ -25,6 +25,9 @@ from claimloom.sources.extracts import read_feed
 from tests.support import SILVER, assert_rows, data_folder, rows_of, sql_rows, utc, values_of
 
 FEBRUARY, MARCH = date(2024, 2, 1), date(2024, 3, 1)
+FLAT_EDI = f"""claim_id string, {INGESTED_AT} timestamp, file_name string, patient_id string,
+    total_claim_charge_amount double, npi string, diagnosis_codes array<string>,
+    service_lines array<struct<line_number: bigint, procedure_code: string, unit_price: double>>"""
 odd_kinds = pytest.mark.parametrize("kind", ["awkward", "empty"])
 
 
@@ -147,10 +150,7 @@ def test_planted_oddities_top_the_review_queue(spark):
         claim("inflated total", "0000000001", "skin", "biopsy", 100.0, total=1000.0),
         claim("merely mistyped", "1", " SKIN", "Biopsy", -100.0),
     ]
-    schema = f"""claim_id string, {INGESTED_AT} timestamp, file_name string, patient_id string,
-        total_claim_charge_amount double, npi string, diagnosis_codes array<string>,
-        service_lines array<struct<line_number: bigint, procedure_code: string, unit_price: double>>"""
-    scores = claim_anomaly_scores(spark.createDataFrame(claims, schema))
+    scores = claim_anomaly_scores(spark.createDataFrame(claims, FLAT_EDI))
     queue = rows_of(scores.orderBy(F.desc("anomaly_score")).select("claim_id", "main_reason"))
     reasons = dict(queue[:4])
     assert reasons.pop("inflated total") == "total_gap"
@@ -159,6 +159,22 @@ def test_planted_oddities_top_the_review_queue(spark):
     assert "merely mistyped" not in dict(queue[:100])
 
 
+def test_huge_totals_without_prices_and_endless_repeats_outrank_every_ordinary_claim(spark):
+    choose = random.Random(12)
+    prices = [choose.uniform(80, 120) for _ in range(500)]
+    claims = {f"C{number}": (price, [(1, "visit", price)]) for number, price in enumerate(prices)}
+    odd = {
+        "no lines": (1e6, []),
+        "free line": (1e6, [(1, "visit", 0.0)]),
+        "uncoded line": (1e6, [(1, None, 1e6)]),
+        "repeats": (50_000.0, [(1, "visit", 100.0)] * 500),
+    }
+    delivery = utc(2024, 3, 1), "a.json", "P1"
+    rows = [(name, *delivery, total, "1", ["I10"], lines) for name, (total, lines) in (claims | odd).items()]
+    queue = claim_anomaly_scores(spark.createDataFrame(rows, FLAT_EDI)).orderBy(F.desc("anomaly_score"))
+    assert {row.claim_id for row in queue.take(4)} == set(odd)
+
+
 @pytest.mark.parametrize("kind", ["realistic", "awkward", "empty"])
 def test_every_claim_gets_one_finite_score(spark, extracts, kind):
     ids = "SELECT DISTINCT claim_information.claim_id AS id FROM edi_claims WHERE id IS NOT NULL"
@@ -185,6 +201,21 @@ def test_unreported_revenue_is_close_to_what_arrives_later(spark):
         assert estimates[month] == pytest.approx(still_to_come[month], rel=0.1)
 
 
+def test_delays_beyond_the_months_shown_are_learned_but_placeholder_days_are_no_delay(spark):
+    today, still_to_come = utc(2024, 5, 1), 0
+    delivered = [(f"X{number}", "P1", date(1900, 1, 1), 100.0, "CLINIC", utc(2024, 3, 5), "a") for number in range(300)]
+    for number in range(9000):
+        served = today - timedelta(days=1 + number // 10)
+        landed = served + timedelta(days=2 if number % 10 else 426)
+        if landed >= today:
+            still_to_come += 100 * (served >= utc(2023, 5, 1))
+        elif landed >= utc(2024, 1, 1):
+            delivered.append((f"C{number}", "P1", served.date(), 100.0, "CLINIC", landed, "a"))
+    claims = spark.createDataFrame(delivered, f"{SILVER}, {INGESTED_AT} timestamp, {FILE_NAME} string")
+    estimate = unreported_revenue(claims).agg(F.sum("unreported_revenue")).first()[0]
+    assert estimate == pytest.approx(still_to_come, rel=0.1)
+
+
 @pytest.mark.parametrize("kind", ["realistic", "awkward", "empty"])
 def test_unreported_revenue_covers_twelve_months_and_is_never_negative(spark, extracts, kind):
     found = revenue.unreported_revenue_estimate(spark, extracts[kind])
