@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 
 FORMATS = ("csv", "parquet", "json")
-TEXT_OPTIONS = {"csv": ("sep", "nullValue", "encoding", "multiLine"), "json": ("encoding", "multiLine")}
-ENCODINGS = ("UTF-8", "ISO-8859-1")
+# Spark's reader options, in lower case, for the fields of a CsvDialect in their order.
+_DIALECT_OPTIONS = (
+    "sep",
+    "quote",
+    "escape",
+    "header",
+    "comment",
+    "nullvalue",
+    "ignoreleadingwhitespace",
+    "ignoretrailingwhitespace",
+)
+# The options that text feeds take. Any other is refused rather than ignored.
+TEXT_OPTIONS = {"csv": (*_DIALECT_OPTIONS, "encoding", "multiline"), "json": ("encoding", "multiline")}
+_OTHER_SPELLINGS = {"delimiter": "sep", "charset": "encoding", "infercolumntypes": "inferschema"}
+ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII")
 
 SOURCE_FORMAT = "_source_format"
 
@@ -27,6 +40,27 @@ class ClaimFields:
     amount: str
 
 
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a sender writes CSV. The default is RFC 4180, in which a quote is escaped by doubling it."""
+
+    separator: str = ","
+    quote: str = '"'
+    escape: str = '"'
+    has_header: bool = True
+    # What begins a line that is to be skipped, if anything.
+    comment: str = ""
+    # What stands in a field that has no value, besides nothing.
+    null_text: str = ""
+    trims_leading: bool = False
+    trims_trailing: bool = False
+
+    def as_options(self) -> dict[str, str | bool]:
+        """The same for Spark's own reader."""
+        options = dict(zip(_DIALECT_OPTIONS, astuple(self)))
+        return {name: value for name, value in options.items() if value != ""}
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of delivered file and the Bronze table that receives it.
@@ -34,12 +68,14 @@ class Feed:
     Attributes:
         name: Tags the feed's rows and names its load progress.
         folder: Where its files land, below the landing zone. Subfolders are read too.
-        format: 'csv' (with a header), 'parquet' or 'json' (one object per line).
+        format: 'csv', 'parquet' or 'json'. Unless options say otherwise, CSV has a header and JSON one object per line.
         table: The Bronze table. Several feeds may share one.
         claims: How its records map to Silver.
         pattern: The file names that belong to the feed; case matters.
-        options: Spark's reader options: any for Parquet, those in ``TEXT_OPTIONS`` for CSV and JSON.
+        options: Spark's reader options, in any case: all for Parquet, those in ``TEXT_OPTIONS`` for CSV and JSON.
+            ``pathGlobFilter`` and ``inferSchema`` are taken as ``pattern`` and ``typed``.
         typed: Whether to infer column types. If not, every column is text, and nested values are JSON text.
+            In CSV and JSON, the ids of claims and patients are text either way.
         schema_hints: Columns, as DDL, whose types inference starts from and never narrows.
         tags: Constant text columns added to every row.
         max_files_per_batch: Bounds the files of one batch, and so the per-file facts that a batch broadcasts.
@@ -60,21 +96,22 @@ class Feed:
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"Feed {self.name!r} has format {self.format!r}; use one of {FORMATS}.")
-        if unknown := sorted(set(self.options) - set(TEXT_OPTIONS.get(self.format, self.options))):
+        options = {_OTHER_SPELLINGS.get(name.lower(), name.lower()): value for name, value in self.options.items()}
+        object.__setattr__(self, "pattern", options.pop("pathglobfilter", self.pattern))
+        object.__setattr__(self, "typed", _is_true(options.pop("inferschema", self.typed)))
+        object.__setattr__(self, "options", options)
+        if unknown := sorted(set(options) - set(TEXT_OPTIONS.get(self.format, options))):
             raise ValueError(f"Feed {self.name!r} has options that {self.format} feeds do not take: {unknown}.")
-        if len(self.separator) != 1:
-            raise ValueError(f"Feed {self.name!r} needs a separator of one character.")
+        if {len(self.dialect.separator), len(self.dialect.quote), len(self.dialect.escape)} != {1}:
+            raise ValueError(f"Feed {self.name!r} needs a separator, quote and escape of one character each.")
         if self.encoding not in ENCODINGS:
             raise ValueError(f"Feed {self.name!r} has encoding {self.encoding!r}; use one of {ENCODINGS}.")
 
     @property
-    def separator(self) -> str:
-        return self.options.get("sep", ",")
-
-    @property
-    def null_text(self) -> str:
-        """What the sender writes in a CSV field that has no value, besides nothing."""
-        return self.options.get("nullValue", "")
+    def dialect(self) -> CsvDialect:
+        usual = dict(zip(_DIALECT_OPTIONS, astuple(CsvDialect())), escape=self.options.get("quote", CsvDialect.quote))
+        chosen = ((self.options.get(name, default), default) for name, default in usual.items())
+        return CsvDialect(*(_is_true(value) if isinstance(default, bool) else value for value, default in chosen))
 
     @property
     def encoding(self) -> str:
@@ -82,8 +119,12 @@ class Feed:
 
     @property
     def multi_line(self) -> bool:
-        """Whether a CSV record may hold quoted line breaks, or a JSON file is a single object."""
-        return str(self.options.get("multiLine")).lower() == "true"
+        """Whether a CSV record may hold quoted line breaks, or a JSON file is a single object or array of objects."""
+        return _is_true(self.options.get("multiline"))
+
+
+def _is_true(option: object) -> bool:
+    return str(option).lower() == "true"
 
 
 CLINIC = ClaimFields("CLINIC", "claim_id", "patient_id", "encounter_date", "claim_amount")
@@ -103,7 +144,7 @@ CLINIC_CSV_FEED = Feed(
     table="bronze_clinic_claims_csv",
     claims=CLINIC,
     pattern="*.csv",
-    # Ids and codes stay text even where they look like numbers, so that leading zeros survive.
+    # Codes stay text even where they look like numbers, so that leading zeros survive.
     schema_hints="claim_id string, patient_id string, doctor_id string, diagnosis_code string",
 )
 CLINIC_PARQUET_FEED = Feed("clinic_parquet", "clinic", "parquet", "bronze_clinic_claims_parquet", CLINIC, "*.parquet")

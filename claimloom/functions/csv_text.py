@@ -1,4 +1,4 @@
-"""Splitting one line of RFC 4180 text, and finding the narrowest type that fits a column of such values.
+"""Splitting one line of CSV text, and finding the narrowest type that fits a column of such values.
 
 Spark's CSV reader binds fields by position and quietly accepts bad quoting. These expressions let each file be
 read by its own header, and tell a broken line from a good one.
@@ -11,29 +11,32 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.feeds import CsvDialect
 from claimloom.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, as_column, finite, matches_whole, parse_date
 
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-
 _TYPES = ["bigint", "double", "date", "string"]
 _BIGINT, _DOUBLE, _DATE, _STRING = range(len(_TYPES))
 
 
-def csv_fields(line: Column | str, separator: str = ",") -> Column:
-    """The line's fields without their quoting, or null if the quoting is invalid. A backslash is ordinary."""
+def csv_fields(line: Column | str, dialect: CsvDialect = CsvDialect()) -> Column:
+    """The line's fields without their quoting, or null if the quoting is invalid."""
     line = as_column(line)
-    separator_pattern = re.escape(separator)
-    field = f'{_QUOTED_FIELD}|[^"{separator_pattern}]*+'
-    well_quoted = matches_whole(line, f"(?:{field})(?:{separator_pattern}(?:{field}))*+")
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator_pattern}"))
-    return F.when(~line.contains('"'), F.split(line, separator_pattern)).when(
-        well_quoted, F.transform(raw_fields, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    separator, quote, escape = map(re.escape, (dialect.separator, dialect.quote, dialect.escape))
+    escaped = quote * 2 if escape == quote else f"{escape}[{quote}{escape}]?+"
+    before, after = (" *+" * trims for trims in (dialect.trims_leading, dialect.trims_trailing))
+    plain = f"[^{quote}{escape}]*+"
+    field = f"{before}{quote}{plain}(?:{escaped}{plain})*+{quote}{after}|[^{quote}{separator}]*+"
+    well_quoted = matches_whole(line, f"(?:{field})(?:{separator}(?:{field}))*+")
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(dialect.separator)), F.lit(f"({field}){separator}"))
+
+    def value(text: Column) -> Column:
+        text = F.ltrim(text) if dialect.trims_leading else text
+        text = F.rtrim(text) if dialect.trims_trailing else text
+        inside = F.regexp_replace(F.substring(text, 2, F.length(text) - 2), f"{escape}([{quote}{escape}])", "$1")
+        return F.when(text.startswith(dialect.quote), inside).otherwise(text)
+
+    is_plain = ~line.contains(dialect.quote) & (not before + after)
+    return F.when(is_plain, F.split(line, separator)).when(well_quoted, F.transform(raw_fields, value))
 
 
 def narrowest_type(text: Column | str) -> Column:

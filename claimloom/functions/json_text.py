@@ -11,7 +11,8 @@ from claimloom.functions.values import as_column
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Session settings under which VARIANT values take keys as JSON means them: case matters, and a key may repeat.
-EXACT_KEY_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+REPEATED_KEY_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+EXACT_KEY_SETTINGS = {"spark.sql.caseSensitive": "true", **REPEATED_KEY_SETTINGS}
 
 
 def read_json(text: Column | str, schema: DataType | str) -> Column:
@@ -41,6 +42,15 @@ def read_json_object(text: Column | str, schema: StructType) -> Column:
     return F.when(opens_json_object(text), F.get(F.transform(F.array(parsed), first_if_sealed), 0))
 
 
+def json_records(text: Column | str) -> Column:
+    """The entries of a text that is one JSON array, each as JSON text. Any other text is its own single entry."""
+    text = as_column(text)
+    wrapped = F.concat(F.lit('{"entries":'), text, F.lit("}"))
+    entries = read_json_object(wrapped, StructType([StructField("entries", ArrayType(StringType()))]))["entries"]
+    spelled_out = F.transform(entries, lambda entry: F.coalesce(entry, F.lit("null")))
+    return F.coalesce(F.when(~opens_json_object(text), spelled_out), F.array(text))
+
+
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object."""
     return read_json_object(text, StructType()).isNotNull()

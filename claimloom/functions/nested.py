@@ -14,10 +14,13 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
 )
 
 from claimloom.functions.json_text import read_json
-from claimloom.functions.values import finite, parse_amount, parse_date
+from claimloom.functions.values import finite, parse_amount, parse_date, utc_day
 
 # Field metadata that keeps the sender's spelling when a column had to be stored under another name.
 SENT_AS = "sent_as"
@@ -77,12 +80,40 @@ def _converted_fields(value_of, actual: StructType, wanted: StructType) -> list[
     return columns
 
 
-def field_at(df: DataFrame, path: str) -> tuple[Column, DataType]:
+def conforming_sql(actual: StructType, wanted: StructType, prefix: str = "") -> str:
+    """``conforming_columns`` as a list in SQL, for the text of a view."""
+    columns = []
+    for field in wanted:
+        if found := find_field(actual, sent_name(field)):
+            value = _conversion_sql(prefix + quoted(found.name), found.dataType, field.dataType)
+        else:
+            value = _cast_sql("NULL", field.dataType)
+        columns.append(f"{value} AS {quoted(field.name)}")
+    return ", ".join(columns)
+
+
+def _conversion_sql(value: str, actual: DataType, wanted: DataType) -> str:
+    """``convert`` in SQL, for a ``wanted`` type that is at least as wide."""
+    if actual == wanted:
+        return value
+    if isinstance(actual, StructType) and isinstance(wanted, StructType):
+        return f"if({value} IS NULL, NULL, struct({conforming_sql(actual, wanted, f'{value}.')}))"
+    if isinstance(actual, ArrayType) and isinstance(wanted, ArrayType):
+        return f"transform({value}, entry -> {_conversion_sql('entry', actual.elementType, wanted.elementType)})"
+    return f"to_json({value})" if isinstance(actual, _CONTAINERS) else _cast_sql(value, wanted)
+
+
+def _cast_sql(value: str, wanted: DataType) -> str:
+    ddl = StructType([StructField("value", wanted)]).toDDL().removeprefix("value ")
+    return f"try_cast({value} AS {ddl})"
+
+
+def field_at(df: DataFrame, path: str, from_json_as: DataType = StringType()) -> tuple[Column, DataType]:
     """The value and type at a dotted path, through structs or JSON text. A field never sent is null text."""
-    value, data_type = None, df.schema
-    for name in path.split("."):
+    value, data_type, names = None, df.schema, path.split(".")
+    for depth, name in enumerate(names, 1):
         if isinstance(data_type, StringType):
-            data_type = StructType([StructField(name, StringType())])
+            data_type = StructType([StructField(name, from_json_as if depth == len(names) else StringType())])
             value = read_json(value, data_type)
         field = find_field(data_type, name) if isinstance(data_type, StructType) else None
         if field is None:
@@ -111,9 +142,21 @@ def amount_at(df: DataFrame, path: str) -> Column:
 
 
 def date_at(df: DataFrame, path: str) -> Column:
-    """The readable date at a dotted path, whether it was delivered as a date or as text."""
+    """The readable date at a dotted path. A timestamp gives its day as written, and an instant its day in UTC."""
     value, data_type = field_at(df, path)
-    return value if isinstance(data_type, DateType) else parse_date(convert(value, data_type, StringType()))
+    if isinstance(data_type, (DateType, TimestampNTZType)):
+        return value.cast("date")
+    if isinstance(data_type, TimestampType):
+        return utc_day(value)
+    return parse_date(convert(value, data_type, StringType()))
+
+
+def json_at(df: DataFrame, path: str) -> Column:
+    """The value at a dotted path as JSON text, so a string has its quotes and a number all its digits."""
+    value, data_type = field_at(df, path, VariantType())
+    if isinstance(data_type, (*_CONTAINERS, VariantType)):
+        return F.nullif(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null"))
+    return F.to_json(value.cast("variant"))
 
 
 def hash_parts(value: Column, data_type: DataType) -> list[Column]:

@@ -5,26 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.feeds import CsvDialect
 from claimloom.functions.csv_text import csv_fields, narrowest_type
 from claimloom.functions.values import is_blank
 from claimloom.operators.skew import Lookup
 
 
-def csv_headers(lines: DataFrame, separator: str = ",") -> DataFrame:
-    """Per file, the ``header_line_no`` of its first line and the column names in it as ``header``."""
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"),
-        csv_fields(F.min_by("line_text", "line_no"), separator).alias("header"),
-    )
+def csv_headers(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """Per file, the column names as ``header``, and the ``header_line_no`` of the line that is no record for that.
+
+    In a dialect without headers, the columns are named ``_c0``, ``_c1`` and so on, as many as the first line has.
+    """
+    line_no, header = F.min("line_no"), csv_fields(F.min_by("line_text", "line_no"), dialect)
+    if not dialect.has_header:
+        line_no, header = F.lit(-1), F.transform(header, lambda _, place: F.concat(F.lit("_c"), place))
+    files = _without_comments(lines, dialect).groupBy("file_name")
+    return files.agg(line_no.alias("header_line_no"), header.alias("header"))
+
+
+def _without_comments(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    return lines.where(~F.col("line_text").startswith(dialect.comment)) if dialect.comment else lines
 
 
-def csv_records(headed_lines: DataFrame, separator: str = ",") -> DataFrame:
+def csv_records(headed_lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """From lines joined with their files' headers: the record lines, with their ``fields`` and a ``broken`` flag.
 
     Blank lines are skipped. A line is broken if its quoting is invalid or it has another width than its header.
     """
-    records = headed_lines.where(~F.col("line_no").eqNullSafe(F.col("header_line_no")) & ~is_blank("line_text"))
-    return records.withColumn("fields", csv_fields("line_text", separator)).withColumn("broken", ~fits_header())
+    is_record = ~F.col("line_no").eqNullSafe(F.col("header_line_no")) & ~is_blank("line_text")
+    records = _without_comments(headed_lines, dialect).where(is_record)
+    return records.withColumn("fields", csv_fields("line_text", dialect)).withColumn("broken", ~fits_header())
 
 
 def fits_header() -> Column:
@@ -38,13 +48,13 @@ def field_value(place: Column, null_text: str = "") -> Column:
     return F.nullif(value, F.lit(null_text)) if null_text else value
 
 
-def broken_csv_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
+def broken_csv_lines(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """The lines that are no valid record under their file's header."""
-    headed = Lookup(csv_headers(lines, separator), ["file_name"]).onto(lines, "inner")
-    return csv_records(headed, separator).where("broken").select(lines.columns)
+    headed = Lookup(csv_headers(lines, dialect), ["file_name"]).onto(lines, "inner")
+    return csv_records(headed, dialect).where("broken").select(lines.columns)
 
 
-def csv_column_profile(lines: DataFrame, separator: str = ",") -> DataFrame:
+def csv_column_profile(lines: DataFrame, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Per name in any header: its files, its non-empty values, and the narrowest type that fits them all.
 
     ``data_type`` is null for a column without values. ``first_place`` is its leftmost place in a header.
@@ -53,16 +63,16 @@ def csv_column_profile(lines: DataFrame, separator: str = ",") -> DataFrame:
         F.array_distinct("header"),
         lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).alias("place")),
     )
-    headers = Lookup(csv_headers(lines, separator).withColumn("named", named), ["file_name"])
+    headers = Lookup(csv_headers(lines, dialect).withColumn("named", named), ["file_name"])
     columns = (
         headers.table.select(F.inline("named"))
         .groupBy("column_name")
         .agg(F.count("*").alias("file_count"), F.min("place").alias("first_place"))
     )
-    records = csv_records(headers.onto(lines, "inner"), separator)
+    records = csv_records(headers.onto(lines, "inner"), dialect)
     cells = records.select("fields", F.inline(F.when(~F.col("broken"), F.col("named"))))
     values = (
-        cells.select("column_name", field_value(F.col("place")).alias("value"))
+        cells.select("column_name", field_value(F.col("place"), dialect.null_text).alias("value"))
         .groupBy("column_name")
         .agg(narrowest_type("value").alias("data_type"), F.count("value").alias("value_count"))
     )

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from claimloom.functions.json_text import read_json_object
+from claimloom.functions.json_text import REPEATED_KEY_SETTINGS, read_json_object
 from claimloom.functions.money import HALF_CENT
-from claimloom.functions.nested import amount_at, text_at, value_at
+from claimloom.functions.nested import amount_at, json_at, text_at, value_at
 from claimloom.functions.values import base_name, finite
 from claimloom.lineage import FILE_NAME, INGESTED_AT
 from claimloom.operators.merge import newest
+from claimloom.session import with_settings
 
 SERVICE_LINE = StructType(
     [
@@ -23,12 +24,12 @@ SERVICE_LINE = StructType(
     ]
 )
 
-# The parts of a claim that edi_json_fields reports, each left as text.
+# The parts of a claim that edi_json_fields reports, each taken as it comes.
 _HEADLINE_FIELDS = """
     billing_provider struct<organization_name: string>,
     subscriber struct<member_id: string>,
     claim_information struct<
-        claim_id: string, total_claim_charge_amount: string, diagnosis_codes: string, service_lines: string>
+        claim_id: string, total_claim_charge_amount: string, diagnosis_codes: variant, service_lines: variant>
 """
 
 
@@ -59,13 +60,13 @@ def edi_in_force(edi: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def edi_json_fields(bronze: DataFrame) -> DataFrame:
     """Each claim's id, member, provider and amount, with its diagnoses and service lines as JSON text."""
-    return bronze.select(
+    return with_settings(bronze, REPEATED_KEY_SETTINGS).select(
         text_at(bronze, "claim_information.claim_id").alias("claim_id"),
         text_at(bronze, "subscriber.member_id").alias("member_id"),
         text_at(bronze, "billing_provider.organization_name").alias("provider"),
         amount_at(bronze, "claim_information.total_claim_charge_amount").alias("total_amount"),
-        text_at(bronze, "claim_information.diagnosis_codes").alias("diagnoses"),
-        text_at(bronze, "claim_information.service_lines").alias("service_lines"),
+        json_at(bronze, "claim_information.diagnosis_codes").alias("diagnoses"),
+        json_at(bronze, "claim_information.service_lines").alias("service_lines"),
         INGESTED_AT,
     )
 

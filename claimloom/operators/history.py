@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimloom.functions.money import money_total
 from claimloom.functions.values import month_start, months_apart, utc_day
 from claimloom.lineage import FILE_NAME, INGESTED_AT
-from claimloom.operators import skew
 from claimloom.operators.harmonize import CLAIM_KEY, CLAIM_VALUES
 from claimloom.operators.merge import claim_deliveries, dedupe_claims, newest, with_id
 from claimloom.operators.ordering import with_position, with_previous
@@ -17,38 +16,18 @@ from claimloom.operators.ordering import with_position, with_previous
 def claim_versions(claims: DataFrame) -> DataFrame:
     """Each claim's versions, with the span in which each was in force. Resending the same values starts none.
 
-    A claim is first reduced to one row per landing time, so even a placeholder id that fills whole files has no more
-    rows than there were deliveries. Only if those are too many for one task are hot ids given a way of their own.
+    A claim is first reduced to one row per landing time. These rows are then put in order across the tasks, so even
+    a placeholder id that lands all the time is not left to one of them.
     """
     claims = claim_deliveries(with_id(claims))
     deliveries = newest(claims, [*CLAIM_KEY, INGESTED_AT], [FILE_NAME, *CLAIM_VALUES]).select(
         *CLAIM_KEY, F.struct(*CLAIM_VALUES).alias("values"), F.col(INGESTED_AT).alias("valid_from")
     )
-    landing_times = claims.agg(F.approx_count_distinct(INGESTED_AT)).first()[0]
-    is_hot = skew.hot_key_test(claims, CLAIM_KEY) if landing_times >= skew.HOT_KEY_ROWS else None
-    if is_hot is None:
-        versions = _versions(deliveries)
-    else:
-        versions = _versions(deliveries.where(~is_hot)).unionByName(_versions_across_tasks(deliveries.where(is_hot)))
-    return versions.select(*CLAIM_KEY, "version_no", "values.*", "valid_from", "valid_to")
-
-
-def _versions(deliveries: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(CLAIM_KEY).orderBy("valid_from")
-    versions = _without_resends(deliveries.withColumn("previous", F.lag("values").over(in_time)))
-    numbering = {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
-    return versions.withColumns(numbering)
-
-
-def _versions_across_tasks(deliveries: DataFrame) -> DataFrame:
-    versions = _without_resends(with_previous(deliveries, CLAIM_KEY, ["valid_from"], "values"))
-    ended = with_previous(versions, CLAIM_KEY, [F.desc("valid_from")], "valid_from")
-    numbered = with_position(ended.withColumnRenamed("previous", "valid_to"), CLAIM_KEY, ["valid_from"])
-    return numbered.withColumn("version_no", F.col("position").cast("int")).drop("position", "group_size")
-
-
-def _without_resends(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(~F.col("values").eqNullSafe(F.col("previous"))).drop("previous")
+    compared = with_previous(deliveries, CLAIM_KEY, ["valid_from"], "values")
+    versions = compared.where(~F.col("values").eqNullSafe(F.col("previous"))).drop("previous")
+    newest_first = with_position(versions, CLAIM_KEY, [F.desc("valid_from")], previous_of="valid_from")
+    version_no = (F.col("group_size") - F.col("position") + 1).cast("int").alias("version_no")
+    return newest_first.select(*CLAIM_KEY, version_no, "values.*", "valid_from", F.col("previous").alias("valid_to"))
 
 
 def received_claims(claims: DataFrame) -> DataFrame:

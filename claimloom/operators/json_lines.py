@@ -20,15 +20,28 @@ from pyspark.sql.types import (
 
 from claimloom.functions.json_text import EXACT_KEY_SETTINGS, is_json_object, opens_json_object
 from claimloom.functions.values import is_blank
-from claimloom.session import materialize_and_measure, session_settings
+from claimloom.session import in_session, materialize_and_measure, with_settings
 
 # How deep the first pass of the field profile looks. Deeper documents cost another pass, twice as deep.
 FIRST_PASS_DEPTH = 4
+# Bounds the schema that is collected.
+MAX_KEYS = 2_000
 
 # Group 1 is what a shape keeps whole: keys, and digits too many to be sure of 64 bits. Group 2 is all that it keeps
 # of a string value, the opening quote. Other digits match without a group.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-_KEYS_AND_VALUES = rf'("{_STRING_REST}\s*+:|[0-9]{{19,}}+)|("){_STRING_REST}|[0-9]++'
+_KEY = rf'"{_STRING_REST}\s*+:'
+_KEYS_AND_VALUES = rf'({_KEY}|[0-9]{{19,}}+)|("){_STRING_REST}|[0-9]++'
+
+
+class TooManyKeysError(ValueError):
+    """The lines have more distinct keys than a table can have fields."""
+
+    def __init__(self) -> None:
+        super().__init__(
+            f"The lines have over {MAX_KEYS} distinct keys, as if an object were keyed by ids. "
+            "A feed with typed=False keeps nested objects as JSON text."
+        )
 
 
 def is_broken_json(text: Column | str) -> Column:
@@ -44,7 +57,10 @@ def broken_json_lines(lines: DataFrame) -> DataFrame:
 def top_level_keys(lines: DataFrame) -> list[str]:
     """The distinct top-level keys of the lines, sorted."""
     keys = lines.select(F.explode(F.json_object_keys("line_text")).alias("key")).distinct()
-    return sorted(row.key for row in keys.collect())
+    names = sorted(row.key for row in keys.limit(MAX_KEYS + 1).collect())
+    if len(names) > MAX_KEYS:
+        raise TooManyKeysError()
+    return names
 
 
 def json_schema(lines: DataFrame) -> StructType:
@@ -52,9 +68,16 @@ def json_schema(lines: DataFrame) -> StructType:
 
     Fields that have only been null so far are left out, so that their first value decides their type.
     """
+    # Merging a schema takes longer with every key, so an object keyed by ids is looked for in a few lines first.
+    keys = lines.limit(2 * MAX_KEYS).select(F.explode(F.regexp_extract_all("line_text", F.lit(_KEY), 0)).alias("key"))
+    if keys.agg(F.approx_count_distinct("key")).first()[0] > MAX_KEYS:
+        raise TooManyKeysError()
     document = F.when(opens_json_object("line_text"), F.try_parse_json("line_text"))
-    with session_settings(lines.sparkSession, EXACT_KEY_SETTINGS):
-        described = lines.agg(F.schema_of_variant_agg(document)).first()[0]
+    merged = F.schema_of_variant_agg(document)
+    if_bounded = F.when(F.length(merged) <= 100 * MAX_KEYS, merged)
+    described = with_settings(lines, EXACT_KEY_SETTINGS).agg(if_bounded).first()[0]
+    if described is None:
+        raise TooManyKeysError()
     ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)
     schema = _storable(DataType.fromDDL(ddl))
     return schema if isinstance(schema, StructType) else StructType()
@@ -108,8 +131,8 @@ def json_field_profile(shapes: DataFrame) -> DataFrame:
         kinds = nodes.groupBy("field_path", F.substring_index(F.schema_of_variant("node"), "<", 1).alias("kind")).agg(
             F.sum("line_count").alias("value_count"), F.min("first_seen_at").alias("first_seen_at")
         )
-        with session_settings(shapes.sparkSession, EXACT_KEY_SETTINGS):
-            kinds, found = materialize_and_measure(kinds, unopened=F.count_if(F.col("kind").isin("OBJECT", "ARRAY")))
+        unopened = F.count_if(F.col("kind").isin("OBJECT", "ARRAY"))
+        kinds, found = materialize_and_measure(with_settings(kinds, EXACT_KEY_SETTINGS), unopened=unopened)
         if not found["unopened"]:
             break
         depth *= 2
@@ -122,7 +145,8 @@ def json_field_profile(shapes: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        kinds.where(kind != "VOID")
+        in_session(kinds, shapes.sparkSession)
+        .where(kind != "VOID")
         .groupBy("field_path")
         .agg(
             data_type.alias("data_type"),

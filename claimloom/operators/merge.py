@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,18 +56,17 @@ def _packed(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: s
     return rows.select(*keys, F.struct(*values).alias(name))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *, balanced: bool = False) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after a SQL ``MERGE`` that updates all matches and inserts the rest.
 
     The source must hold each key once. Every matched target row takes all of the source row's values, so a key
-    stored twice stays twice. Null keys never match, and nothing is deleted.
-
-    The target is searched for hot keys first, unless it is known to be ``balanced``.
+    stored twice stays twice. Null keys never match, so their rows bypass the join. Nothing is deleted.
     """
     values = [name for name in target.columns if name not in keys]
-    old, new = _packed(target, keys, values, "old"), _packed(source, keys, values, "new")
-    pairs = old.join(new, list(keys), "full") if balanced else join_around_hot_keys(old, new, keys, "full")
-    return pairs.select(*keys, F.coalesce("new", "old").alias("row")).select(*keys, "row.*").select(target.columns)
+    has_null = reduce(or_, map(F.isnull, keys))
+    old, new = _packed(target.where(~has_null), keys, values, "old"), _packed(source, keys, values, "new")
+    merged = join_around_hot_keys(old, new, keys, "full").select(*keys, F.coalesce("new", "old").alias("row"))
+    return target.where(has_null).unionByName(merged.select(*keys, "row.*"))
 
 
 def merge_changes(silver: DataFrame, source: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ def _sorted_slices(rows: DataFrame, sort: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns(places))
 
 
-def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+def with_position(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], previous_of: str | None = None
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``; if asked, also ``with_previous``."""
     sliced = _sorted_slices(rows, [*groups, *order])
     runs = sliced.groupBy("_slice", *groups).agg(F.count("*").alias("length"), F.max("_serial").alias("last_serial"))
     group = Window.partitionBy(*groups)
@@ -35,18 +37,20 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
         (F.sum("length").over(group.orderBy("_slice")) - F.col("last_serial")).alias("_shift"),
         F.sum("length").over(group).alias("group_size"),
     )
-    shifted = Lookup(shifts, ["_slice", *groups]).onto(sliced, "inner")
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size")
+    shifted = Lookup(shifts, ["_slice", *groups]).onto(_lagged(sliced, groups, previous_of) if previous_of else sliced)
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return shifted.select(*rows.columns, position, "group_size", *(["previous"] if previous_of else []))
 
 
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], column: str) -> DataFrame:
     """Add ``previous``: the value of ``column`` in the group's preceding row, or null in its first."""
-    sliced = _sorted_slices(rows, [*groups, *order])
+    return _lagged(_sorted_slices(rows, [*groups, *order]), groups, column).select(*rows.columns, "previous")
+
+
+def _lagged(sliced: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     ends = sliced.groupBy("_slice").agg(F.max_by(F.struct("*"), "_serial").alias("row")).select("row.*")
     # Each slice's last row is lent to the next, where its lower serial puts it in front. The window sees only those.
     lent = ends.withColumn("_slice", F.lead("_slice").over(Window.orderBy("_slice")))
     overlapping = sliced.withColumn("_lent", F.lit(False)).unionByName(lent.withColumn("_lent", F.lit(True)))
     run = Window.partitionBy("_slice", *groups).orderBy("_serial")
-    return overlapping.withColumn("previous", F.lag(column).over(run)).where(~F.col("_lent")).select(
-        *rows.columns, "previous"
-    )
+    return overlapping.withColumn("previous", F.lag(column).over(run)).where(~F.col("_lent"))

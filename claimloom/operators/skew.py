@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from claimloom.operators.sketches import frequent_values
-from claimloom.session import materialize, materialize_and_measure, materialize_by
+from claimloom.session import materialize, materialize_and_measure, materialize_by, shuffle_partitions
 
-# A hot key has at least this many rows and one in HOT_KEY_ONE_IN of all, which bounds the hot keys' number.
+# A hot key has at least this many rows, and keys are counted on a sample in which it has so many.
 HOT_KEY_ROWS = 25_000
-HOT_KEY_ONE_IN = 1000
+_SAMPLED_ROWS = 400
+# By chance a key can fall short in the sample, but not by this share, which is four standard errors.
+_SAMPLING_MARGIN = 0.2
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # What a field takes in a row, and what a row takes in a hash table besides its fields.
@@ -23,19 +24,24 @@ _FIELD_BYTES = 8
 _ROW_BYTES = 48
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
-    """A condition that holds for the hot keys of ``rows``, or None if it has none. Null is a key like any other.
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
+    """The ``xxhash64`` of each hot key of ``rows``. Null is a key like any other.
 
-    A key is hot if it would fill half a partition by itself; ``partitions`` is by default those of a shuffle.
+    A key is hot if it would fill half a partition by itself, so there are hardly more than two for each partition.
+    ``partitions`` is by default those of a shuffle. Which keys are found decides how rows travel, never a result.
     """
-    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_in = min(2 * partitions, HOT_KEY_ONE_IN)
-    key_hash = F.xxhash64(*keys)
-    hashes = rows.select(F.lit(True).alias("everything"), key_hash.alias("key_hash"))
-    counts = frequent_values(hashes, "everything", "key_hash", tracked=10 * one_in)
-    hot = counts.where(F.col("approx_count") >= F.greatest(F.lit(HOT_KEY_ROWS), F.col("row_count") / one_in))
-    hot_hashes = [row.key_hash for row in hot.collect()]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    halves, share = 2 * (partitions or shuffle_partitions(rows.sparkSession)), min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
+    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0).rollup("key_hash").count()
+    large = counts.where(F.col("count") >= (1 - _SAMPLING_MARGIN) * share * HOT_KEY_ROWS)
+    largest = dict(large.orderBy(F.desc("count")).limit(2 * halves).collect())
+    least = (1 - _SAMPLING_MARGIN) * largest.pop(None, 0) / halves
+    return [key_hash for key_hash, count in largest.items() if count >= least]
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
+    """A condition that holds for the keys of ``hot_key_hashes``, or None if there are none."""
+    hashes = hot_key_hashes(rows, keys, partitions)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
 def join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed, by_table, choose_feeds
+from claimloom.functions.json_text import REPEATED_KEY_SETTINGS
 from claimloom.functions.schemas import as_text_columns, widen
 from claimloom.functions.values import utc_clock
 from claimloom.lineage import FILE_NAME, INGESTED_AT, with_tags
-from claimloom.session import COMPILABLE_CODE, preferred_settings, run_together
+from claimloom.session import COMPILABLE_CODE, run_together, session_with, unless_set
 from claimloom.sources.bronze import BronzeTable
+from claimloom.sources.catalog import repoint_names
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.readers import read_batch, stream_new_files
 from claimloom.sources.storage import Location
@@ -60,9 +63,13 @@ def load_bronze(
         strict: Whether a broken line fails the load. Otherwise it goes to the table's quarantine.
         on_batch: Called once a batch's rows are stored and before it is recorded as done.
     """
-    load = partial(_load_table, lake, clock=utc_clock(clock), strict=strict, on_batch=on_batch)
-    tables = by_table(choose_feeds(feeds, only))
-    return _side_by_side(lake, [partial(load, lake.bronze(name), its_feeds) for name, its_feeds in tables.items()])
+    loader, clock, tables = _tuned(lake), utc_clock(clock), by_table(choose_feeds(feeds, only))
+
+    def load(name: str) -> list[LoadedBatch]:
+        table = loader.bronze(name)
+        return _load_table(loader, table, table.folder.name, tables[name], clock, strict, on_batch)
+
+    return _side_by_side(lake, load, tables)
 
 
 def reload_bronze(
@@ -78,30 +85,44 @@ def reload_bronze(
     Each table is built as a new generation with its own progress and schema, and takes over only when complete.
     The old generation and the landed files stay untouched. Feeds that share a table are reloaded together.
     """
-    feeds, clock = list(feeds), utc_clock(clock)
+    loader, feeds, clock = _tuned(lake), list(feeds), utc_clock(clock)
 
     def reload(name: str) -> list[LoadedBatch]:
-        with lake.bronze_generations(name).next() as draft:
-            return _load_table(lake, BronzeTable(draft), by_table(feeds)[name], clock, strict, None)
+        generations = loader.bronze_generations(name)
+        generation = generations.upcoming().name
+        with generations.next() as draft:
+            return _load_table(loader, BronzeTable(draft), generation, by_table(feeds)[name], clock, strict, None)
 
-    return _side_by_side(lake, [partial(reload, name) for name in by_table(choose_feeds(feeds, only))])
+    return _side_by_side(lake, reload, by_table(choose_feeds(feeds, only)))
 
 
-def _side_by_side(lake: Lakehouse, loads: list[Callable[[], list[LoadedBatch]]]) -> list[LoadedBatch]:
+def _tuned(lake: Lakehouse) -> Lakehouse:
+    """The lakehouse in a session that suits loading senders' files."""
     settings = {
         **COMPILABLE_CODE,
+        **REPEATED_KEY_SETTINGS,
         # Left alone, Spark starts a task for each file of a batch just to learn its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lake.spark.sparkContext.defaultParallelism),
         # It also counts every file as 4 MB more than it is, so that one large file among small ones is not split.
         "spark.sql.files.openCostInBytes": "128k",
     }
-    with preferred_settings(lake.spark, settings):
-        return [batch for batches in run_together(lake.spark, loads) for batch in batches]
+    return Lakehouse(session_with(lake.spark, unless_set(lake.spark, settings)), lake.root.path, lake.landing_zone.path)
+
+
+def _side_by_side(
+    lake: Lakehouse, load: Callable[[str], list[LoadedBatch]], tables: Collection[str]
+) -> list[LoadedBatch]:
+    try:
+        return list(chain.from_iterable(run_together(lake.spark, (partial(load, name) for name in tables))))
+    finally:
+        # Also after a failure, some batches may have been published.
+        repoint_names(*map(lake.bronze, tables))
 
 
 def _load_table(
     lake: Lakehouse,
     table: BronzeTable,
+    generation: str,
     feeds: list[Feed],
     clock: datetime,
     strict: bool,
@@ -110,43 +131,45 @@ def _load_table(
     loaded: list[LoadedBatch] = []
 
     def handle(feed: Feed, batch: DataFrame, batch_id: int) -> None:
-        if result := append_batch(table, feed, batch, batch_id, clock, strict):
+        file_name = lake.hidden_files(feed, generation).delivered_path(F.col("file_name"))
+        lineage = [file_name.alias(FILE_NAME), F.lit(clock).alias(INGESTED_AT)]
+        if result := append_batch(table, feed, batch, batch_id, lineage, strict):
             log.info("Loaded %s", result)
             loaded.append(result)
             if on_batch:
                 on_batch(result)
 
     for feed in feeds:
-        if lake.landing(feed).exists():
-            drain(stream_new_files(lake.landing(feed), feed), partial(handle, feed), table.progress(feed.name))
-        else:
+        if not lake.landing(feed).exists():
             log.warning("Feed %s has no landing folder yet: %s", feed.name, lake.landing(feed).path)
+            continue
+        hidden = lake.hidden_files(feed, generation)
+        hidden.reveal()
+        files = stream_new_files(lake.landing(feed), feed).union(stream_new_files(hidden.copies, feed))
+        drain(files, partial(handle, feed), table.progress(feed.name))
     return loaded
 
 
 def append_batch(
-    table: BronzeTable, feed: Feed, batch: DataFrame, batch_id: int, clock: datetime, strict: bool
+    table: BronzeTable, feed: Feed, batch: DataFrame, batch_id: int, lineage: list[Column], strict: bool
 ) -> LoadedBatch | None:
     """Append one batch of a feed's stream to its table, whole or not at all. A repeated batch is skipped."""
-    if table.holds(feed.name, batch_id):
+    if table.holds(feed.name, batch_id) or (reading := read_batch(batch, feed, table)) is None:
         return None
-    lineage = [F.col("file_name").alias(FILE_NAME), F.lit(clock).alias(INGESTED_AT)]
     with table.folder.draft() as draft:
-        reading = None
-        for reading in read_batch(batch, feed, table):
-            counts = _write_good_records(reading.records, lineage, feed, draft)
-        if reading is None:
-            return None
+        counts = _write_good_records(reading.records, lineage, feed, draft)
         if counts["broken_lines"]:
-            broken = reading.broken_lines(list(counts["broken_files"]))
+            broken = reading.broken_lines(list(counts["broken_files"])).select("line_no", "line_text", *lineage)
             if strict:
-                file_name, line_no = broken.agg(F.min(F.struct("file_name", "line_no"))).first()[0]
+                file_name, line_no = broken.agg(F.min(F.struct(FILE_NAME, "line_no"))).first()[0]
                 raise BrokenLineError(
                     f"Feed {feed.name} has {counts['broken_lines']} broken lines in {len(counts['broken_files'])} "
                     f"files; the first is in {file_name}" + (f", line {line_no}." if line_no else ".")
                 )
-            table.quarantine(feed.name).append(broken.select("line_no", "line_text", *lineage), batch_id)
-        table.publish(draft, widen(reading.schema, as_text_columns(feed.tags), inferred=True), feed.name, batch_id)
+            table.quarantine(feed.name).append(broken, batch_id)
+        schemas = reading.schema, reading.inferred_schema() if reading.inferred_schema else reading.schema
+        stored, read_as = (widen(schema, as_text_columns(feed.tags), inferred=True) for schema in schemas)
+        table.publish(draft, stored, read_as, feed.name, batch_id)
     return LoadedBatch(feed.name, batch_id, counts["rows"], counts["broken_lines"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.feeds import FEEDS, Feed
 from claimloom.functions.values import utc_clock
 from claimloom.plans.bronze import load_bronze
-from claimloom.plans.gold import publish_report, refresh_gold
+from claimloom.plans.gold import publish_report, update_gold
 from claimloom.plans.silver import update_silver
 from claimloom.sources.lakehouse import Lakehouse
 
@@ -27,9 +27,9 @@ def run_daily(
 ) -> DataFrame:
     """Run the four stages in order on the lakehouse at ``root``, and return its Gold daily table.
 
-    Only new files are loaded, and only their rows are merged into Silver. A stage that fails stops the later ones,
-    so Gold keeps its last good contents. Once the cause is repaired, the same call resumes without losing or
-    doubling a row.
+    Only new files are loaded, and only their rows are merged into Silver; without any, Gold stays as it is. A stage
+    that fails stops the later ones, so Gold keeps its last good contents. Once the cause is repaired, the same call
+    resumes without losing or doubling a row.
 
     Args:
         clock: The time of the run, which also dates claims that carry no date; by default the present.
@@ -40,6 +40,6 @@ def run_daily(
     lake, feeds, clock = Lakehouse(spark, root, landing_zone), list(feeds), utc_clock(clock)
     load_bronze(lake, feeds, clock=clock, strict=strict_lines)
     update_silver(lake, feeds, clock=clock, strict=strict_values)
-    refresh_gold(lake, clock=clock)
+    update_gold(lake, clock=clock)
     publish_report(lake)
     return lake.gold_daily.read()

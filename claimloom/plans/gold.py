@@ -12,20 +12,39 @@ from claimloom.operators.harmonize import with_processed_at
 from claimloom.operators.reports import daily_report
 from claimloom.operators.summaries import daily_financial_summary, patient_summary
 from claimloom.session import run_together
+from claimloom.sources.catalog import repoint_names
 from claimloom.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
+# Inside a Gold version, the name of this file ends with the number of the Silver batch that it was made from.
+_MADE_FROM = "_silver_batch_"
+
 
 def refresh_gold(lake: Lakehouse, silver: DataFrame | None = None, *, clock: datetime | None = None) -> None:
     """Replace both Gold tables from one state of Silver. Neither is published until both are written."""
-    silver, clock = lake.silver.read() if silver is None else silver, utc_clock(clock)
+    batch_id = lake.silver.last_batch() if silver is None else None
+    silver, clock = lake.silver.read(batch_id) if silver is None else silver, utc_clock(clock)
     daily = with_processed_at(daily_financial_summary(silver), "gold", clock)
     patients = with_processed_at(patient_summary(silver), "gold", clock)
     with lake.gold_daily.next() as daily_draft, lake.gold_patients.next() as patients_draft:
         writes = [lambda: daily.write.parquet(daily_draft.path), lambda: patients.write.parquet(patients_draft.path)]
         run_together(lake.spark, writes)
+        if batch_id is not None:
+            for draft in (daily_draft, patients_draft):
+                (draft / f"{_MADE_FROM}{batch_id}").write_text("")
     log.info("Published %s and %s", lake.gold_daily.folder.path, lake.gold_patients.folder.path)
+    repoint_names(lake.gold_daily, lake.gold_patients)
+
+
+def update_gold(lake: Lakehouse, *, clock: datetime | None = None) -> None:
+    """``refresh_gold``, unless both tables were made from Silver as it is now."""
+    tables, mark = (lake.gold_daily, lake.gold_patients), f"{_MADE_FROM}{lake.silver.last_batch()}"
+    if all(table.exists() and (table.current() / mark).exists() for table in tables):
+        log.info("Gold is already up to date.")
+        repoint_names(*tables)
+    else:
+        refresh_gold(lake, clock=clock)
 
 
 def publish_report(lake: Lakehouse, daily: DataFrame | None = None) -> None:
@@ -39,3 +58,4 @@ def publish_report(lake: Lakehouse, daily: DataFrame | None = None) -> None:
             report = lake.outbox.read().join(report, "report_date", "anti").unionByName(report)
         report.write.parquet(draft.path)
     log.info("Published %s", lake.outbox.folder.path)
+    repoint_names(lake.outbox)

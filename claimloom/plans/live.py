@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed
-from claimloom.lineage import BATCH_ID, SOURCE_FEED
+from claimloom.lineage import SOURCE_FEED
 from claimloom.operators.harmonize import unify_claims
 from claimloom.sources.lakehouse import Lakehouse
 from claimloom.sources.landing import stream_paths
@@ -17,7 +17,7 @@ from claimloom.streaming.claims import LiveDailySummary
 from claimloom.streaming.runner import drain
 
 
-def run_live(lake: Lakehouse, feeds: Iterable[Feed] = FEEDS) -> LiveDailySummary:
+def run_live(lake: Lakehouse, feeds: Iterable[Feed] = FEEDS, files_per_batch: int = 10_000) -> LiveDailySummary:
     """Merge the Bronze batches that are new since the last call into the tables in ``<root>/live``.
 
     The stream carries only the names of Bronze's files, so it goes on when a column changes its type or a feed
@@ -26,18 +26,13 @@ def run_live(lake: Lakehouse, feeds: Iterable[Feed] = FEEDS) -> LiveDailySummary
     feeds, live = list(feeds), LiveDailySummary(lake.root / "live")
 
     def merge(files: DataFrame, batch_id: int) -> None:
-        live.merge(unify_claims(_rows_of_batches(lake, feeds, files)), batch_id)
+        live.merge(unify_claims(_rows_of_files(lake, feeds, files)), batch_id)
 
-    # With no limit on its files, the stream never parts those of one Bronze batch, which appear together.
-    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE}
+    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": str(files_per_batch)}
     drain(stream_paths(lake.root / "bronze/*/v*/rows", options), merge, live.folder / "progress")
     return live
 
 
-def _rows_of_batches(lake: Lakehouse, feeds: list[Feed], files: DataFrame) -> dict[Feed, DataFrame]:
-    folder = f"/{SOURCE_FEED}=([^/]+)/{BATCH_ID}=([0-9]+)/"
-    batches = files.select(*(F.regexp_extract("path", folder, group) for group in (1, 2))).distinct().collect()
-    return {
-        feed: rows.where(F.col(BATCH_ID).isin([int(number) for name, number in batches if name == feed.name]))
-        for feed, rows in lake.read_bronze(feeds).items()
-    }
+def _rows_of_files(lake: Lakehouse, feeds: list[Feed], files: DataFrame) -> dict[Feed, DataFrame]:
+    paths = [row.path for row in files.collect()]
+    return {feed: lake.bronze(feed.table).read(paths).where(F.col(SOURCE_FEED) == feed.name) for feed in feeds}

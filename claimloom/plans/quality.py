@@ -14,6 +14,7 @@ from claimloom.operators.harmonize import CLAIM_KEY, stack
 from claimloom.operators.json_lines import broken_json_lines
 from claimloom.operators.validation import UNREADABLE, claim_findings
 from claimloom.sources.bronze import BronzeTable
+from claimloom.sources.catalog import repoint_names
 from claimloom.sources.lakehouse import Lakehouse
 
 
@@ -38,6 +39,7 @@ def audit_lakehouse(lake: Lakehouse) -> dict[str, DataFrame]:
 def validate_claims(lake: Lakehouse, bronze: Mapping[Feed, DataFrame], *, strict: bool = False) -> DataFrame:
     """Store and return the problems of all Bronze rows. If ``strict``, then fail on any unreadable date or amount."""
     lake.claim_findings.replace(claim_findings(bronze))
+    repoint_names(lake.claim_findings)
     findings = lake.claim_findings.read()
     if strict and (example := findings.where(F.col("problem").isin(*UNREADABLE)).first()):
         raise UnreadableValueError(
@@ -51,8 +53,9 @@ def quarantine_malformed_lines(lake: Lakehouse, lines: Mapping[Feed, DataFrame])
     """Store and return the broken lines among text feeds' rows of ``(file_name, line_no, line_text)``."""
 
     def broken(feed: Feed, rows: DataFrame) -> DataFrame:
-        found = broken_csv_lines(rows, feed.separator) if feed.format == "csv" else broken_json_lines(rows)
+        found = broken_csv_lines(rows, feed.dialect) if feed.format == "csv" else broken_json_lines(rows)
         return found.select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "line_text")
 
     lake.malformed_lines.replace(stack(broken(feed, rows) for feed, rows in lines.items()))
+    repoint_names(lake.malformed_lines)
     return lake.malformed_lines.read()

@@ -16,7 +16,7 @@ from claimloom.operators.csv_lines import csv_column_profile
 from claimloom.operators.json_lines import json_field_profile, json_schema, json_shapes, top_level_keys
 from claimloom.session import materialize
 from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.readers.reading import schema_hints
+from claimloom.sources.readers.reading import schema_hints, with_text_ids
 
 
 def learn_csv_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def learn_csv_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFrame
     A column without values is text, and so is every column of an untyped feed.
     """
     data_type = F.coalesce("data_type", F.lit("string")) if feed.typed else F.lit("string")
-    profile = materialize(csv_column_profile(lines, feed.separator).withColumn("data_type", data_type))
+    profile = materialize(csv_column_profile(lines, feed.dialect).withColumn("data_type", data_type))
     # The profile has one row per column.
     columns = sorted(profile.collect(), key=lambda row: (row.first_place, row.column_name))
     fields = [StructField(row.column_name, DataType.fromDDL(row.data_type)) for row in columns]
@@ -42,4 +42,4 @@ def learn_json_schema(lake: Lakehouse, feed: Feed, lines: DataFrame) -> DataFram
 
 def _remember(lake: Lakehouse, feed: Feed, found: StructType) -> None:
     table = lake.bronze(feed.table)
-    table.remember(table.widened(schema_hints(feed), found))
+    table.remember(table.widened(schema_hints(feed), with_text_ids(found, feed)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import Literal
@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed
-from claimloom.lineage import BATCH_ID, INGESTED_AT
+from claimloom.lineage import BATCH_ID
 from claimloom.operators.audit import duplicate_keys
-from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, stack, unify_claims, with_processed_at
-from claimloom.operators.merge import dedupe_claims, upsert, with_id, without_id
-from claimloom.operators.skew import hot_key_test
+from claimloom.operators.harmonize import CLAIM_KEY, harmonize, stack, unify_claims, with_processed_at
+from claimloom.operators.merge import claim_deliveries, with_id, without_id
 from claimloom.plans.quality import validate_claims
-from claimloom.session import preferred_settings, run_together
-from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets, read_in_layout
+from claimloom.session import run_together
+from claimloom.sources.catalog import repoint_names
 from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.storage import Location
+from claimloom.sources.silver import EPOCH
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +35,18 @@ class RepeatedKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Coverage:
-    """How much of Bronze a version of Silver has taken in. It is stored inside that version, so the two always agree.
+    """How much of one feed Silver has taken in. It is stored inside each batch of Silver, so the two always agree.
 
     Attributes:
-        generations: Per feed, the folder of its Bronze table's generation.
-        last_batches: Per feed, the last batch merged.
-        ingested_until: The latest time of ingestion among the merged rows, in microseconds.
+        generation: The folder of the generation of the feed's Bronze table.
+        last_batch: The last Bronze batch known to be merged, or -1.
+        epoch: The epoch of the claims, which all feeds of one ``source_system`` share.
     """
 
-    generations: dict[str, str]
-    last_batches: dict[str, int]
-    ingested_until: int
+    source_system: str
+    generation: str
+    last_batch: int
+    epoch: int
 
 
 def load_silver(
@@ -59,7 +59,7 @@ def load_silver(
 ) -> None:
     """Create Silver from all of Bronze, or merge all of Bronze into it. Running again changes only the stamps.
 
-    Rows without a claim id replace the rejects table, where each of them therefore appears once.
+    Rows without a claim id replace the rejects of their feeds, where each of them therefore appears once.
 
     Args:
         bronze: Each feed's rows; by default the lakehouse's Bronze tables of the standard feeds.
@@ -70,88 +70,81 @@ def load_silver(
     if on_repeated_key not in ("newest", "fail"):
         raise ValueError(f"on_repeated_key must be 'newest' or 'fail', not {on_repeated_key!r}.")
     bronze = lake.read_bronze() if bronze is None else bronze
-    claims = unify_claims(bronze)
     if strict:
         validate_claims(lake, bronze, strict=True)
-    if on_repeated_key == "fail" and (repeated := duplicate_keys(with_id(claims), CLAIM_KEY).first()):
+    if on_repeated_key == "fail" and (repeated := duplicate_keys(with_id(unify_claims(bronze)), CLAIM_KEY).first()):
         claim_id, source_system, deliveries = repeated
         raise RepeatedKeyError(f"{source_system} claim {claim_id!r} was delivered {deliveries} times.")
-    _merge(lake, claims, without_id(claims), clock)
+    _merge(lake, bronze, _coverage(lake, bronze, start_over=True), clock)
 
 
 def update_silver(
     lake: Lakehouse, feeds: Iterable[Feed] = FEEDS, *, clock: datetime | None = None, strict: bool = False
 ) -> None:
-    """Give Silver the claims that ``load_silver`` would, but read only the Bronze batches that are new to it.
+    """Give Silver the claims that ``load_silver`` would, but read and write only what is new in Bronze.
 
-    That is enough as long as the new rows were ingested later than all merged ones, because they then win against
-    every earlier version. After a full reload, or if a clock stood still or went back, all of Bronze is merged.
+    A new row wins only if it is the greatest version of its claim, so a clock may stand still or go back. A full
+    reload of a table is noticed, and its source's claims are then all merged again. Without news nothing is written.
     """
-    tables = {feed: lake.bronze(feed.table) for feed in feeds}
-    generations = {feed.name: table.folder.name for feed, table in tables.items()}
-    last_batches = {feed.name: table.last_batch(feed.name) for feed, table in tables.items()}
+    feeds = list(feeds)
+    coverage = _coverage(lake, feeds)
     # A batch that is published from here on is left to the next run.
-    bronze = {
-        feed: rows.where(F.col(BATCH_ID) <= last_batches[feed.name]) for feed, rows in lake.read_bronze(tables).items()
-    }
-
-    merged = _stored_coverage(lake)
-    if merged is None or merged.generations != generations:
-        new, merged = bronze, None
-    elif merged.last_batches == last_batches:
+    spans = {its: (coverage[its.name].last_batch + 1, lake.bronze(its.table).last_batch(its.name)) for its in feeds}
+    due = [feed for feed, (first, last) in spans.items() if first <= last or not lake.silver.exists()]
+    if not due:
         log.info("Silver already has every Bronze batch.")
+        # The last run may have died between publishing and this.
+        repoint_names(lake.silver, lake.rejects)
         return
-    else:
-        new = {feed: rows.where(F.col(BATCH_ID) > merged.last_batches[feed.name]) for feed, rows in bronze.items()}
-
-    ingested = F.unix_micros(INGESTED_AT)
-    times = stack(rows.select(INGESTED_AT) for rows in new.values())
-    earliest, latest = times.agg(F.min(ingested), F.max(ingested)).first()
-    until = max(latest or 0, merged.ingested_until if merged else 0)
-    only_new = merged is not None and (earliest is None or earliest > merged.ingested_until)
-
-    source = new if only_new else bronze
+    new = {feed: rows.where(F.col(BATCH_ID).between(*spans[feed])) for feed, rows in lake.read_bronze(due).items()}
     if strict:
-        validate_claims(lake, source, strict=True)
-    claims = unify_claims(source)
-    rejects = without_id(claims)
-    if only_new:
-        # A run that died between publishing the rejects and Silver has left later rows, which now come again.
-        rejects = lake.rejects.read().where(ingested <= merged.ingested_until).unionByName(rejects)
-    _merge(lake, claims, rejects, clock, Coverage(generations, last_batches, until))
-
-
-def _stored_coverage(lake: Lakehouse) -> Coverage | None:
-    version = lake.silver.current()
-    if version is None or not (version / _COVERAGE_FILE).exists():
-        return None
-    return Coverage(**json.loads((version / _COVERAGE_FILE).read_text()))
+        validate_claims(lake, new, strict=True)
+    coverage |= {feed.name: replace(coverage[feed.name], last_batch=spans[feed][1]) for feed in due}
+    _merge(lake, new, coverage, clock, continued=[feed for feed in due if spans[feed][0] > 0])
+
+
+def _coverage(lake: Lakehouse, feeds: Iterable[Feed], start_over: bool = False) -> dict[str, Coverage]:
+    """What Silver has of each feed. A source that is to start over, or was reloaded, begins an epoch with nothing."""
+    last_batch = lake.silver.last_batch()
+    note = lake.silver.batch_folder(last_batch) / _COVERAGE_FILE
+    known = {name: Coverage(**its) for name, its in json.loads(note.read_text()).items()} if note.exists() else {}
+    for feed in feeds:
+        source, generation = feed.claims.source_system, lake.bronze(feed.table).folder.name
+        epoch = max((its.epoch for its in known.values() if its.source_system == source), default=0)
+        merged = known.get(feed.name, Coverage(source, generation, -1, epoch))
+        known[feed.name] = replace(merged, generation=generation)
+        if start_over or merged.generation != generation:
+            of_source = {name: its for name, its in known.items() if its.source_system == source}
+            known |= {name: replace(its, last_batch=-1, epoch=last_batch + 1) for name, its in of_source.items()}
+    return known
 
 
 def _merge(
-    lake: Lakehouse, claims: DataFrame, rejects: DataFrame, clock: datetime | None, coverage: Coverage | None = None
+    lake: Lakehouse,
+    bronze: Mapping[Feed, DataFrame],
+    coverage: Mapping[str, Coverage],
+    clock: datetime | None,
+    continued: Collection[Feed] = (),
 ) -> None:
-    """Write the merged table and its rejects side by side; publish the rejects, and Silver last."""
-    source = with_processed_at(dedupe_claims(claims).select(CLAIM_COLUMNS), "silver", clock)
-    with lake.silver.next() as silver_draft, lake.rejects.next() as rejects_draft:
-        write_silver = partial(_write_merged, lake.silver.current(), source, silver_draft)
-        run_together(lake.spark, [write_silver, lambda: rejects.write.parquet(rejects_draft.path)])
-        if coverage:
-            (silver_draft / _COVERAGE_FILE).write_text(json.dumps(asdict(coverage)))
-    log.info("Published %s", lake.silver.folder.path)
-
-
-def _write_merged(stored: Location | None, source: DataFrame, draft: Location) -> None:
-    """A large Silver is kept in buckets by its key, so that a merge shuffles only the new claims.
+    """Write the claims and their rejects side by side, and publish Silver last.
 
-    Merges never repeat a key, so buckets stay even. A table adopted with a hot key would overfill one, and stays plain.
+    The rejects of the ``continued`` feeds are appended; those of the other given feeds are replaced.
     """
-    if stored is None:
-        source.write.parquet(draft.path)
-        return
-    target, layout = read_in_layout(stored), Buckets.suited_to(stored.size(), CLAIM_KEY)
-    if layout and (layout == Buckets.of(stored) or hot_key_test(target, CLAIM_KEY, layout.count) is None):
-        with preferred_settings(stored.spark, SORTED_BUCKET_SETTINGS):
-            layout.write(upsert(layout.arrange(target), layout.arrange(source), CLAIM_KEY, balanced=True), draft)
-    else:
-        upsert(target, source, CLAIM_KEY).write.parquet(draft.path)
+    claims, rejects = [], {}
+    for feed, rows in bronze.items():
+        claims.append(harmonize(rows, feed.claims, F.lit(coverage[feed.name].epoch).cast("bigint").alias(EPOCH)))
+        rejects[feed.name] = without_id(claims[-1]).drop(EPOCH)
+        if feed in continued:
+            # A run that died before publishing Silver may already have stored some of these rejects.
+            unseen = rows.where(F.col(BATCH_ID) > lake.rejects.last_batch(feed.name))
+            rejects[feed.name] = without_id(harmonize(unseen, feed.claims))
+    deliveries = with_processed_at(claim_deliveries(with_id(stack(claims)), EPOCH), "silver", clock)
+    last_batches = {name: its.last_batch for name, its in coverage.items()}
+    replaced = [feed.name for feed in bronze if feed not in continued]
+
+    with lake.silver.merging(lake.silver.last_batch() + 1) as draft:
+        write_claims = partial(lake.silver.write_batch, deliveries, draft)
+        run_together(lake.spark, [write_claims, partial(lake.rejects.write, rejects, last_batches, replaced)])
+        (draft / _COVERAGE_FILE).write_text(json.dumps({name: asdict(its) for name, its in coverage.items()}))
+    log.info("Published %s", lake.silver.folder.path)
+    repoint_names(lake.silver, lake.rejects)

@@ -102,12 +102,14 @@ STAYS = f"""stays AS (
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",]*'
 
-CSV_RECORDS = f"""csv_lines AS (
+
+def csv_records_of(lines: str) -> str:
+    return f"""csv_lines AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
            CASE WHEN regexp_full_match(line_text || ',', '(?:(?:{_CSV_FIELD}),)*') THEN list_transform(
                regexp_extract_all(line_text || ',', '({_CSV_FIELD}),', 1),
                lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) END AS fields
-    FROM clinic_text_lines WHERE file_name LIKE '%.csv'
+    FROM {lines} WHERE file_name LIKE '%.csv'
 ),
 csv_headers AS (SELECT file_name, fields AS header FROM csv_lines WHERE is_header),
 csv_records AS (
@@ -116,6 +118,9 @@ csv_records AS (
     WHERE NOT is_header AND trim(line_text, ' ') <> ''
 )"""
 
+
+CSV_RECORDS = csv_records_of("clinic_text_lines")
+
 JSON_LINES = """json_lines AS (
     SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\\s*\\{')
                    THEN TRY_CAST(line_text AS JSON) END AS document

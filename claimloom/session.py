@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -73,8 +72,8 @@ def materialize_and_release(df: DataFrame) -> DataFrame:
 def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Materialize ``df`` partitioned and sorted by the keys, so that no later join on them shuffles or sorts it."""
     # An adaptive plan does not tell the checkpoint how its rows are partitioned.
-    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return materialize(df.repartition(*keys).sortWithinPartitions(*keys))
+    planned_once = with_settings(df, {"spark.sql.adaptive.enabled": "false"})
+    return in_session(materialize(planned_once.repartition(*keys).sortWithinPartitions(*keys)), df.sparkSession)
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -100,21 +99,41 @@ def store_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
+def estimated_size(df: DataFrame) -> int:
+    """The bytes that Spark's optimizer expects ``df`` to have."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for these SQL settings, so that no other query of the caller is affected."""
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 
 
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session has not chosen itself."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows, computed under these SQL settings, as is whatever is built on them."""
-    session, name = session_with(df.sparkSession, settings), f"claimloom_{uuid.uuid4().hex}"
+    return in_session(df, session_with(df.sparkSession, settings))
+
+
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
     if session is df.sparkSession:
         return df
+    name = f"claimloom_{uuid.uuid4().hex}"
     # Dropping a view uncaches its plan, so the view gets a plan of its own.
     df.where(F.lit(True)).createGlobalTempView(name)
     try:
@@ -123,27 +142,6 @@ def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Like ``session_settings``, but whatever the session has set itself prevails."""
-    return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs side by side, so that one's last tasks do not leave the cluster idle.
 

@@ -2,27 +2,28 @@
 
     progress/<feed>/                              which files the feed has loaded
     quarantine/_source_feed=<feed>/_batch_id=<n>/ broken lines
-    rows/v<n>/_schema/v<n>/schema.json            the remembered schema
+    _schema/v<n>/schema.json                      the remembered schema, under which the table is read
+    rows/v<n>/_schema/v<n>/schema.json            the schema of the files in that folder
     rows/v<n>/_source_feed=<feed>/_batch_id=<n>/  the rows
 
-New columns only add a schema version. When a column's type widens, later batches go to a new ``rows`` folder and
-earlier ones are converted as they are read, so no stored file is ever rewritten.
+Rows are converted to the remembered types as they are read, so no stored file is ever rewritten. New columns only add
+schema versions. A batch whose files have another type for some column goes to a ``rows`` folder of its own.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, NullType, StringType, StructField, StructType
 
-from claimloom.functions.nested import conforming_columns
+from claimloom.functions.nested import conforming_columns, conforming_sql
 from claimloom.functions.schemas import SchemaChangeError, only_adds_fields, widen
-from claimloom.lineage import AUDIT_FIELDS, SOURCE_FEED
-from claimloom.sources.storage import ANY_FILE_AGE, BatchTable, Location, Versions
+from claimloom.lineage import AUDIT_FIELDS, BATCH_ID, SOURCE_FEED
+from claimloom.sources.storage import ANY_FILE_AGE, BatchTable, Location, ParquetFiles, Versions, View
 
 _BROKEN_LINE_FIELDS = StructType([StructField("line_no", LongType()), StructField("line_text", StringType())])
 
@@ -44,24 +45,20 @@ class BronzeTable:
         return _batches(self.folder / "quarantine", feed_name)
 
     def schema(self) -> StructType:
-        """The remembered schema of the senders' columns; empty before the first load."""
-        current = self.row_folders.current()
-        return _stored_schema(current) if current else StructType()
+        """The senders' columns as they are read; none before the first load. One without values yet is text."""
+        fields = self.widened()
+        for field in fields:
+            field.dataType = StringType() if field.dataType == NullType() else field.dataType
+        return fields
 
     def widened(self, *found: StructType, inferred: bool = True) -> StructType:
-        """The schema that the table needs in order to take rows of the given schemas as well."""
-        return reduce(lambda known, new: widen(known, new, inferred, AUDIT_FIELDS.names), found, self.schema())
-
-    def remember(self, schema: StructType) -> Location:
-        """Store a widened schema, and return the folder in which rows of that schema belong."""
-        known, current = self.schema(), self.row_folders.current()
-        if current is None or not only_adds_fields(known, schema):
-            with self.row_folders.next() as draft:
-                _store_schema(draft, schema)
-            return self.row_folders.current()
-        if schema != known:
-            _store_schema(current, schema)
-        return current
+        """The schema that the table must remember in order to take rows of the given schemas as well."""
+        known = _stored_schema(self.folder)
+        return reduce(lambda wide, new: widen(wide, new, inferred, AUDIT_FIELDS.names), found, known)
+
+    def remember(self, schema: StructType) -> None:
+        """Store a widened schema."""
+        _store_schema(self.folder, schema)
 
     def holds(self, feed_name: str, batch_id: int) -> bool:
         return any(_batches(folder, feed_name).holds(batch_id) for folder in self.row_folders.all())
@@ -71,38 +68,57 @@ class BronzeTable:
         folders = self.row_folders.all()
         return max((number for folder in folders for number in _batches(folder, feed_name).batch_ids()), default=-1)
 
-    def publish(self, draft: Location, schema: StructType, feed_name: str, batch_id: int) -> None:
-        """Make a fully written draft of rows part of the table."""
-        draft.publish_as(_batches(self.remember(schema), feed_name).batch(batch_id))
+    def publish(self, draft: Location, stored: StructType, schema: StructType, feed_name: str, batch_id: int) -> None:
+        """Add a draft of rows, fully written as ``stored``, to the table, which is read as ``schema`` hereafter."""
+        self.remember(schema)
+        draft.publish_as(_batches(self._folder_for(stored), feed_name).batch(batch_id))
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of the table's files among ``paths``, under the current schema.
 
-    def read(self) -> DataFrame:
-        """All rows under the current schema. Columns that came after a row was loaded are null for it."""
+        Columns that came after a row was loaded are null for it.
+        """
+        parts = self._files() or [_files(self.row_folders.folder, StructType())]
         wanted = StructType([*self.schema(), *AUDIT_FIELDS])
-        parts = [_scan(folder, _stored_schema(folder)) for folder in reversed(self.row_folders.all())]
-        parts = [part.select(conforming_columns(part.schema, wanted)) for part in parts]
-        return reduce(DataFrame.union, parts) if parts else _scan(self.row_folders.folder, StructType())
+        frames = (part.read(paths).select(conforming_columns(part.schema, wanted)) for part in parts)
+        return reduce(DataFrame.union, frames)
 
-    def uniform_files(self) -> Location:
-        """The one folder that holds all rows, for readers that cannot convert types: streams and catalog entries."""
-        folders = self.row_folders.all()
-        if not folders:
+    def view(self) -> View:
+        """The same rows, for a catalog."""
+        parts = {f"rows{number}": files for number, files in enumerate(self._files())}
+        wanted = StructType([*self.schema(), *AUDIT_FIELDS])
+        queries = [f"SELECT {conforming_sql(files.schema, wanted)} FROM {{{name}}}" for name, files in parts.items()]
+        return View(parts, " UNION ALL ".join(queries) or f"SELECT {conforming_sql(StructType(), wanted)} LIMIT 0")
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows as a stream under the current schema. Batches appear in it whole, as they are published."""
+        parts = self._files()
+        if not parts:
             raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path}.")
-        if len(folders) > 1:
+        if len(parts) > 1:
             raise SchemaChangeError(
-                f"A column of {self.folder.path} has changed its type, so only read() can combine its batches. "
+                f"The files of {self.folder.path} differ in a column's type, so no single stream can read them. "
                 "Give the feed a schema hint for that column and reload it in full."
             )
-        return folders[0]
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The rows as a stream under the current schema. Batches appear in it whole, as they are published."""
-        reader = self.folder.spark.readStream.schema(StructType([*self.schema(), *AUDIT_FIELDS]))
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        return reader.parquet(self.uniform_files().path)
+        reader = self.folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        rows = reader.schema(parts[0].schema).parquet(parts[0].folder.path)
+        return rows.select(conforming_columns(parts[0].schema, StructType([*self.schema(), *AUDIT_FIELDS])))
 
     def broken_lines(self) -> DataFrame:
         """The lines that were set aside, with their files and line numbers."""
-        return _scan(self.folder / "quarantine", _BROKEN_LINE_FIELDS)
+        return _files(self.folder / "quarantine", _BROKEN_LINE_FIELDS).read()
+
+    def _files(self) -> list[ParquetFiles]:
+        return [_files(folder, _stored_schema(folder)) for folder in self.row_folders.all()]
+
+    def _folder_for(self, stored: StructType) -> Location:
+        for folder in reversed(self.row_folders.all()):
+            if only_adds_fields(_stored_schema(folder), stored):
+                _store_schema(folder, stored)
+                return folder
+        with self.row_folders.next() as draft:
+            _store_schema(draft, stored)
+        return self.row_folders.current()
 
 
 def _batches(folder: Location, feed_name: str) -> BatchTable:
@@ -110,16 +126,15 @@ def _batches(folder: Location, feed_name: str) -> BatchTable:
 
 
 def _stored_schema(folder: Location) -> StructType:
-    return StructType.fromJson(json.loads((Versions(folder / "_schema").current() / "schema.json").read_text()))
+    version = Versions(folder / "_schema").current()
+    return StructType.fromJson(json.loads((version / "schema.json").read_text())) if version else StructType()
 
 
 def _store_schema(folder: Location, schema: StructType) -> None:
-    with Versions(folder / "_schema").next() as draft:
-        (draft / "schema.json").write_text(schema.json())
+    if schema != _stored_schema(folder):
+        with Versions(folder / "_schema").next() as draft:
+            (draft / "schema.json").write_text(schema.json())
 
 
-def _scan(folder: Location, columns: StructType) -> DataFrame:
-    schema = StructType([*columns, *AUDIT_FIELDS])
-    if folder.exists():
-        return folder.spark.read.schema(schema).parquet(folder.path)
-    return folder.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+def _files(folder: Location, columns: StructType) -> ParquetFiles:
+    return ParquetFiles(folder, StructType([*columns, *AUDIT_FIELDS]), [SOURCE_FEED, BATCH_ID])

@@ -1,7 +1,7 @@
 """Parquet folders that keep their rows in the partitions that a join on their keys needs, and so spare it a shuffle.
 
-Spark knows buckets only through the catalog. Here a folder says for itself how it is bucketed, and has a catalog
-entry just long enough to be written or opened. To every other reader it is plain Parquet.
+Rows whose key is hot or has a null would overfill a bucket, and lie beside the buckets. Spark knows buckets only
+through the catalog, so a folder states its own layout and has an entry just long enough to be written or opened.
 """
 
 from __future__ import annotations
@@ -10,68 +10,89 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimloom.functions.nested import quoted, sql_text
-from claimloom.sources.storage import Location
+from claimloom.functions.nested import quoted
+from claimloom.sources.storage import Location, ParquetFiles
 
 BUCKET_BYTES = 64 * 1024 * 1024
-# A table too small to fill the fewest buckets is cheap to shuffle. The most are just within Spark's own limit.
-MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
-
-# Lets a join rely on the order inside the buckets instead of sorting them again.
-SORTED_BUCKET_SETTINGS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# The most buckets are just within Spark's own limit.
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
 _LAYOUT_FILE = "_buckets.json"
+_PART = "_part"
+
+
+def bucket_count(size: int) -> int:
+    """The buckets for a table of ``size`` bytes. Their number changes only when the table has doubled."""
+    return min(2 ** (max(size // BUCKET_BYTES, MIN_BUCKETS) - 1).bit_length(), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Rows in ``count`` files by the hash of their ``keys``, each file sorted by ``order`` or else by the keys."""
+    """Rows of the ``columns`` (as DDL) in ``count`` files by the hash of their ``keys``, each sorted by ``order``."""
 
+    columns: str
     keys: list[str]
     count: int
-    order: list[str] | None = None
+    order: list[str]
+    hot_hashes: list[int] = field(default_factory=list)
 
     @classmethod
-    def of(cls, folder: Location) -> Buckets | None:
-        """How a folder is bucketed, if it is."""
-        layout = folder / _LAYOUT_FILE
-        return cls(**json.loads(layout.read_text())) if layout.exists() else None
+    def of(cls, folder: Location) -> Buckets:
+        """How a folder is laid out."""
+        return cls(**json.loads((folder / _LAYOUT_FILE).read_text()))
 
-    @classmethod
-    def suited_to(cls, size: int, keys: list[str], order: list[str] | None = None) -> Buckets | None:
-        """The layout for a table of ``size`` bytes, if any. It changes only when the table has doubled."""
-        needed = size // BUCKET_BYTES
-        return cls(keys, min(2 ** (needed - 1).bit_length(), MAX_BUCKETS), order) if needed >= MIN_BUCKETS else None
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    @property
+    def is_beside(self) -> str:
+        """As SQL, whether a row belongs beside the buckets."""
+        keys = [quoted(key) for key in self.keys]
+        hot = [f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hot_hashes))})"] if self.hot_hashes else []
+        return f"({' OR '.join([*(f'{key} IS NULL' for key in keys), *hot])})"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with one partition per bucket. Spark skips the shuffle for rows that were read in this layout."""
+        """The rows with one partition per bucket. Spark skips the shuffle for rows that already lie that way."""
         return rows.repartition(self.count, *self.keys)
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        """Store rows that lie in one partition per bucket; others would give each bucket a file per task."""
+        """Store rows of which those for the buckets are arranged; others would give each bucket a file per task."""
+        parted = rows.withColumn(_PART, F.expr(f"if({self.is_beside}, 'beside', 'buckets')"))
         with _passing_table(folder.spark) as name:
-            writer = rows.write.bucketBy(self.count, self.keys).sortBy(self.order or self.keys)
+            writer = parted.write.partitionBy(_PART).bucketBy(self.count, self.keys).sortBy(self.order)
             writer.saveAsTable(name, format="parquet", path=folder.uri())
+        self.buckets(folder).folder.create()
         (folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self)))
 
+    def buckets(self, folder: Location) -> ParquetFiles:
+        clustering = f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.count} BUCKETS"
+        return ParquetFiles(folder / f"{_PART}=buckets", self.schema, clustering=clustering)
+
+    def beside(self, folder: Location) -> ParquetFiles:
+        return ParquetFiles(folder / f"{_PART}=beside", self.schema)
 
-def read_in_layout(folder: Location) -> DataFrame:
-    """The rows of a Parquet folder, with one partition per bucket if it has buckets."""
-    spark, layout = folder.spark, Buckets.of(folder)
-    rows = spark.read.parquet(folder.path)
-    if layout is None:
-        return rows
-    keys, order = (", ".join(map(quoted, names)) for names in (layout.keys, layout.order or layout.keys))
-    with _passing_table(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet CLUSTERED BY ({keys}) SORTED BY ({order}) "
-            f"INTO {layout.count} BUCKETS LOCATION {sql_text(folder.uri())}"
-        )
-        return spark.table(name)
+    def read_buckets(self, folder: Location, near: DataFrame | None = None) -> DataFrame:
+        """The rows in the buckets, with one partition for each.
+
+        Given some rows to be ``near``, the scan skips the buckets and key ranges in which none of those can lie.
+        """
+        with _passing_table(folder.spark) as name:
+            self.buckets(folder).create_table(name)
+            rows = folder.spark.table(name)
+        if near is None:
+            return rows
+        lead, bucket = F.col(self.keys[0]), F.pmod(F.hash(*self.keys), self.count)
+        least, greatest, touched = near.agg(F.min(lead), F.max(lead), F.collect_set(bucket)).first()
+        # Spark ends the name of a bucket's file with its number.
+        number = F.regexp_extract(rows.metadataColumn("_metadata")["file_name"], r"_([0-9]+)\.", 1).cast("int")
+        return rows.where(number.isin(touched) & lead.between(least, greatest))
 
 
 @contextmanager

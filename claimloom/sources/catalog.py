@@ -1,22 +1,24 @@
-"""Making stored tables queryable by name in SQL."""
+"""Making stored tables queryable by name in SQL.
+
+A table that is one folder of files is entered as an external table. Any other is a view over such tables, which bear
+its name and a suffix. A table remembers its names, and the jobs repoint them whenever they publish.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimloom.functions.nested import quoted, sql_text
-from claimloom.functions.schemas import SchemaChangeError
-from claimloom.lineage import BATCH_ID, SOURCE_FEED
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.lakehouse import Lakehouse
-from claimloom.sources.storage import Location, SnapshotTable
+from claimloom.sources.lakehouse import Lakehouse, StoredTable
+from claimloom.sources.storage import Location, ParquetFiles, SnapshotTable
 
-log = logging.getLogger(__name__)
+# The property by which an entry tells which table it stands for.
+_OWNER = "claimloom.table"
+_NAMES_FOLDER = "_catalog"
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -31,48 +33,69 @@ def use_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"USE NAMESPACE {quoted(namespace)}")
 
 
-def register_table(namespace: str, name: str, table: BronzeTable | SnapshotTable) -> None:
-    """Enter a stored table in the catalog, without copying its files.
-
-    Repeating this is safe, and is how the entry catches up with new batches, columns and versions.
-    """
-    if isinstance(table, SnapshotTable):
-        _register_files(namespace, name, table.current(), table.read().schema, [])
-    else:
-        _register_files(namespace, name, table.uniform_files(), table.read().schema, [SOURCE_FEED, BATCH_ID])
+def register_table(namespace: str, name: str, table: StoredTable) -> None:
+    """Enter a stored table in the catalog, without copying its files. The name stays current; repeating is safe."""
+    _enter(namespace, name, table)
+    (_home(table) / _NAMES_FOLDER / quote(namespace, safe="") / quote(name, safe="")).create()
 
 
 def register_lakehouse(lake: Lakehouse, namespace: str) -> None:
-    """Enter every table of a lakehouse in one namespace, which is created if it is missing and then selected.
-
-    A Bronze table whose files disagree on a column's type cannot be entered; it is logged and skipped.
-    """
+    """Enter every table that a lakehouse has by now in one namespace, which is created if need be and selected."""
     use_namespace(lake.spark, namespace, lake.root.uri())
     for name, table in lake.tables().items():
-        try:
-            register_table(namespace, name, table)
-        except SchemaChangeError as error:
-            log.warning("Cannot register %s: %s", name, error)
-
-
-def _register_files(namespace: str, name: str, files: Location, schema: StructType, partitions: Sequence[str]) -> None:
-    spark, full_name = files.spark, f"{quoted(namespace)}.{quoted(name)}"
-    if spark.catalog.tableExists(full_name) and not _describes(full_name, files, schema):
-        # Dropping an external table removes only its catalog entry.
-        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and is no external table, so it is left alone.")
+        register_table(namespace, name, table)
+
+
+def repoint_names(*tables: StoredTable) -> None:
+    """Make the tables' catalog entries show their current contents, unless they were dropped or taken over since."""
+    for table in tables:
+        home = _home(table)
+        for namespace in (home / _NAMES_FOLDER).names():
+            for name in map(unquote, (home / _NAMES_FOLDER / namespace).names()):
+                if _owner(home.spark, _full_name(unquote(namespace), name)) == home.uri():
+                    _enter(unquote(namespace), name, table)
+
+
+def _home(table: StoredTable) -> Location:
+    """The folder that stays a table's own for good. A Bronze table changes its folder with each full reload."""
+    return table.folder.parent if isinstance(table, BronzeTable) else table.folder
+
+
+def _full_name(namespace: str, name: str) -> str:
+    return f"{quoted(namespace)}.{quoted(name)}"
+
+
+def _owner(spark: SparkSession, full_name: str) -> str | None:
+    if not spark.catalog.tableExists(full_name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()).get(_OWNER)
+
+
+def _enter(namespace: str, name: str, table: StoredTable) -> None:
+    spark, full_name = table.folder.spark, _full_name(namespace, name)
+    properties = f"TBLPROPERTIES ({sql_text(_OWNER)} = {sql_text(_home(table).uri())})"
+    if isinstance(table, SnapshotTable):
+        files = ParquetFiles(table.current(), table.read().schema)
+        _make_way(spark, full_name)
+        files.create_table(full_name, properties)
+        return
+    view = table.view()
+    _make_way(spark, full_name, for_view=True)
+    part_names = {part: _full_name(namespace, f"{name}__{part}") for part in view.parts}
+    for part, files in view.parts.items():
+        _make_way(spark, part_names[part])
+        files.create_table(part_names[part], properties)
+    spark.sql(f"CREATE OR REPLACE VIEW {full_name} {properties} AS {view.over(part_names)}")
+
+
+def _make_way(spark: SparkSession, full_name: str, for_view: bool = False) -> None:
+    """Drop the entry of this name, which removes no file. A view is left for another view to replace."""
+    if not spark.catalog.tableExists(full_name):
+        return
+    kind = spark.catalog.getTable(full_name).tableType
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {full_name}")
-    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {full_name} ({schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {sql_text(files.uri())} TBLPROPERTIES ('claimloom.path' = {sql_text(files.uri())})"
-    )
-    if partitions:
-        spark.catalog.recoverPartitions(full_name)
-    spark.catalog.refreshTable(full_name)
-
-
-def _describes(full_name: str, files: Location, schema: StructType) -> bool:
-    properties = files.spark.sql(f"SHOW TBLPROPERTIES {full_name}")
-    same_path = not properties.where((F.col("key") == "claimloom.path") & (F.col("value") == files.uri())).isEmpty()
-    return same_path and files.spark.table(full_name).schema.simpleString() == schema.simpleString()
+    elif kind != "VIEW" or not _owner(spark, full_name):
+        raise ValueError(f"{full_name} exists and is no external table, so it is left alone.")
+    elif not for_view:
+        spark.sql(f"DROP VIEW {full_name}")

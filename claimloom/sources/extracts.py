@@ -1,7 +1,7 @@
 """Extracts: a folder with one Parquet table per feed, for working on deliveries that are already parsed.
 
 Each row of a feed's extract carries its ``file_name`` and ``landed_at``, which stand in for Bronze's lineage.
-``stored_claims`` is an extract of Silver, and the two ``*_text_lines`` extracts hold raw files line by line.
+``stored_claims`` is an extract of Silver, and the ``*_text_lines`` extracts hold raw files line by line.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from claimloom.feeds import FEEDS, Feed
 from claimloom.lineage import with_lineage, with_tags
 from claimloom.session import run_together
 from claimloom.sources.lakehouse import read_table
-from claimloom.sources.storage import ANY_FILE_AGE, Location
+from claimloom.sources.storage import ANY_FILE_AGE
 
 FEED_EXTRACTS = {
     "clinic_csv": "clinic_csv_claims",
@@ -27,14 +27,10 @@ FEED_EXTRACTS = {
 STORED_CLAIMS = "stored_claims"
 CLINIC_LINES = "clinic_text_lines"
 EDI_LINES = "edi_text_lines"
+PRACTICE_LINES = "practice_text_lines"
 
 FILES_PER_BATCH = 10_000
 
-# Raw lines compress so well that this many stored bytes already keep one core parsing for a noticeable time.
-_LINE_BYTES_PER_TASK = 256 * 1024
-# Spark gives a task at least this many bytes of a file.
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract, as it is stored."""
@@ -47,13 +43,6 @@ def read_extracts(spark: SparkSession, data_dir: str, names: Iterable[str]) -> d
     return dict(zip(names, run_together(spark, (partial(read_extract, spark, data_dir, name) for name in names))))
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An extract of raw lines. One too small for Spark to split among the cores is dealt out to them for parsing."""
-    lines, size = read_extract(spark, data_dir, name), Location(spark, f"{data_dir}/{name}.parquet").size()
-    tasks = min(size // _LINE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return lines.repartition(tasks, "file_name", "line_no") if tasks > 1 + size // _LEAST_SPLIT_BYTES else lines
-
-
 def stream_extract(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One extract as a stream of its files."""
     reader = spark.readStream.schema(read_extract(spark, data_dir, name).schema)

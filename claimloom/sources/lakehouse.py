@@ -11,8 +11,12 @@ from claimloom.feeds import FEEDS, Feed
 from claimloom.lineage import SOURCE_FEED
 from claimloom.session import scratch_folder
 from claimloom.sources.bronze import BronzeTable
+from claimloom.sources.hidden_files import HiddenFiles
+from claimloom.sources.silver import RejectsTable, SilverTable
 from claimloom.sources.storage import Location, SnapshotTable, Versions
 
+StoredTable = BronzeTable | SilverTable | RejectsTable | SnapshotTable
+
 
 class Lakehouse:
     """The landing zone and the tables of one root folder. Creating the object touches no storage."""
@@ -21,8 +25,8 @@ class Lakehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.landing_zone = Location(spark, landing_zone) if landing_zone else self.root / "landing"
-        self.silver = SnapshotTable(self.root / "silver/silver_unified_claims")
-        self.rejects = SnapshotTable(self.root / "silver/silver_rejected_claims")
+        self.silver = SilverTable(self.root / "silver/silver_unified_claims")
+        self.rejects = RejectsTable(self.root / "silver/silver_rejected_claims")
         self.gold_daily = SnapshotTable(self.root / "gold/gold_financial_summary_daily")
         self.gold_patients = SnapshotTable(self.root / "gold/gold_patient_summary")
         self.outbox = SnapshotTable(self.root / "outbox/daily_reports")
@@ -37,6 +41,10 @@ class Lakehouse:
     def landing(self, feed: Feed) -> Location:
         return self.landing_zone / feed.folder
 
+    def hidden_files(self, feed: Feed, generation: str) -> HiddenFiles:
+        """The feed's files with hidden names. Each generation of its Bronze table reads copies of its own."""
+        return HiddenFiles(self.landing(feed), feed, self.root / "revealed" / feed.name / generation)
+
     def bronze_generations(self, table: str) -> Versions:
         """A Bronze table's generations: its first, and one more for each full reload."""
         return Versions(self.root / "bronze" / table)
@@ -55,31 +63,36 @@ class Lakehouse:
         streams = {feed: self.bronze(feed.table).stream(feed.max_files_per_batch) for feed in feeds}
         return {feed: rows.where(F.col(SOURCE_FEED) == feed.name) for feed, rows in streams.items()}
 
-    def tables(self) -> dict[str, BronzeTable | SnapshotTable]:
+    def tables(self) -> dict[str, StoredTable]:
         """Every table that has been written, by name."""
         bronze = {name: self.bronze(name) for name in (self.root / "bronze").names()}
         loaded = {name: table for name, table in bronze.items() if table.row_folders.current()}
-        return loaded | {table.folder.name: table for table in self._snapshot_tables() if table.exists()}
+        return loaded | {table.folder.name: table for table in self._later_layers() if table.exists()}
 
     def read_all(self) -> dict[str, DataFrame]:
         """The current contents of every table, by name."""
         return {name: table.read() for name, table in self.tables().items()}
 
     def superseded_folders(self, keep: int = 2) -> list[Location]:
-        """The table versions and Bronze generations older than the newest ``keep`` of each.
+        """The versions, change sets and Bronze generations that the newest ``keep`` states of no table need.
 
         No job reads them again, and none removes them: that is left to the operator's retention rules.
         """
         generations = [self.bronze_generations(name) for name in (self.root / "bronze").names()]
-        return [folder for versions in (*generations, *self._snapshot_tables()) for folder in versions.superseded(keep)]
+        live = [SilverTable(self.root / "live/silver/claims"), Versions(self.root / "live/summary")]
+        return [folder for table in (*generations, *self._later_layers(), *live) for folder in table.superseded(keep)]
 
-    def _snapshot_tables(self) -> list[SnapshotTable]:
-        return [value for value in vars(self).values() if isinstance(value, SnapshotTable)]
+    def _later_layers(self) -> list[StoredTable]:
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current contents of the table at a path: a Bronze table, a table of versions, or plain Parquet."""
-    current = Versions(Location(spark, path)).current()
+    """The current contents of the table at a path: any table of a lakehouse, or plain Parquet."""
+    folder = Location(spark, path)
+    inside = folder.names("{copies,feeds,v[0-9]*}")
+    if "copies" in inside or "feeds" in inside:
+        return (SilverTable if "copies" in inside else RejectsTable)(folder).read()
+    current = Versions(folder).current() if inside else None
     if current is None:
         return spark.read.parquet(path)
     bronze = BronzeTable(current)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
 from claimloom.functions.values import base_name, is_blank, source_file_path
-from claimloom.operators.harmonize import stack
 from claimloom.operators.skew import Lookup
+from claimloom.session import scratch_folder
+from claimloom.sources.hidden_files import HiddenFiles
 from claimloom.sources.storage import ANY_FILE_AGE, Location
 
 log = logging.getLogger(__name__)
@@ -30,11 +30,6 @@ def stream_options(feed: Feed) -> dict[str, str]:
     return {**file_options(feed), "maxFilesPerTrigger": str(feed.max_files_per_batch), "maxFileAge": ANY_FILE_AGE}
 
 
-def literal_path(path: str) -> str:
-    """A file's path escaped so that Spark's readers do not take it for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def stream_paths(folder: Location, options: Mapping[str, str]) -> DataFrame:
     """The ``path`` of each new file in a folder, as a stream that opens none of them."""
     file_columns = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,40 +37,38 @@ def stream_paths(folder: Location, options: Mapping[str, str]) -> DataFrame:
 
 
 def landing_inventory(landing_zone: Location, folders: Iterable[str]) -> DataFrame:
-    """The name and size of every landed file, without opening any. Spark leaves out empty and hidden files.
+    """The name and size of every landed file, also of hidden, half-copied and empty ones, without opening any.
 
     A folder that cannot be listed is logged and skipped.
     """
-    spark = landing_zone.spark
-    listings = [spark.range(0).select(F.lit("").alias("folder"), F.lit("").alias("path"), F.col("id").alias("length"))]
+    files = []
     for folder in dict.fromkeys(folders):
         try:
-            files = spark.read.load((landing_zone / folder).path, format="binaryFile", recursiveFileLookup=True)
+            files += [(folder, name, size) for name, size in (landing_zone / folder).file_sizes()]
         except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot list landing folder %r: %s", folder, str(error).partition("\n")[0])
-        else:
-            listings.append(files.select(F.lit(folder).alias("folder"), "path", "length"))
-    return stack(listings).select("folder", base_name("path").alias("file_name"), F.col("length").alias("size_bytes"))
+            log.warning("Cannot list landing folder %r: %s", folder, " ".join(str(error).splitlines()[:2]))
+    return landing_zone.spark.createDataFrame(files, "folder string, file_name string, size_bytes bigint")
 
 
-def glob_scan(folder: Location, feed: Feed) -> DataFrame:
+def glob_scan(folder: Location, feed: Feed, schema: str | None = None) -> DataFrame:
     """The files of a shared folder that match the feed's pattern: Parquet as rows, the text formats as lines."""
-    reader = folder.spark.read.options(**file_options(feed))
+    hidden = HiddenFiles(folder, feed, Location(folder.spark, scratch_folder(folder.spark, "revealed")))
+    hidden.reveal()
+    reader, paths = folder.spark.read.options(**file_options(feed)), [folder.path, hidden.copies.path]
     if feed.format == "parquet":
-        return reader.option("mergeSchema", True).parquet(folder.path).withColumn("file_name", source_file_path())
-    return with_serial(as_lines(reader.text(folder.path), feed))
+        rows = reader.load(paths, "parquet", schema, mergeSchema=True).withColumn("file_name", source_file_path())
+    else:
+        rows = with_serial(as_lines(reader.text(paths), feed))
+    return rows.withColumn("file_name", hidden.delivered_path(F.col("file_name")))
 
 
 def landed_record_counts(folder: Location, feed: Feed) -> DataFrame:
     """The records in each of a feed's landed files, well formed or not, to check a load against."""
-    if feed.format == "parquet":
-        # With a schema given, no footers are merged and a folder without such files is no error.
-        rows = folder.spark.read.options(**file_options(feed)).schema("_unused int").parquet(folder.path)
-        counts = rows.groupBy(source_file_path().alias("file_name")).agg(F.count("*").alias("record_count"))
-    else:
-        filled = (~is_blank("line_text")).cast("int")
-        header = F.min_by(filled, first_block_serial()) if feed.format == "csv" else F.lit(0)
-        counts = glob_scan(folder, feed).groupBy("file_name").agg((F.sum(filled) - header).alias("record_count"))
+    filled = (~is_blank("line_text")).cast("int")
+    header = F.min_by(filled, first_block_serial()) if feed.format == "csv" and feed.dialect.has_header else F.lit(0)
+    records = F.count("*") if feed.format == "parquet" else F.sum(filled) - header
+    # With a schema given, no footers are merged and a folder without Parquet files is no error.
+    counts = glob_scan(folder, feed, "_unused int").groupBy("file_name").agg(records.alias("record_count"))
     return counts.where(F.col("record_count") > 0).select(
         F.lit(feed.name).alias("feed"), base_name("file_name").alias("file_name"), "record_count"
     )

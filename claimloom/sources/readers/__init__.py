@@ -6,11 +6,11 @@ lines, or for Parquet only paths, and each batch is parsed by what its own files
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
+from claimloom.functions.json_text import json_records
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.landing import as_lines, stream_options, stream_paths
 from claimloom.sources.readers.csv_files import read_csv_batch
@@ -27,13 +27,12 @@ def stream_new_files(folder: Location, feed: Feed) -> DataFrame:
     if feed.format == "parquet":
         return stream_paths(folder, stream_options(feed))
     reader = folder.spark.readStream.options(**stream_options(feed))
-    return as_lines(reader.text(folder.path, wholetext=feed.format == "json" and feed.multi_line), feed)
-
+    if feed.format == "json" and feed.multi_line:
+        files = as_lines(reader.text(folder.path, wholetext=True), feed)
+        return files.withColumn("line_text", F.explode(json_records("line_text")))
+    return as_lines(reader.text(folder.path), feed)
 
-def read_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
-    """Read one batch of the feed's stream. The caller writes each reading before it asks for the next.
 
-    There is usually one. A second replaces the first if writing that showed its types to be wrong, and a batch
-    without files has none.
-    """
+def read_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading | None:
+    """Read one batch of the feed's stream; None if it has no files."""
     return _READERS[feed.format](batch, feed, table)

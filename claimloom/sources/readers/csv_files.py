@@ -1,12 +1,16 @@
-"""Reading a batch of CSV files, each by its own header."""
+"""Reading a batch of CSV files, each by its own header.
+
+Fields are stored as the text that was sent, and their inferred types are only remembered. A later value can thus widen
+a type without any earlier one having lost its leading zeros or digits, and the cut into batches makes no difference.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
 from claimloom.feeds import Feed
 from claimloom.functions.csv_text import narrowest_type
@@ -17,68 +21,62 @@ from claimloom.operators.csv_lines import csv_headers, csv_records, field_value,
 from claimloom.operators.harmonize import stack
 from claimloom.operators.skew import Lookup
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.landing import first_block_serial, literal_path, with_serial
-from claimloom.sources.readers.reading import Reading, numbered_broken_lines, schema_hints
+from claimloom.sources.landing import first_block_serial, with_serial
+from claimloom.sources.readers.reading import Reading, numbered_broken_lines, schema_hints, with_text_ids
+from claimloom.sources.storage import literal_path
 
 
-def read_csv_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+def read_csv_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading:
     """One pass finds the headers, so that every split of a large file knows where its file has each column."""
-    lines = with_serial(batch).withColumn("line_no", first_block_serial())
-    first_lines = csv_headers(lines.where(F.isnotnull("line_no")), feed.separator)
+    lines, dialect = with_serial(batch).withColumn("line_no", first_block_serial()), feed.dialect
+    first_lines = csv_headers(lines.where(F.isnotnull("line_no")), dialect)
     headers = Lookup(first_lines, ["file_name"], spellings=F.collect_set("header"))
     names = list(dict.fromkeys(name for header in sorted(headers.measures["spellings"]) for name in header))
     places = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("header", name))
     headers = headers.with_column("places", places)
-    if feed.multi_line:
-        records = _multi_line_csv_records(headers, feed)
-    else:
-        records = csv_records(headers.onto(lines, "inner"), feed.separator)
+    spans_lines = feed.multi_line and bool(names)
+    records = _multi_line_records(headers, feed) if spans_lines else csv_records(headers.onto(lines, "inner"), dialect)
 
     def broken_lines(files: list[str]) -> DataFrame:
-        return records.where("broken") if feed.multi_line else numbered_broken_lines(records, lines, files)
+        return records.where("broken") if spans_lines else numbered_broken_lines(records, lines, files)
 
     columns = {name: f"_{number}" for number, name in enumerate(names)}
-    values = {columns[name]: field_value(F.col("places")[number], feed.null_text) for number, name in enumerate(names)}
-    fields = records.withColumns(values).select("file_name", "broken", *values)
-    for schema, texts in _typings(fields, columns, feed, table):
-        sent = [F.col(columns[name]) if name in columns else F.lit(None) for name in map(sent_name, schema)]
-        record = F.struct(*(text.try_cast(field.dataType).alias(field.name) for text, field in zip(sent, schema)))
-        yield Reading(schema, texts.select("file_name", record.alias("record"), "broken"), broken_lines)
+    values = {columns[name]: field_value(F.col("places")[at], dialect.null_text) for at, name in enumerate(names)}
+    texts, inferred = _watched(records.withColumns(values).select("file_name", "broken", *values), columns, feed, table)
+    fields = table.widened(schema_hints(feed), as_text_columns(names))
+    stored = StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in fields])
+    sent = [F.col(columns[name]) if name in columns else F.lit(None).cast("string") for name in map(sent_name, stored)]
+    record = F.struct(*(text.alias(name) for text, name in zip(sent, stored.names)))
+    return Reading(stored, texts.select("file_name", record.alias("record"), "broken"), broken_lines, inferred)
 
 
-def _typings(
+def _watched(
     texts: DataFrame, columns: dict[str, str], feed: Feed, table: BronzeTable
-) -> Iterator[tuple[StructType, DataFrame]]:
-    """The schemas to write ``texts`` under; ``columns`` maps each header name to its column there.
+) -> tuple[DataFrame, Callable[[], StructType]]:
+    """``texts`` with its types inferred while it is written, and a function that then gives the table's schema.
 
-    The first guesses that known columns keep their types and new ones are text, and the truth is inferred while the
-    guess is being written. Only if they differ does a second follow, so a feed with settled types is parsed once.
+    ``columns`` maps each header name to its column in ``texts``.
     """
-    hints = schema_hints(feed)
-    known = {sent_name(field): field.dataType for field in table.widened(hints)} if feed.typed else {}
-    guess = table.widened(hints, as_text_columns(name for name in columns if name not in known))
+    hints, observation = schema_hints(feed), Observation()
+    known = {sent_name(field): field.dataType for field in table.widened(hints)}
     # Text holds every value, so a column known to be text needs no watching.
     watched = [name for name in columns if feed.typed and known.get(name) != StringType()]
-    if not watched:
-        yield guess, texts
-        return
-
-    observation = Observation()
-    types = F.array(*(narrowest_type(F.when(~F.col("broken"), F.col(columns[name]))) for name in watched))
-    yield guess, texts.observe(observation, types.alias("types"))
-    found = [
-        StructField(name, DataType.fromDDL(ddl) if ddl else known.get(name, StringType()))
-        for name, ddl in zip(watched, observation.get["types"])
-    ]
-    if (schema := table.widened(hints, StructType(found))) != guess:
-        yield schema, texts
-
-
-def _multi_line_csv_records(headers: Lookup, feed: Feed) -> DataFrame:
+    if watched:
+        types = F.array(*(narrowest_type(F.when(~F.col("broken"), F.col(columns[name]))) for name in watched))
+        texts = texts.observe(observation, types.alias("types"))
+
+    def inferred() -> StructType:
+        found = dict.fromkeys(columns, "string") | dict(zip(watched, observation.get["types"] if watched else []))
+        fields = [StructField(name, DataType.fromDDL(ddl) if ddl else NullType()) for name, ddl in found.items()]
+        return table.widened(hints, with_text_ids(StructType(fields), feed))
+
+    return texts, inferred
+
+
+def _multi_line_records(headers: Lookup, feed: Feed) -> DataFrame:
     """Records that may hold quoted line breaks. Spark's own reader finds their ends, with one task per file."""
-    reader = headers.table.sparkSession.read.options(
-        header=True, escape='"', columnNameOfCorruptRecord="line_text", **feed.options
-    )
+    options = {**feed.dialect.as_options(), "encoding": feed.encoding, "columnNameOfCorruptRecord": "line_text"}
+    reader = headers.table.sparkSession.read.options(multiLine=True, **options)
     # The feed's max_files_per_batch bounds these lists.
     by_width = headers.table.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))
     parts = []

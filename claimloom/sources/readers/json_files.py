@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from claimloom.feeds import Feed
 from claimloom.functions.json_text import read_json_object
@@ -16,20 +14,22 @@ from claimloom.functions.values import is_blank
 from claimloom.operators.json_lines import json_schema, top_level_keys
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.landing import with_serial
-from claimloom.sources.readers.reading import Reading, numbered_broken_lines, schema_hints
+from claimloom.sources.readers.reading import Reading, numbered_broken_lines, schema_hints, with_text_ids
 
 
-def read_json_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+def read_json_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading:
     """One pass infers a schema from all the lines, so that no field of any line is lost when they are parsed."""
     found = json_schema(batch) if feed.typed else as_text_columns(top_level_keys(batch))
-    schema = table.widened(schema_hints(feed), found)
+    schema = table.widened(schema_hints(feed), with_text_ids(found, feed))
+    # Read as text, a nested object would have its long decimals cut to doubles.
+    variants = StructType([StructField(sent_name(field), VariantType()) for field in schema])
     lines = with_serial(batch)
     records = (
         lines.where(~is_blank("line_text"))
-        .withColumn("record", read_json_object("line_text", _as_sent(schema)).cast(schema))
+        .withColumn("record", read_json_object("line_text", _as_sent(schema) if feed.typed else variants).cast(schema))
         .withColumn("broken", F.isnull("record"))
     )
-    yield Reading(
+    return Reading(
         schema,
         records.select("file_name", "record", "broken"),
         lambda files: numbered_broken_lines(records, lines, files),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,15 +18,17 @@ from claimloom.functions.values import source_file_path
 from claimloom.lineage import AUDIT_FIELDS
 from claimloom.operators.harmonize import stack
 from claimloom.sources.bronze import BronzeTable
-from claimloom.sources.landing import literal_path
 from claimloom.sources.readers.reading import Reading, schema_hints
+from claimloom.sources.storage import literal_path
 
+_FOOTERS_AT_ONCE = 16
 
-def read_parquet_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iterator[Reading]:
+
+def read_parquet_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading | None:
     """The batch holds only paths, at most the feed's ``max_files_per_batch``; Spark's own reader opens the files."""
     paths = sorted(row.path for row in batch.collect())
     if not paths:
-        return
+        return None
     schema, parts = table.widened(schema_hints(feed), inferred=False), []
     for scan in _read_in_compatible_groups(batch.sparkSession, paths, feed):
         part = _without_needless_types(scan, schema) if feed.typed else scan
@@ -40,7 +43,7 @@ def read_parquet_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Iter
         )
         for part in parts
     )
-    yield Reading(schema, records)
+    return Reading(schema, records)
 
 
 def _without_needless_types(scan: DataFrame, known: StructType) -> DataFrame:
@@ -68,11 +71,31 @@ def _without_needless_types(scan: DataFrame, known: StructType) -> DataFrame:
 
 
 def _read_in_compatible_groups(spark: SparkSession, paths: list[str], feed: Feed) -> list[DataFrame]:
-    """One scan if the files agree on their types. Spark cannot merge even int with bigint, so otherwise halve."""
+    """One scan if the files agree on their types, or else one per schema: Spark cannot merge even int with bigint."""
+
+    def scan(its_paths: list[str], merges: bool) -> DataFrame:
+        return spark.read.options(**feed.options).option("mergeSchema", merges).parquet(*map(literal_path, its_paths))
+
     try:
-        return [spark.read.options(**feed.options).option("mergeSchema", True).parquet(*map(literal_path, paths))]
+        return [scan(paths, merges=True)]
     except (PySparkException, Py4JJavaError) as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
-    return [part for half in halves for part in _read_in_compatible_groups(spark, half, feed)]
+    groups: dict[str, list[str]] = {}
+    for path, schema in zip(paths, _declared_schemas(spark, paths)):
+        groups.setdefault(schema, []).append(path)
+    return [scan(its_paths, merges=False) for its_paths in groups.values()]
+
+
+def _declared_schemas(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The schema in each file's footer. Spark's readers do not tell it file by file."""
+    settings, as_path = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.org.apache.hadoop.fs.Path
+    parquet = spark._jvm.org.apache.parquet.hadoop
+
+    def declared(path: str) -> str:
+        file = parquet.util.HadoopInputFile.fromPath(as_path(path), settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(declared, paths))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from claimloom.feeds import Feed
 from claimloom.sources.landing import with_line_numbers
@@ -18,14 +18,16 @@ class Reading:
     """A batch ready to be written.
 
     Attributes:
-        schema: The table's schema once it has taken the batch.
+        schema: The columns as they are stored.
         records: One row per record: ``file_name``, the struct ``record`` of that schema, and a ``broken`` flag.
         broken_lines: Given the files with broken lines, finds their ``file_name``, ``line_no`` and ``line_text``.
+        inferred_schema: Once the records are written, gives the types under which they are to be read, if others.
     """
 
     schema: StructType
     records: DataFrame
     broken_lines: Callable[[list[str]], DataFrame] | None = None
+    inferred_schema: Callable[[], StructType] | None = None
 
 
 def schema_hints(feed: Feed) -> StructType:
@@ -33,6 +35,20 @@ def schema_hints(feed: Feed) -> StructType:
     return StructType.fromDDL(feed.schema_hints) if feed.schema_hints and feed.typed else StructType()
 
 
+def with_text_ids(found: StructType, feed: Feed) -> StructType:
+    """An inferred schema with the feed's claim and patient ids as text: '007' is not '7'."""
+    ids = [tuple(path.split(".")) for path in (feed.claims.claim_id, feed.claims.patient_id)]
+
+    def retyped(data_type: DataType, path: tuple[str, ...]) -> DataType:
+        if path in ids:
+            return StringType()
+        if not isinstance(data_type, StructType):
+            return data_type
+        return StructType([StructField(its.name, retyped(its.dataType, (*path, its.name))) for its in data_type])
+
+    return retyped(found, ())
+
+
 def numbered_broken_lines(records: DataFrame, lines: DataFrame, files: list[str]) -> DataFrame:
     """The broken records of some files, with their places among the batch's ``lines``."""
     in_files = F.col("file_name").isin(files)

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.functions.nested import sql_text
 from claimloom.lineage import BATCH_ID
 
 # By default a file stream skips files dated over a week before the newest one, which would lose late deliveries.
@@ -26,6 +28,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the same folder first."""
 
 
+def literal_path(path: str) -> str:
+    """A path escaped so that it is not taken for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -40,9 +47,16 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    def hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def on_hadoop(self):
         """The Hadoop file system and path objects of this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self.hadoop_class("Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def uri(self) -> str:
@@ -59,9 +73,21 @@ class Location:
         files, path = self.on_hadoop()
         if not files.isDirectory(path):
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        matching = self.hadoop_class("GlobFilter")(pattern)
         return sorted(entry.getPath().getName() for entry in files.listStatus(path, matching))
 
+    def glob(self) -> Sequence:
+        """Hadoop's entries for whatever matches this path as a pattern."""
+        files, path = self.on_hadoop()
+        return files.globStatus(path) or []
+
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """The name and size of every file at any depth below this folder, whatever it is called."""
+        files, path = self.on_hadoop()
+        for entry in files.listStatus(path):
+            name = entry.getPath().getName()
+            yield from (self / name).file_sizes() if entry.isDirectory() else [(name, entry.getLen())]
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers, ascending, of the entries named ``<prefix><number>``."""
         found = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in self.names(f"{prefix}[0-9]*"))
@@ -72,6 +98,20 @@ class Location:
         files, path = self.on_hadoop()
         return files.getContentSummary(path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last written, in milliseconds."""
+        files, path = self.on_hadoop()
+        return files.getFileStatus(path).getModificationTime()
+
+    def create(self) -> None:
+        """Make this folder unless it exists."""
+        files, path = self.on_hadoop()
+        files.mkdirs(path)
+
+    def copy_to(self, target: Location) -> None:
+        files, path = self.on_hadoop()
+        self.hadoop_class("FileUtil").copy(files, path, *target.on_hadoop(), False, files.getConf())
+
     def read_text(self) -> str:
         files, path = self.on_hadoop()
         stream = files.open(path)
@@ -111,6 +151,47 @@ class Location:
             raise ConcurrentWriteError(f"Could not publish {target.path}; is another job writing there?")
 
 
+@dataclass(frozen=True)
+class ParquetFiles:
+    """A folder that Spark can read as it is. The ``schema`` includes the columns that name its ``partitions``."""
+
+    folder: Location
+    schema: StructType
+    partitions: Sequence[str] = ()
+    clustering: str = ""
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows, or those of the folder's files among ``paths``; none if the folder is missing."""
+        inside = f"{self.folder.uri()}/"
+        chosen = [self.folder.path] if paths is None else [literal_path(its) for its in paths if its.startswith(inside)]
+        if chosen and self.folder.exists():
+            return self.folder.spark.read.load(chosen, "parquet", self.schema, basePath=self.folder.path)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.folder.spark.range(0).select(nulls)
+
+    def create_table(self, name: str, properties: str = "") -> None:
+        """Enter the folder in the catalog as an external table."""
+        partitioning = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
+        self.folder.spark.sql(
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet {partitioning} {self.clustering} "
+            f"LOCATION {sql_text(self.folder.uri())} {properties}"
+        )
+        if self.partitions:
+            self.folder.spark.catalog.recoverPartitions(name)
+
+
+@dataclass(frozen=True)
+class View:
+    """A table as a SQL ``query`` that names each of its ``parts`` in braces."""
+
+    parts: Mapping[str, ParquetFiles]
+    query: str
+
+    def over(self, names: Mapping[str, str]) -> str:
+        """The query with these table names for its parts. Quoted names and texts in it are left as they are."""
+        return re.sub(r"`[^`]*`|'(?:[^'\\]|\\.)*'|\{(\w+)\}", lambda found: names.get(found[1], found[0]), self.query)
+
+
 @dataclass(frozen=True)
 class Versions:
     """A folder of numbered versions, of which the highest is in force."""
@@ -127,6 +208,9 @@ class Versions:
     def current(self) -> Location | None:
         return next(reversed(self.all()), None)
 
+    def upcoming(self) -> Location:
+        return self.numbered(max(self.folder.numbers("v"), default=0) + 1)
+
     def superseded(self, keep: int) -> list[Location]:
         """The versions older than the newest ``keep``."""
         return self.all()[: -max(keep, 1)]
@@ -134,7 +218,7 @@ class Versions:
     @contextmanager
     def next(self) -> Iterator[Location]:
         """A draft that becomes the next version if the block succeeds and no other job got there first."""
-        target = self.numbered(max(self.folder.numbers("v"), default=0) + 1)
+        target = self.upcoming()
         with self.folder.draft() as draft:
             yield draft
             draft.publish_as(target)

@@ -15,8 +15,8 @@ from claimloom.operators.harmonize import CLAIM_KEY, unify_claims
 from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, with_id, without_id
 from claimloom.operators.summaries import daily_financial_summary, patient_summary
 from claimloom.session import run_together
+from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import BatchTable, Location, SnapshotTable
-from claimloom.streaming.keyed_table import KeyedTable
 from claimloom.streaming.runner import drain, drain_with_large_state
 from claimloom.streaming.touched_days import near_days_of
 
@@ -64,7 +64,7 @@ class LiveDailySummary:
     def merge(self, claims: DataFrame, batch_id: int) -> None:
         self.silver.merge(claims, batch_id)
         table = self.silver.claims
-        if batch_id == table.changes.batch_ids()[0]:
+        if batch_id == table.batch_ids()[0]:
             self.summary.replace(daily_financial_summary(table.read()))
             return
         in_force, rivals = table.read_with_rivals(batch_id)

@@ -3,64 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed, by_table
-from claimloom.functions.values import source_file_path
-from claimloom.lineage import BATCH_ID, with_lineage, with_tags
-from claimloom.operators.harmonize import union_drifted
+from claimloom.functions.nested import conforming_columns
+from claimloom.functions.values import utc_clock
+from claimloom.lineage import BATCH_ID, FILE_NAME, INGESTED_AT, LINEAGE
+from claimloom.plans.bronze import load_bronze
 from claimloom.session import run_together
+from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.catalog import register_views
-from claimloom.sources.landing import file_options, stream_options
-from claimloom.sources.storage import BatchTable, Location
+from claimloom.sources.lakehouse import Lakehouse
+from claimloom.sources.storage import Location
 from claimloom.streaming.runner import drain
 
-TableDefinition = Callable[[], DataFrame]
 
-# Spark's own readers, set to halt on whatever does not fit the schema instead of guessing.
-_STRICT_OPTIONS = {
-    "csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
-    "json": {"mode": "FAILFAST"},
-    "parquet": {"mergeSchema": "true"},
-}
+@dataclass(frozen=True)
+class LandedStream:
+    """A stream of a feed's files. Unlike a DataFrame it has no fixed schema: each batch declares its own columns."""
 
+    landing_zone: Location
+    feed: Feed
 
-def stream_landed(landing_zone: Location, feed: Feed, schema: str | None = None) -> DataFrame:
-    """A feed's landed files as a stream of rows with lineage, read by Spark's own reader under one schema.
 
-    Without a ``schema`` in DDL, all files landed so far are read to infer one. This suits senders whose layout is
-    settled; the Bronze job also takes files whose columns move and change.
-    """
-    spark, path = landing_zone.spark, (landing_zone / feed.folder).path
-    options = {**_STRICT_OPTIONS[feed.format], **feed.options}
-    if schema is None:
-        typing = {"inferSchema": feed.typed, "primitivesAsString": not feed.typed}
-        schema = spark.read.load(path, feed.format, **file_options(feed), **options, **typing).schema
-    rows = spark.readStream.load(path, feed.format, schema, **stream_options(feed), **options)
-    return with_tags(with_lineage(rows, feed.name, source_file_path(), F.current_timestamp()), feed.tags)
+# Gives the stream of each feed of one table. A DataFrame is a stream of rows that already have their lineage.
+TableDefinition = Callable[[], dict[Feed, DataFrame | LandedStream]]
+
+
+def stream_landed(landing_zone: Location, feed: Feed) -> LandedStream:
+    """A feed's landed files as a stream whose columns may move, appear and change their type."""
+    return LandedStream(landing_zone, feed)
 
 
 def declare_feed_tables(
-    open_stream: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS
+    open_stream: Callable[[Feed], DataFrame | LandedStream], feeds: Iterable[Feed] = FEEDS
 ) -> dict[str, TableDefinition]:
-    """For each of the feeds' tables, a function that returns its stream. None holds a target path or any progress."""
+    """For each of the feeds' tables, a function that opens its streams. None holds a target path or any progress."""
 
-    def definition(its_feeds: list[Feed]) -> DataFrame:
-        return union_drifted(open_stream(feed) for feed in its_feeds)
+    def definition(its_feeds: list[Feed]) -> dict[Feed, DataFrame | LandedStream]:
+        return {feed: open_stream(feed) for feed in its_feeds}
 
     return {name: partial(definition, its_feeds) for name, its_feeds in by_table(feeds).items()}
 
 
-def materialize_tables(definitions: Mapping[str, TableDefinition], folder: Location) -> None:
-    """Append what is new in each declared stream to its table in ``folder``, and name the tables for SQL."""
+def materialize_tables(
+    definitions: Mapping[str, TableDefinition], folder: Location, *, clock: datetime | None = None, strict: bool = True
+) -> None:
+    """Append what is new in each declared stream to its table in ``folder``, and name the tables for SQL.
+
+    Each table remembers its schema and widens it, so only new files are read. ``clock`` and ``strict`` apply to landed
+    files, as in the Bronze job.
+    """
+    lake, clock = Lakehouse(folder.spark, folder.path), utc_clock(clock)
 
     def catch_up(name: str) -> DataFrame:
-        stream, table = definitions[name](), BatchTable(folder / name / "rows")
-        drain(stream, table.append, folder / name / "progress")
-        return table.read(schema=stream.schema).drop(BATCH_ID)
+        table = lake.bronze(name)
+        for feed, stream in definitions[name]().items():
+            if isinstance(stream, LandedStream):
+                landed = Lakehouse(folder.spark, folder.path, stream.landing_zone.path)
+                load_bronze(landed, [stream.feed], clock=clock, strict=strict)
+            else:
+                drain(stream, partial(_append_rows, table, feed), table.progress(feed.name))
+        return table.read().drop(BATCH_ID)
 
     tables = run_together(folder.spark, (partial(catch_up, name) for name in definitions))
     register_views(dict(zip(definitions, tables)))
+
+
+def _append_rows(table: BronzeTable, feed: Feed, rows: DataFrame, batch_id: int) -> None:
+    if table.holds(feed.name, batch_id):
+        return
+    sent = rows.drop(*LINEAGE).schema
+    schema = table.widened(sent)
+    with table.folder.draft() as draft:
+        rows.select(*conforming_columns(sent, schema), FILE_NAME, INGESTED_AT).write.parquet(draft.path)
+        table.publish(draft, schema, schema, feed.name, batch_id)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from claimloom.session import preferred_settings, session_settings
+from claimloom.session import unless_set, with_settings
 from claimloom.sources.storage import Location
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -56,8 +56,8 @@ def drain_with_small_state(stream: DataFrame, handle_batch: BatchHandler, progre
 
     Every state partition writes files in every batch, so a session sized for whole tables has far too many.
     """
-    with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}):
-        drain(stream, handle_batch, progress, "complete")
+    stream = with_settings(stream, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
+    drain(stream, handle_batch, progress, "complete")
 
 
 def drain_with_large_state(stream: DataFrame, handle_batch: BatchHandler, progress: Location) -> None:
@@ -65,5 +65,5 @@ def drain_with_large_state(stream: DataFrame, handle_batch: BatchHandler, progre
 
     Such state outgrows the heap, so it is kept in RocksDB unless the session has chosen a state store itself.
     """
-    with preferred_settings(stream.sparkSession, _LARGE_STATE_SETTINGS):
-        drain(stream, handle_batch, progress, "update")
+    stream = with_settings(stream, unless_set(stream.sparkSession, _LARGE_STATE_SETTINGS))
+    drain(stream, handle_batch, progress, "update")

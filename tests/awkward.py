@@ -54,6 +54,7 @@ SCHEMAS = {
     ],
     "clinic_text_lines": _LINES,
     "edi_text_lines": _LINES,
+    "practice_text_lines": _LINES,
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -96,6 +97,8 @@ CSV_FILES = {
         '1,upper,first,20,"é, 🩺",second,2024-03-01,+7,nameless,9223372036854775808',
         "-2,upper,,99.95,,second,2024-02-29,007,,1",
     ],
+    "_hidden.csv": ["claim_id", "H1"],
+    ".hidden.csv": ["claim_id", "H2", "H3,broken"],
     "header only.csv": ["claim_id,never_filled"],
     "blank first line.csv": ["", "claim_id,patient_id", "alone"],
     "stray.CSV": ["claim_id", "X"],
@@ -103,6 +106,14 @@ CSV_FILES = {
     "stray.txt": [" "],
 }
 
+# By month of landing. Both columns begin without values and outgrow one type after another.
+PRACTICE_FILES = {
+    (1, "a.csv"): ["claim_id,claim_amount,account_no", "007,,", "7,,", "8,broken"],
+    (2, "b.csv"): ["account_no,claim_id,claim_amount,patient_id", "0042,007,+0250,P1", "9223372036854775807,,-0,"],
+    (3, "c.csv"): ["claim_id,claim_amount,account_no,payer_code", "7,99.50,12345678901234567891,01", "A1,1e2,,"],
+    (4, "_d.csv"): ["claim_id,encounter_date,claim_amount,account_no", 'A1,2024-02-31," 5",1-R', "A2,2024-03-01,5,1"],
+}
+
 BROKEN_JSON = [
     '{"claim_information": {"claim_id": "cut',
     "transfer interrupted",
@@ -206,6 +217,11 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
             for number, (name, lines) in enumerate(CSV_FILES.items())
             for line_no, text in reversed(list(enumerate(lines, 1)))
         ],
+        "practice_text_lines": [
+            (name, line_no, text, utc(2024, month, line_no))
+            for (month, name), lines in PRACTICE_FILES.items()
+            for line_no, text in enumerate(lines, 1)
+        ],
         "edi_text_lines": [
             (f"{stem}.json", line_no, choose.json_line(late=landed >= utc(2024, 3, 1)), landed)
             for stem, landed in zip(FILE_STEMS, reversed(LANDINGS))

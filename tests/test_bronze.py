@@ -22,7 +22,6 @@ from claimloom.lineage import FILE_NAME, INGESTED_AT, SOURCE_FEED
 from claimloom.operators.audit import load_history
 from claimloom.operators.edi import edi_json_fields
 from claimloom.plans.bronze import BrokenLineError, LoadedBatch
-from claimloom.session import session_settings
 from claimloom.sources.landing import glob_scan, landed_record_counts, landing_inventory
 from claimloom.streaming.declared import declare_feed_tables, materialize_tables, stream_landed
 from tests.senders import (
@@ -36,7 +35,7 @@ from tests.senders import (
     send_parquet,
     send_stays,
 )
-from tests.support import assert_rows, values_of
+from tests.support import assert_rows, session_settings, values_of
 
 
 def stored(lake, feed, *columns):
@@ -64,7 +63,7 @@ def test_one_feed_can_be_chosen_and_an_unknown_one_is_refused(lake):
         load_bronze(lake, only="dental")
 
 
-@pytest.mark.parametrize("flaw", [{"format": "xml"}, {"options": {"header": "false"}}, {"options": {"sep": "::"}}])
+@pytest.mark.parametrize("flaw", [{"format": "xml"}, {"options": {"colour": "blue"}}, {"options": {"sep": "::"}}])
 def test_a_badly_described_feed_is_refused(flaw):
     with pytest.raises(ValueError, match="clinic_csv"):
         replace(CLINIC_CSV_FEED, **flaw)
@@ -124,8 +123,7 @@ def test_inferred_types_widen_and_earlier_files_stay_as_written(lake):
         load_bronze(lake, [CLINIC_CSV_FEED])
         assert_rows(table.read().select("claim_amount"), [(value,) for value in amounts])
         assert files < (files := set(table.read().inputFiles()))
-    with pytest.raises(SchemaChangeError, match="schema hint"):
-        lake.stream_bronze([CLINIC_CSV_FEED])
+    assert lake.stream_bronze([CLINIC_CSV_FEED])[CLINIC_CSV_FEED].dtypes == table.read().dtypes
 
 
 def test_a_csv_feed_may_have_its_own_separator_and_records_that_span_lines(lake):
@@ -203,6 +201,8 @@ def test_new_nested_json_fields_widen_the_table(lake):
         ("E1", "5", [], None, None),
         ("E2", "tbd", [None, (2.5,)], 11, "x"),
     ]
+    with pytest.raises(SchemaChangeError, match="schema hint"):
+        lake.stream_bronze([EDI_FEED])
 
 
 def test_an_untyped_json_feed_keeps_objects_as_text(lake):

@@ -1,87 +1,89 @@
-"""Large tables are kept in buckets, which spares each merge the shuffle of the stored rows."""
+"""Silver lies in buckets at every size, so that applying a merge never shuffles the stored claims."""
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 import pytest
-from pyspark.sql import functions as F
 
 from claimloom import Lakehouse, load_silver, read_table
 from claimloom.operators import skew
-from claimloom.operators.harmonize import CLAIM_KEY
-from claimloom.operators.merge import upsert
 from claimloom.queries.clocks import LATEST_RUN
-from claimloom.queries.silver import MERGED_SILVER_SQL
-from claimloom.session import session_settings
+from claimloom.queries.silver import MERGED_SILVER_SQL, silver_upsert
 from claimloom.sources import buckets
-from claimloom.sources.buckets import SORTED_BUCKET_SETTINGS, Buckets, read_in_layout
+from claimloom.sources.buckets import Buckets, bucket_count
 from claimloom.sources.extracts import read_feeds, read_silver
-from claimloom.streaming.keyed_table import KeyedTable
+from claimloom.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_rows, write_extracts
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of, session_settings, utc, values_of
 
 GB = 1024**3
 
 
-@pytest.fixture
-def large_silver(spark, lake, extracts, monkeypatch):
-    """The awkward stored claims as a Silver that counts as large."""
-    lake.silver.replace(read_silver(spark, extracts["awkward"]))
-    monkeypatch.setattr(buckets, "MIN_BUCKETS", 2)
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", lake.silver.current().size() // 2)
-    return lake.silver
-
-
 def merge_feeds(lake: Lakehouse, data_dir: str) -> None:
     load_silver(lake, read_feeds(lake.spark, data_dir), clock=LATEST_RUN)
     assert_matches_sql(read_table(lake.spark, lake.silver.folder.path), MERGED_SILVER_SQL, data_dir)
 
 
+def steps_above_the_buckets(rows) -> str:
+    """The operators of the plan through which the rows of the bucketed scan pass."""
+    lines = plan_of(rows).splitlines()
+    [scan] = [number for number, line in enumerate(lines) if "Bucketed: true" in line]
+    steps, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (step := re.search(r"[A-Z]\w+", line)).start() < depth:
+            steps.append(step[0])
+            depth = step.start()
+    return " ".join(steps)
+
+
 def test_the_buckets_double_with_the_table():
-    assert Buckets.suited_to(GB // 2, CLAIM_KEY) is None
-    counts = [Buckets.suited_to(size * GB, CLAIM_KEY).count for size in (1, 3, 4, 5, 100_000)]
-    assert counts == [16, 64, 64, 128, 65_536]
-
-
-def test_merges_into_buckets_give_the_same_claims_as_the_table_grows(spark, lake, extracts, large_silver, monkeypatch):
-    counts = []
-    for grown in (1, 1, 4):
-        monkeypatch.setattr(buckets, "BUCKET_BYTES", large_silver.current().size() // (2 * grown))
-        merge_feeds(lake, extracts["awkward"])
-        counts.append((Buckets.of(large_silver.current()).count, len(large_silver.read().inputFiles())))
-    assert counts == [(2, 2), (2, 2), (8, 8)]
-    assert not spark.catalog.listTables(pattern="claimloom_buckets_*")
+    assert [bucket_count(size * GB) for size in (0, 1, 3, 4, 5, 100_000)] == [8, 16, 64, 64, 128, 65_536]
 
 
-def test_a_table_adopted_with_a_hot_key_stays_plain(spark, lake, large_silver, monkeypatch, tmp_path):
+def test_null_and_hot_ids_lie_beside_the_buckets_through_merges_and_folds(spark, lake, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     rows = awkward_rows(seed=1)
-    rows["stored_claims"] += rows["stored_claims"][:1] * 350
+    rows["stored_claims"] += [("PENDING", "P1", date(2023, 5, 1), 5.0, "CLINIC", utc(2024, 1, 1))] * 350
+    rows["clinic_csv_claims"].append(("PENDING", "P2", *[None] * 5, "a.csv", utc(2024, 2, 1)))
     data_dir = write_extracts(tmp_path, rows)
-    large_silver.replace(read_silver(spark, data_dir))
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", large_silver.current().size() // 2)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    lake.silver.replace(read_silver(spark, data_dir))
+    for _ in range(2):
+        merge_feeds(lake, data_dir)
+    steps = steps_above_the_buckets(lake.silver.read())
+    assert "Join" in steps and not re.search("Exchange|Sort", steps)
+
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2000)
     merge_feeds(lake, data_dir)
-    assert Buckets.of(large_silver.current()) is None
+    first, folded = map(lake.silver.copies.batch, lake.silver.copies.batch_ids())
+    assert Buckets.of(folded).count > Buckets.of(first).count
+    assert set(values_of(Buckets.of(folded).beside(folded).read(), "unified_claim_id")) == {("PENDING",), (None,)}
+    assert len(Buckets.of(folded).read_buckets(folded).inputFiles()) == Buckets.of(folded).count
+    assert lake.silver.superseded(keep=1) == [first, *map(lake.silver.changes.batch, (1, 2))]
+    assert not spark.catalog.listTables(pattern="claimloom_buckets_*")
 
 
-def test_stored_buckets_are_neither_shuffled_nor_sorted(spark, lake):
-    layout, folder = Buckets(["id"], 4), lake.root / "it's bucketed"
-    layout.write(layout.arrange(spark.range(100).withColumn("value", F.lit("old"))), folder)
-    source = spark.range(90, 110).withColumn("value", F.lit("new"))
-    with session_settings(spark, SORTED_BUCKET_SETTINGS):
-        merged = upsert(layout.arrange(read_in_layout(folder)), layout.arrange(source), ["id"], balanced=True)
-        assert (plan_of(merged).count("Exchange"), plan_of(merged).count("Sort [")) == (1, 1)
-        assert sorted(merged.collect()) == [(number, "old" if number < 90 else "new") for number in range(110)]
+def test_the_ready_made_merge_has_the_same_plan(spark, extracts):
+    steps = steps_above_the_buckets(silver_upsert(spark, extracts["realistic"]))
+    assert "Join" in steps and not re.search("Exchange|Sort", steps)
 
 
-def test_changes_are_applied_to_a_large_keyed_table_without_shuffling_it(spark, lake, monkeypatch):
-    monkeypatch.setattr(buckets, "MIN_BUCKETS", 2)
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 400)
-    table = KeyedTable(lake.root / "keyed", ["key"], ["version"], ["version"], fold_share=100, max_pending=2)
-    batches = [[(5, "a"), (1, None)], [(1, "b")], [(1, "c")], [(2, "a"), (2, None), (2, "b"), (1, "d")]]
+def test_changes_are_applied_to_a_keyed_table_without_shuffling_even_its_first_copy(spark, lake):
+    table = KeyedTable(lake.root / "it's keyed", ["key"], ["version"], ["version"])
+    batches = [[(5, "a"), (1, None), (1, "b"), (1, "c")], [(2, "a"), (2, None), (2, "b"), (1, "d")]]
     for batch_id, rows in enumerate(batches):
         table.merge(spark.createDataFrame(rows, "version int, key string"), batch_id)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        # The changes are shuffled for each of two joins, and the contested rows once more.
-        assert plan_of(table.read()).count("Exchange") == 3
-        for rows in (table.read(), table.read_with_rivals(3)[0]):
+        for rows in (table.read(), table.read_with_rivals(1)[0]):
+            assert "Exchange" not in steps_above_the_buckets(rows)
             assert_rows(rows, [(5, "a"), (2, None), (2, "b"), (1, "c"), (1, "d")])
+
+
+@pytest.mark.parametrize("wanted", [[500], [3, 996], []])
+def test_rows_near_a_few_keys_are_looked_for_only_in_their_buckets_and_range(spark, lake, wanted):
+    layout, folder = Buckets("id bigint", ["id"], 16, ["id"]), lake.root / "bucketed"
+    layout.write(layout.arrange(spark.range(1000)), folder)
+    near = layout.read_buckets(folder, near=spark.createDataFrame([(number,) for number in wanted], "id bigint"))
+    found = {row.id for row in near.collect()}
+    assert set(wanted) <= found and len(found) < 200

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom import load_bronze, load_silver, publish_report, refresh_gold, reload_bronze, run_daily, update_silver
 from claimloom.__main__ import main
-from claimloom.feeds import CLINIC_CSV_FEED
+from claimloom.feeds import CLINIC_CSV_FEED, EDI_FEED
 from claimloom.operators.harmonize import CLAIM_COLUMNS
 from claimloom.operators.merge import upsert
 from claimloom.operators.reports import daily_report, top_patients
@@ -53,19 +53,20 @@ def test_the_daily_job_carries_claims_and_corrections_through_every_layer(spark,
     send_lines(lake, "clinic/0.csv", CLINIC_HEADER, "C1,P1,2024-02-28,110.5")
     send_stays(lake, "b.parquet", ("C1", "P1", "2024-02-20", 1000.0))
     send_lines(lake, "edi_837/b.json", edi_line("E1", "P2", 420.5))
+    # The third run finds no new file, and so leaves Gold as the second wrote it.
     for clock in (DAY_2, DAY_3):
         assert_rows(
             run_daily(spark, lake.root.path, clock),
             [
-                (FEB_20, "HOSPITAL", 2, 6000.0, 5000.0, clock),
-                (FEB_27, "CLINIC", 1, -25.0, -25.0, clock),
-                (FEB_28, "CLINIC", 1, 110.5, 110.5, clock),
-                (DAY_2.date(), "EDI-837", 1, 420.5, 420.5, clock),
+                (FEB_20, "HOSPITAL", 2, 6000.0, 5000.0, DAY_2),
+                (FEB_27, "CLINIC", 1, -25.0, -25.0, DAY_2),
+                (FEB_28, "CLINIC", 1, 110.5, 110.5, DAY_2),
+                (DAY_2.date(), "EDI-837", 1, 420.5, 420.5, DAY_2),
             ],
         )
     assert_rows(
         lake.gold_patients.read(),
-        [("P1", 3, 6110.5, FEB_20, FEB_28, DAY_3), ("P2", 2, 395.5, FEB_27, DAY_2.date(), DAY_3)],
+        [("P1", 3, 6110.5, FEB_20, FEB_28, DAY_2), ("P2", 2, 395.5, FEB_27, DAY_2.date(), DAY_2)],
     )
     assert values_of(lake.rejects.read(), "unified_claim_id", "total_amount") == [(None, 7.0)]
     assert values_of(lake.outbox.read(), "report_date") == [(DAY_1.date(),), (DAY_2.date(),)]
@@ -83,7 +84,8 @@ def test_a_corrupt_file_stops_all_later_stages_and_the_job_resumes_after_repair(
     send_lines(lake, "edi_837/b.json", edi_line("E2", "P2", 1.0)[:-5])
     with pytest.raises(BrokenLineError):
         run_daily(spark, lake.root.path, DAY_2)
-    assert {len(table.all()) for table in (lake.silver, lake.gold_daily, lake.gold_patients, lake.outbox)} == {1}
+    assert lake.silver.batch_ids() == [0]
+    assert {len(table.all()) for table in (lake.gold_daily, lake.gold_patients, lake.outbox)} == {1}
 
     send_lines(lake, "edi_837/b.json", edi_line("E2", "P2", 1.0))
     gold = run_daily(spark, lake.root.path, DAY_3)
@@ -115,6 +117,29 @@ def test_an_update_never_lets_an_older_version_win(lake, clock):
     assert lake.rejects.read().count() == 1
 
 
+def test_a_small_delivery_leaves_the_earlier_silver_files_as_they_are(lake):
+    deliver(lake, "a", DAY_1, *(f"C{number},P1,2024-02-27,1" for number in range(1000)))
+    update_silver(lake, CLINIC_ONLY)
+    earlier = set(lake.silver.read().inputFiles())
+    deliver(lake, "b", DAY_2, "C1,P1,2024-02-27,2")
+    for _ in range(2):
+        update_silver(lake, CLINIC_ONLY)
+    assert earlier < set(lake.silver.read().inputFiles())
+    assert lake.silver.changes.read().count() == 1
+    assert lake.silver.read().agg(F.count("*"), F.sum("total_amount")).first() == (1000, 1001.0)
+
+
+def test_merging_one_feed_keeps_the_rejects_of_the_others(lake):
+    send_one_of_each(lake)
+    load_bronze(lake)
+    update_silver(lake)
+    send_lines(lake, "edi_837/b.json", edi_line(None, "P1", 3))
+    load_bronze(lake)
+    for merge in (lambda: update_silver(lake, [EDI_FEED]), lambda: load_silver(lake, lake.read_bronze([EDI_FEED]))):
+        merge()
+        assert values_of(lake.rejects.read(), "_source_feed", "total_amount") == [("clinic_csv", 7.0), ("edi_837", 3.0)]
+
+
 def test_an_update_after_a_full_reload_takes_everything_again(lake):
     deliver(lake, "a", DAY_1, "C1,P1,2024-02-27,1", ",P1,2024-02-27,7")
     update_silver(lake, CLINIC_ONLY)
@@ -246,7 +271,7 @@ def test_the_command_line_runs_each_stage(spark, lake, capsys, monkeypatch):
     main(["inventory", root])
     main(["superseded", root, "--keep=1"])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("5495.5", "b.json", "silver_unified_claims/v000001"))
+    assert all(text in printed for text in ("5495.5", "b.json", "gold_patient_summary/v000001"))
     for command, expected in {"audit": "Loads of bronze_edi", "validate": "missing_claim_id"}.items():
         main([command, root])
         assert expected in capsys.readouterr().out

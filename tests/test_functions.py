@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions import money, nested, values
+from claimloom.feeds import CsvDialect
 from claimloom.functions.csv_text import csv_fields, narrowest_type
 from claimloom.functions.json_text import is_json_object, read_json_object
-from claimloom.session import session_settings
 from tests.awkward import BAD_AMOUNT_TEXT, BAD_DATES, BROKEN_JSON, INF, NAN
-from tests.support import assert_rows, evaluate, rows_of, utc
+from tests.support import assert_rows, evaluate, rows_of, session_settings, utc
 
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 csv_records = st.lists(st.text(',"\\ a;é🩺', max_size=6), min_size=2, max_size=5)
@@ -87,7 +87,7 @@ def test_money_is_printed_with_two_decimals(spark):
 def test_csv_fields_undo_what_a_csv_writer_does(spark, records, separator):
     text = io.StringIO()
     csv.writer(text, delimiter=separator, lineterminator="\n").writerows(records)
-    assert evaluate(spark, csv_fields("value", separator), text.getvalue().splitlines()) == records
+    assert evaluate(spark, csv_fields("value", CsvDialect(separator)), text.getvalue().splitlines()) == records
 
 
 def test_bad_quoting_gives_no_fields(spark):

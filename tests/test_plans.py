@@ -7,8 +7,7 @@ import re
 import pytest
 
 from claimloom.queries import edi, gold, hospital, patients, quality, revenue, silver
-from claimloom.session import session_settings
-from tests.support import data_folder, plan_of
+from tests.support import data_folder, plan_of, session_settings
 
 
 @pytest.fixture

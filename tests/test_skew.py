@@ -14,9 +14,8 @@ from claimloom.operators.merge import upsert
 from claimloom.operators.ordering import with_position, with_previous
 from claimloom.operators.skew import Lookup, StandingRows, hot_key_test, join_around_hot_keys
 from claimloom.queries import quality
-from claimloom.session import session_settings
 from tests.awkward import awkward_rows, write_extracts
-from tests.support import assert_matches_sql, assert_rows, largest_partition_share, plan_of, utc
+from tests.support import assert_matches_sql, assert_rows, largest_partition_share, plan_of, session_settings, utc
 
 
 @pytest.fixture
@@ -51,6 +50,12 @@ def test_evenly_spread_keys_are_not_hot(spark, like_a_cluster):
     assert hot_key_test(spark.range(6000), ["id"]) is None
 
 
+def test_how_rare_a_hot_key_may_be_follows_the_number_of_partitions(spark):
+    rows = spark.range(33_000_000).select(F.when(F.col("id") % 1100 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert hot_key_test(rows, ["key"], partitions=200) is None
+    assert_rows(rows.where(hot_key_test(rows, ["key"], partitions=65_536)).distinct(), [(-1,)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_a_join_around_hot_keys_equals_the_plain_join(like_a_cluster, skewed, table, how):
     joined = join_around_hot_keys(skewed, table, ["key"], how)

@@ -1,4 +1,4 @@
-"""Tables change all at once or not at all, and are found again by path and by name."""
+"""Tables change all at once or not at all, and are found again by their path."""
 
 from __future__ import annotations
 
@@ -9,41 +9,38 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimloom import load_bronze, read_table, run_daily
-from claimloom.feeds import HOSPITAL_FEED
-from claimloom.session import materialize, run_together, scratch_folder, session_settings, shared_folder
-from claimloom.sources.catalog import register_lakehouse, register_table, use_namespace
+from claimloom import read_table
+from claimloom.session import materialize, run_together, scratch_folder, shared_folder, with_settings
 from claimloom.sources.storage import BatchTable, ConcurrentWriteError
-from tests.senders import DAY_1, send_lines, send_one_of_each, send_parquet, send_stays
-from tests.support import assert_rows, values_of
+from tests.support import assert_rows
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, lake):
-    lake.silver.replace(spark.range(2))
-    earlier = lake.silver.read()
-    lake.silver.replace(earlier.select((F.col("id") + 10).alias("id")))
+    lake.outbox.replace(spark.range(2))
+    earlier = lake.outbox.read()
+    lake.outbox.replace(earlier.select((F.col("id") + 10).alias("id")))
     assert_rows(earlier, [(0,), (1,)])
-    assert_rows(read_table(spark, lake.silver.folder.path), [(10,), (11,)])
+    assert_rows(read_table(spark, lake.outbox.folder.path), [(10,), (11,)])
 
 
 def test_a_failed_write_leaves_the_table_and_no_litter(spark, lake):
-    lake.silver.replace(spark.range(1))
+    lake.outbox.replace(spark.range(1))
     with pytest.raises(PySparkException):
-        lake.silver.replace(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(1)))
-    assert_rows(lake.silver.read(), [(0,)])
-    assert lake.silver.folder.names() == ["v000001"]
+        lake.outbox.replace(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(1)))
+    assert_rows(lake.outbox.read(), [(0,)])
+    assert lake.outbox.folder.names() == ["v000001"]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, lake):
-    with pytest.raises(ConcurrentWriteError), lake.silver.next() as slower:
+    with pytest.raises(ConcurrentWriteError), lake.outbox.next() as slower:
         spark.range(5).write.parquet(slower.path)
-        lake.silver.replace(spark.range(1))
-    assert_rows(lake.silver.read(), [(0,)])
+        lake.outbox.replace(spark.range(1))
+    assert_rows(lake.outbox.read(), [(0,)])
 
 
 def test_a_missing_table_says_so(lake):
-    with pytest.raises(FileNotFoundError, match="silver_unified_claims"):
-        lake.silver.read()
+    with pytest.raises(FileNotFoundError, match="daily_reports"):
+        lake.outbox.read()
 
 
 def test_a_repeated_batch_is_stored_once(spark, lake):
@@ -55,55 +52,10 @@ def test_a_repeated_batch_is_stored_once(spark, lake):
 
 def test_old_versions_are_listed_but_never_removed(spark, lake):
     for _ in range(3):
-        lake.silver.replace(spark.range(1))
+        lake.outbox.replace(spark.range(1))
     assert [folder.name for folder in lake.superseded_folders(keep=2)] == ["v000001"]
     assert [folder.name for folder in lake.superseded_folders(keep=0)] == ["v000001", "v000002"]
-    assert len(lake.silver.all()) == 3
-
-
-def test_a_catalog_entry_catches_up_with_new_batches_and_columns(spark, lake):
-    use_namespace(spark, "catching_up", lake.root.path)
-    table = lake.bronze(HOSPITAL_FEED.table)
-    send_stays(lake, "a.parquet", ("H1", "P1", "2024-02-20", 5000.0))
-    load_bronze(lake, [HOSPITAL_FEED])
-    for _ in range(2):
-        register_table("catching_up", "stays", table)
-    assert spark.sql("SELECT current_schema(), count(*) FROM stays").first() == ("catching_up", 1)
-
-    send_parquet(lake, "hospital/b.parquet", hospital_claim_id=["H2"], admission_type=["urgent"])
-    load_bronze(lake, [HOSPITAL_FEED])
-    register_table("catching_up", "stays", table)
-    assert values_of(spark.table("stays"), "hospital_claim_id", "admission_type") == [("H1", None), ("H2", "urgent")]
-    assert all(file.startswith(Path(table.folder.path).as_uri()) for file in spark.table("stays").inputFiles())
-
-
-def test_a_table_that_changed_a_type_does_not_keep_the_others_out_of_the_catalog(spark, lake, caplog):
-    send_stays(lake, "a.parquet", ("H1", "P1", "2024-02-20", 5000.0))
-    for copay in ("20", "19.95"):
-        send_lines(lake, f"clinic/{copay}.csv", "claim_id,copay", f"C1,{copay}")
-        load_bronze(lake)
-    register_lakehouse(lake, "partly")
-    assert spark.table(f"partly.{HOSPITAL_FEED.table}").count() == 1
-    assert "Cannot register bronze_clinic_claims_csv" in caplog.text
-
-
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
-    use_namespace(spark, "managed", (lake.root / "managed").path)
-    spark.range(3).write.saveAsTable("managed.claims")
-    lake.silver.replace(spark.range(1))
-    with pytest.raises(ValueError, match="left alone"):
-        register_table("managed", "claims", lake.silver)
-    assert spark.table("managed.claims").count() == 3
-
-
-def test_every_table_is_found_by_name_and_by_path(spark, lake):
-    send_one_of_each(lake)
-    run_daily(spark, lake.root.path, DAY_1)
-    register_lakehouse(lake, "whole_lake")
-    for name, table in lake.tables().items():
-        assert_rows(spark.table(f"whole_lake.{name}"), table.read())
-    assert len(lake.tables()) == 9
-    assert read_table(spark, (lake.root / "bronze" / HOSPITAL_FEED.table).path).count() == 1
+    assert len(lake.outbox.all()) == 3
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -121,11 +73,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_settings_are_put_back(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.caseSensitive": "true"}):
-        assert spark.conf.get("spark.sql.caseSensitive") == "true"
+def test_a_plan_runs_under_its_own_settings_and_the_callers_session_keeps_its(spark):
+    rows = with_settings(spark.range(100), {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"})
+    assert rows.repartition("id").select(F.spark_partition_id()).distinct().count() == 7
+    assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-    assert spark.conf.get("spark.sql.caseSensitive", None) is None
 
 
 def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):

@@ -14,9 +14,10 @@ from claimloom.operators.harmonize import CLAIM_COLUMNS, union_drifted
 from claimloom.operators.summaries import daily_financial_summary
 from claimloom.queries import gold, silver, streams
 from claimloom.sources.extracts import STORED_CLAIMS, stream_extract, stream_feed
+from claimloom.sources.keyed_table import KeyedTable
 from claimloom.streaming.claims import LiveDailySummary, LivePatientSummary
-from claimloom.streaming.keyed_table import KeyedTable
 from claimloom.streaming.monitors import DischargeVisitAlerts, FeedHealthMonitor, ResendFilter
+from claimloom.streaming.runner import drain_with_small_state
 from claimloom.streaming.touched_days import MAX_RANGES, near_days_of
 from tests.awkward import awkward_rows, write_extracts
 from tests.senders import CLINIC_HEADER, DAY_1, DAY_2, send_lines, send_one_of_each
@@ -126,22 +127,42 @@ def test_the_live_job_goes_on_through_a_type_change_and_a_new_feed(lake):
     assert values_of(live.silver.rejects.read(), "total_amount", BATCH_ID) == [(1.0, 0), (7.0, 1)]
 
 
+def test_the_live_job_takes_a_backlog_in_bounded_batches(lake):
+    send_one_of_each(lake)
+    load_bronze(lake, clock=DAY_1)
+    live = run_live(lake, files_per_batch=3)
+    update_silver(lake)
+    assert len(live.silver.claims.batch_ids()) > 1
+    assert_rows(live.read(), daily_financial_summary(lake.silver.read()))
+
+
+def test_a_stream_with_small_state_leaves_the_callers_session_alone(spark, lake, extracts):
+    seen = []
+
+    def look(batch, batch_id):
+        batch.collect()
+        seen.append([session.conf.get("spark.sql.shuffle.partitions") for session in (spark, batch.sparkSession)])
+
+    drain_with_small_state(stream_extract(spark, extracts["awkward"], STORED_CLAIMS).groupBy().count(), look, lake.root)
+    assert seen == [["4", "2"]]
+
+
 def test_a_keyed_table_folds_its_changes_without_altering_its_rows(spark, lake):
     table = KeyedTable(lake.root / "keyed", ["key"], ["version"], fold_share=100, max_pending=2)
     batches = [[("a", 2), (None, 1), ("b", 1)], [("a", 1), (None, 2)], [("c", 1), ("b", 3)], [("c", 2)]]
     for batch_id, rows in enumerate(batches):
         table.merge(spark.createDataFrame(rows, "key string, version int"), batch_id)
-    assert table.copies.batch_ids() == [2]
+    assert table.copies.batch_ids() == [0, 2]
     assert_rows(table.read(), [("a", 2), (None, 2), ("b", 3), ("c", 2)])
     assert_rows(table.read(as_of=1), [("a", 2), (None, 2), ("b", 1)])
 
 
 def test_a_batchs_days_become_a_few_ranges_that_reach_the_scan(spark, lake):
     days = spark.range(-20_000, 20_000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
-    lake.silver.replace(days)
+    lake.outbox.replace(days)
     for every, most_read in ((15_000, 100), (40_000 // (3 * MAX_RANGES), 30_000)):
         touched = days.where(F.unix_date("day") % every == 0)
-        read = lake.silver.read().where(near_days_of(touched, "day", margin_days=7))
+        read = lake.outbox.read().where(near_days_of(touched, "day", margin_days=7))
         needed = touched.select(F.explode(F.sequence(F.date_sub("day", 7), F.date_add("day", 7))))
         assert needed.intersect(days).subtract(read).isEmpty()
         assert read.count() < most_read
