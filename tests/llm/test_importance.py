@@ -13,7 +13,8 @@ from tests.support import assert_rows, data_folder, rows_of, values_of
 
 
 def share_kept_by_quality(verdicts, labels) -> dict[int, float]:
-    return dict(rows_of(verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
+    labelled = verdicts.join(labels, "doc_id").selectExpr("quality", "int(kept)")
+    return dict(rows_of(labelled.groupBy("quality").avg("kept")))
 
 
 def test_held_out_good_documents_stay_and_poor_ones_go(spark):

@@ -45,7 +45,7 @@ def test_the_pairs_are_those_of_comparing_all_with_all(spark, similarity, monkey
     texts, width = edited_copies(), similarity.width
     firsts = {texts.index(text): text.split() for text in texts if text}
     sets = {at: {tuple(its[n : n + width]) for n in range(max(len(its) - width, 0) + 1)} for at, its in firsts.items()}
-    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)}
+    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
     least = Fraction(str(similarity.threshold))
 
     pairs, members = similar_pairs(table(spark, list(enumerate(texts)), TEXTS), similarity)

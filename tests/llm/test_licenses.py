@@ -29,7 +29,8 @@ def scanned(spark, texts, *options):
 
 def test_every_template_is_found_inside_other_text(spark):
     choose = random.Random(7)
-    expected = {f"{prose(choose, 90)}\n\n{each.text}\n\n{prose(choose, 90)}": each.license for each in standard_templates()}
+    before, after = prose(choose, 90), prose(choose, 90)
+    expected = {f"{before}\n\n{each.text}\n\n{after}": each.license for each in standard_templates()}
     assert_rows(scanned(spark, expected).select("text", "license", "dice"), [(*pair, 1.0) for pair in expected.items()])
 
 

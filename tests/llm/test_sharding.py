@@ -57,7 +57,8 @@ def test_every_document_is_stored_whole(spark):
     folder = data_folder("sf0.001")
     texts = rows_of(read_corpus_table(spark, folder).select("doc_id", F.col("text").cast("binary")))
     listed = document_shards(spark, folder)
-    assert_rows(listed.drop("shard", "slot"), [(id, len(text) + 8, zlib.crc32(text), "rows", None) for id, text in texts])
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in texts]
+    assert_rows(listed.drop("shard", "slot"), expected)
     assert_rows(listed.select("shard", "slot"), all_places(len(texts), SHARDS))
 
 
