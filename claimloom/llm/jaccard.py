@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import WORD_BYTES, lists_of, map_slices, ngram_hashes, offsets_of, small_slices, token_hashes
@@ -27,13 +27,13 @@ from claimloom.llm.rows import merge_groups, packed, unpacked
 from claimloom.operators.skew import Lookup, join_around_hot_keys
 from claimloom.session import materialize, materialize_and_release
 
-# Verifying a candidate costs about as much, per shingle of the set, as this many rows of the prefix join.
+# Verifying a candidate costs about as much, per shingle of the set, as looking up this many prefix shingles.
 _VERIFICATION_COST = 0.25
-# The texts that have a common shingle in their prefix are dealt out in lanes of about this many.
+# The texts that have a common passage in their prefix are dealt out in lanes of about this many.
 _LANE_TEXTS = 2_000
 # Pivots are tried while forming all open pairs would take more than this many rows per prefix entry.
 _CROWDED = 3
-_ENTRY = ("private", "size", "node", "group", "position", "matches")
+_ENTRY = ("private", "size", "node", "group", "position", "length", "matches")
 
 
 @dataclass(frozen=True)
@@ -203,98 +203,119 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """An entry for each shingle in a set's adaptive prefix that some other set has too.
+    """An entry for each ``passage`` in a set's adaptive prefix: the shingles that exactly the same sets share.
 
-    ``position`` counts from 1 in the order from rare to common, in which the set's ``private`` shingles come first.
+    A passage's ``length`` shingles are adjacent in the order from rare to common, so one row stands for them all.
+    ``position`` counts the shingles before them, of which the set's ``private`` ones come first.
     """
     holders = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = holders.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = join_around_hot_keys(holders, frequencies, ["shingle"], "inner").repartition("node")
-    ranked = shared.groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared")
+    shingles = holders.groupBy("shingle").agg(
+        F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("passage")
     )
-    overlap = similarity.least_overlap(F.col("size"))
-    lengths = {"private": F.col("size") - F.size("shared"), "shortest": (F.size("shared") - overlap + 1).cast("int")}
-    ranked = ranked.withColumns(lengths).where("shortest > 0")
-    ranked = ranked.withColumn("matches", _cheapest_matches(F.least(overlap, F.lit(similarity.max_matches))))
-    prefix = F.slice("shared", 1, F.col("shortest") + F.col("matches") - 1)
-    entries = ranked.select("node", "size", "private", "matches", F.posexplode(prefix))
-    position = (F.col("private") + F.col("pos") + 1).alias("position")
-    return materialize_and_release(entries.select("node", "size", "private", "matches", position, "col.shingle"))
+    shared = join_around_hot_keys(holders, shingles.where("frequency > 1"), ["shingle"], "inner")
+    passages = shared.groupBy("node", "size", "frequency", "passage").agg(F.count("*").alias("length"))
+
+    whole_set = Window.partitionBy("node")
+    before = whole_set.orderBy("frequency", "passage").rowsBetween(Window.unboundedPreceding, -1)
+    private = F.col("size") - F.sum("length").over(whole_set)
+    placed = passages.withColumns(
+        {
+            "private": private,
+            "position": private + F.zeroifnull(F.sum("length").over(before)),
+            "spare": F.col("size") - similarity.least_overlap(F.col("size")),
+        }
+    )
+    options = [
+        F.struct(F.sum(_cost(matches)).over(whole_set).alias("cost"), F.lit(matches).alias("matches"))
+        for matches in range(1, similarity.max_matches + 1)
+    ]
+    cheapest = F.least(F.array_min(F.array(*options)).matches, F.col("size") - F.col("spare"))
+    entries = placed.withColumn("matches", cheapest).where("private <= spare and position < spare + matches")
+    return materialize_and_release(entries.drop("frequency", "spare"))
 
 
-def _cheapest_matches(most: Column) -> Column:
-    """The number of required matches at which a set's join rows and verifications are estimated to cost least.
+def _cost(matches: int) -> Column:
+    """What a passage in the shortest prefix is estimated to cost its set if so many matches are required.
 
-    A prefix meets as many rows as other sets hold its shingles. Each candidate uses up ``matches`` of these rows,
-    and at least one of them comes from the shortest prefix.
+    Every other set that holds it is followed along the longer prefix. That set then has to be verified the more
+    surely, the more of the matches the passage supplies by itself.
     """
-
-    def rows_met(length: Column) -> Column:
-        return F.aggregate(F.slice("shared", 1, length), F.lit(0.0), lambda rows, entry: rows + entry.frequency - 1)
-
-    def option(matches: Column) -> Column:
-        rows = rows_met(F.col("shortest") + matches - 1)
-        candidates = F.least(rows_met(F.col("shortest")), rows / matches)
-        return F.struct(rows + _VERIFICATION_COST * F.col("size") * candidates, matches.alias("matches"))
-
-    return F.array_min(F.transform(F.sequence(F.lit(1), most.cast("int")), option)).matches
+    verification = _VERIFICATION_COST * F.col("size") * F.least(F.col("length") / matches, F.lit(1.0))
+    return F.when(F.col("position") <= F.col("spare"), (F.col("frequency") - 1) * (matches + verification))
 
 
 def _is_visitor(similarity: Similarity) -> Column:
     """Whether an entry lies in the shorter prefix that is enough for the smaller set of a pair."""
-    size = F.col("size")
-    return F.col("position") <= size - similarity.least_overlap(size, size) + F.col("matches")
+    return F.col("position") <= F.col("size") - similarity.least_overlap(F.col("size"), F.col("size"))
 
 
 def _contested(entries: DataFrame, similarity: Similarity) -> Lookup:
-    """The shingles on which different groups meet, each with its ``largest`` group and its ``pivot`` entry.
+    """The passages on which different groups meet, each with its ``largest`` group and its ``pivot`` entry.
 
     The pivot is the set with the fewest private shingles, which in a crowd of near copies lies nearest to the middle.
     """
-    tallies = entries.groupBy("shingle", "group").agg(
+    tallies = entries.groupBy("passage", "group").agg(
         F.count("*").alias("entries"),
         F.count_if(_is_visitor(similarity)).cast("decimal(19)").alias("visitors"),
         F.min(F.struct(*_ENTRY)).alias("pivot"),
     )
-    shingles = tallies.groupBy("shingle").agg(
+    passages = tallies.groupBy("passage").agg(
         F.sum("entries").alias("entries"),
         F.max("entries").alias("insiders"),
         (F.sum("visitors") * F.sum("entries") - F.sum(F.col("visitors") * F.col("entries"))).alias("meetings"),
         F.max_by("group", "entries").alias("largest"),
         F.min("pivot").alias("pivot"),
     )
-    return Lookup(shingles.where("meetings > 0"), ["shingle"], pairs=F.sum("meetings"), all_entries=F.sum("entries"))
+    return Lookup(passages.where("meetings > 0"), ["passage"], pairs=F.sum("meetings"), all_entries=F.sum("entries"))
 
 
 def _pivot_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set, the one pivot of another group that it shares most prefix shingles with."""
     meetings = entries.select(F.struct(*_ENTRY).alias("a"), F.col("pivot").alias("b"))
-    return _candidates(meetings, similarity).groupBy("a").agg(F.max_by("b", "shared").alias("b"))
+    candidates = _counted(meetings, similarity).where("shared >= matches")
+    return candidates.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
 
 
 def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """All candidates from different groups. A shingle's largest group has lanes of its own, which it does not visit."""
+    """All candidates from different groups.
+
+    Pairs are found in the shortest prefixes. A longer prefix often reaches into a passage that very many sets hold, so
+    it is only looked up, for the pairs that still lack matches.
+    """
+    a, b = F.col("a"), F.col("b")
+    met = materialize(_counted(_meetings(entries, similarity).where(_slack(a, b, similarity) >= 0), similarity))
+    wrapped = entries.select("passage", F.struct(*_ENTRY), "node")
+    of_a, of_b = (wrapped.toDF("passage", end, f"{end}_node") for end in "ab")
+    lacking = met.where("shared < matches").select(a.node.alias("a_node"), b.node.alias("b_node"))
+    followed = _counted(lacking.join(of_a, "a_node").join(of_b, ["b_node", "passage"]), similarity)
+    return met.union(followed).where("shared >= matches")
+
+
+def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries ``a`` with the entries ``b`` of larger sets on their passage. The largest group does not visit itself."""
     is_insider = F.col("group") == F.col("largest")
     inner, outer = (F.ceil(texts / _LANE_TEXTS) for texts in (F.col("insiders"), F.expr("entries - insiders")))
     home = F.when(is_insider, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
     visited = F.explode(F.sequence(F.lit(0), F.when(is_insider, outer).otherwise(outer + inner) - 1))
     entry = F.struct(*_ENTRY)
-    hosts = entries.select("shingle", home.alias("lane"), entry.alias("b"))
-    visitors = entries.where(_is_visitor(similarity)).select("shingle", visited.alias("lane"), entry.alias("a"))
-    meetings = visitors.join(hosts, ["shingle", "lane"]).where("(a.size, a.node) < (b.size, b.node)")
-    return _candidates(meetings, similarity)
+    hosts = entries.select("passage", home.alias("lane"), entry.alias("b"))
+    visitors = entries.where(_is_visitor(similarity)).select("passage", visited.alias("lane"), entry.alias("a"))
+    return visitors.join(hosts, ["passage", "lane"]).where("(a.size, a.node) < (b.size, b.node)")
+
+
+def _slack(a: Column, b: Column, similarity: Similarity) -> Column:
+    """How many shingles, from the passage on which they meet, two sets can afford not to share."""
+    return F.least(a.size - a.position, b.size - b.position) - similarity.least_overlap(a.size, b.size)
 
 
-def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of entries ``a`` and ``b`` that met on a shingle, the pairs whose sizes, positions and matches allow a link."""
+def _counted(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of sets from different groups, with the ``matches`` it needs and its ``shared`` prefix shingles."""
     a, b = F.col("a"), F.col("b")
-    overlap, matches = similarity.least_overlap(a.size, b.size), F.least(a.matches, b.matches)
-    in_reach = [(end.size >= overlap) & (end.position <= end.size - overlap + matches) for end in (a, b)]
-    meetings = meetings.where((a.group != b.group) & in_reach[0] & in_reach[1])
-    ends = [F.struct(f"{end}.node", f"{end}.group").alias(end) for end in ("a", "b")]
-    counted = meetings.select(*ends, matches.alias("matches")).groupBy("a", "b", "matches")
-    return counted.agg(F.count("*").alias("shared")).where("shared >= matches")
+    matches = F.least(a.matches, b.matches)
+    shared = F.least(a.length, _slack(a, b, similarity) + matches)
+    ends = [F.struct(f"{end}.node", f"{end}.group").alias(end) for end in "ab"]
+    pairs = meetings.where((a.group != b.group) & (shared > 0)).select(*ends, matches, shared)
+    return pairs.toDF("a", "b", "matches", "shared").groupBy("a", "b", "matches").agg(F.sum("shared").alias("shared"))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
