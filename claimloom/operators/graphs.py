@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import Lookup, StandingRows
-from claimloom.session import materialize_and_measure
+from claimloom.session import materialize_and_measure, store_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[Lookup] = []
     for step in count():
         edges = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        edges, left = materialize_and_measure(edges.distinct(), edges=F.count("*"))
+        # A checkpoint inherits its plan's estimated size, which each pass cubes until planning takes hours. A stored
+        # table has its true size.
+        keep = materialize_and_measure if step % 3 else store_and_measure
+        edges, left = keep(edges.distinct(), edges=F.count("*"))
         if not left["edges"]:
             break
         # Keeping a seed for two passes lets any star collapse completely, however many leaves it has.

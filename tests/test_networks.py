@@ -130,3 +130,8 @@ def test_a_set_needs_one_claim_in_a_thousand_and_a_placeholder_claim_adds_no_set
     found = frequent_diagnosis_sets(spark.createDataFrame(mentions, ["claim_id", "diagnosis_codes"]))
     sets = [list(codes) for size in (2, 3, 4) for codes in combinations("abcd", size)]
     assert_rows(found, [(codes, 7, 0.001) for codes in sets])
+
+
+def test_a_chain_that_takes_many_passes_is_still_planned_quickly(spark):
+    components = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert components.groupBy("component").count().first()["count"] == 100_001
