@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.expressions import or_empty
+from claimloom.llm.expressions import in_chunks, let, or_empty
 
 # The markers that open and close a block of each usual role.
 ROLE_MARKERS = {
@@ -21,6 +21,8 @@ ROLE_MARKERS = {
     "user": ("[INST]", "[/INST]"),
     "assistant": ("[ANSWER]", "</s>"),
 }
+# Appending to an array copies it and a substring is counted from the start, so long arrays are worked in chunks.
+_CHUNK = 128
 
 
 def _any_of(strings: Iterable[str]) -> str:
@@ -97,7 +99,16 @@ class ChatTemplate:
 
     def read_loss_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
-        return F.array_join(F.transform(spans, lambda at: self.unescape(formatted.substr(at.start + 1, at.length))), "")
+
+        def under(chunk: Column) -> Column:
+            first, last = chunk[0].start, F.element_at(chunk, -1)
+
+            def texts(region: Column) -> Column:
+                return F.transform(chunk, lambda at: self.unescape(region.substr(at.start - first + 1, at.length)))
+
+            return let(formatted.substr(first + 1, last.start + last.length - first), texts)
+
+        return F.array_join(F.flatten(F.transform(in_chunks(spans, _CHUNK), under)), "")
 
 
 def format_chats(
@@ -123,18 +134,23 @@ def format_chats(
     chats = turns.groupBy(*groups).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     names = chats.columns[:-1]
 
-    def segments_of(block: Column) -> Column:
-        trained = block.role == trained_role
+    def segments_of(blocks: Column) -> Column:
+        def of_block(block: Column, at: Column) -> Column:
+            # A block goes on where a run of one role reaches from one chunk into the next.
+            goes_on_before, goes_on_after = (F.get(blocks, at + step).role.eqNullSafe(block.role) for step in (-1, 1))
+            trained = block.role == trained_role
+
+            def said(text: Column, index: Column) -> Column:
+                lead = F.when((index > 0) | goes_on_before, template.joiner).otherwise(template.opener(block.role))
+                return F.array(_segment(lead), _segment(template.escape(text), trained))
 
-        def said(text: Column, index: Column) -> Column:
-            lead = F.when(index == 0, template.opener(block.role)).otherwise(template.joiner)
-            return F.array(_segment(lead), _segment(template.escape(text), trained))
+            end = F.when(~goes_on_after, _segment(template.closer(block.role), trained & train_on_closer))
+            return F.concat(F.flatten(F.transform(block.texts, said)), F.array_compact(F.array(end)))
 
-        end = _segment(template.closer(block.role), trained & train_on_closer)
-        return F.concat(F.flatten(F.transform(block.texts, said)), F.array(end))
+        return F.concat(F.array(_segment(F.lit(template.begin))), F.flatten(F.transform(blocks, of_block)))
 
-    body = F.flatten(F.transform(_blocks(F.col("turns")), segments_of))
-    segmented = chats.select(*names, F.concat(F.array(_segment(F.lit(template.begin))), body).alias("segments"))
+    blocks = F.flatten(F.transform(in_chunks(F.col("turns"), _CHUNK), _blocks))
+    segmented = chats.select(*names, let(blocks, segments_of).alias("segments"))
     formatted = F.array_join("segments.text", "").alias("formatted")
     return segmented.select(*names, formatted, _loss_spans(F.col("segments")).alias("loss_spans"))
 
@@ -157,10 +173,18 @@ def _blocks(turns: Column) -> Column:
 
 
 def _loss_spans(segments: Column) -> Column:
-    def advance(state: Column, segment: Column) -> Column:
+    no_spans = F.array().cast("array<struct<start: int, length: int>>")
+
+    def state_of(offset: Column, spans: Column = no_spans) -> Column:
+        return F.struct(offset.alias("offset"), spans.alias("spans"))
+
+    def past_segment(state: Column, segment: Column) -> Column:
         span = F.struct(state.offset.alias("start"), F.length(segment.text).alias("length"))
         spans = F.when(segment.trained, F.concat(state.spans, F.array(span))).otherwise(state.spans)
-        return F.struct((state.offset + F.length(segment.text)).alias("offset"), spans.alias("spans"))
+        return state_of(state.offset + F.length(segment.text), spans)
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(segments, F.struct(F.lit(0).alias("offset"), no_spans.alias("spans")), advance).spans
+    def past_chunk(state: Column, chunk: Column) -> Column:
+        own = F.aggregate(chunk, state_of(state.offset), past_segment)
+        return let(own, lambda own: state_of(own.offset, F.concat(state.spans, own.spans)))
+
+    return F.aggregate(in_chunks(segments, _CHUNK), state_of(F.lit(0)), past_chunk).spans

@@ -39,3 +39,13 @@ def quotient(dividend: Column, divisor: int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often a lambda inside ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def in_chunks(items: Column, size: int) -> Column:
+    """An array as an array of its consecutive slices of ``size`` items; an empty one has none."""
+
+    def slices(items: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(size)), lambda start: start <= F.size(items))
+        return F.transform(starts, lambda start: F.slice(items, start, size))
+
+    return let(items, slices)

@@ -49,6 +49,7 @@ def test_any_turns_are_read_back_exactly(spark, template):
         for _ in range(400)
     ]
     rows += [*rows[:20], (50, 0, "assistant", "long [INST] " * 100_000)]
+    rows += [(51, turn, choose.choice(roles), text()) for turn in range(2000)]
     chats = defaultdict(list)
     for conv_id, turn, role, said in rows:
         chats[conv_id].append((turn is None, turn or 0, role or "", said or ""))
@@ -63,6 +64,14 @@ def test_any_turns_are_read_back_exactly(spark, template):
     assert_rows(digested.drop("formatted_chars"), expected)
 
 
+def test_runs_of_one_role_are_merged_throughout_a_long_conversation(spark):
+    roles = ["assistant" if turn // 300 % 2 else "user" for turn in range(30_000)]
+    [(_, formatted, spans)] = rows_of(format_chats(table(spark, [(1, *turn, "é") for turn in enumerate(roles)], TURNS)))
+    run = "[NEXT]".join("é" * 300)
+    assert formatted == "<s>" + f"[INST]{run}[/INST][ANSWER]{run}</s>" * 50
+    assert [formatted[start : start + length] for start, length in spans] == ["é"] * 15_000
+
+
 def test_a_huge_conversation_can_be_cut_into_rows(spark):
     turns = spark.range(3000).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
     parts = format_chats(turns, turns_per_row=1000)
