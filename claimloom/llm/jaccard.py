@@ -94,8 +94,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     texts, sets = _distinct_texts(docs), _linkable_sets(docs, similarity)
     entries = _prefixes(sets, similarity).withColumn("group", F.col("node"))
-    entries = _contested(entries, similarity).onto(entries, "inner")
-    links = _verified(_open_pairs(entries, similarity), sets, similarity)
+    links = _verified(_open_pairs(entries, _contested(entries, similarity), similarity), sets, similarity)
     names = Lookup(sets.join(texts, "key").select("node", "first.doc_id"), ["node"])
     for end in ("a", "b"):
         links = names.onto(links.withColumn("node", F.col(end).node), "inner").withColumn(end, F.col("doc_id"))
@@ -140,10 +139,10 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         pairs = contested.measures["pairs"]
         if not pairs:
             return members
-        entries = contested.onto(entries, "inner")
         is_crowded = _CROWDED * contested.measures["all_entries"] < pairs <= earlier_pairs / 2
-        if not is_crowded or (links := _verified(_pivot_pairs(entries, similarity), sets, similarity)).isEmpty():
-            return _linked(members, _verified(_open_pairs(entries, similarity), sets, similarity))
+        links = _verified(_pivot_pairs(entries, contested, similarity), sets, similarity) if is_crowded else None
+        if links is None or links.isEmpty():
+            return _linked(members, _verified(_open_pairs(entries, contested, similarity), sets, similarity))
         members = _linked(members, links)
         entries, earlier_pairs = Lookup(members.drop("key"), ["node"]).onto(prefixes, "inner"), pairs
 
@@ -269,21 +268,22 @@ def _contested(entries: DataFrame, similarity: Similarity) -> Lookup:
     return Lookup(passages.where("meetings > 0"), ["passage"], pairs=F.sum("meetings"), all_entries=F.sum("entries"))
 
 
-def _pivot_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_pairs(entries: DataFrame, contested: Lookup, similarity: Similarity) -> DataFrame:
     """For each set, the one pivot of another group that it shares most prefix shingles with."""
-    meetings = entries.select(F.struct(*_ENTRY).alias("a"), F.col("pivot").alias("b"))
+    meetings = contested.onto(entries, "inner").select(F.struct(*_ENTRY).alias("a"), F.col("pivot").alias("b"))
     candidates = _counted(meetings, similarity).where("shared >= matches")
     return candidates.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
 
 
-def _open_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _open_pairs(entries: DataFrame, contested: Lookup, similarity: Similarity) -> DataFrame:
     """All candidates from different groups.
 
     Pairs are found in the shortest prefixes. A longer prefix often reaches into a passage that very many sets hold, so
     it is only looked up, for the pairs that still lack matches.
     """
     a, b = F.col("a"), F.col("b")
-    met = materialize(_counted(_meetings(entries, similarity).where(_slack(a, b, similarity) >= 0), similarity))
+    meetings = _meetings(contested.onto(entries, "inner"), similarity)
+    met = materialize(_counted(meetings.where(_slack(a, b, similarity) >= 0), similarity))
     wrapped = entries.select("passage", F.struct(*_ENTRY), "node")
     of_a, of_b = (wrapped.toDF("passage", end, f"{end}_node") for end in "ab")
     lacking = met.where("shared < matches").select(a.node.alias("a_node"), b.node.alias("b_node"))

@@ -25,9 +25,9 @@ from tests.support import assert_rows, data_folder, values_of
 TEXTS = "doc_id long, text string"
 
 
-def edited_copies() -> list[str]:
+def edited_copies(seed: int = 9) -> list[str]:
     """Chains and crowds of copies with similarities on both sides of the thresholds, some with a common passage."""
-    choose, texts = random.Random(9), []
+    choose, texts = random.Random(seed), []
     passage = words(choose, 40)
     for size in (1, 4, 5, 8, 20, 60, 200):
         family = [words(choose, size)]
@@ -39,10 +39,12 @@ def edited_copies() -> list[str]:
     return [" ".join(text) for text in texts]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(0.4, width=2, max_matches=3)])
-def test_the_pairs_are_those_of_comparing_all_with_all(spark, similarity, monkeypatch):
+@pytest.mark.parametrize(
+    ("similarity", "seeds"), [(Similarity(), range(4, 10)), (Similarity(0.4, width=2, max_matches=3), [9])]
+)
+def test_the_pairs_are_those_of_comparing_all_with_all(spark, similarity, seeds, monkeypatch):
     monkeypatch.setattr(jaccard, "_LANE_TEXTS", 7)
-    texts, width = edited_copies(), similarity.width
+    texts, width = [text for seed in seeds for text in edited_copies(seed)], similarity.width
     firsts = {texts.index(text): text.split() for text in texts if text}
     sets = {at: {tuple(its[n : n + width]) for n in range(max(len(its) - width, 0) + 1)} for at, its in firsts.items()}
     shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
