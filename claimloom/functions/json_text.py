@@ -14,6 +14,20 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 REPEATED_KEY_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 EXACT_KEY_SETTINGS = {"spark.sql.caseSensitive": "true", **REPEATED_KEY_SETTINGS}
 
+# Group 1 is all up to the next number outside a string, and group 2 that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NUMBER_KEY = "claimloom_number"
+
+
+def wrap_numbers(text: Column | str) -> Column:
+    """A JSON object with each number as a string in an object, where no parser changes its digits; else null."""
+    return F.when(opens_json_object(text), F.regexp_replace(text, _NEXT_NUMBER, f'$1{{"{_NUMBER_KEY}":"$2"}}'))
+
+
+def unwrap_numbers(text: Column | str) -> Column:
+    """Undo ``wrap_numbers`` in JSON that Spark has written."""
+    return F.regexp_replace(text, rf'\{{"{_NUMBER_KEY}":"([^"]++)"\}}', "$1")
+
 
 def read_json(text: Column | str, schema: DataType | str) -> Column:
     """Parse standard JSON. A string field takes any value, objects and arrays as their JSON text."""

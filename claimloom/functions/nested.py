@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from claimloom.functions.json_text import read_json
+from claimloom.functions.json_text import read_json, unwrap_numbers, wrap_numbers
 from claimloom.functions.values import finite, parse_amount, parse_date, utc_day
 
 # Field metadata that keeps the sender's spelling when a column had to be stored under another name.
@@ -108,12 +108,12 @@ def _cast_sql(value: str, wanted: DataType) -> str:
     return f"try_cast({value} AS {ddl})"
 
 
-def field_at(df: DataFrame, path: str, from_json_as: DataType = StringType()) -> tuple[Column, DataType]:
+def field_at(df: DataFrame, path: str) -> tuple[Column, DataType]:
     """The value and type at a dotted path, through structs or JSON text. A field never sent is null text."""
-    value, data_type, names = None, df.schema, path.split(".")
-    for depth, name in enumerate(names, 1):
+    value, data_type = None, df.schema
+    for name in path.split("."):
         if isinstance(data_type, StringType):
-            data_type = StructType([StructField(name, from_json_as if depth == len(names) else StringType())])
+            data_type = StructType([StructField(name, StringType())])
             value = read_json(value, data_type)
         field = find_field(data_type, name) if isinstance(data_type, StructType) else None
         if field is None:
@@ -151,12 +151,15 @@ def date_at(df: DataFrame, path: str) -> Column:
     return parse_date(convert(value, data_type, StringType()))
 
 
-def json_at(df: DataFrame, path: str) -> Column:
-    """The value at a dotted path as JSON text, so a string has its quotes and a number all its digits."""
-    value, data_type = field_at(df, path, VariantType())
-    if isinstance(data_type, (*_CONTAINERS, VariantType)):
-        return F.nullif(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null"))
-    return F.to_json(value.cast("variant"))
+def json_at(df: DataFrame, column: str, name: str) -> Column:
+    """A field of a struct or JSON text column, as JSON text: a string has its quotes and a number its digits."""
+    whole, whole_type = field_at(df, column)
+    value, data_type = field_at(df, f"{column}.{name}")
+    if isinstance(whole_type, StringType):
+        value = read_json(wrap_numbers(whole), StructType([StructField(name, VariantType())]))[name]
+    elif not isinstance(data_type, _CONTAINERS):
+        value = value.cast("variant")
+    return unwrap_numbers(F.nullif(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null")))
 
 
 def hash_parts(value: Column, data_type: DataType) -> list[Column]:

@@ -99,3 +99,8 @@ def only_adds_fields(known: DataType, wider: DataType) -> bool:
 def as_text_columns(names: Iterable[str]) -> StructType:
     """A schema in which every named column is text."""
     return StructType([StructField(name, StringType()) for name in names])
+
+
+def as_text_fields(schema: StructType) -> StructType:
+    """The schema's columns, each as text."""
+    return StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in schema])

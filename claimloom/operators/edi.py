@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from claimloom.functions.json_text import REPEATED_KEY_SETTINGS, read_json_object
+from claimloom.functions.json_text import REPEATED_KEY_SETTINGS, read_json_object, unwrap_numbers, wrap_numbers
 from claimloom.functions.money import HALF_CENT
 from claimloom.functions.nested import amount_at, json_at, text_at, value_at
 from claimloom.functions.values import base_name, finite
@@ -65,17 +65,21 @@ def edi_json_fields(bronze: DataFrame) -> DataFrame:
         text_at(bronze, "subscriber.member_id").alias("member_id"),
         text_at(bronze, "billing_provider.organization_name").alias("provider"),
         amount_at(bronze, "claim_information.total_claim_charge_amount").alias("total_amount"),
-        json_at(bronze, "claim_information.diagnosis_codes").alias("diagnoses"),
-        json_at(bronze, "claim_information.service_lines").alias("service_lines"),
+        json_at(bronze, "claim_information", "diagnosis_codes").alias("diagnoses"),
+        json_at(bronze, "claim_information", "service_lines").alias("service_lines"),
         INGESTED_AT,
     )
 
 
 def edi_json_fields_of_lines(lines: DataFrame) -> DataFrame:
     """``edi_json_fields`` straight from raw lines with a ``landed_at``. Broken lines give no row."""
-    claim = read_json_object("line_text", StructType.fromDDL(_HEADLINE_FIELDS))
+    claim = read_json_object(wrap_numbers("line_text"), StructType.fromDDL(_HEADLINE_FIELDS))
     # A filter on the parsed claim would be pushed below the parse and repeat it.
     claims = lines.select(F.inline(F.array_compact(F.array(claim))), F.col("landed_at").alias(INGESTED_AT))
+    for part in StructType.fromDDL(_HEADLINE_FIELDS):
+        for name in (field.name for field in part.dataType if field.dataType == StringType()):
+            whole = F.col(part.name)
+            claims = claims.withColumn(part.name, whole.withField(name, unwrap_numbers(whole[name])))
     return edi_json_fields(claims)
 
 

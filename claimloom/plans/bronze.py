@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.feeds import FEEDS, Feed, by_table, choose_feeds
-from claimloom.functions.json_text import REPEATED_KEY_SETTINGS
 from claimloom.functions.schemas import as_text_columns, widen
 from claimloom.functions.values import utc_clock
 from claimloom.lineage import FILE_NAME, INGESTED_AT, with_tags
@@ -100,7 +99,6 @@ def _tuned(lake: Lakehouse) -> Lakehouse:
     """The lakehouse in a session that suits loading senders' files."""
     settings = {
         **COMPILABLE_CODE,
-        **REPEATED_KEY_SETTINGS,
         # Left alone, Spark starts a task for each file of a batch just to learn its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lake.spark.sparkContext.defaultParallelism),
         # It also counts every file as 4 MB more than it is, so that one large file among small ones is not split.

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, NullType, StringType, StructField, Struc
 from claimloom.feeds import Feed
 from claimloom.functions.csv_text import narrowest_type
 from claimloom.functions.nested import sent_name
-from claimloom.functions.schemas import as_text_columns
+from claimloom.functions.schemas import as_text_columns, as_text_fields
 from claimloom.functions.values import source_file_path
 from claimloom.operators.csv_lines import csv_headers, csv_records, field_value, fits_header
 from claimloom.operators.harmonize import stack
@@ -43,8 +43,7 @@ def read_csv_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading:
     columns = {name: f"_{number}" for number, name in enumerate(names)}
     values = {columns[name]: field_value(F.col("places")[at], dialect.null_text) for at, name in enumerate(names)}
     texts, inferred = _watched(records.withColumns(values).select("file_name", "broken", *values), columns, feed, table)
-    fields = table.widened(schema_hints(feed), as_text_columns(names))
-    stored = StructType([StructField(field.name, StringType(), metadata=field.metadata) for field in fields])
+    stored = as_text_fields(table.widened(schema_hints(feed), as_text_columns(names)))
     sent = [F.col(columns[name]) if name in columns else F.lit(None).cast("string") for name in map(sent_name, stored)]
     record = F.struct(*(text.alias(name) for text, name in zip(sent, stored.names)))
     return Reading(stored, texts.select("file_name", record.alias("record"), "broken"), broken_lines, inferred)

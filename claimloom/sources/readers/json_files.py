@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from claimloom.feeds import Feed
-from claimloom.functions.json_text import read_json_object
+from claimloom.functions.json_text import read_json_object, unwrap_numbers, wrap_numbers
 from claimloom.functions.nested import sent_name
-from claimloom.functions.schemas import as_text_columns
+from claimloom.functions.schemas import as_text_columns, as_text_fields
 from claimloom.functions.values import is_blank
 from claimloom.operators.json_lines import json_schema, top_level_keys
 from claimloom.sources.bronze import BronzeTable
@@ -21,18 +21,23 @@ def read_json_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading
     """One pass infers a schema from all the lines, so that no field of any line is lost when they are parsed."""
     found = json_schema(batch) if feed.typed else as_text_columns(top_level_keys(batch))
     schema = table.widened(schema_hints(feed), with_text_ids(found, feed))
-    # Read as text, a nested object would have its long decimals cut to doubles.
-    variants = StructType([StructField(sent_name(field), VariantType()) for field in schema])
+    stored = schema if feed.typed else as_text_fields(schema)
     lines = with_serial(batch)
+    # A value that is kept as text is to keep its digits, which parsing would cut to those of a double.
+    text = F.col("line_text") if feed.typed else wrap_numbers("line_text")
     records = (
         lines.where(~is_blank("line_text"))
-        .withColumn("record", read_json_object("line_text", _as_sent(schema) if feed.typed else variants).cast(schema))
+        .withColumn("record", read_json_object(text, _as_sent(stored)).cast(stored))
         .withColumn("broken", F.isnull("record"))
     )
+    if not feed.typed:
+        values = (unwrap_numbers(F.col("record")[name]).alias(name) for name in schema.names)
+        records = records.withColumn("record", F.struct(*values))
     return Reading(
-        schema,
+        stored,
         records.select("file_name", "record", "broken"),
         lambda files: numbered_broken_lines(records, lines, files),
+        lambda: schema,
     )
 
 

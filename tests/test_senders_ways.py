@@ -157,7 +157,7 @@ def test_a_declared_table_takes_moved_new_and_retyped_columns_from_new_files_alo
 
 def test_diagnoses_and_service_lines_parse_back_to_what_was_sent(spark, lake):
     values = ['"E11"', '"null"', "null", "[]", '{"b": null, "a": "é\\n"}', '[{"price": 0.12345678901234567890123}]']
-    values.append('{"a": 1, "a": 1}')
+    values += ['{"a": 1, "a": 1}', f'[-0.{"123" * 20}, 1e999, "5.0 \\" 6"]']
     claim = '{{"claim_information": {{"claim_id": "{0}", "diagnosis_codes": {1}, "service_lines": {1}}}}}'
     lines = [claim.format(number, value) for number, value in enumerate(values)]
     send_lines(lake, "edi_837/a.json", *lines)
