@@ -25,7 +25,7 @@ from claimloom.session import materialize, store, store_and_measure
 _log = logging.getLogger(__name__)
 
 # A larger meeting is cut into parts of about this many vectors, of which every two meet in a task of their own.
-_PART_SIZE = 512
+_PART_SIZE = 128
 # The descent has settled when a pass adds less than this share to the links, or to the vectors that have one.
 _SETTLED = 1e-4
 _LISTS = "node long, links array<long>, near array<struct<cosine: float, node: long>>"
@@ -84,26 +84,36 @@ def find_near_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
         _log.warning("The recall is only %.3f after %d starts.", recall, descent.max_starts)
 
     points = points.drop("vector")
-    ends = graph.join(points, "node").select("node", "vec_id", "copies", F.explode("links").alias("other"))
-    linked_rows = ends.groupBy(F.col("other").alias("node")).agg(F.sum("copies").alias("linked_rows"))
-    edges = graph.select(F.col("node").alias("a"), F.explode("links").alias("b")).where("a < b")
-    members = points.join(linked_rows, "node", "left").where("copies > 1 or linked_rows > 0")
-    members = materialize(merge_groups(members.withColumn("group", F.col("node")), edges))
+    lists = graph.select("node", "links").join(points, "node", "right").where("copies > 1 or size(links) > 0")
+    copied = lists.where("copies > 1").select(F.explode("links").alias("node"), "copies")
+    further_copies = copied.groupBy("node").agg(F.sum(F.col("copies") - 1).alias("further_copies"))
+    n_links = F.col("copies") - 1 + F.zeroifnull(F.array_size("links")) + F.zeroifnull("further_copies")
+    members = lists.withColumn("group", F.col("node")).join(further_copies, "node", "left")
+    members = members.select("key", "vec_id", "group", n_links.alias("n_links"))
+    members = materialize(merge_groups(members, _connecting_edges(graph)))
     members = Lookup(members.groupBy("group").agg(F.min("vec_id").alias("least_id")), ["group"]).onto(members)
 
     component = F.coalesce("least_id", "row.vec_id")
     added = {
-        "n_links": F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked_rows"),
+        "n_links": F.zeroifnull("n_links"),
         "component_id": component,
         "kept": F.coalesce(component == F.col("row.vec_id"), F.lit(False)),
     }
-    findings = Lookup(members.select("key", "copies", "linked_rows", "least_id"), ["key"])
+    findings = Lookup(members.select("key", "n_links", "least_id"), ["key"])
     others = points.select(F.col("node").alias("other"), F.col("vec_id").alias("other_id"))
     pair = F.sort_array(F.array("vec_id", "other_id"))
+    ends = lists.select("node", "vec_id", F.explode("links").alias("other"))
     links = ends.where("node < other").join(others, "other").select(pair[0], pair[1]).toDF("vec_id", "other_id")
     return NearDuplicates(unpacked(findings.onto(rows).withColumns(added), list(added)), links, recall)
 
 
+def _connecting_edges(graph: DataFrame) -> DataFrame:
+    """Enough links to connect all that the graph connects: of vectors linked with the same ones, only one's."""
+    circles = graph.where("size(links) > 0").select("node", F.sort_array(F.array_append("links", F.col("node"))))
+    distinct = circles.toDF("node", "circle").groupBy("circle").agg(F.min("node").alias("a"))
+    return distinct.select("a", F.explode("circle").alias("b"))
+
+
 def _digest() -> Column:
     """What equal vectors of one label share; null for a row that links with nothing."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
