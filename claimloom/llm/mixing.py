@@ -18,8 +18,8 @@ from claimloom.llm.rows import annotated, document_key, packed, unpacked
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize
 
-# Log ranks are summed in steps this fine, of which none holds more than about a 4,000th of a source.
-_STEPS = 1024
+# Log ranks are summed in ever finer steps, so many to a unit. The finest holds about a 65,000th of a source at most.
+_STEPS = (4, 256, 16_384)
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -134,18 +134,21 @@ def _share_out(rows: DataFrame, groups: Sequence[str], budget: Column, weight: C
 def _last_taken(ranked: DataFrame) -> Lookup:
     """Per source, the rank and key of the last document in its sample.
 
-    Sums per step of rank show in which step the sample fills up, and only that step's documents are sorted.
+    Sums per step of rank show in which step the sample fills up. That step is cut into finer ones, and only the
+    documents of the finest are sorted.
     """
-    ranked = ranked.withColumn("step", F.floor(F.col("rank") * _STEPS))
-    steps = ranked.groupBy("origin", "sample_words", "step").agg(F.sum("words").alias("words"))
+    at_edge = ranked.withColumnRenamed("sample_words", "room")
     earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("step")) - F.col("words")
-    reached = steps.withColumn("room", F.col("sample_words") - earlier).where("room > 0")
-    edges = reached.groupBy("origin").agg(F.max("step").alias("step"), F.min("room").alias("room"))
+    for steps in _STEPS:
+        at_edge = at_edge.withColumn("step", F.floor(F.col("rank") * steps))
+        sums = at_edge.groupBy("origin", "room", "step").agg(F.sum("words").alias("words"))
+        reached = sums.withColumn("room", F.col("room") - earlier).where("room > 0")
+        edges = reached.groupBy("origin").agg(F.max("step").alias("step"), F.min("room").alias("room"))
+        at_edge = Lookup(edges, ["origin", "step"]).onto(at_edge.drop("room"), "inner")
 
-    at_edge = Lookup(edges, ["origin", "step"]).onto(ranked, "inner")
     middle = F.sum("words").over(Window.partitionBy("origin").orderBy("rank", "key")) - F.col("words") / 2
     at_edge = at_edge.withColumn("fits", middle <= F.col("room"))
     # A document that does not fit stands in for the start of its step, in case none there does.
-    rank = F.when(F.col("fits"), F.col("rank")).otherwise(F.col("step") / _STEPS)
+    rank = F.when(F.col("fits"), F.col("rank")).otherwise(F.col("step") / _STEPS[-1])
     last = F.max(F.struct(rank.alias("rank"), F.when(F.col("fits"), F.col("key")).alias("key")))
     return Lookup(at_edge.groupBy("origin").agg(last.alias("last_taken")), ["origin"])
