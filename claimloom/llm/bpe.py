@@ -57,12 +57,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
 
     # Both uses of the outlines read all their columns, so that Spark computes and shuffles them only once.
     outlines = _outlines(split, words).repartition("key")
-    rare = _with_ids(_rare_places(outlines).repartition("word").sortWithinPartitions("word"), tokenizer, id_type)
-    returned = rare.drop("word").repartition("key").groupBy("key")
-    returned = returned.agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("found"))
-    # A repeated row has sent each of its places more than once.
-    once = F.filter("found", lambda place, at: ~place.position.eqNullSafe(F.get("found", at - 1).position))
-    return _expanded(outlines.join(returned.select("key", once["ids"].alias("rare_ids")), "key", "left"), ids, id_type)
+    # Repeated rows, of which a mix has many, ask for their rare words only once.
+    places = _rare_places(outlines.dropDuplicates(["key"]))
+    rare = _with_ids(places.repartition("word").sortWithinPartitions("word"), tokenizer, id_type)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    returned = rare.drop("word").repartition("key").groupBy("key").agg(in_order.alias("rare_ids"))
+    return _expanded(outlines.join(returned, "key", "left"), ids, id_type)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
