@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_derived_sessions: WeakKeyDictionary[SparkSession, dict[frozenset, SparkSession]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings. Without ``master``, spark-submit decides."""
@@ -110,13 +113,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for these SQL settings, so that no other query of the caller is affected."""
+    """A session like ``spark`` but for these SQL settings, so that no other query of the caller is affected.
+
+    A session takes time and memory to set up, so the same one is handed out again, brought up to date.
+    """
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+    derived, name = _derived_sessions.setdefault(spark, {}), frozenset(settings.items())
+    if (session := derived.get(name)) is None:
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        changes = settings
+    else:
+        wanted, present = {**spark.conf.getAll, **settings}, session.conf.getAll
+        changes = {key: wanted.get(key) for key, _ in wanted.items() ^ present.items()}
+    for key, value in changes.items():
+        if value is None:
+            session.conf.unset(key)
+        else:
+            session.conf.set(key, value)
+    return derived.setdefault(name, session)
 
 
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

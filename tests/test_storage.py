@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimloom import read_table
-from claimloom.session import materialize, run_together, scratch_folder, shared_folder, with_settings
+from claimloom.session import materialize, run_together, scratch_folder, session_with, shared_folder, with_settings
 from claimloom.sources.storage import BatchTable, ConcurrentWriteError
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, lake):
@@ -80,6 +80,15 @@ def test_a_plan_runs_under_its_own_settings_and_the_callers_session_keeps_its(sp
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
+def test_a_session_with_other_settings_is_reused_and_follows_the_callers(spark):
+    own, inherited = {"spark.sql.caseSensitive": "true"}, "spark.sql.files.maxRecordsPerFile"
+    first = session_with(spark, own)
+    with session_settings(spark, {inherited: "9"}):
+        assert session_with(spark, own).conf.get(inherited) == "9"
+    assert session_with(spark, own) is first
+    assert first.conf.get(inherited, None) is None
+
+
 def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
