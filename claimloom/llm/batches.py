@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 from claimloom.session import with_settings
 
 SLICE_BYTES = 1 << 20
-# A batch is held several times over, in the JVM and in Python, and by default it may have 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 # The class of each byte. A token is a run of bytes of one class, and class 0 only separates tokens.
 WORD_BYTES = np.array([not bytes([code]).isspace() for code in range(256)], np.uint8)
@@ -25,6 +23,11 @@ WORD_AND_SIGN_BYTES = WORD_BYTES * np.array([1 + (code > 127 or chr(code).isalnu
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, to reach Python 4 MB at a time. A batch is held several times over, and by default has up to 64 MB."""
+    return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)})
+
+
 def lengths_of(values: pa.Array) -> np.ndarray:
     """The items of each list, or the bytes of each string; 0 for null."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -58,7 +61,7 @@ def map_slices(
         # The worker waits for further tasks, and should not sit on this one's memory meanwhile.
         pa.default_memory_pool().release_unused()
 
-    return with_settings(rows, _SMALL_BATCHES).mapInArrow(work_on_all, schema)
+    return in_small_batches(rows).mapInArrow(work_on_all, schema)
 
 
 def whole_runs(

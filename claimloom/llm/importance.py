@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import WORD_AND_SIGN_BYTES, small_slices, token_hashes
+from claimloom.llm.batches import WORD_AND_SIGN_BYTES, in_small_batches, small_slices, token_hashes
 from claimloom.llm.expressions import uniform
 from claimloom.llm.rows import annotated, document_key, without
 from claimloom.operators.ordering import with_position
@@ -55,7 +55,7 @@ def keep_resampled(docs: DataFrame, target: DataFrame, settings: Resampling = Re
 
 def _draws(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFrame:
     weight = _log_weight(docs, log_ratios(docs, target, settings))
-    weights = docs.select(document_key("text").alias("key"), weight.alias("log_weight"))
+    weights = in_small_batches(docs).select(document_key("text").alias("key"), weight.alias("log_weight"))
     weights, found = materialize_and_measure(
         weights.groupBy("key").agg(F.max("log_weight").alias("log_weight")),
         plausible=F.count_if(F.col("log_weight") >= log(settings.plausible_weight)),
@@ -99,7 +99,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
         filled = np.flatnonzero(counts)
         yield pa.record_batch([filled, counts[filled]], ["bucket", "ngrams"])
 
-    partial = docs.select("text").mapInArrow(count, "bucket long, ngrams long")
+    partial = in_small_batches(docs).select("text").mapInArrow(count, "bucket long, ngrams long")
     totals = partial.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["ngrams"].to_numpy(), buckets)
 

@@ -21,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import WORD_BYTES, lists_of, map_slices, ngram_hashes, offsets_of, small_slices, token_hashes
+from claimloom.llm.batches import (
+    WORD_BYTES,
+    in_small_batches,
+    lists_of,
+    map_slices,
+    ngram_hashes,
+    offsets_of,
+    small_slices,
+    token_hashes,
+)
 from claimloom.llm.expressions import WORD, quotient
 from claimloom.llm.rows import merge_groups, packed, unpacked
 from claimloom.operators.skew import Lookup, join_around_hot_keys
@@ -76,7 +85,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         "n_shingles": F.arrow_udf(count_shingles, "long")("row.text"),
         "component_id": F.coalesce("leader.doc_id", "row.doc_id"),
     }
-    return unpacked(_leaders(docs, similarity).onto(packed(docs, _digest())).withColumns(added), list(added))
+    rows = _leaders(docs, similarity).onto(packed(in_small_batches(docs), _digest()))
+    return unpacked(rows.withColumns(added), list(added))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
