@@ -26,7 +26,8 @@ def test_every_name_shows_its_table_after_new_columns_and_types(spark, lake):
     for name, table in lake.tables().items():
         assert spark.table(f"whole_lake.{name}").dtypes == table.read().dtypes
         assert_rows(spark.table(f"whole_lake.{name}"), table.read())
-    assert spark.sql("SELECT sum(total_revenue) FROM gold_financial_summary_daily").first()[0] == pytest.approx(5496.45)
+    [revenue] = spark.sql("SELECT sum(total_revenue) FROM whole_lake.gold_financial_summary_daily").first()
+    assert revenue == pytest.approx(5496.45)
     sizes = {lake.root / "bronze" / HOSPITAL_FEED.table: 1, lake.silver.folder: 6, lake.rejects.folder: 2}
     for folder, rows in sizes.items():
         assert read_table(spark, folder.path).count() == rows
