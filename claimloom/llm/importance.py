@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.batches import WORD_AND_SIGN_BYTES, in_small_batches, small_slices, token_hashes
 from claimloom.llm.expressions import uniform
-from claimloom.llm.rows import annotated, document_key, without
+from claimloom.llm.rows import annotated, document_key
 from claimloom.operators.ordering import with_position
 from claimloom.session import materialize_and_measure
 
@@ -45,25 +45,40 @@ def resample(docs: DataFrame, target: DataFrame, settings: Resampling = Resampli
     A null or empty text has log weight 0, as has every text if the target has no words. Repeated rows are one
     document and share its result; ties go to the lower id, null first. No documents give no rows.
     """
-    return annotated(docs, document_key("text"), _draws(docs, target, settings))
+    weight = _log_weight(docs, log_ratios(docs, target, settings))
+    return annotated(docs, document_key("text"), _draws(docs, weight, settings).drop("rank"))
 
 
 def keep_resampled(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """The rows, unchanged, that ``resample`` keeps."""
-    return without(docs, document_key("text"), _draws(docs, target, settings).where("not kept"))
-
+    """The rows, unchanged, that ``resample`` keeps.
 
-def _draws(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFrame:
+    Each is weighed again where it lies and compared with the last one drawn, so no text is shuffled at any size.
+    """
     weight = _log_weight(docs, log_ratios(docs, target, settings))
+    ranks = _draws(docs, weight, settings).where("kept").select("rank")
+    last = ranks.agg(F.max("rank")).first()[0]
+    if last is None:
+        return docs.limit(0)
+    cut = F.struct(F.lit(last.score), F.struct(*map(F.lit, last.key))).cast(ranks.dtypes[0][1])
+    return in_small_batches(docs).where(_rank(weight, document_key("text"), settings) <= cut)
+
+
+def _rank(log_weight: Column, key: Column, settings: Resampling) -> Column:
+    """What documents are drawn by, the least first."""
+    gumbel = -F.log(-F.log(uniform("resampling", settings.seed, key)))
+    return F.struct((-(log_weight + gumbel)).alias("score"), key.alias("key"))
+
+
+def _draws(docs: DataFrame, weight: Column, settings: Resampling) -> DataFrame:
     weights = in_small_batches(docs).select(document_key("text").alias("key"), weight.alias("log_weight"))
     weights, found = materialize_and_measure(
         weights.groupBy("key").agg(F.max("log_weight").alias("log_weight")),
         plausible=F.count_if(F.col("log_weight") >= log(settings.plausible_weight)),
     )
     k = found["plausible"] if settings.k is None else settings.k
-    gumbel = -F.log(-F.log(uniform("resampling", settings.seed, "key")))
-    drawn = with_position(weights, [], [(F.col("log_weight") + gumbel).desc(), "key"])
-    return drawn.select("key", "log_weight", F.col("position").alias("draw"), (F.col("position") <= k).alias("kept"))
+    ranked = weights.withColumn("rank", _rank(F.col("log_weight"), F.col("key"), settings))
+    drawn = with_position(ranked, [], ["rank.score", "key"])
+    return drawn.select(*ranked.columns, F.col("position").alias("draw"), (F.col("position") <= k).alias("kept"))
 
 
 def log_ratios(raw: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> np.ndarray:

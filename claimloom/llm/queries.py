@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import bpe
 from claimloom.llm.chat import ChatTemplate, format_chats
-from claimloom.llm.expressions import or_empty
+from claimloom.llm.expressions import or_empty, uniform
 from claimloom.llm.importance import resample
 from claimloom.llm.jaccard import near_duplicate_groups
 from claimloom.llm.licenses import scan_licenses
@@ -45,10 +45,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of the documents that are labelled as being of good quality."""
-    good = Lookup(labels.where(F.col("quality") == 1).select("doc_id").distinct(), ["doc_id"])
-    return good.onto(docs.select("doc_id", "text"), "inner")
+def labelled_good(docs: DataFrame, labels: DataFrame, sample_size: int = 400_000) -> DataFrame:
+    """The texts of the documents that are labelled as being of good quality, to fit a classifier on.
+
+    Of more than ``sample_size`` such labels, about that many are drawn by a hash of the id. So few ids can be
+    broadcast, and no text is shuffled to find them.
+    """
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    drawn = good.where(uniform("target", 0, "doc_id") * good.count() < sample_size).distinct()
+    return Lookup(drawn, ["doc_id"]).onto(docs.select("doc_id", "text"), "inner")
 
 
 def training_mix() -> Mix:

@@ -54,6 +54,21 @@ def test_odd_documents_have_a_defined_result_whatever_their_order(spark):
     assert_rows(drawn.select(again.columns), again)
 
 
+@pytest.mark.parametrize("k", [0, 1, 4, 9])
+def test_the_kept_rows_are_exactly_the_first_k_drawn(spark, k):
+    docs = table(spark, odd_documents())
+    target, settings = docs.where("doc_id is null"), Resampling(k=k, shrinkage=0)
+    assert_rows(keep_resampled(docs, target, settings), resample(docs, target, settings).where("kept")[docs.columns])
+
+
+def test_a_sample_of_the_labels_is_as_good_a_target_as_all(spark):
+    docs, labels = (read_corpus_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    target = labelled_good(docs, labels, sample_size=1000)
+    assert target.count() == pytest.approx(1000, rel=0.1)
+    kept = share_kept_by_quality(resample(docs, target), labels.join(target, "doc_id", "anti"))
+    assert kept[1] > 0.99 and kept[0] < 0.01
+
+
 def test_without_a_target_everything_stays_and_no_documents_give_no_rows(spark):
     docs, nothing = with_clashing_columns(table(spark, odd_documents())), table(spark, [])
     assert_rows(keep_resampled(docs, nothing), docs)
