@@ -81,19 +81,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     def count_shingles(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.diff(_shingle_sets(texts[part], width)[1]) for part in small_slices(texts)]))
 
-    added = {
-        "n_shingles": F.arrow_udf(count_shingles, "long")("row.text"),
-        "component_id": F.coalesce("leader.doc_id", "row.doc_id"),
-    }
-    rows = _leaders(docs, similarity).onto(packed(in_small_batches(docs), _digest()))
-    return unpacked(rows.withColumns(added), list(added))
+    # Counted before the join, which then moves the texts only if the caller asks for them.
+    rows = packed(in_small_batches(docs), _digest(), F.arrow_udf(count_shingles, "long")("text").alias("n_shingles"))
+    rows = _leaders(docs, similarity).onto(rows).withColumn("component_id", F.coalesce("leader.doc_id", "row.doc_id"))
+    return unpacked(rows, ["n_shingles", "component_id"])
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each group of ``near_duplicate_groups``: that with the least ``doc_id``."""
-    rows = _leaders(docs, similarity).onto(packed(docs, _digest()))
+    leaders = _leaders(docs, similarity)
     leads = (F.col("key") == F.col("leader.key")) & F.col("row.doc_id").eqNullSafe(F.col("leader.doc_id"))
-    return unpacked(rows.where(F.col("leader").isNull()).union(rows.where(leads).dropDuplicates(["key"])))
+    kept = leaders.onto(packed(docs, _digest())).where(F.col("leader").isNull() | leads)
+    if not leaders.measures["any_repeated"]:
+        return unpacked(kept)
+    # Only a shuffle can choose among rows that agree in both id and text.
+    is_repeated = F.col("leader.is_repeated").eqNullSafe(True)
+    return unpacked(kept.where(~is_repeated).union(kept.where(is_repeated).dropDuplicates(["key"])))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -123,10 +126,9 @@ def _digest() -> Column:
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """For each text with a word: its digest as ``key``, its number of ``copies`` and the ``first`` of them."""
-    rows = docs.where(F.col("text").rlike(WORD)).select("doc_id", _digest().alias("key"))
-    texts = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    first = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key")
-    return materialize(texts).select("key", "copies", first.alias("first"))
+    rows = docs.where(F.col("text").rlike(WORD)).groupBy("doc_id", _digest().alias("key")).count()
+    first = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", (F.col("count") > 1).alias("is_repeated"))
+    return materialize(rows.groupBy("key").agg(F.sum("count").alias("copies"), F.min(first).alias("first")))
 
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> Lookup:
@@ -136,7 +138,7 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> Lookup:
     grouped = members.where("group is not null")
     leaders = Lookup(grouped.groupBy("group").agg(F.min("first").alias("leader")), ["group"]).onto(grouped)
     only_copied = members.where("group is null").select("key", "first")
-    return Lookup(leaders.select("key", "leader").union(only_copied), ["key"])
+    return Lookup(leaders.select("key", "leader").union(only_copied), ["key"], any_repeated=F.max("leader.is_repeated"))
 
 
 def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:

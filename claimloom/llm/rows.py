@@ -26,9 +26,9 @@ def document_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id"), content.alias("content"))
 
 
-def packed(rows: DataFrame, key: Column) -> DataFrame:
-    """Each row as its ``key`` and one struct ``row``."""
-    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+def packed(rows: DataFrame, key: Column, *derived: Column) -> DataFrame:
+    """Each row as its ``key``, one struct ``row`` and any ``derived`` columns."""
+    return rows.select(key.alias("key"), F.struct("*").alias("row"), *derived)
 
 
 def unpacked(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
