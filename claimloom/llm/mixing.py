@@ -70,31 +70,50 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     has size 0 and is not taken, nor is a source without a positive weight. Repeated rows all count and are taken
     equally often; ties in rank go to the lower id. No documents give no rows.
     """
-    return annotated(docs, document_key("text", "source"), _plan(docs, mix))
+    sized = _distinct_sizes(docs)
+    planned = _quotas(sized, mix).onto(sized).select("key", "size", "source_size", "target", _copies(mix))
+    return annotated(docs, _key(), planned)
 
 
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as many times as ``plan_mix`` says."""
-    taken = Lookup(_plan(docs, mix).where("copies > 0").select("key", "copies"), ["key"])
-    rows = taken.onto(packed(docs, document_key("text", "source")), "inner")
-    return unpacked(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    """The mixed corpus: each row, unchanged, as many times as ``plan_mix`` says.
 
+    A row's copies follow from itself and the quota of its source, so it need not meet a table of all documents.
+    """
+    rows = _quotas(_distinct_sizes(docs), mix).onto(_measured(docs))
+    return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies(mix)))))
+
+
+def _key() -> Column:
+    return document_key("text", "source")
 
-def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
+
+def _measured(docs: DataFrame) -> DataFrame:
     # Inside a struct, a null source joins like any other.
-    origin, size = F.struct("source").alias("origin"), count_of("text", WORD).alias("size")
-    sized = docs.select(document_key("text", "source").alias("key"), origin, size)
-    sized = materialize(sized.groupBy("key", "origin", "size").agg(F.sum("size").alias("words")))
-    sized = sized.withColumn("magnitude", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0))
+    rows = packed(docs, _key(), F.struct("source").alias("origin"), count_of("text", WORD).alias("size"))
+    return rows.withColumn("magnitude", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0))
+
+
+def _distinct_sizes(docs: DataFrame) -> DataFrame:
+    """One row for each distinct document, with the ``words`` of all its repeats."""
+    return materialize(_measured(docs).groupBy("key", "origin", "size", "magnitude").agg(F.sum("size").alias("words")))
+
+
+def _quotas(sized: DataFrame, mix: Mix) -> Lookup:
+    """The shares of each source and magnitude, with the ``last_taken`` of the source."""
     shares = Lookup(_shares(sized, mix), ["origin", "magnitude"])
+    cut = _last_taken(shares.onto(sized).where("chance > 0").withColumn("rank", _rank(mix)))
+    return Lookup(cut.onto(shares.table), shares.keys)
+
 
+def _rank(mix: Mix) -> Column:
     chance, luck = F.col("chance"), uniform("mixing", mix.seed, "key")
-    rank = F.when(chance > 0, F.log(luck / (1 - luck)) - F.log(chance / (1 - chance)))
-    ranked = shares.onto(sized).withColumn("rank", rank)
-    cut = _last_taken(ranked.where("chance > 0"))
-    is_drawn = (chance > 0) & (F.struct("rank", "key") <= F.col("last_taken"))
-    copies = F.col("certain") + F.when(is_drawn, 1).otherwise(0)
-    return cut.onto(ranked).select("key", "size", "source_size", "target", copies.alias("copies"))
+    return F.log(luck / (1 - luck)) - F.log(chance / (1 - chance))
+
+
+def _copies(mix: Mix) -> Column:
+    is_drawn = (F.col("chance") > 0) & (F.struct(_rank(mix).alias("rank"), "key") <= F.col("last_taken"))
+    return (F.col("certain") + F.when(is_drawn, 1).otherwise(0)).alias("copies")
 
 
 def _shares(sized: DataFrame, mix: Mix) -> DataFrame:
