@@ -18,8 +18,9 @@ _DIALECT_OPTIONS = (
     "ignoreleadingwhitespace",
     "ignoretrailingwhitespace",
 )
+_LINE_OPTIONS = ("encoding", "linesep", "multiline")
 # The options that text feeds take. Any other is refused rather than ignored.
-TEXT_OPTIONS = {"csv": (*_DIALECT_OPTIONS, "encoding", "multiline"), "json": ("encoding", "multiline")}
+TEXT_OPTIONS = {"csv": (*_DIALECT_OPTIONS, *_LINE_OPTIONS), "json": _LINE_OPTIONS}
 _OTHER_SPELLINGS = {"delimiter": "sep", "charset": "encoding", "infercolumntypes": "inferschema"}
 ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII")
 
@@ -99,11 +100,13 @@ class Feed:
         options = {_OTHER_SPELLINGS.get(name.lower(), name.lower()): value for name, value in self.options.items()}
         object.__setattr__(self, "pattern", options.pop("pathglobfilter", self.pattern))
         object.__setattr__(self, "typed", _is_true(options.pop("inferschema", self.typed)))
+        if "sep" in options:
+            options["sep"] = options["sep"].replace(r"\t", "\t")
         object.__setattr__(self, "options", options)
         if unknown := sorted(set(options) - set(TEXT_OPTIONS.get(self.format, options))):
             raise ValueError(f"Feed {self.name!r} has options that {self.format} feeds do not take: {unknown}.")
-        if {len(self.dialect.separator), len(self.dialect.quote), len(self.dialect.escape)} != {1}:
-            raise ValueError(f"Feed {self.name!r} needs a separator, quote and escape of one character each.")
+        if not self.dialect.separator or {len(self.dialect.quote), len(self.dialect.escape)} != {1}:
+            raise ValueError(f"Feed {self.name!r} needs a separator, and a quote and escape of one character each.")
         if self.encoding not in ENCODINGS:
             raise ValueError(f"Feed {self.name!r} has encoding {self.encoding!r}; use one of {ENCODINGS}.")
 
@@ -117,6 +120,11 @@ class Feed:
     def encoding(self) -> str:
         return self.options.get("encoding", "UTF-8").upper()
 
+    @property
+    def line_end(self) -> dict[str, str]:
+        """The reader option for what ends a record; none if any line break does."""
+        return {"lineSep": self.options["linesep"]} if "linesep" in self.options else {}
+
     @property
     def multi_line(self) -> bool:
         """Whether a CSV record may hold quoted line breaks, or a JSON file is a single object or array of objects."""

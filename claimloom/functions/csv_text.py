@@ -25,9 +25,10 @@ def csv_fields(line: Column | str, dialect: CsvDialect = CsvDialect()) -> Column
     escaped = quote * 2 if escape == quote else f"{escape}[{quote}{escape}]?+"
     before, after = (" *+" * trims for trims in (dialect.trims_leading, dialect.trims_trailing))
     plain = f"[^{quote}{escape}]*+"
-    field = f"{before}{quote}{plain}(?:{escaped}{plain})*+{quote}{after}|[^{quote}{separator}]*+"
+    bare = f"[^{quote}{separator}]" if len(dialect.separator) == 1 else f"(?:(?!{separator})[^{quote}])"
+    field = f"{before}{quote}{plain}(?:{escaped}{plain})*+{quote}{after}|{bare}*+"
     well_quoted = matches_whole(line, f"(?:{field})(?:{separator}(?:{field}))*+")
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(dialect.separator)), F.lit(f"({field}){separator}"))
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(dialect.separator), line), F.lit(f"{separator}({field})"))
 
     def value(text: Column) -> Column:
         text = F.ltrim(text) if dialect.trims_leading else text

@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def file_options(feed: Feed) -> dict[str, str]:
-    """Reader options that select a feed's files in its folder."""
-    return {"pathGlobFilter": feed.pattern, "recursiveFileLookup": "true"}
+    """Reader options that select a feed's files in its folder, and that say where their lines end."""
+    return {"pathGlobFilter": feed.pattern, "recursiveFileLookup": "true", **feed.line_end}
 
 
 def stream_options(feed: Feed) -> dict[str, str]:
@@ -77,6 +77,9 @@ def landed_record_counts(folder: Location, feed: Feed) -> DataFrame:
 def as_lines(text: DataFrame, feed: Feed) -> DataFrame:
     """A text scan of a feed as lines that know their file and the block of it in which Spark found them."""
     line = F.col("value") if feed.encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), feed.encoding)
+    if feed.line_end:
+        # The line break that often follows a file's last record is no record itself.
+        line = F.regexp_replace(line, r"\A[\r\n]+\z", "")
     return text.select(
         source_file_path().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -75,7 +75,7 @@ def _watched(
 def _multi_line_records(headers: Lookup, feed: Feed) -> DataFrame:
     """Records that may hold quoted line breaks. Spark's own reader finds their ends, with one task per file."""
     options = {**feed.dialect.as_options(), "encoding": feed.encoding, "columnNameOfCorruptRecord": "line_text"}
-    reader = headers.table.sparkSession.read.options(multiLine=True, **options)
+    reader = headers.table.sparkSession.read.options(multiLine=True, **options, **feed.line_end)
     # The feed's max_files_per_batch bounds these lists.
     by_width = headers.table.groupBy(F.coalesce(F.array_size("header"), F.lit(1))).agg(F.collect_list("file_name"))
     parts = []

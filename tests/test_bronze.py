@@ -63,7 +63,9 @@ def test_one_feed_can_be_chosen_and_an_unknown_one_is_refused(lake):
         load_bronze(lake, only="dental")
 
 
-@pytest.mark.parametrize("flaw", [{"format": "xml"}, {"options": {"colour": "blue"}}, {"options": {"sep": "::"}}])
+@pytest.mark.parametrize(
+    "flaw", [{"format": "xml"}, {"options": {"colour": "blue"}}, {"options": {"sep": ""}}, {"options": {"quote": "<>"}}]
+)
 def test_a_badly_described_feed_is_refused(flaw):
     with pytest.raises(ValueError, match="clinic_csv"):
         replace(CLINIC_CSV_FEED, **flaw)

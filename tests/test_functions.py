@@ -38,6 +38,12 @@ def test_amounts_and_dates_are_read_strictly_in_either_ansi_mode(spark, ansi):
         assert set(evaluate(spark, values.parse_date("value"), bad_dates)) == {None}
 
 
+def test_a_field_may_begin_or_end_in_part_of_a_long_separator(spark):
+    lines = {'"a":::b::::c:': ["a", ":b", "", "c:"], "a:::b::c:": ["a", ":b", "c:"], '"a":b': None}
+    lines[f'""::{"x:y" * 20_000}'] = ["", "x:y" * 20_000]
+    assert evaluate(spark, csv_fields("value", CsvDialect("::")), list(lines)) == list(lines.values())
+
+
 def test_days_turn_at_midnight_utc(spark):
     instants = [utc(2024, 2, 29, 23, 59, 59, 999_999), utc(2024, 3, 1), utc(1969, 12, 31, 23, 59, 59, 500_000)]
     days = [date(2024, 2, 29), date(2024, 3, 1), date(1969, 12, 31)]

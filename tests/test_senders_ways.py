@@ -99,8 +99,11 @@ def test_files_with_hidden_names_are_listed_loaded_once_and_can_be_repaired(lake
         ({"escape": "\\", "comment": "#"}, ["# made up", "a,b", r'"say \"x\"",y', "# end"], {"a": 'say "x"', "b": "y"}),
         ({"header": False, "inferSchema": "false"}, ["1,x"], {"_c0": "1", "_c1": "x"}),
         ({"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}, ["a, b", " 1 , x "], {"a": 1, "b": "x"}),
+        ({"sep": "||"}, ["a||b||c", '"x||y"||p|q||end'], {"a": "x||y", "b": "p|q", "c": "end"}),
+        ({"sep": r"\t"}, ["a\tb", '"x\ty"\tz'], {"a": "x\ty", "b": "z"}),
+        ({"lineSep": "~"}, ['a,b~"x\ny",z'], {"a": "x\ny"}),
     ],
-    ids=["quote", "escape", "no header", "padding"],
+    ids=["quote", "escape", "no header", "padding", "long separator", "spelled tab", "line end"],
 )
 def test_csv_options_take_effect_in_any_case(lake, options, lines, expected, multi_line):
     feed = replace(UNHINTED, options={**options, "multiline": multi_line, "pathGlobFilter": "*.txt"})
@@ -109,6 +112,13 @@ def test_csv_options_take_effect_in_any_case(lake, options, lines, expected, mul
     assert stored(lake, feed, *expected) == [tuple(expected.values())]
 
 
+def test_json_records_may_end_in_a_mark_of_the_senders_own(lake):
+    feed = replace(EDI_FEED, options={"LINESEP": "~~"})
+    send_lines(lake, "edi_837/a.json", "".join(f"{edi_line(name, 'P', 5)}~~" for name in "AB"))
+    assert load_bronze(lake, [feed]) == [LoadedBatch(feed.name, 0, 2, 0)]
+    assert values_of(landed_record_counts(lake.landing(feed), feed), "record_count") == [(2,)]
+
+
 def test_a_json_file_may_be_one_object_or_array_over_many_lines(lake):
     feed, claims = replace(EDI_FEED, options={"MULTILINE": "true"}), [json.loads(edi_line(n, "P", 5)) for n in "ABC"]
     for name, content in {"array": [*claims[:2], 17], "object": claims[2], "none": []}.items():
