@@ -18,6 +18,7 @@ from claimloom.llm.expressions import quotient
 from claimloom.llm.rows import document_key, packed, unpacked
 from claimloom.operators.ordering import with_position
 from claimloom.operators.skew import Lookup
+from claimloom.session import shuffle_partitions
 
 _NETWORK_STEPS = list(range(8))
 # Up to 1,024 numbers, no more than this many lie out of range. Beyond that, under one step in 16 lands on one.
@@ -72,6 +73,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     The result depends only on the rows and the seed. Rows are numbered by ``doc_id``, null first and ties by a hash
     of the row. Every row gets a slot of its own, also if it is repeated or holds nulls. No rows give none.
     """
+    return _placed(docs, shards, seed)[0]
+
+
+def _placed(docs: DataFrame, shards: int, seed: int) -> tuple[DataFrame, int]:
+    """The rows with their shards and slots, and how many they are."""
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     rows = packed(docs, document_key(*docs.columns))
@@ -87,7 +93,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     permutation = FeistelPermutation(firsts.measures["rows"] or 0, seed)
     placed = placed.select("row", permutation.forward(F.col("position") - 1).alias("place"))
     address = {"shard": (F.col("place") % shards).cast("int"), "slot": quotient(F.col("place"), shards)}
-    return unpacked(placed.withColumns(address), list(address))
+    return unpacked(placed.withColumns(address), list(address)), permutation.size
 
 
 def _one_row_per_repeat(runs: DataFrame, block: int = 100_000) -> DataFrame:
@@ -107,8 +113,11 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Data
     """Write the rows to one Parquet folder per shard below a new ``path``, and return them as stored.
 
     A shard's files, read in the order of their names, give its rows in slot order. Many tasks share a large shard.
+    A row's task is computed from its place, so no pass samples the texts for boundaries, and reruns cut files alike.
     """
-    placed = assign_shards(docs, shards, seed)
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    (placed, rows), tasks = _placed(docs, shards, seed), shuffle_partitions(docs.sparkSession)
+    slots = rows // shards + 1
+    task = quotient(F.col("shard").cast("long") * slots + F.col("slot"), shards * slots // tasks + 1)
+    ordered = placed.repartitionById(tasks, task.cast("int")).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

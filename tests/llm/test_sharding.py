@@ -53,6 +53,13 @@ def test_odd_and_repeated_rows_each_get_a_slot_and_are_stored_in_slot_order(spar
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(78))
 
 
+def test_a_large_shard_is_cut_into_even_files_however_the_rows_arrive(spark, tmp_path):
+    for partitions in (1, 7):
+        write_shards(spark.range(1999, numPartitions=partitions).toDF("doc_id"), str(tmp_path / str(partitions)), 1)
+        files = sorted((tmp_path / str(partitions) / "shard=0").glob("*.parquet"))
+        assert [pq.read_metadata(file).num_rows for file in files] == [501, 501, 501, 496]
+
+
 def test_every_document_is_stored_whole(spark):
     folder = data_folder("sf0.001")
     texts = rows_of(read_corpus_table(spark, folder).select("doc_id", F.col("text").cast("binary")))
