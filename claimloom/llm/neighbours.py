@@ -4,20 +4,23 @@ Every vector has a short list of neighbours, first filled from the leaves of ran
 neighbours of a vector, in both directions, meet and are compared, because a neighbour's neighbour is likely a
 neighbour. A list that fills up with links is enlarged, so no link is ever pushed out. When the passes find no more
 links, recall is audited by brute force, and if it falls short the descent starts again from further trees.
+
+A vector attends many meetings, so it sends a sketch with one byte for each component. The sketches' known errors
+prove nearly every pair to be a link or not. The few vectors with an undecided pair meet again in full.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.expressions import quotient
 from claimloom.llm.rows import merge_groups, packed, unpacked
-from claimloom.llm.vectors import compare_meetings, count_links, tree_codes
+from claimloom.llm.vectors import NODE_BITS, add_sketches, compare_meetings, count_links, tree_codes
 from claimloom.operators.ordering import with_position
 from claimloom.operators.skew import Lookup
 from claimloom.session import materialize, store, store_and_measure
@@ -28,7 +31,7 @@ _log = logging.getLogger(__name__)
 _PART_SIZE = 128
 # The descent has settled when a pass adds less than this share to the links, or to the vectors that have one.
 _SETTLED = 1e-4
-_LISTS = "node long, links array<long>, near array<struct<cosine: float, node: long>>"
+_LISTS = "node long, links array<long>, near array<long>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ def find_near_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     else:
         _log.warning("The recall is only %.3f after %d starts.", recall, descent.max_starts)
 
-    points = points.drop("vector")
+    points = points.select("key", "node", "vec_id", "copies")
     lists = graph.select("node", "links").join(points, "node", "right").where("copies > 1 or size(links) > 0")
     copied = lists.where("copies > 1").select(F.explode("links").alias("node"), "copies")
     further_copies = copied.groupBy("node").agg(F.sum(F.col("copies") - 1).alias("further_copies"))
@@ -123,7 +126,7 @@ def _digest() -> Column:
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
-    """One numbered ``node`` per distinct vector. Only vectors of one ``block`` may link."""
+    """One numbered ``node`` per distinct vector, with its sketch. Only vectors of one ``block`` may link."""
     usable = rows.where("key is not null")
     distinct = usable.groupBy("key").agg(
         F.min("row.vec_id").alias("vec_id"),
@@ -131,19 +134,15 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
         F.first(F.xxhash64("row.label", F.size("row.embedding"))).alias("block"),
         F.first("row.embedding").alias("vector"),
     )
-    return store(with_position(distinct, [], ["key"]).withColumnRenamed("position", "node").drop("group_size"))
+    numbered = with_position(distinct, [], ["key"]).withColumnRenamed("position", "node").drop("group_size")
+    return store(numbered.mapInArrow(add_sketches, f"{numbered.schema.toDDL()}, sketch binary, error float"))
 
 
 def _descend(graph: DataFrame, points: DataFrame, descent: Descent, start: int) -> DataFrame:
     """Add the neighbours from new trees, then refine the lists until they settle."""
     meetings, linked = _leaves(points, descent, start), 0
     for step in count():
-        graph, found = store_and_measure(
-            _merged(graph, _compared(meetings, points, descent), descent),
-            ends=F.sum(F.size("links")),
-            new_ends=F.sum("new_links"),
-            linked=F.count_if(F.size("links") > 0),
-        )
+        graph, found = _refined(graph, meetings, points, descent)
         if step and (found["new_ends"] or 0) <= _SETTLED * (found["ends"] or 0):
             return graph
         # Once lone vectors stop finding partners, only the lists that still gain links are worth another pass.
@@ -156,8 +155,7 @@ def _leaves(points: DataFrame, descent: Descent, start: int) -> DataFrame:
     """Meetings of the vectors that are adjacent in a tree. Cutting by rank gives even leaves, also in dense spots."""
     trees, seed = descent.trees, (descent.seed, start)
     coded = points.select("node", "block", "vector").mapInArrow(
-        lambda batches: chain.from_iterable(tree_codes(batch, trees, seed) for batch in batches),
-        "node long, block long, codes array<long>",
+        lambda batches: tree_codes(batches, trees, seed), "node long, block long, codes array<long>"
     )
     paths = materialize(coded).select("node", "block", F.posexplode("codes").alias("tree", "code"))
     ranked = with_position(paths, ["tree", "block"], ["code", "node"])
@@ -172,8 +170,9 @@ def _neighbourhoods(lists: DataFrame, descent: Descent, seed: Column) -> DataFra
     of meeting all over again at every member.
     """
     by_hash = F.sort_array(F.transform("links", lambda link: F.struct(F.xxhash64(seed, link), link.alias("node"))))
-    sampled = F.concat("near.node", F.slice(by_hash, 1, descent.sampled_links).node)
-    edges = lists.select("node", F.explode(sampled).alias("other")).select(F.array("node", "other").alias("ends"))
+    sampled = F.concat("near", F.slice(by_hash, 1, descent.sampled_links).node)
+    ends = F.array("node", F.col("neighbour").bitwiseAND((1 << NODE_BITS) - 1))
+    edges = lists.select("node", F.explode(sampled).alias("neighbour")).select(ends.alias("ends"))
     guests = edges.select("ends", F.explode("ends").alias("host")).select("host", F.explode("ends").alias("node"))
     guests = materialize(guests.distinct())
 
@@ -184,30 +183,46 @@ def _neighbourhoods(lists: DataFrame, descent: Descent, seed: Column) -> DataFra
     return guests.select("node", F.xxhash64("host", F.least(own, "part"), F.greatest(own, "part")).alias("meeting"))
 
 
-def _compared(meetings: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+def _refined(graph: DataFrame, meetings: DataFrame, points: DataFrame, descent: Descent) -> tuple[DataFrame, dict]:
+    """The lists after one pass, and their totals. The sketches meet first, and then the vectors left undecided."""
+    earlier = graph.select("node", "links", "near", F.size("links").alias("had"), F.xxhash64("near").alias("was"))
+    sketches = points.select("node", "block", F.col("sketch").alias("vector"), "error")
+    graph, found = _merged(earlier, _compared(meetings, sketches, descent), descent)
+    if not found["undecided"]:
+        return graph, found
+    vectors = points.select("node", "block", "vector", F.lit(0.0).alias("error"))
+    decided = _compared(graph.select("node", F.explode("undecided").alias("meeting")), vectors, descent)
+    return _merged(graph.select(earlier.columns), decided.drop("near"), descent)
+
+
+def _compared(meetings: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
     threshold, nearest = descent.threshold, descent.neighbours
-    rows = meetings.join(points.select("node", "block", "vector"), "node")
+    rows = meetings.join(vectors, "node")
     rows = rows.repartition("block", "meeting").sortWithinPartitions("block", "meeting", "node")
-    return rows.mapInArrow(lambda batches: compare_meetings(batches, threshold, nearest), _LISTS)
+    return rows.mapInArrow(lambda batches: compare_meetings(batches, threshold, nearest), f"{_LISTS}, undecided long")
 
 
-def _merged(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame:
-    """The lists after taking the best offers. A list's length doubles whenever links leave no place free in it."""
-    earlier = graph.select("node", "links", "near", F.size("links").alias("had"), F.xxhash64("near.node").alias("was"))
+def _merged(earlier: DataFrame, offers: DataFrame, descent: Descent) -> tuple[DataFrame, dict]:
+    """The stored lists with the best offers, and their totals. A list's length doubles whenever links fill it."""
     both = earlier.unionByName(offers, allowMissingColumns=True).repartition("node")
     lists = both.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"),
-        F.sort_array(F.flatten(F.collect_list("near")), asc=False).alias("near"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))), asc=False).alias("near"),
+        F.collect_list("undecided").alias("undecided"),
         F.zeroifnull(F.max("had")).alias("had"),
         F.max("was").alias("was"),
     )
     links = F.size("links")
     length = descent.neighbours * F.pow(2, F.greatest(F.ceil(F.log2((links + 1) / descent.neighbours)), F.lit(0)))
     free = F.least(length - links, F.lit(descent.neighbours)).cast("int")
-    distinct = F.filter("near", lambda entry, at: ~entry.node.eqNullSafe(F.get("near", at - 1).node))
-    lists = lists.withColumn("near", F.slice(distinct, 1, free))
-    new_near = ~F.xxhash64("near.node").eqNullSafe(F.col("was"))
-    return lists.select("node", "links", "near", (links - F.col("had")).alias("new_links"), new_near.alias("new_near"))
+    news = {"new_links": links - F.col("had"), "new_near": ~F.xxhash64("near").eqNullSafe(F.col("was"))}
+    return store_and_measure(
+        lists.withColumn("near", F.slice("near", 1, free)).withColumns(news),
+        ends=F.sum(links),
+        new_ends=F.sum("new_links"),
+        linked=F.count_if(links > 0),
+        undecided=F.sum(F.size("undecided")),
+    )
 
 
 def _audit(graph: DataFrame, points: DataFrame, descent: Descent, start: int) -> float:

@@ -7,35 +7,59 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.batches import lists_of, offsets_of, whole_runs
+from claimloom.llm.batches import binaries_of, bytes_of, lengths_of, lists_of, offsets_of, whole_runs
 
+# A near neighbour is one number that sorts by nearness: its rounded cosine, followed by its node in this many bits.
+NODE_BITS = 48
+_COSINE_LEVELS = 1 << 14
 _CODE_BITS = 62
+# Added to the error of every sketch, to cover all rounding of floating-point numbers.
+_ROUNDING_MARGIN = 1e-6
 # About this many doubles are held in one matrix.
 _MATRIX_CELLS = 1 << 20
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Finite, non-zero vectors of one length as the rows of a matrix of doubles, each scaled to length 1."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    """Finite, non-zero vectors or sketches of one length as the rows of a matrix of doubles, scaled to length 1."""
+    values = bytes_of(vectors)[0].view(np.int8) if pa.types.is_binary(vectors.type) else vectors.flatten().to_numpy()
+    matrix = values.astype(np.float64).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def tree_codes(batch: pa.RecordBatch, trees: int, seed: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = lengths_of(batch["vector"])
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
+def add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``sketch``, with a byte for each component, and the ``error``: their distance at length 1."""
+    for batch in _of_one_length(batches):
+        matrix = unit_rows(batch["vector"])
+        rounded = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+        sketches = binaries_of(rounded.ravel(), matrix.shape[1] * np.arange(len(batch) + 1))
+        errors = np.linalg.norm(matrix - unit_rows(sketches), axis=1) + _ROUNDING_MARGIN
+        yield batch.append_column("sketch", sketches).append_column("error", pa.array(errors.astype(np.float32)))
+
+
+def tree_codes(batches: Iterator[pa.RecordBatch], trees: int, seed: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     """Each vector's path in random projection trees: one bit for its side of each hyperplane."""
-    lengths = batch["vector"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        alike = batch.filter(lengths == length)
-        matrix = unit_rows(alike["vector"])
-        planes = np.random.default_rng(seed).standard_normal((trees, length, _CODE_BITS))
+    for batch in _of_one_length(batches):
+        matrix = unit_rows(batch["vector"])
+        planes = np.random.default_rng(seed).standard_normal((trees, matrix.shape[1], _CODE_BITS))
         codes = np.stack([(matrix @ normals > 0) @ (1 << np.arange(_CODE_BITS)) for normals in planes], axis=1)
-        paths = lists_of(codes.ravel(), trees * np.arange(len(alike) + 1))
-        yield alike.drop_columns("vector").append_column("codes", paths)
+        paths = lists_of(codes.ravel(), trees * np.arange(len(batch) + 1))
+        yield batch.drop_columns("vector").append_column("codes", paths)
 
 
 def compare_meetings(batches: Iterator[pa.RecordBatch], threshold: float, nearest: int) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by meeting: each node's ``links`` in its meeting, and the ``near`` ones among the others."""
+    """For rows sorted by meeting: each node's ``links`` in its meeting, and the ``near`` ones among the others.
+
+    A ``vector`` may be off by its ``error``, and only pairs that link in spite of that are links. If the errors leave
+    any pair of a node open, ``undecided`` names the meeting.
+    """
 
     def later_starts(batch: pa.RecordBatch) -> np.ndarray:
         block, meeting = batch["block"].to_numpy(), batch["meeting"].to_numpy()
@@ -43,7 +67,7 @@ def compare_meetings(batches: Iterator[pa.RecordBatch], threshold: float, neares
 
     for batch in whole_runs(batches, later_starts):
         starts = np.concatenate([[0], later_starts(batch)])
-        shapes = np.stack([np.diff(starts, append=len(batch)), batch["vector"].value_lengths().to_numpy()[starts]], 1)
+        shapes = np.stack([np.diff(starts, append=len(batch)), lengths_of(batch["vector"])[starts]], 1)
         for size, length in np.unique(shapes, axis=0):
             members = starts[(shapes == (size, length)).all(axis=1), None] + np.arange(size)
             step = max(_MATRIX_CELLS // (size * max(size, length)), 1)
@@ -56,18 +80,34 @@ def _compare(batch: pa.RecordBatch, size: int, threshold: float, nearest: int) -
     stack = unit_rows(batch["vector"]).reshape(len(batch) // size, size, -1)
     cosines = stack @ stack.transpose(0, 2, 1)
     cosines = np.minimum(cosines, cosines.transpose(0, 2, 1)).reshape(len(batch), size)
-    nodes = batch["node"].to_numpy()
+    nodes, errors = batch["node"].to_numpy(), batch["error"].to_numpy().astype(np.float64).reshape(-1, size, 1)
     others = np.repeat(nodes.reshape(-1, size), size, axis=0)
     cosines[others == nodes[:, None]] = -np.inf
 
-    is_link = cosines >= threshold
+    margins = _cosine_margins(errors + errors.transpose(0, 2, 1), threshold).reshape(len(batch), size)
+    is_link = cosines >= threshold + margins
     links = lists_of(others[is_link], offsets_of(is_link.sum(axis=1)))
     cosines[is_link] = -np.inf
-    best = np.argpartition(-cosines, min(nearest, size) - 1, axis=1)[:, :nearest]
-    cosines, others = np.take_along_axis(cosines, best, 1), np.take_along_axis(others, best, 1)
+    undecided = pa.array(batch["meeting"].to_numpy(), mask=(cosines < threshold - margins).all(axis=1))
+    columns = {"node": nodes, "links": links, "near": _nearest(cosines, others, nearest), "undecided": undecided}
+    return pa.record_batch(columns)
+
+
+def _cosine_margins(errors: np.ndarray, threshold: float) -> np.ndarray:
+    """How far from the threshold a cosine must lie to stay on its side when the distance changes by the error.
+
+    Unit vectors at distance d have the cosine 1 - d² / 2.
+    """
+    return errors * (np.sqrt(max(2 - 2 * threshold, 0)) + errors / 2)
+
+
+def _nearest(cosines: np.ndarray, nodes: np.ndarray, count: int) -> pa.ListArray:
+    """For each row, the nodes of its highest finite cosines, as near neighbours."""
+    best = np.argpartition(-cosines, min(count, cosines.shape[1]) - 1, axis=1)[:, :count]
+    cosines, nodes = np.take_along_axis(cosines, best, 1), np.take_along_axis(nodes, best, 1)
     is_near = np.isfinite(cosines)
-    near = pa.StructArray.from_arrays([cosines[is_near].astype(np.float32), others[is_near]], ["cosine", "node"])
-    return pa.record_batch([nodes, links, lists_of(near, offsets_of(is_near.sum(axis=1)))], ["node", "links", "near"])
+    levels = np.rint(cosines[is_near] * _COSINE_LEVELS).astype(np.int64)
+    return lists_of(levels << NODE_BITS | nodes[is_near], offsets_of(is_near.sum(axis=1)))
 
 
 def count_links(batches: Iterator[pa.RecordBatch], probes: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimloom.llm import neighbours
 from claimloom.llm.neighbours import Descent, find_near_duplicates
+from claimloom.llm.vectors import add_sketches, compare_meetings
 from tests.llm.corpus import assert_clashing_columns_survive, table, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -48,6 +50,41 @@ def test_lone_pairs_near_the_threshold_are_found_and_the_audit_tells_how_many(sp
     assert recalls[0] < 0.9 < 0.96 < recalls[1]
 
 
+def at_cosines(originals: np.ndarray, cosines: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+    """For each vector another that has the given cosine with it."""
+    unit = originals / np.linalg.norm(originals, axis=1, keepdims=True)
+    aside = generator.normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosines[:, None] * unit + np.sqrt(1 - cosines[:, None] ** 2) * aside
+
+
+def test_pairs_a_hair_from_the_threshold_are_decided_in_full_precision(spark):
+    generator = np.random.default_rng(10)
+    originals = generator.normal(size=(30, 64))
+    partners = at_cosines(originals, 0.93 + np.tile([1e-10, -1e-10], 15), generator)
+    found, true_links = search(spark, np.vstack([originals, partners]), Descent(trees=1))
+    assert set(rows_of(found.links)) == true_links == {(at, at + 30) for at in range(0, 30, 2)}
+
+
+@pytest.mark.parametrize("length", [2, 3, 64, 1024])
+@pytest.mark.parametrize("threshold", [-0.2, 0.5, 0.93, 0.9999])
+def test_sketches_decide_most_pairs_and_none_wrongly(length, threshold):
+    generator, pairs = np.random.default_rng(length), 2_000
+    # Heavy tails make for vectors with one dominant component, whose sketches are the coarsest.
+    originals = generator.standard_cauchy((pairs, length))
+    cosines = np.cos(np.arccos(threshold) + generator.normal(scale=0.3, size=pairs))
+    vectors = np.stack([originals, at_cosines(originals, cosines, generator)], axis=1).reshape(-1, length)
+    nodes = np.arange(2 * pairs)
+    rows = pa.record_batch({"node": nodes, "block": 0 * nodes, "meeting": nodes // 2, "vector": list(vectors)})
+    sketched = next(add_sketches([rows])).drop_columns("vector").rename_columns({"sketch": "vector"})
+
+    offers = pa.Table.from_batches(compare_meetings([sketched], threshold, 8)).sort_by("node").to_pylist()[::2]
+    decided = [(offer, cosine) for offer, cosine in zip(offers, cosines) if offer["undecided"] is None]
+    assert pairs / 2 < len(decided) < pairs
+    assert all(bool(offer["links"]) == (cosine >= threshold) for offer, cosine in decided)
+
+
 def test_odd_vectors_have_a_defined_result(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 2), ([1.0, 0, 0], 1)]
