@@ -3,7 +3,8 @@
 Every vector has a short list of neighbours, first filled from the leaves of random projection trees. In each pass the
 neighbours of a vector, in both directions, meet and are compared, because a neighbour's neighbour is likely a
 neighbour. A list that fills up with links is enlarged, so no link is ever pushed out. When the passes find no more
-links, recall is audited by brute force, and if it falls short the descent starts again from further trees.
+links, recall is audited by brute force, and if it falls short the descent starts again from further trees. The audit
+takes as many probes as it needs to be sure: the rarer links are, the more, up to every vector.
 
 A vector attends many meetings, so it sends a sketch with one byte for each component. The sketches' known errors
 prove nearly every pair to be a link or not. The few vectors with an undecided pair meet again in full.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from itertools import count
+from math import acos, log2, pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from claimloom.llm.expressions import quotient
 from claimloom.llm.rows import merge_groups, packed, unpacked
 from claimloom.llm.vectors import NODE_BITS, add_sketches, compare_meetings, count_links, tree_codes
 from claimloom.operators.ordering import with_position
-from claimloom.operators.skew import Lookup
+from claimloom.operators.skew import BROADCAST_BYTES, Lookup
 from claimloom.session import materialize, store, store_and_measure
 
 _log = logging.getLogger(__name__)
@@ -31,7 +33,12 @@ _log = logging.getLogger(__name__)
 _PART_SIZE = 128
 # The descent has settled when a pass adds less than this share to the links, or to the vectors that have one.
 _SETTLED = 1e-4
+# A label with more leaves than this gets further trees.
+_SHALLOW_LEAVES = 64
+# At most this is the chance that the audit accepts a recall below the target.
+_AUDIT_RISK = 0.01
 _LISTS = "node long, links array<long>, near array<long>"
+_TRUE_LINKS = "node long, true_links long"
 
 
 @dataclass(frozen=True)
@@ -43,9 +50,10 @@ class Descent:
     neighbours: int = 8
     # In each pass a vector meets the neighbours of this many of its links, drawn anew.
     sampled_links: int = 3
+    # The trees of each start for a small label. They become more as a label grows.
     trees: int = 8
     leaf_size: int = 64
-    # The audit compares this many vectors with all others. It bounds what is collected and broadcast.
+    # The audit first compares this many vectors with all others, and then more until it can tell the recall.
     probes: int = 2_000
     min_recall: float = 0.97
     # After this many starts the search ends with a warning, and the result tells the recall reached.
@@ -61,7 +69,7 @@ class NearDuplicates:
     vectors: DataFrame
     # ``(vec_id, other_id)`` once for each link between different vectors, each named by its least id.
     links: DataFrame
-    # The mean share of its true links that was found for a probe that has any; 1 if none has.
+    # The mean share of its true links that was found for a probe that has any; 1 if no vector at all has.
     recall: float
 
 
@@ -78,9 +86,10 @@ def find_near_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     rows = packed(embeddings, _digest())
     points = _distinct_points(rows)
     graph = points.sparkSession.createDataFrame([], _LISTS).limit(0)
+    audit = _Audit(points, descent)
     for start in range(descent.max_starts):
         graph = _descend(graph, points, descent, start)
-        recall = _audit(graph, points, descent, start)
+        recall = audit.recall(graph)
         if recall >= descent.min_recall:
             break
     else:
@@ -153,16 +162,25 @@ def _descend(graph: DataFrame, points: DataFrame, descent: Descent, start: int)
 
 def _leaves(points: DataFrame, descent: Descent, start: int) -> DataFrame:
     """Meetings of the vectors that are adjacent in a tree. Cutting by rank gives even leaves, also in dense spots."""
-    trees, seed = descent.trees, (descent.seed, start)
-    coded = points.select("node", "block", "vector").mapInArrow(
-        lambda batches: tree_codes(batches, trees, seed), "node long, block long, codes array<long>"
-    )
+    seed, forests = (descent.seed, start), points.groupBy("block").agg(_trees(F.count("*"), descent).alias("trees"))
+    planted = Lookup(forests, ["block"]).onto(points).select("node", "block", "vector", "trees")
+    coded = planted.mapInArrow(lambda batches: tree_codes(batches, seed), "node long, block long, codes array<long>")
     paths = materialize(coded).select("node", "block", F.posexplode("codes").alias("tree", "code"))
     ranked = with_position(paths, ["tree", "block"], ["code", "node"])
     leaf = quotient(F.col("position") - 1, descent.leaf_size)
     return ranked.select("node", F.xxhash64("tree", leaf).alias("meeting"))
 
 
+def _trees(vectors: Column, descent: Descent) -> Column:
+    """So many trees that a pair at the threshold shares as many leaves among these vectors as in a small label.
+
+    Twice the vectors take one more hyperplane, which parts a pair with a chance of its angle over pi.
+    """
+    stays_together = 1 - acos(min(max(descent.threshold, 0), 1)) / pi
+    growth = F.greatest(vectors / (_SHALLOW_LEAVES * descent.leaf_size), F.lit(1.0))
+    return F.round(descent.trees * F.pow(growth, -log2(stays_together))).cast("int")
+
+
 def _neighbourhoods(lists: DataFrame, descent: Descent, seed: Column) -> DataFrame:
     """Meetings of each vector with its neighbours and with those that have it as a neighbour.
 
@@ -225,14 +243,48 @@ def _merged(earlier: DataFrame, offers: DataFrame, descent: Descent) -> tuple[Da
     )
 
 
-def _audit(graph: DataFrame, points: DataFrame, descent: Descent, start: int) -> float:
-    """The recall on freshly drawn probes. Each probe counts alike, so a large crowd cannot hide missed pairs."""
-    vectors = points.select("node", "block", "vector")
-    drawn = points.select("node").orderBy(F.xxhash64(F.lit(f"{descent.seed} {start}"), "node")).limit(descent.probes)
-    probes = points.sparkSession.sparkContext.broadcast(vectors.join(F.broadcast(drawn), "node").toArrow())
-    # A pair within floating-point error of the threshold does not count as missed.
-    bar = descent.threshold + 1e-12
-    counts = vectors.mapInArrow(lambda batches: count_links(batches, probes.value, bar), "node long, true_links long")
-    truth = F.broadcast(counts.groupBy("node").agg(F.sum("true_links").alias("true_links")))
-    share_found = F.least(F.size("links") / F.col("true_links"), F.lit(1.0))
-    return graph.join(truth, "node").agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
+class _Audit:
+    """The recall on a growing sample of probes. Each probe counts alike, so a large crowd cannot hide missed pairs.
+
+    Nodes are numbered in the order of a hash, so the first ones are a random sample. The search never learns their
+    true links, which are therefore counted once and serve every start.
+    """
+
+    def __init__(self, points: DataFrame, descent: Descent) -> None:
+        self.vectors, self.descent = points.select("node", "block", "vector"), descent
+        self.nodes, longest = points.agg(F.count("*"), F.max(F.octet_length("sketch"))).first()
+        self.most_at_once = max(BROADCAST_BYTES // (8 * ((longest or 0) + 3)), 1)
+        self.truth = points.sparkSession.createDataFrame([], _TRUE_LINKS).limit(0)
+        self.probed = self.draws = 0
+
+    def recall(self, graph: DataFrame) -> float:
+        """Reaches the target only if enough probes with links vouch for that, or if every vector was a probe."""
+        target, share_found = self.descent.min_recall, F.least(F.size("links") / F.col("true_links"), F.lit(1.0))
+        if not self.draws:
+            self._draw()
+        while True:
+            linked, recall = graph.join(self.truth, "node").agg(F.count("*"), F.avg(share_found)).first()
+            if self.probed == self.nodes:
+                return recall if linked else 1.0
+            # The risks of all draws add up to that of the audit.
+            risk = _AUDIT_RISK / (self.draws * (self.draws + 1))
+            if linked and (recall < target or _chance_of_luck(recall, linked, target) <= risk):
+                return recall
+            self._draw()
+
+    def _draw(self) -> None:
+        """Count the true links of as many probes again, as far as they fit into one broadcast."""
+        size = min(max(self.descent.probes, self.probed, 1), self.most_at_once, self.nodes - self.probed)
+        drawn = self.vectors.where(F.col("node").between(self.probed + 1, self.probed + size))
+        probes = drawn.sparkSession.sparkContext.broadcast(drawn.toArrow())
+        # A pair within floating-point error of the threshold does not count as missed.
+        bar = self.descent.threshold + 1e-12
+        counts = self.vectors.mapInArrow(lambda batches: count_links(batches, probes.value, bar), _TRUE_LINKS)
+        self.truth = store(self.truth.union(counts).groupBy("node").agg(F.sum("true_links").alias("true_links")))
+        probes.destroy()
+        self.probed, self.draws = self.probed + size, self.draws + 1
+
+
+def _chance_of_luck(mean: float, shares: int, target: float) -> float:
+    """Hoeffding's bound on the chance that so many shares have this mean or more if their true mean is ``target``."""
+    return ((target**mean * (1 - target) ** (1 - mean)) / (mean**mean * (1 - mean) ** (1 - mean))) ** shares

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +46,14 @@ def add_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("sketch", sketches).append_column("error", pa.array(errors.astype(np.float32)))
 
 
-def tree_codes(batches: Iterator[pa.RecordBatch], trees: int, seed: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    """Each vector's path in random projection trees: one bit for its side of each hyperplane."""
+def tree_codes(batches: Iterator[pa.RecordBatch], seed: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """Each vector's path in its number of random projection ``trees``: one bit for its side of each hyperplane."""
     for batch in _of_one_length(batches):
-        matrix = unit_rows(batch["vector"])
-        planes = np.random.default_rng(seed).standard_normal((trees, matrix.shape[1], _CODE_BITS))
+        matrix, trees = unit_rows(batch["vector"]), batch["trees"].to_numpy()
+        planes = np.random.default_rng(seed).standard_normal((trees.max(), matrix.shape[1], _CODE_BITS))
         codes = np.stack([(matrix @ normals > 0) @ (1 << np.arange(_CODE_BITS)) for normals in planes], axis=1)
-        paths = lists_of(codes.ravel(), trees * np.arange(len(batch) + 1))
-        yield batch.drop_columns("vector").append_column("codes", paths)
+        paths = lists_of(codes[np.arange(len(planes)) < trees[:, None]], offsets_of(trees))
+        yield batch.drop_columns(["vector", "trees"]).append_column("codes", paths)
 
 
 def compare_meetings(batches: Iterator[pa.RecordBatch], threshold: float, nearest: int) -> Iterator[pa.RecordBatch]:
@@ -118,8 +120,13 @@ def count_links(batches: Iterator[pa.RecordBatch], probes: pa.Table, threshold:
         blocks = batch["block"].to_numpy()
         for block in np.intersect1d(blocks, probe_blocks):
             asking, rows = np.flatnonzero(probe_blocks == block), batch.filter(blocks == block)
-            matrix, step = unit_rows(probe_vectors.take(asking)), max(_MATRIX_CELLS // len(asking), 1)
-            for part in (rows[first : first + step] for first in range(0, len(rows), step)):
-                is_other = probe_nodes[asking, None] != part["node"].to_numpy()
-                counts[asking] += ((matrix @ unit_rows(part["vector"]).T >= threshold) & is_other).sum(axis=1)
+            asked, matrix, nodes = unit_rows(probe_vectors.take(asking)), unit_rows(rows["vector"]), rows["node"]
+            for some, part in product(_tile_sides(len(asking)), _tile_sides(len(rows))):
+                is_other = probe_nodes[asking[some], None] != nodes[part].to_numpy()
+                counts[asking[some]] += ((asked[some] @ matrix[part].T >= threshold) & is_other).sum(axis=1)
     yield pa.record_batch([probe_nodes[counts > 0], counts[counts > 0]], ["node", "true_links"])
+
+
+def _tile_sides(length: int) -> list[slice]:
+    side = isqrt(_MATRIX_CELLS)
+    return [slice(first, first + side) for first in range(0, length, side)]

@@ -59,6 +59,23 @@ def at_cosines(originals: np.ndarray, cosines: np.ndarray, generator: np.random.
     return cosines[:, None] * unit + np.sqrt(1 - cosines[:, None] ** 2) * aside
 
 
+def with_lone_pairs(vectors: int, pairs: int) -> np.ndarray:
+    generator = np.random.default_rng(10)
+    originals = generator.normal(size=(vectors, 64))
+    return np.vstack([originals, at_cosines(originals[:pairs], np.full(pairs, 0.94), generator)])
+
+
+def test_pairs_too_rare_for_the_first_probes_are_audited_and_searched_for_until_found(spark):
+    found, true_links = search(spark, with_lone_pairs(3000, 12), Descent(trees=2, probes=20))
+    assert set(rows_of(found.links)) == true_links and len(true_links) == 12
+    assert found.recall == 1
+
+
+def test_a_label_of_many_leaves_gets_enough_trees_in_its_first_start(spark):
+    found, true_links = search(spark, with_lone_pairs(12_000, 300), Descent(neighbours=1, leaf_size=4, max_starts=1))
+    assert len(set(rows_of(found.links)) & true_links) >= 0.95 * len(true_links)
+
+
 def test_pairs_a_hair_from_the_threshold_are_decided_in_full_precision(spark):
     generator = np.random.default_rng(10)
     originals = generator.normal(size=(30, 64))
