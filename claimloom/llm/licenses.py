@@ -1,14 +1,14 @@
 """Licence scans: normalised passages are compared with licence templates by the Dice coefficient of word bigrams.
 
 Two sets can reach a coefficient t only if they share at least t / (2 - t) of the larger one, which the smaller must
-then be large enough for. This bound prunes templates twice without losing a match: for the whole document, which for
-most documents leaves none, and then by size for each passage. The scan uses Spark expressions only and no shuffle.
+then be large enough for. This bound prunes templates without losing a match: for the whole document, which for most
+documents leaves none, for the passages that end at one place, and then by size for each passage. It also tells when a
+passage has outgrown all templates. The scan uses Spark expressions only and no shuffle.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +24,16 @@ _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)?"
 _HOLDER = r"copyright +(?:\(c\)|©|[0-9]{4})(?:(?!all rights)[^.\n]){0,200}+"
 # Spellings that mean the same.
 _SPELLINGS = {"licenc": "licens", "https:": "http:", "non-commercial": "noncommercial"}
-# A line without a word, such as an empty line of a comment.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+"
+# The end of a line or a sentence, which parts a text into pieces.
+_PIECE_BREAK = r"\n|(?<=[.!?])\s+"
 _TEMPLATES = "array<struct<license: string, strictness: int, bigrams: array<string>>>"
+# What is known after some pieces. Places are counted in words.
+_READING = """struct<
+    place: int,
+    last_word: string,
+    passages: array<struct<start: int, bigrams: array<string>>>,
+    matches: array<struct<dice: double, strictness: int, license: string, start: int, stop: int>>
+>"""
 
 
 def scan_licenses(
@@ -35,10 +41,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what each ``text`` says about its licence.
 
-    A passage is a sentence, a line, a few adjacent paragraphs or the whole text. Each gets the licence of its nearest
-    template, if their coefficient reaches ``threshold``. ``licenses`` lists all those found and ``terms`` names the
-    strictest terms among them. ``license`` and ``dice`` belong to the best match, a tie going to the stricter terms
-    and then to the later name. Case, punctuation, wrapping and copyright holders make no difference.
+    A passage is any run of consecutive lines or sentences, from a single one to the whole text. Each gets the licence
+    of its nearest template, if their coefficient reaches ``threshold``, unless most of its words lie in a passage that
+    matches another licence better. ``licenses`` lists all those found and ``terms`` names the strictest terms among
+    them. ``license`` and ``dice`` belong to the best match, a tie going to the stricter terms and then to the later
+    name. Case, punctuation, wrapping and copyright holders make no difference.
 
     A text without a match, such as a null or empty one, has an empty list and nulls. Rows are judged one by one, so
     repeated rows share their result and no rows give none. The templates are part of the plan.
@@ -49,25 +56,14 @@ def scan_licenses(
     prepared, vocabulary = _prepare(docs.sparkSession, templates)
     # Shrunk by a hair, so that floating point cannot prune a match that lies exactly on the threshold.
     least_share = threshold / (2 - threshold) - 1e-9
-    paragraphs = 1 + max((len(re.findall(r"\n\s*\n", template.text)) for template in templates), default=0)
-
-    def possible_templates(known: Column) -> Column:
-        def is_possible(template: Column) -> Column:
-            needed = least_share * F.size(template.bigrams)
-            return (F.size(known) >= needed) & (F.size(F.array_intersect(template.bigrams, known)) >= needed)
-
-        return F.filter(prepared, is_possible)
 
     def matches_among(candidates: Column) -> Column:
-        def best_match(passage: Column) -> Column:
-            return let(F.array_distinct(_bigrams(passage)), lambda own: _nearest(own, candidates, least_share))
-
-        passages = F.when(F.size(candidates) > 0, _passages(F.col("text"), paragraphs)).otherwise(F.array())
-        return F.filter(F.transform(passages, best_match), lambda match: match.dice >= threshold)
+        matches = _matches(F.col("text"), candidates, threshold, least_share)
+        return F.when(F.size(candidates) > 0, let(matches, _without_misreadings)).otherwise(F.array())
 
     texts = docs.select(F.struct("*").alias("row"), _normalised("text").alias("text"))
     known = F.array_distinct(F.filter(_bigrams(F.col("text")), lambda bigram: bigram.isin(vocabulary)))
-    matches = let(let(known, possible_templates), matches_among)
+    matches = let(let(known, lambda bigrams: _possible(bigrams, prepared, least_share)), matches_among)
     # Exploding one element keeps later filters and projections from computing the matches again.
     scanned = texts.select("row", F.explode(F.array(matches)).alias("matches"))
     findings = {
@@ -87,21 +83,93 @@ def _normalised(text: Column | str) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+    return let(words_of(text, _WORD), _pairs)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat_ws(" ", words[at], word))
+
+
+def _possible(bigrams: Column, templates: Column, least_share: float) -> Column:
+    """The templates that some of these bigrams could match."""
+
+    def is_possible(template: Column) -> Column:
+        needed = least_share * F.size(template.bigrams)
+        return (F.size(bigrams) >= needed) & (F.size(F.array_intersect(template.bigrams, bigrams)) >= needed)
+
+    return F.filter(templates, is_possible)
+
+
+def _matches(text: Column, templates: Column, threshold: float, least_share: float) -> Column:
+    """The matches of all passages, found in one pass over the pieces of the text."""
+
+    def ending_at(stop: Column, passages: Column) -> Column:
+        def match(passage: Column, candidates: Column) -> Column:
+            nearest = _nearest(passage.bigrams, candidates, least_share)
+            return let(nearest, lambda best: best.withField("start", passage.start).withField("stop", stop))
+
+        # The first passage is the longest, and holds the bigrams of all the others.
+        possible = _possible(F.get(passages, 0).bigrams, templates, least_share)
+        compared = let(possible, lambda candidates: F.transform(passages, lambda passage: match(passage, candidates)))
+        return F.filter(compared, lambda match: match.dice >= threshold)
+
+    def read_all(most_bigrams: Column) -> Column:
+        def read(earlier: Column, words: Column) -> Column:
+            def reading(passages: Column) -> Column:
+                place = earlier.place + F.size(words)
+                matches = F.concat(earlier.matches, ending_at(place, passages))
+                return F.struct(place, F.element_at(words, -1), passages, matches).cast(_READING)
+
+            return let(_extended(earlier, words, most_bigrams), reading)
+
+        pieces = F.transform(F.split(text, _PIECE_BREAK), lambda piece: words_of(piece, _WORD))
+        nothing = F.struct(F.lit(0), F.lit(""), F.array(), F.array()).cast(_READING)
+        return F.aggregate(F.filter(pieces, lambda words: F.size(words) > 0), nothing, read).matches
+
+    return let(F.array_max(F.transform(templates, lambda template: F.size(template.bigrams))) / least_share, read_all)
+
+
+def _extended(earlier: Column, words: Column, most_bigrams: Column) -> Column:
+    """The passages that end with the piece of these words, longest first.
+
+    Each holds the next one, so two of one size have the same bigrams, and the shorter stands for both. That keeps
+    them few however often a line is repeated.
+    """
+
+    def all_ending_with(own: Column) -> Column:
+        def longer(passage: Column) -> Column:
+            added = F.array_append(own, F.concat_ws(" ", earlier.last_word, words[0]))
+            return passage.withField("bigrams", F.array_union(passage.bigrams, added))
+
+        alone = F.struct(earlier.place.alias("start"), own.alias("bigrams"))
+        return F.concat(F.transform(earlier.passages, longer), F.array(alone))
+
+    def needed(passages: Column) -> Column:
+        def is_needed(passage: Column, at: Column) -> Column:
+            size = F.size(passage.bigrams)
+            return (size <= most_bigrams) & ~size.eqNullSafe(F.array_size(F.get(passages, at + 1).bigrams))
+
+        return F.filter(passages, is_needed)
+
+    return let(let(F.array_distinct(_pairs(words)), all_ending_with), needed)
+
 
-    return let(words_of(text, _WORD), pairs)
+def _without_misreadings(matches: Column) -> Column:
+    """Drop the licences that match only where another matches better, as a part of a licence may fit its sibling."""
 
+    def stands(match: Column) -> Column:
+        def displaces(rival: Column) -> Column:
+            shared = F.least(match.stop, rival.stop) - F.greatest(match.start, rival.start)
+            is_better = (rival.dice > match.dice) & (rival.license != match.license)
+            return is_better & (2 * shared > match.stop - match.start)
 
-def _passages(text: Column, most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, at: Column) -> Column:
-            return F.array(*(F.concat_ws("\n", F.slice(paragraphs, at + 1, n + 1)) for n in range(most_paragraphs)))
+        return ~F.exists(matches, displaces)
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+    def is_stated(name: Column) -> Column:
+        return F.exists(matches, lambda match: (match.license == name) & stands(match))
 
-    short = (F.split(text, breaks) for breaks in ("\n", _SENTENCE_BREAK, f"\n|{_SENTENCE_BREAK}"))
-    return F.array_distinct(F.concat(F.array(text), let(F.split(text, _PARAGRAPH_BREAK), runs), *short))
+    stated = F.filter(F.array_distinct(matches.license), is_stated)
+    return let(stated, lambda names: F.filter(matches, lambda match: F.array_contains(names, match.license)))
 
 
 def _nearest(bigrams: Column, templates: Column, least_share: float) -> Column:

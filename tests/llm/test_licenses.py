@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -34,6 +34,44 @@ def test_every_template_is_found_inside_other_text(spark):
     assert_rows(scanned(spark, expected).select("text", "license", "dice"), [(*pair, 1.0) for pair in expected.items()])
 
 
+def test_whole_licences_are_found_in_long_prose_without_blank_lines_and_their_siblings_are_not(spark):
+    choose = random.Random(7)
+    before, after, expected = prose(choose, 400), prose(choose, 400), {}
+    for name, text in STANDARD_TEXTS.items():
+        paragraphs = [" ".join(paragraph.split()) for paragraph in text.split("\n\n")]
+        flowing = " ".join(paragraphs)
+        for layout in ("\n".join(paragraphs), text.replace("\n\n", "\n"), textwrap.fill(flowing, 30)):
+            expected[f"{before}\n{layout}\n{after}"] = [name]
+        expected[f"{before} {flowing} {after}".replace("\n", " ")] = [name]
+    several = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    expected["\n".join([before, *map(STANDARD_TEXTS.get, several), after])] = several
+    expected["Once more\n" * 5000 + STANDARD_TEXTS["MIT"].replace("\n\n", "\n") + f"\n{after}"] = ["MIT"]
+    assert_rows(scanned(spark, expected).select("text", "licenses", "dice"), [(*its, 1.0) for its in expected.items()])
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_best_match_is_that_of_comparing_every_run_of_lines(spark, threshold):
+    choose = random.Random(7)
+    original = words(choose, 30)
+    wanted, texts = set(pairwise(original)), []
+    for _ in range(60):
+        cuts = [0, *sorted(choose.sample(range(1, 30), choose.randrange(20))), 30]
+        lines = [" ".join(original[start:stop]) for start, stop in pairwise(cuts)]
+        for _ in range(6):
+            at = choose.randrange(len(lines) + 1)
+            lines[at:at] = [" ".join(words(choose, choose.randrange(6)))] * choose.choice([1, 1, 20])
+        texts.append("\n".join(lines))
+
+    def best(text: str) -> float | None:
+        lines = text.split("\n")
+        runs = (set(pairwise(" ".join(lines[a:b]).split())) for a, b in combinations(range(len(lines) + 1), 2))
+        dice = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in runs)
+        return dice if dice >= threshold else None
+
+    templates = [LicenseTemplate("Imaginary", "permissive", " ".join(original))]
+    assert_rows(scanned(spark, texts, templates, threshold).select("text", "dice"), [(its, best(its)) for its in texts])
+
+
 def test_layout_spelling_and_holders_do_not_matter_and_mere_mentions_do_not_count(spark):
     paragraphs = STANDARD_TEXTS["MIT"].replace("sublicense", "sublicence").upper().split("\n\n")
     comment = "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 50), "# ") for paragraph in paragraphs)
