@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimloom.feeds import Feed
+from claimloom.sources.file_tasks import copy_files
 from claimloom.sources.storage import Location, literal_path
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,10 @@ class HiddenFiles:
     def reveal(self) -> None:
         """Copy the files that are new or were repaired. One that matches the feed but is not taken is logged."""
         self.copies.create()
+        copy_files(self.folder.spark, self._due())
+
+    def _due(self) -> Iterator[tuple[Location, Location]]:
+        """Each file whose copy is missing or out of date, with the place of that copy."""
         top = f"{self.folder.uri().rstrip('/')}/"
         for entry in self._entries():
             *folders, name = entry.getPath().toString().removeprefix(top).split("/")
@@ -48,7 +53,7 @@ class HiddenFiles:
                 continue
             copy = self.copies / "/".join([*folders, _PREFIX + name])
             if not copy.exists() or copy.size() != entry.getLen() or copy.modified() <= entry.getModificationTime():
-                (self.folder / "/".join([*folders, name])).copy_to(copy)
+                yield self.folder / "/".join([*folders, name]), copy
 
     def delivered_path(self, path: Column) -> Column:
         """The path of the original in place of that of a copy."""

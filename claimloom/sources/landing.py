@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from claimloom.feeds import Feed
 from claimloom.functions.values import base_name, is_blank, source_file_path
 from claimloom.operators.skew import Lookup
 from claimloom.session import scratch_folder
+from claimloom.sources.file_tasks import list_files
 from claimloom.sources.hidden_files import HiddenFiles
 from claimloom.sources.storage import ANY_FILE_AGE, Location
 
@@ -41,13 +40,13 @@ def landing_inventory(landing_zone: Location, folders: Iterable[str]) -> DataFra
 
     A folder that cannot be listed is logged and skipped.
     """
-    files = []
+    files = landing_zone.spark.createDataFrame([], "folder string, file_name string, size_bytes bigint").limit(0)
     for folder in dict.fromkeys(folders):
         try:
-            files += [(folder, name, size) for name, size in (landing_zone / folder).file_sizes()]
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot list landing folder %r: %s", folder, " ".join(str(error).splitlines()[:2]))
-    return landing_zone.spark.createDataFrame(files, "folder string, file_name string, size_bytes bigint")
+            files = files.union(list_files(landing_zone / folder).select(F.lit(folder), "*"))
+        except OSError as error:
+            log.warning("Cannot list landing folder %r: %s", folder, error)
+    return files
 
 
 def glob_scan(folder: Location, feed: Feed, schema: str | None = None) -> DataFrame:

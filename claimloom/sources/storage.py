@@ -64,6 +64,12 @@ class Location:
         files, path = self.on_hadoop()
         return files.makeQualified(path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which any process can open this location without Hadoop; None on a remote file system."""
+        files, path = self.on_hadoop()
+        uri = files.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         files, path = self.on_hadoop()
         return files.exists(path)
