@@ -22,14 +22,15 @@ from claimloom.session import materialize
 
 # The statistics, and for each the least spread that a cohort is credited with. Shares go through the arcsine of their
 # root, which evens out their variance. Many sound documents have no symbol or repeated line at all, and a few have
-# some, so these spreads are wide enough for an address, a formula or a refrain.
+# some, so these spreads are wide enough for an address, a formula or a refrain. In a cohort without repetition,
+# repeated lines alone reject a document above 66%, and repeated words alone above 53%.
 FEATURES = {
     "ln(word_chars / n_words)": 0.03,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_signs / word_chars))": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
+    "asin(sqrt(n_repeat_words / n_words))": 0.13,
 }
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

@@ -56,6 +56,17 @@ def test_each_language_and_source_has_its_own_norm_that_much_junk_does_not_bend(
     assert_rows(keep_quality(docs), docs.where(f"doc_id is null or doc_id < {sound}"))
 
 
+def test_a_page_of_mostly_repeated_lines_is_rejected_but_one_with_a_refrain_is_not(spark):
+    choose = random.Random(6)
+    texts = [prose(choose, 300, syllables=5) for _ in range(100)]
+    texts.append(prose(choose, 300, syllables=5) + "\nkalomir" * 16)
+    sound = len(texts)
+    # Eight of this page's ten lines repeat an earlier one.
+    texts.append(prose(choose, 600, syllables=5).replace("\n", " ") + "\nkalomir" * 9)
+    judged = judge_quality(table(spark, [(number, text, "en", "web") for number, text in enumerate(texts)]))
+    assert_rows(judged.select("doc_id", "base_failed", "kept"), [(at, False, at < sound) for at in range(len(texts))])
+
+
 def test_the_estimate_finds_the_sound_points_beside_a_tight_cluster_of_outliers(spark):
     generator = np.random.default_rng(6)
     covariance = np.array([[1.0, 0.9, 0.0], [0.9, 1.0, 0.2], [0.0, 0.2, 2.0]])
