@@ -31,13 +31,26 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int | None
     ``partitions`` is by default those of a shuffle. Which keys are found decides how rows travel, never a result.
     """
     halves, share = 2 * (partitions or shuffle_partitions(rows.sparkSession)), min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
-    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0).rollup("key_hash").count()
+    counts = _sampled_key_counts(rows, keys, share)
     large = counts.where(F.col("count") >= (1 - _SAMPLING_MARGIN) * share * HOT_KEY_ROWS)
     largest = dict(large.orderBy(F.desc("count")).limit(2 * halves).collect())
     least = (1 - _SAMPLING_MARGIN) * largest.pop(None, 0) / halves
     return [key_hash for key_hash, count in largest.items() if count >= least]
 
 
+def size_up(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, list[int]]:
+    """About how many rows there are, and the ``xxhash64`` of each key that has about ``hot_rows`` of them or more."""
+    share = min(_SAMPLED_ROWS / hot_rows, 1.0)
+    counts = _sampled_key_counts(rows, keys, share)
+    found = dict(counts.where(F.isnull("key_hash") | (F.col("count") >= share * hot_rows)).collect())
+    return round(found.pop(None, 0) / share), list(found)
+
+
+def _sampled_key_counts(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """The ``count`` of each ``key_hash`` in a share of the rows, and their total under a null hash."""
+    return rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0).rollup("key_hash").count()
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
     """A condition that holds for the keys of ``hot_key_hashes``, or None if there are none."""
     hashes = hot_key_hashes(rows, keys, partitions)

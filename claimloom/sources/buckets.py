@@ -20,6 +20,8 @@ from claimloom.functions.nested import quoted
 from claimloom.sources.storage import Location, ParquetFiles
 
 BUCKET_BYTES = 64 * 1024 * 1024
+# A task sorts a whole bucket, whose rows take many times more room in memory than in a compressed file.
+BUCKET_ROWS = 500_000
 # The most buckets are just within Spark's own limit.
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
@@ -32,6 +34,11 @@ def bucket_count(size: int) -> int:
     return min(2 ** (max(size // BUCKET_BYTES, MIN_BUCKETS) - 1).bit_length(), MAX_BUCKETS)
 
 
+def buckets_for_rows(row_count: int) -> int:
+    """The least power of two of buckets that hold so many rows."""
+    return min(2 ** (max(row_count - 1, 0) // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Rows of the ``columns`` (as DDL) in ``count`` files by the hash of their ``keys``, each sorted by ``order``."""

@@ -8,17 +8,21 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimloom.functions.nested import quoted
 from claimloom.lineage import BATCH_ID
 from claimloom.operators.merge import newest
-from claimloom.operators.skew import hot_key_hashes
-from claimloom.session import estimated_size, materialize, shuffle_partitions
+from claimloom.operators.skew import hot_key_hashes, size_up
+from claimloom.session import estimated_size, in_session, materialize, shuffle_partitions
 from claimloom.sources import buckets
-from claimloom.sources.buckets import Buckets, bucket_count
+from claimloom.sources.buckets import Buckets, bucket_count, buckets_for_rows
 from claimloom.sources.storage import BatchTable, Location, ParquetFiles, View
 
+# Inside the folder of a batch that was folded in as it came, the full copy that stands in for its changes.
+_OWN_COPY = "_copy"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -26,8 +30,9 @@ class KeyedTable:
 
     The first batch is stored as a full copy in buckets, and each later one as a set of changes, which readers apply
     without shuffling the copy. Once the changes outgrow a bucket and ``fold_share`` of the copy, or number
-    ``max_pending`` sets, they are folded into a new copy. Merging thus costs in proportion to the batch rather than
-    the table. As the greatest row wins, neither the order of the batches nor their repetition matters.
+    ``max_pending`` sets, they are folded into a new copy. A batch that is so large by itself is folded in as it comes.
+    Merging thus costs in proportion to the batch rather than the table. As the greatest row wins, neither the order
+    of the batches nor their repetition matters. A batch is read more than once, first to learn its size.
 
     ``cluster_by`` sorts the stored rows, so that filters on those columns can skip most of the table. ``hidden``
     columns only rank the rows and are not shown.
@@ -47,7 +52,7 @@ class KeyedTable:
 
     @property
     def copies(self) -> BatchTable:
-        """Full copies, each under the number of the last batch in it."""
+        """Full copies, each under the number of the last batch in it. A large batch keeps its own in its folder."""
         return BatchTable(self.folder / "copies")
 
     def batch_ids(self) -> list[int]:
@@ -79,12 +84,23 @@ class KeyedTable:
         self._fold_if_due()
 
     def write_batch(self, rows: DataFrame, draft: Location) -> None:
-        latest = newest(rows, self.keys, self.order)
-        if self.exists():
-            (latest.sortWithinPartitions(*self.cluster_by) if self.cluster_by else latest).write.parquet(draft.path)
-        else:
+        row_count, hot_hashes = size_up(rows, self.keys, buckets.BUCKET_ROWS)
+        if hot_hashes:
+            # A key that would fill a bucket by itself is cut down to one row before the batch is shuffled.
+            is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
+            rows = rows.where(~is_hot).union(newest(rows.where(is_hot), self.keys, self.order))
+        if not self.exists():
             layout = self._first_layout(rows)
-            layout.write(layout.arrange(latest), draft)
+            layout.write(layout.arrange(newest(rows, self.keys, self.order)), draft)
+            return
+        if row_count > buckets.BUCKET_ROWS:
+            full_copy, pending = self._state(None)
+            if row_count >= self.fold_share * Buckets.of(full_copy).buckets(full_copy).read().count():
+                self._fold(full_copy, pending, draft / _OWN_COPY, rows, row_count)
+                return
+            rows = rows.repartition(buckets_for_rows(row_count), *self.keys)
+        latest = newest(rows, self.keys, self.order)
+        (latest.sortWithinPartitions(*self.cluster_by) if self.cluster_by else latest).write.parquet(draft.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table. They may repeat a key; a change then applies to each of its rows."""
@@ -111,9 +127,13 @@ class KeyedTable:
         """The table after any batch but the first, and the rows that competed for that batch's keys, losers too.
 
         The rivals are looked for only where the changed keys can lie. A filter on the table then reads only what it
-        asks for. Each key counts once, so this is not for a table that was given repeated keys.
+        asks for. Each key counts once, so this is not for a table that was given repeated keys. If the batch was
+        folded in as it came, all rows from before and after it count as rivals.
         """
         full_copy, pending = self._state(batch_id - 1)
+        if (own_copy := self.changes.batch(batch_id) / _OWN_COPY).exists():
+            after = reduce(DataFrame.union, self._read_parts(own_copy, []))
+            return after, reduce(DataFrame.union, self._read_parts(full_copy, pending), after)
         layout, keys = Buckets.of(full_copy), list(self.keys)
         changes = self.changes.read([*pending, batch_id], layout.schema).drop(BATCH_ID)
         changed = layout.read_buckets(full_copy, near=changes).join(layout.arrange(changes), keys, "semi")
@@ -125,7 +145,7 @@ class KeyedTable:
     def superseded(self, keep: int) -> list[Location]:
         """The copies and changes that reading the newest ``keep`` batches does not need."""
         oldest = min(self.batch_ids()[-max(keep, 1) :], default=-1)
-        needed = max((number for number in self.copies.batch_ids() if number <= oldest), default=-1)
+        needed = self._last_copy(oldest)[0] if self.exists() and self.copies.batch_ids()[0] <= oldest else -1
         tables = (self.copies, self.changes)
         return [table.batch(number) for table in tables for number in table.batch_ids() if number < needed]
 
@@ -137,13 +157,22 @@ class KeyedTable:
 
     def _state(self, as_of: int | None) -> tuple[Location, list[int]]:
         """The last full copy and the batches after it."""
+        last, full_copy = self._last_copy(as_of)
+        later = [number for number in self.changes.batch_ids() if number > last]
+        return full_copy, [number for number in later if as_of is None or number <= as_of]
+
+    def _last_copy(self, as_of: int | None) -> tuple[int, Location]:
+        """The number and the folder of the last full copy."""
         copies, changes = (
             [number for number in table.batch_ids() if as_of is None or number <= as_of]
             for table in (self.copies, self.changes)
         )
         if not copies:
             raise FileNotFoundError(f"Nothing has been merged into {self.folder.path}.")
-        return self.copies.batch(copies[-1]), [number for number in changes if number > copies[-1]]
+        for number in reversed(changes):
+            if number > copies[-1] and (own_copy := self.changes.batch(number) / _OWN_COPY).exists():
+                return number, own_copy
+        return copies[-1], self.copies.batch(copies[-1])
 
     def _read_parts(self, full_copy: Location, pending: list[int]) -> list[DataFrame]:
         parts, queries = self._definition(full_copy, pending)
@@ -159,27 +188,30 @@ class KeyedTable:
         parts = {name: files for name, files in parts.items() if files.folder.exists()}
         if not pending:
             return parts, [f"SELECT * FROM {{{name}}}" for name in parts]
+        parts["changes"] = ParquetFiles(self.changes.folder, layout.schema.add(BATCH_ID, LongType()), [BATCH_ID])
+        changes = f"{{changes}} WHERE {BATCH_ID} BETWEEN {pending[0]} AND {pending[-1]}"
+        return parts, self._applying(changes, layout, "beside" in parts, "SHUFFLE_HASH")
 
+    def _applying(self, changes: str, layout: Buckets, has_beside: bool, join_hint: str) -> list[str]:
+        """SQL that applies ``changes`` to the buckets, with a task for each, and then to any rows beside them."""
         names = layout.schema.names
         ranking = dict.fromkeys(name for name in (*self.order, *names) if name not in self.keys)
         keys, row = ", ".join(map(quoted, self.keys)), f"struct({', '.join(map(quoted, ranking))})"
         same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in self.keys)
-        batches = f"{BATCH_ID} BETWEEN {pending[0]} AND {pending[-1]}"
-        changes = f"(SELECT /*+ REPARTITION({layout.count}, {keys}) */ * FROM {{changes}} WHERE {batches})"
+        changes = f"(SELECT /*+ REPARTITION({layout.count}, {keys}) */ * FROM {changes})"
         latest = for_buckets = f"(SELECT {keys}, max({row}) AS _row FROM {changes} GROUP BY {keys})"
         winner, joins = "greatest(old._row, new._row) AS _row", []
-        if "beside" in parts:
+        if has_beside:
             # Both broadcasts have one row for each hot key and each key with a null.
             for_buckets = f"""(SELECT /*+ BROADCAST(old) */ * FROM {latest} AS new
                 ANTI JOIN (SELECT DISTINCT {keys} FROM {{beside}}) AS old ON {same_key})"""
             joins.append(f"""SELECT /*+ BROADCAST(new) */ old.* EXCEPT (_row), {winner}
                 FROM (SELECT {keys}, {row} AS _row FROM {{beside}}) AS old
                 LEFT JOIN (SELECT * FROM {latest} WHERE {layout.is_beside}) AS new ON {same_key}""")
-        in_buckets = f"""SELECT /*+ SHUFFLE_HASH(new) */ {keys}, {winner}
+        in_buckets = f"""SELECT /*+ {join_hint}(new) */ {keys}, {winner}
             FROM (SELECT {keys}, {row} AS _row FROM {{buckets}}) AS old FULL JOIN {for_buckets} AS new USING ({keys})"""
         columns = ", ".join(quoted(name) if name in self.keys else f"_row.{quoted(name)}" for name in names)
-        parts["changes"] = ParquetFiles(self.changes.folder, layout.schema.add(BATCH_ID, LongType()), [BATCH_ID])
-        return parts, [f"SELECT {columns} FROM ({join})" for join in (in_buckets, *joins)]
+        return [f"SELECT {columns} FROM ({join})" for join in (in_buckets, *joins)]
 
     def _fold_if_due(self) -> None:
         full_copy, pending = self._state(None)
@@ -188,8 +220,25 @@ class KeyedTable:
         size, pending_size = full_copy.size(), sum(self.changes.batch(number).size() for number in pending)
         if len(pending) < self.max_pending and pending_size < max(self.fold_share * size, buckets.BUCKET_BYTES):
             return
-        layout = replace(Buckets.of(full_copy), count=bucket_count(size + pending_size))
-        in_buckets, *beside = self._read_parts(full_copy, pending)
         with self.folder.draft() as draft:
-            layout.write(reduce(DataFrame.union, beside, layout.arrange(in_buckets)), draft)
+            self._fold(full_copy, pending, draft)
             draft.publish_as(self.copies.batch(pending[-1]))
+
+    def _fold(
+        self, full_copy: Location, pending: list[int], draft: Location, rows: DataFrame | None = None, added: int = 0
+    ) -> None:
+        """Write a copy that includes the pending batches and any further ``rows``, which number about ``added``."""
+        spark, old = self.folder.spark, Buckets.of(full_copy)
+        stored, beside = old.read_buckets(full_copy), old.beside(full_copy)
+        changes = [self.changes.read(pending, old.schema).drop(BATCH_ID)] if pending else []
+        row_count = added + sum(part.count() for part in (stored, *changes))
+        if rows is not None:
+            changes.append(in_session(rows, spark).to(old.schema))
+        size = sum(folder.size() for folder in (full_copy, *map(self.changes.batch, pending)))
+        layout = replace(old, count=max(old.count, bucket_count(size), buckets_for_rows(row_count)))
+        # A bucket splits in two inside its task. Only a table that grows more is shuffled, and that before the join.
+        joined_as, stored = (old, stored) if layout.count / old.count in (1, 2) else (layout, layout.arrange(stored))
+        frames = {"buckets": stored, "beside": beside.read(), "changes": reduce(DataFrame.union, changes)}
+        # Unlike a hash join, a merge join can spill, and it leaves the rows in the order of their keys.
+        queries = self._applying("{changes}", joined_as, beside.folder.exists(), "MERGE")
+        layout.write(reduce(DataFrame.union, (spark.sql(query, **frames) for query in queries)), draft)

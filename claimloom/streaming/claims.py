@@ -14,7 +14,7 @@ from claimloom.feeds import Feed
 from claimloom.operators.harmonize import CLAIM_KEY, unify_claims
 from claimloom.operators.merge import VERSION_ORDER, claim_deliveries, with_id, without_id
 from claimloom.operators.summaries import daily_financial_summary, patient_summary
-from claimloom.session import run_together
+from claimloom.session import materialize, run_together
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import BatchTable, Location, SnapshotTable
 from claimloom.streaming.runner import drain, drain_with_large_state
@@ -88,7 +88,8 @@ class LivePatientSummary:
         drain_with_large_state(patient_summary(silver), self.merge, self.folder / "progress")
 
     def merge(self, changed: DataFrame, batch_id: int) -> None:
-        self.patients.merge(changed.withColumn("as_of_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        # Each further reading of the batch would update the stream's state again.
+        self.patients.merge(materialize(changed).withColumn("as_of_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     def read(self) -> DataFrame:
         return self.patients.read().drop("as_of_batch")
