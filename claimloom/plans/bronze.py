@@ -17,7 +17,7 @@ from claimloom.feeds import FEEDS, Feed, by_table, choose_feeds
 from claimloom.functions.schemas import as_text_columns, widen
 from claimloom.functions.values import utc_clock
 from claimloom.lineage import FILE_NAME, INGESTED_AT, with_tags
-from claimloom.session import COMPILABLE_CODE, run_together, session_with, unless_set
+from claimloom.session import CODEC_SETTING, COMPACT_CODEC, COMPILABLE_CODE, run_together, session_with, unless_set
 from claimloom.sources.bronze import BronzeTable
 from claimloom.sources.catalog import repoint_names
 from claimloom.sources.lakehouse import Lakehouse
@@ -99,6 +99,7 @@ def _tuned(lake: Lakehouse) -> Lakehouse:
     """The lakehouse in a session that suits loading senders' files."""
     settings = {
         **COMPILABLE_CODE,
+        CODEC_SETTING: COMPACT_CODEC,
         # Left alone, Spark starts a task for each file of a batch just to learn its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lake.spark.sparkContext.defaultParallelism),
         # It also counts every file as 4 MB more than it is, so that one large file among small ones is not split.

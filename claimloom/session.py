@@ -18,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The JVM never compiles a longer method, so a stage over many columns is quicker without generating one.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# How the large tables are compressed, unless the session has chosen a codec itself.
+CODEC_SETTING, COMPACT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 DEFAULT_SETTINGS = {
     **COMPILABLE_CODE,
     "spark.ui.enabled": "false",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.nested import quoted
+from claimloom.session import CODEC_SETTING, COMPACT_CODEC
 from claimloom.sources.storage import Location, ParquetFiles
 
 BUCKET_BYTES = 64 * 1024 * 1024
@@ -72,9 +73,10 @@ class Buckets:
     def write(self, rows: DataFrame, folder: Location) -> None:
         """Store rows of which those for the buckets are arranged; others would give each bucket a file per task."""
         parted = rows.withColumn(_PART, F.expr(f"if({self.is_beside}, 'beside', 'buckets')"))
+        codec = folder.spark.conf.get(CODEC_SETTING, COMPACT_CODEC)
         with _passing_table(folder.spark) as name:
             writer = parted.write.partitionBy(_PART).bucketBy(self.count, self.keys).sortBy(self.order)
-            writer.saveAsTable(name, format="parquet", path=folder.uri())
+            writer.saveAsTable(name, format="parquet", path=folder.uri(), compression=codec)
         self.buckets(folder).folder.create()
         (folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self)))
 

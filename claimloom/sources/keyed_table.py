@@ -91,7 +91,7 @@ class KeyedTable:
             rows = rows.where(~is_hot).union(newest(rows.where(is_hot), self.keys, self.order))
         if not self.exists():
             layout = self._first_layout(rows)
-            layout.write(layout.arrange(newest(rows, self.keys, self.order)), draft)
+            layout.write(newest(layout.arrange(rows), self.keys, self.order), draft)
             return
         if row_count > buckets.BUCKET_ROWS:
             full_copy, pending = self._state(None)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.sources import buckets
+from claimloom.sources.buckets import Buckets
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import ConcurrentWriteError
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of, session_settings
 
 ROWS = 100
 
@@ -65,3 +66,19 @@ def test_a_large_batch_is_refused_if_another_writer_took_its_number(spark, table
         table.write_batch(versions(spark, 3, range(300)), slower)
         table.merge(versions(spark, 2, [0]), 1)
     assert_rows(table.read(), [(0, 2)])
+
+
+def test_each_row_is_shuffled_once_on_its_way_into_a_compact_copy(spark, table, monkeypatch):
+    write, shuffles = Buckets.write, []
+
+    def watched(layout, rows, folder):
+        shuffles.append(plan_of(rows).count("Exchange"))
+        write(layout, rows, folder)
+
+    monkeypatch.setattr(Buckets, "write", watched)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        for batch_id in (0, 1):
+            table.merge(spark.range(700).selectExpr("id AS key", f"{batch_id} AS version"), batch_id)
+    assert shuffles == [1, 1]
+    assert "Exchange" not in plan_of(table.read())
+    assert [file.endswith(".zstd.parquet") for file in table.read().inputFiles()] == [True] * 16
