@@ -90,7 +90,7 @@ class KeyedTable:
             is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
             rows = rows.where(~is_hot).union(newest(rows.where(is_hot), self.keys, self.order))
         if not self.exists():
-            layout = self._first_layout(rows)
+            layout = self._first_layout(rows, row_count)
             layout.write(newest(layout.arrange(rows), self.keys, self.order), draft)
             return
         if row_count > buckets.BUCKET_ROWS:
@@ -149,9 +149,10 @@ class KeyedTable:
         tables = (self.copies, self.changes)
         return [table.batch(number) for table in tables for number in table.batch_ids() if number < needed]
 
-    def _first_layout(self, rows: DataFrame) -> Buckets:
-        """A plan's size can be far overestimated, so the first copy has no more buckets than a shuffle has parts."""
-        count = min(bucket_count(estimated_size(rows)), max(shuffle_partitions(rows.sparkSession), 2))
+    def _first_layout(self, rows: DataFrame, row_count: int = 0) -> Buckets:
+        """A plan's size can be far overestimated, so only counted rows earn more buckets than a shuffle has parts."""
+        by_size = min(bucket_count(estimated_size(rows)), max(shuffle_partitions(rows.sparkSession), 2))
+        count = max(by_size, buckets_for_rows(row_count))
         columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
         return Buckets(columns, list(self.keys), count, list(self.cluster_by or self.keys))
 

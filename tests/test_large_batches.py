@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.feeds import HOSPITAL_FEED
 from claimloom.sources import buckets
 from claimloom.sources.buckets import Buckets
+from claimloom.sources.extracts import stream_feed
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import ConcurrentWriteError
+from claimloom.streaming.claims import LiveDailySummary
 from tests.support import assert_rows, plan_of, session_settings
 
 ROWS = 100
@@ -82,3 +85,28 @@ def test_each_row_is_shuffled_once_on_its_way_into_a_compact_copy(spark, table,
     assert shuffles == [1, 1]
     assert "Exchange" not in plan_of(table.read())
     assert [file.endswith(".zstd.parquet") for file in table.read().inputFiles()] == [True] * 16
+
+
+@pytest.fixture
+def stays(spark, tmp_path):
+    """A folder with an extract of 1,000 hospital claims and one row without an id."""
+    spark.range(1001).selectExpr(
+        "'H' || nullif(id, 0) AS hospital_claim_id",
+        "'P1' AS patient_id",
+        "'2024-01-02' AS admission_date",
+        "2D AS total_facility_charges",
+        "'a.parquet' AS file_name",
+        "TIMESTAMP '2024-02-01' AS landed_at",
+    ).write.parquet(f"{tmp_path}/extracts/hospital_claims.parquet")
+    return f"{tmp_path}/extracts"
+
+
+def test_the_live_summary_stands_on_buckets_of_bounded_size(spark, lake, stays):
+    job = LiveDailySummary(lake.root / "live")
+    job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
+    assert fullest_file(job.silver.read()) <= ROWS
+
+    path = f"{stays}/hospital_claims.parquet"
+    spark.read.parquet(path).withColumn("admission_date", F.lit("2024-03-04")).write.parquet(path, "append")
+    job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
+    assert_rows(job.read().selectExpr("string(service_date)", "total_claim_count"), [("2024-03-04", 1000)])
