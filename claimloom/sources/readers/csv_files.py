@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
@@ -25,6 +25,9 @@ from claimloom.sources.landing import first_block_serial, with_serial
 from claimloom.sources.readers.reading import Reading, numbered_broken_lines, schema_hints, with_text_ids
 from claimloom.sources.storage import literal_path
 
+# So many records are looked at beforehand, to find columns that can only be text.
+FIRST_RECORDS = 2_000
+
 
 def read_csv_batch(batch: DataFrame, feed: Feed, table: BronzeTable) -> Reading:
     """One pass finds the headers, so that every split of a large file knows where its file has each column."""
@@ -58,11 +61,17 @@ def _watched(
     """
     hints, observation = schema_hints(feed), Observation()
     known = {sent_name(field): field.dataType for field in table.widened(hints)}
-    # Text holds every value, so a column known to be text needs no watching.
+
+    def types(names: list[str]) -> Column:
+        return F.array(*(narrowest_type(F.when(~F.col("broken"), F.col(columns[name]))) for name in names))
+
+    # Text holds every value, so a column needs no watching once the table or a few records show it to be text.
     watched = [name for name in columns if feed.typed and known.get(name) != StringType()]
     if watched:
-        types = F.array(*(narrowest_type(F.when(~F.col("broken"), F.col(columns[name]))) for name in watched))
-        texts = texts.observe(observation, types.alias("types"))
+        first_types = texts.limit(FIRST_RECORDS).agg(types(watched)).first()[0]
+        watched = [name for name, ddl in zip(watched, first_types) if ddl != "string"]
+    if watched:
+        texts = texts.observe(observation, types(watched).alias("types"))
 
     def inferred() -> StructType:
         found = dict.fromkeys(columns, "string") | dict(zip(watched, observation.get["types"] if watched else []))
