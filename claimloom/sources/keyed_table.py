@@ -104,7 +104,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table. They may repeat a key; a change then applies to each of its rows."""
-        layout = self._first_layout(rows)
+        layout = self._first_layout(rows, rows.count())
         layout = replace(layout, hot_hashes=hot_key_hashes(rows, self.keys, layout.count))
         target = self.copies.batch(self.last_batch() + 1)
         with self.folder.draft() as draft:
@@ -149,7 +149,7 @@ class KeyedTable:
         tables = (self.copies, self.changes)
         return [table.batch(number) for table in tables for number in table.batch_ids() if number < needed]
 
-    def _first_layout(self, rows: DataFrame, row_count: int = 0) -> Buckets:
+    def _first_layout(self, rows: DataFrame, row_count: int) -> Buckets:
         """A plan's size can be far overestimated, so only counted rows earn more buckets than a shuffle has parts."""
         by_size = min(bucket_count(estimated_size(rows)), max(shuffle_partitions(rows.sparkSession), 2))
         count = max(by_size, buckets_for_rows(row_count))

@@ -110,3 +110,9 @@ def test_the_live_summary_stands_on_buckets_of_bounded_size(spark, lake, stays):
     spark.read.parquet(path).withColumn("admission_date", F.lit("2024-03-04")).write.parquet(path, "append")
     job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
     assert_rows(job.read().selectExpr("string(service_date)", "total_claim_count"), [("2024-03-04", 1000)])
+
+
+def test_an_adopted_table_gets_buckets_by_its_rows(spark, table):
+    table.replace(versions(spark, 1, range(1000)))
+    assert table.read().count() == 1000
+    assert fullest_file(table.read()) <= ROWS
