@@ -123,12 +123,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
     derived, name = _derived_sessions.setdefault(spark, {}), frozenset(settings.items())
-    if (session := derived.get(name)) is None:
-        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-        changes = settings
-    else:
+    if (session := derived.get(name)) is not None:
         wanted, present = {**spark.conf.getAll, **settings}, session.conf.getAll
         changes = {key: wanted.get(key) for key, _ in wanted.items() ^ present.items()}
+        # A builder can give the caller's session settings that no running session accepts, but that a clone inherits.
+        if not all(map(session.conf.isModifiable, changes)):
+            derived.pop(name, None)
+            session = None
+    if session is None:
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        changes = settings
     for key, value in changes.items():
         if value is None:
             session.conf.unset(key)
