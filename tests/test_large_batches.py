@@ -11,7 +11,7 @@ from claimloom.sources.buckets import Buckets
 from claimloom.sources.extracts import stream_feed
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import ConcurrentWriteError
-from claimloom.streaming.claims import LiveDailySummary
+from claimloom.streaming.claims import LiveDailySummary, LiveSilver
 from tests.support import assert_rows, plan_of, session_settings
 
 ROWS = 100
@@ -116,3 +116,10 @@ def test_an_adopted_table_gets_buckets_by_its_rows(spark, table):
     table.replace(versions(spark, 1, range(1000)))
     assert table.read().count() == 1000
     assert fullest_file(table.read()) <= ROWS
+
+
+def test_a_streams_first_batch_gets_buckets_by_its_rows(spark, lake, stays):
+    job = LiveSilver(lake.root / "live")
+    job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
+    assert job.read().count() == 1000
+    assert fullest_file(job.read()) <= ROWS
