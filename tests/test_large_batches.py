@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.feeds import HOSPITAL_FEED
+from claimloom.plans.silver import load_silver
 from claimloom.sources import buckets
 from claimloom.sources.buckets import Buckets
-from claimloom.sources.extracts import stream_feed
+from claimloom.sources.extracts import read_feed, stream_feed
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import ConcurrentWriteError
 from claimloom.streaming.claims import LiveDailySummary, LiveSilver
@@ -123,3 +124,9 @@ def test_a_streams_first_batch_gets_buckets_by_its_rows(spark, lake, stays):
     job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
     assert job.read().count() == 1000
     assert fullest_file(job.read()) <= ROWS
+
+
+def test_the_first_silver_load_gets_more_buckets_than_a_shuffle_has_parts(spark, lake, stays):
+    load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
+    assert lake.silver.read().count() == 1000
+    assert fullest_file(lake.silver.read()) <= ROWS
