@@ -130,3 +130,10 @@ def test_the_first_silver_load_gets_more_buckets_than_a_shuffle_has_parts(spark,
     load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
     assert lake.silver.read().count() == 1000
     assert fullest_file(lake.silver.read()) <= ROWS
+
+
+def test_rejects_of_large_loads_are_kept_once_beside_bounded_buckets(spark, lake, stays):
+    for _ in range(2):
+        load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
+        assert_rows(lake.rejects.read().select("unified_claim_id", "patient_id"), [(None, "P1")])
+        assert fullest_file(lake.silver.read()) <= ROWS
