@@ -24,14 +24,27 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Co
     This is an aggregate rather than a window, so each task sends on one row per key, however often a key repeats.
     ``also`` are further aggregates over each key's rows.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_newest"), *also)
+    greatest = rows.groupBy(*keys).agg(F.max(_rank(rows, keys, order)).alias("_newest"), *also)
     return greatest.select(
         *(name if name in keys else F.col("_newest")[name].alias(name) for name in rows.columns),
         *greatest.columns[len(keys) + 1 :],
     )
 
 
+def contenders(rows: DataFrame, leaders: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``leaders``, which are a few of the rows, and every row that no leader of its key beats or equals.
+
+    Whichever rows lead, ``newest`` picks the same from these as from all. Nothing is sorted or shuffled.
+    """
+    key, rank = F.struct(*keys), _rank(rows, keys, order)
+    bars = F.broadcast(leaders.select(key.alias("_key"), rank.alias("_bar")))
+    return rows.join(bars, (key == F.col("_key")) & (rank <= F.col("_bar")), "anti").union(leaders)
+
+
+def _rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+
+
 def claim_deliveries(claims: DataFrame, *also: str) -> DataFrame:
     """Unified claims cut down to what ranks their versions: the values, the time and the file's bare name."""
     return claims.select(*CLAIM_COLUMNS, INGESTED_AT, base_name(FILE_NAME).alias(FILE_NAME), *also)

@@ -40,12 +40,17 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int | None
 
 def size_up(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[int, list[int]]:
     """About how many rows there are, and the ``xxhash64`` of each key that has about ``hot_rows`` of them or more."""
-    share = min(_SAMPLED_ROWS / hot_rows, 1.0)
+    share = sampled_share(hot_rows)
     counts = _sampled_key_counts(rows, keys, share)
     found = dict(counts.where(F.isnull("key_hash") | (F.col("count") >= share * hot_rows)).collect())
     return round(found.pop(None, 0) / share), list(found)
 
 
+def sampled_share(hot_rows: int) -> float:
+    """The share of all rows that is a fair sample of any key with ``hot_rows`` of them."""
+    return min(_SAMPLED_ROWS / hot_rows, 1.0)
+
+
 def _sampled_key_counts(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """The ``count`` of each ``key_hash`` in a share of the rows, and their total under a null hash."""
     return rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0).rollup("key_hash").count()

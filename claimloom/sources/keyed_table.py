@@ -13,8 +13,8 @@ from pyspark.sql.types import LongType
 
 from claimloom.functions.nested import quoted
 from claimloom.lineage import BATCH_ID
-from claimloom.operators.merge import newest
-from claimloom.operators.skew import hot_key_hashes, size_up
+from claimloom.operators.merge import contenders, newest
+from claimloom.operators.skew import hot_key_hashes, sampled_share, size_up
 from claimloom.session import estimated_size, in_session, materialize, shuffle_partitions
 from claimloom.sources import buckets
 from claimloom.sources.buckets import Buckets, bucket_count, buckets_for_rows
@@ -85,10 +85,17 @@ class KeyedTable:
 
     def write_batch(self, rows: DataFrame, draft: Location) -> None:
         row_count, hot_hashes = size_up(rows, self.keys, buckets.BUCKET_ROWS)
-        if hot_hashes:
-            # A key that would fill a bucket by itself is cut down to one row before the batch is shuffled.
-            is_hot = F.xxhash64(*self.keys).isin(hot_hashes)
-            rows = rows.where(~is_hot).union(newest(rows.where(is_hot), self.keys, self.order))
+        if not hot_hashes:
+            self._write_newest(rows, row_count, draft)
+            return
+        # A key that would fill a bucket by itself sheds, unsorted, all rows that lose to the best of a sample.
+        sample = rows.sample(sampled_share(buckets.BUCKET_ROWS), seed=0).where(F.xxhash64(*self.keys).isin(hot_hashes))
+        with self.folder.draft() as scratch:
+            leaders = ParquetFiles(scratch / "leaders", rows.schema)
+            newest(sample, self.keys, self.order).write.parquet(leaders.folder.path)
+            self._write_newest(contenders(rows, leaders.read(), self.keys, self.order), row_count, draft)
+
+    def _write_newest(self, rows: DataFrame, row_count: int, draft: Location) -> None:
         if not self.exists():
             layout = self._first_layout(rows, row_count)
             layout.write(newest(layout.arrange(rows), self.keys, self.order), draft)

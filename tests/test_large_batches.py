@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.feeds import HOSPITAL_FEED
+from claimloom.operators.merge import contenders, newest
 from claimloom.plans.silver import load_silver
-from claimloom.sources import buckets
+from claimloom.sources import buckets, keyed_table
 from claimloom.sources.buckets import Buckets
 from claimloom.sources.extracts import read_feed, stream_feed
 from claimloom.sources.keyed_table import KeyedTable
@@ -137,3 +138,33 @@ def test_rejects_of_large_loads_are_kept_once_beside_bounded_buckets(spark, lake
         load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
         assert_rows(lake.rejects.read().select("unified_claim_id", "patient_id"), [(None, "P1")])
         assert fullest_file(lake.silver.read()) <= ROWS
+
+
+def test_no_task_sorts_all_that_it_streams_of_a_placeholder_id(spark, lake, stays, monkeypatch):
+    path, fullest = f"{stays}/hospital_claims.parquet", []
+    pending = {"hospital_claim_id": F.lit("PENDING"), "total_facility_charges": F.col("id").cast("double")}
+    sent = spark.range(20_000, numPartitions=1).crossJoin(F.broadcast(spark.read.parquet(path).limit(1)))
+    sent.withColumns(pending).drop("id").write.parquet(path, "append")
+
+    def watched(rows, keys, order):
+        fullest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return newest(rows, keys, order)
+
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 4000)
+    monkeypatch.setattr(keyed_table, "newest", watched)
+    job = LiveSilver(lake.root / "live")
+    job.catch_up({HOSPITAL_FEED: stream_feed(spark, stays, HOSPITAL_FEED)})
+    expected = [("PENDING", 19_999.0), *((f"H{number}", 2.0) for number in range(1, 1001))]
+    assert_rows(job.read().select("unified_claim_id", "total_amount"), expected)
+    assert max(fullest) <= 4000
+    assert job.claims.folder.names() == ["copies"]
+
+
+def test_contenders_hold_every_winner_whichever_rows_lead(spark):
+    leaders = [("a", None, 1, None), (None, "a", 5, "x"), ("b", "b", None, "x")]
+    beaten = [("a", None, None, "z"), (None, "a", 5, None), ("b", "b", None, "w")]
+    others = [("a", None, 1, ""), ("a", None, 2, None), ("b", "b", 0, None), (None, None, None, None)]
+    schema = "id string, source string, version int, note string"
+    rows = spark.createDataFrame(3 * leaders + beaten + others, schema)
+    kept = contenders(rows, spark.createDataFrame(leaders, schema), ["id", "source"], ["version"])
+    assert_rows(kept, leaders + others)
