@@ -21,6 +21,9 @@ COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # How the large tables are compressed, unless the session has chosen a codec itself.
 CODEC_SETTING, COMPACT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
+# A task that fills only a few files keeps them all open, instead of first sorting its rows by file.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 DEFAULT_SETTINGS = {
     **COMPILABLE_CODE,
     "spark.ui.enabled": "false",

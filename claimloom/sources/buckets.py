@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.nested import quoted
-from claimloom.session import CODEC_SETTING, COMPACT_CODEC
+from claimloom.session import CODEC_SETTING, COMPACT_CODEC, OPEN_FILES, with_settings
 from claimloom.sources.storage import Location, ParquetFiles
 
 BUCKET_BYTES = 64 * 1024 * 1024
@@ -74,8 +74,10 @@ class Buckets:
         """Store rows of which those for the buckets are arranged; others would give each bucket a file per task."""
         parted = rows.withColumn(_PART, F.expr(f"if({self.is_beside}, 'beside', 'buckets')"))
         codec = folder.spark.conf.get(CODEC_SETTING, COMPACT_CODEC)
+        # Unlike the writer's own sort, this one is skipped for rows that already come in order.
+        ordered = with_settings(parted, OPEN_FILES).sortWithinPartitions(*map(quoted, self.order))
         with _passing_table(folder.spark) as name:
-            writer = parted.write.partitionBy(_PART).bucketBy(self.count, self.keys).sortBy(self.order)
+            writer = ordered.write.partitionBy(_PART).bucketBy(self.count, self.keys)
             writer.saveAsTable(name, format="parquet", path=folder.uri(), compression=codec)
         self.buckets(folder).folder.create()
         (folder / _LAYOUT_FILE).write_text(json.dumps(asdict(self)))
@@ -107,7 +109,8 @@ class Buckets:
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A new name for an external table. Dropping such a table leaves its files, and DataFrames over it, as they are."""
-    name = f"claimloom_buckets_{uuid.uuid4().hex}"
+    # A derived session does not follow the caller from one database to another.
+    name = f"{quoted(spark.catalog.currentDatabase())}.claimloom_buckets_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

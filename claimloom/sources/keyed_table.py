@@ -96,6 +96,9 @@ class KeyedTable:
             self._write_newest(contenders(rows, leaders.read(), self.keys, self.order), row_count, draft)
 
     def _write_newest(self, rows: DataFrame, row_count: int, draft: Location) -> None:
+        # Spark regroups the buckets into a few large tasks if it knows a key to be constant. Unpacking hides that.
+        others = [name for name in rows.columns if name not in self.keys]
+        rows = rows.select(F.inline(F.array(F.struct(*self.keys))), *others).select(rows.columns)
         if not self.exists():
             layout = self._first_layout(rows, row_count)
             layout.write(newest(layout.arrange(rows), self.keys, self.order), draft)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator, Mapping
@@ -108,6 +109,30 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession, folder: Path) -> Iterator[list[list[str]]]:
+    """After the block, the operators of each plan that it ran, writes too, from an event log kept in ``folder``."""
+    jvm, context, plans = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    new_log = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log = new_log("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield plans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    final = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+    plans.extend(map(_operators, final.values()))
+
+
+def _operators(plan: dict) -> list[str]:
+    return [plan["nodeName"], *(name for child in plan["children"] for name in _operators(child))]
+
+
 def values_of(df: DataFrame, *columns: Column | str) -> list[tuple]:
     """Some columns of the rows, sorted."""
     return sorted(rows_of(df.select(*columns)), key=_sort_key)

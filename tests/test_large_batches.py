@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from claimloom.sources.extracts import read_feed, stream_feed
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import ConcurrentWriteError
 from claimloom.streaming.claims import LiveDailySummary, LiveSilver
-from tests.support import assert_rows, plan_of, session_settings
+from tests.support import assert_rows, plan_of, plans_run, session_settings
 
 ROWS = 100
 
@@ -168,3 +169,43 @@ def test_contenders_hold_every_winner_whichever_rows_lead(spark):
     rows = spark.createDataFrame(3 * leaders + beaten + others, schema)
     kept = contenders(rows, spark.createDataFrame(leaders, schema), ["id", "source"], ["version"])
     assert_rows(kept, leaders + others)
+
+
+def test_the_first_silver_load_sorts_each_bucket_once(spark, lake, stays, tmp_path):
+    with plans_run(spark, tmp_path) as plans:
+        load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
+    [steps] = [steps for steps in plans if {"WriteFiles", "SortAggregate"} <= set(steps)]
+    assert steps.count("Sort") == 1
+    assert lake.silver.read().count() == 1000
+
+
+def test_the_claims_of_a_single_source_stay_in_their_buckets(spark, lake, stays, tmp_path):
+    with plans_run(spark, tmp_path) as plans:
+        for _ in range(2):
+            load_silver(lake, {HOSPITAL_FEED: read_feed(spark, stays, HOSPITAL_FEED)})
+    assert [steps.count("Exchange") for steps in plans if {"WriteFiles", "SortAggregate"} <= set(steps)] == [1, 1]
+    assert lake.silver.read().count() == 1000
+
+
+@pytest.mark.parametrize("column", ["key", "day"])
+def test_each_bucket_is_one_sorted_file_also_after_it_has_split(spark, lake, column):
+    table = KeyedTable(lake.root / "keyed", ["key"], ["version"], cluster_by=[column])
+    for batch_id, count in enumerate([8, 16]):
+        table.merge(spark.range(700).selectExpr("id AS key", f"{batch_id} AS version", "hash(id) AS day"), batch_id)
+        files = [pq.read_table(file)[column].to_pylist() for file in table.read().inputFiles()]
+        assert (len(files), sum(map(len, files))) == (count, 700)
+        assert files == [sorted(values) for values in files]
+
+
+def test_writing_buckets_leaves_no_table_behind_when_the_database_has_changed(spark, table):
+    table.replace(versions(spark, 1, [0]))
+    first = spark.catalog.currentDatabase()
+    spark.sql("CREATE DATABASE elsewhere")
+    try:
+        spark.catalog.setCurrentDatabase("elsewhere")
+        table.replace(versions(spark, 2, [0]))
+        assert_rows(table.read(), [(0, 2)])
+        assert not any(spark.catalog.listTables(name, "claimloom_buckets_*") for name in (first, "elsewhere"))
+    finally:
+        spark.catalog.setCurrentDatabase(first)
+        spark.sql("DROP DATABASE elsewhere CASCADE")
