@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from claimloom.lineage import BATCH_ID, FILE_NAME, INGESTED_AT, LINEAGE, SOURCE_FEED
 from claimloom.operators.harmonize import CLAIM_COLUMNS, CLAIM_KEY, stack
 from claimloom.operators.merge import VERSION_ORDER
+from claimloom.session import OPEN_FILES, with_settings
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import BatchTable, Location, ParquetFiles, Versions, View
 
@@ -58,7 +59,7 @@ class RejectsTable:
         """Store some feeds' rejects up to their last batches. Those of the ``replaced`` feeds begin a new version."""
         numbered = stack(its.withColumn("feed_no", F.lit(number)) for number, its in enumerate(rows.values()))
         with self.folder.draft() as draft:
-            numbered.write.partitionBy("feed_no").parquet(draft.path)
+            with_settings(numbered, OPEN_FILES).write.partitionBy("feed_no").parquet(draft.path)
             for number, name in enumerate(rows):
                 part, versions, last = draft / f"feed_no={number}", self.of_feed(name), max(last_batches[name], 0)
                 if name in replaced:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +211,13 @@ def test_writing_buckets_leaves_no_table_behind_when_the_database_has_changed(sp
     finally:
         spark.catalog.setCurrentDatabase(first)
         spark.sql("DROP DATABASE elsewhere CASCADE")
+
+
+def test_the_rejects_of_several_feeds_are_stored_without_a_sort(spark, lake, stays, tmp_path):
+    first = read_feed(spark, stays, HOSPITAL_FEED)
+    second = first.withColumns({"hospital_claim_id": F.lit(None).cast("string"), "_source_feed": F.lit("annex")})
+    with plans_run(spark, tmp_path) as plans:
+        load_silver(lake, {HOSPITAL_FEED: first, replace(HOSPITAL_FEED, name="annex"): second})
+    [steps] = [steps for steps in plans if "WriteFiles" in steps and "SortAggregate" not in steps]
+    assert not {"Sort", "Exchange"} & set(steps)
+    assert_rows(lake.rejects.read().groupBy("_source_feed").count(), [("hospital", 1), ("annex", 1001)])
